@@ -1,0 +1,67 @@
+"""The Spark session and the shared folder in which jobs keep intermediate results."""
+
+import tempfile
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default encoding has no minimum and maximum, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def get_spark(
+    app_name: str = "viewtrail", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with the recommended settings. Results are the same in any other session."""
+    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="viewtrail-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once, into the shared folder, where it outlives any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Lost parts are recomputed from their source."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps side by side, so that one's last tasks don't idle the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
