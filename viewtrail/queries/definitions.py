@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 The files in ``sql/`` say what is computed with no regard for scale, and the tests hold the Spark
-jobs to them. A file that builds on others names them in a first line ``-- uses: a, b``.
+jobs to them. A file that builds on others names them in leading lines: ``-- uses: a, b``.
 """
 
 from importlib.resources import files
@@ -19,7 +19,7 @@ def _with_parts(name: str) -> dict[str, str]:
     """The text of a statement, after the texts of all that it builds on."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     parts: dict[str, str] = {}
-    if text.startswith(_USES):
+    while text.startswith(_USES):
         header, text = text.split("\n", 1)
         for used in header.removeprefix(_USES).split(","):
             parts |= _with_parts(used.strip())
