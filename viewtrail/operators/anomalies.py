@@ -100,47 +100,59 @@ def _without_spikes(series: DataFrame, value: str, keys: Sequence[str]) -> DataF
     )
 
 
+def _significance(explained: Column, parameters: Column) -> Column:
+    """How many standard deviations a fit to ``n`` steps with that ``variation`` is above chance.
+
+    Paulson's normal approximation (1942) puts F ratios of any degrees of freedom on one scale.
+    """
+    free = F.when(F.col("n") > parameters + 1, F.col("n") - parameters - 1)
+    unexplained = F.greatest(F.col("variation") - explained, F.lit(_NEGLIGIBLE))
+    root = F.cbrt(explained / parameters / (unexplained / free))
+    a, b = 2 / (9 * parameters), 2 / (9 * free)
+    return ((1 - b) * root - (1 - a)) / F.sqrt(a + b * root**2)
+
+
 def detect_periods(
     series: DataFrame, value: str, keys: Sequence[str], max_period: int = 53
 ) -> DataFrame:
     """The ``period`` of every series that has a significant season.
 
     Steps between neighbours are free of trend and drift, and their ranks are immune to spikes.
-    For each candidate length, an analysis of variance measures how much of them the phase
-    explains. A multiple of the true length explains no more with more phases, so it loses.
+    Each candidate length is fitted to them twice: as a sine wave, which finds smooth seasons in
+    short series, and as one level per phase, which finds any shape. A multiple of the true
+    length explains no more with more parameters, so it loses.
     """
     whole = Window.partitionBy(*keys)
     step = F.col(value) - F.lag(value).over(whole.orderBy("position"))
     longest = F.least(F.floor((F.count("*").over(whole) + 1) / _MIN_CYCLES), F.lit(max_period))
+    rank = F.percent_rank().over(whole.orderBy("step"))
     phases = (
         series.select(*keys, "position", F.round(step, 9).alias("step"))
         .where("step IS NOT NULL")
-        .withColumns({"rank": F.percent_rank().over(whole.orderBy("step")), "longest": longest})
+        .withColumns({"step": rank, "longest": longest})
+        .withColumn("step", F.col("step") - F.avg("step").over(whole))
         .where("longest >= 2")
         .withColumn("period", F.explode(F.sequence(F.lit(2), "longest")))
-        .groupBy(*keys, "period", F.pmod("position", "period"))
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("rank").alias("total"),
-            F.expr("count(*) * var_pop(rank)").alias("scatter"),
-        )
+        .groupBy(*keys, "period", F.pmod("position", "period").alias("phase"))
+        .agg(F.expr("count(*) AS n"), F.expr("sum(step) AS total"), F.expr("sum(step * step) AS ss"))
+        .withColumn("angle", F.expr("2 * pi() * phase / period"))
+    )
+    fits = phases.groupBy(*keys, "period").agg(
+        F.sum("n").alias("n"),
+        F.sum("ss").alias("variation"),
+        F.expr("sum(total * total / n)").alias("by_levels"),
+        F.expr("hypot(sum(total * cos(angle)), sum(total * sin(angle)))").alias("resultant"),
     )
-    variance = phases.groupBy(*keys, "period").agg(
-        F.expr("sum(total * total / n) - pow(sum(total), 2) / sum(n)").alias("between"),
-        F.greatest(F.sum("scatter"), F.lit(_NEGLIGIBLE)).alias("within"),
-        F.expr("nullif(count(*) - 1, 0)").alias("between_df"),
-        F.expr("nullif(sum(n) - count(*), 0)").alias("within_df"),
+    period, by_wave = F.col("period"), 2 * F.col("resultant") ** 2 / F.col("n")
+    significance = F.greatest(
+        _significance(F.col("by_levels"), period - 1),
+        F.when(period > 2, _significance(by_wave, F.lit(2))),
     )
-    # Paulson's normal approximation (1942) puts F ratios of any degrees of freedom on one scale.
-    root = F.cbrt(F.expr("(between / between_df) / (within / within_df)"))
-    a, b = 2 / (9 * F.col("between_df")), 2 / (9 * F.col("within_df"))
-    significance = ((1 - b) * root - (1 - a)) / F.sqrt(a + b * root * root)
-    best = F.max_by("period", F.struct("significance", -F.col("period")))
     return (
-        variance.withColumn("significance", significance)
+        fits.withColumn("significance", significance)
         .where(F.col("significance") > _MIN_SIGNIFICANCE)
         .groupBy(*keys)
-        .agg(best.cast("int").alias("period"))
+        .agg(F.max_by(period, F.struct("significance", -period)).cast("int").alias("period"))
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql.types import MapType, StringType, StructType
 
 from viewtrail.functions.evaluation import computed_once
 from viewtrail.functions.json_values import json_entries, json_fields, typed_value
+from viewtrail.functions.numbers import percent
+from viewtrail.session import materialize
 
 
 def _field_texts(events: DataFrame, names: Sequence[str], payload: str) -> Column:
@@ -71,3 +73,28 @@ def payload_contract_audit(events: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("event_type", "app_version", "payload_key", "problem")
         .agg(F.sum("count").alias("event_count"))
     )
+
+
+def declared_field_coverage(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """For every declared payload key, the events of its type that give it a value.
+
+    A key that is present but null passes the audit of keys, and shows up here.
+    """
+    # The leading null gives every event one row of its own, whatever its payload holds.
+    keys = F.map_keys(F.map_filter(json_entries(F.col("properties")), lambda _, v: v.isNotNull()))
+    marks = F.array_union(F.array(F.lit(None).cast("string")), F.coalesce(keys, F.array()))
+    counts = (
+        events.select("event_type", F.explode(marks).alias("payload_key"))
+        .groupBy("event_type", "payload_key")
+        .agg(F.count("*").alias("with_value"))
+    )
+    counts = materialize(counts)
+    sizes = counts.where("payload_key IS NULL").selectExpr("event_type", "with_value AS events")
+    return (
+        rules.select("event_type", "payload_key")
+        .distinct()
+        .join(sizes, "event_type", "left")
+        .join(counts, ["event_type", "payload_key"], "left")
+        .fillna(0)
+        .withColumn("coverage_pct", percent("with_value", "events"))
+    )

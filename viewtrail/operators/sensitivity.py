@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from viewtrail.functions.clock import whole_seconds
 from viewtrail.functions.numbers import exact_mean, or_zero, percent, ratio
 from viewtrail.operators.reports import label_rows, stack
-from viewtrail.operators.sessions import SessionRule, activity_slices, slice_session_number
+from viewtrail.operators.sessions import (
+    SessionRule,
+    activity_slices,
+    event_gaps,
+    slice_session_number,
+)
 
 
 def timeout_sensitivity(events: DataFrame, minutes: Sequence[int] = (15, 30, 60)) -> DataFrame:
@@ -71,3 +76,20 @@ def sensitivity_deltas(sensitivity: DataFrame, baseline_minutes: int = 30) -> Da
         change("avg_duration_sec").alias("duration_change_pct"),
         change("avg_events_per_session").alias("events_change_pct"),
     )
+
+
+def gap_histogram(events: DataFrame, minutes: Sequence[int] = (1, 5, 15, 30, 60, 240)) -> DataFrame:
+    """The gaps between a user's events by length, while watching and otherwise.
+
+    A class holds the gaps of more than the previous limit and at most ``up_to_minutes``, which
+    is null for the last. A good timeout lies where the counts thin out.
+    """
+    gap = F.col("gap_seconds")
+    limit = F.coalesce(*(F.when(gap <= 60 * length, length) for length in sorted(minutes)))
+    return (
+        event_gaps(events.select("event_id", "user_id", "event_type", "event_ts"))
+        .frame()
+        .where(gap.isNotNull())
+        .groupBy("is_content_continuation", limit.alias("up_to_minutes"))
+        .agg(F.count("*").alias("gaps"))
+    )

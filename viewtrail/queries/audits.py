@@ -12,17 +12,28 @@ from viewtrail.sources.inputs import read_bronze, read_input
 from viewtrail.sources.store import Store
 
 
-def cross_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six checks that no event is lost or multiplied between bronze and the facts."""
-    bronze = read_bronze(spark, data_dir)
+def _event_layers(bronze: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
     checked = cleaning.validate_events(bronze)
-    clean = materialize(derived.events(spark, data_dir, EVENT_DETAILS))
-    sessionized = derived.sessionized_events(clean)
-    tables = {
+    return {
         layers.BRONZE: bronze,
         layers.VALIDATED: cleaning.valid_events(checked),
         layers.DEAD_LETTERS: cleaning.dead_letter_events(checked),
         layers.DEDUPED: clean,
+    }
+
+
+def layer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each event layer, the copies removed, and whether bronze adds up."""
+    clean = derived.events(spark, data_dir, columns=())
+    return audits.layer_balance(_event_layers(read_bronze(spark, data_dir), clean))
+
+
+def cross_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six checks that no event is lost or multiplied between bronze and the facts."""
+    clean = materialize(derived.events(spark, data_dir, EVENT_DETAILS))
+    sessionized = derived.sessionized_events(clean)
+    tables = {
+        **_event_layers(read_bronze(spark, data_dir), clean),
         layers.AWARE_EVENTS: sessionized,
         **derived.event_tables(sessionized),
     }
@@ -62,6 +73,12 @@ def payload_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.payload_contract_audit(clean, read_input(spark, data_dir, "payload_rules"))
 
 
+def payload_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every declared payload key, the share of raw events that give it a value."""
+    rules = read_input(spark, data_dir, "payload_rules")
+    return payloads.declared_field_coverage(read_bronze(spark, data_dir), rules)
+
+
 def client_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each client-side session opens with a page view and ends what it starts."""
     clean = derived.events(spark, data_dir, ("session_id", "event_type"))

@@ -7,7 +7,7 @@ from viewtrail.operators import cleaning, payloads
 from viewtrail.operators.reports import labelled, stack
 from viewtrail.plans import incremental, ingestion, silver
 from viewtrail.queries import derived
-from viewtrail.sources.inputs import read_bronze, read_input
+from viewtrail.sources.inputs import last_arrival, read_bronze, read_input
 from viewtrail.sources.store import Store
 
 _BRONZE_TABLES = ("bronze_events", "legacy_events")
@@ -33,6 +33,12 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([passed, dead.drop("quarantined_at")])
 
 
+def dead_letter_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that fail validation, with the reason, set aside as of the latest arrival."""
+    bronze = read_bronze(spark, data_dir)
+    return cleaning.dead_letter_events(cleaning.validate_events(bronze), last_arrival(bronze))
+
+
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bronze rows pass validation, and why the others fail."""
     return cleaning.validation_summary(cleaning.validate_events(read_bronze(spark, data_dir)))

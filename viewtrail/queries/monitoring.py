@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtrail.events import AD_TYPES
 from viewtrail.functions.clock import DAY, HOUR, MINUTE, utc_date
 from viewtrail.operators import alerts, dimensions, health, rollups
+from viewtrail.operators.filters import filter_events
 from viewtrail.operators.profiling import value_distribution
-from viewtrail.operators.reports import stack
+from viewtrail.operators.reports import rows_of_top_keys, stack
 from viewtrail.queries import derived
 from viewtrail.sources.inputs import first_arrival, last_arrival, read_bronze
 
@@ -78,6 +80,17 @@ def user_activity_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.user_activity_skew(read_bronze(spark, data_dir))
 
 
+def malformed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows behind the violation alert: those without a user or without a type."""
+    return health.malformed_events(read_bronze(spark, data_dir))
+
+
+def raw_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw impressions, clicks and conversions that have a user, for tracing a chain by hand."""
+    columns = ("event_id", "user_id", "event_type", "event_timestamp", "properties")
+    return filter_events(read_bronze(spark, data_dir), columns, ["user_id"], event_type=AD_TYPES)
+
+
 def null_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw events by whether their user and type are null, empty or present."""
     return health.null_pattern_counts(read_bronze(spark, data_dir))
@@ -89,6 +102,17 @@ def latest_violation_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.latest_buckets(rollup, 20, "violations > 0")
 
 
+def latest_ad_funnel_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty newest rows of the five-minute ad funnel."""
+    return rollups.latest_buckets(rollups.ad_funnel_rollup(read_bronze(spark, data_dir)))
+
+
+def busiest_user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client sessions and raw events per day, for the user id with the most rows."""
+    rows = rows_of_top_keys(read_bronze(spark, data_dir), "user_id", 1)
+    return rollups.user_daily_activity(rows).orderBy("ts")
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the events that arrived an hour or more late."""
     return health.late_arrival_profile(read_bronze(spark, data_dir))

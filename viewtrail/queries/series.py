@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import HOUR, WEEK
 from viewtrail.operators import anomalies, timeseries
-from viewtrail.operators.filters import filter_between
-from viewtrail.operators.profiling import table_stats
+from viewtrail.operators.filters import filter_between, filter_recent
+from viewtrail.operators.profiling import table_stats, value_distribution
 from viewtrail.sources.inputs import read_bronze, read_input
 
 _WEEKLY_NAMES = {"bucket_start": "week_start", "average": "avg_close"}
@@ -40,6 +40,20 @@ def price_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ticker_row_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each ticker and their share of the price table."""
+    shares = value_distribution(_prices(spark, data_dir), ["ticker"])
+    return shares.selectExpr("column_value AS ticker", "row_count", "pct")
+
+
+def recently_traded_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each ticker in the ten days up to the table's latest date."""
+    prices = _prices(spark, data_dir)
+    latest = prices.agg(F.max("price_date")).scalar()
+    recent = filter_recent(prices, "price_date", timedelta(days=10), latest)
+    return recent.groupBy("ticker").agg(F.count("*").alias("row_count"))
+
+
 def widest_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's ten days with the widest range between high and low."""
     ranked = timeseries.top_ranges(

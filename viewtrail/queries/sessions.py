@@ -59,6 +59,11 @@ def timeout_sensitivity_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.sensitivity_deltas(figures)
 
 
+def event_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users pause between events, while watching and otherwise."""
+    return sensitivity.gap_histogram(materialize(derived.events(spark, data_dir)))
+
+
 def session_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions under both rules, with a rank for the ten who differ most."""
     comparison = materialize(sessions.compare_rules(derived.events(spark, data_dir)))

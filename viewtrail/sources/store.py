@@ -143,5 +143,11 @@ class Store:
 
 
 def _in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather small partitions into one file each, and split a large one over many tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    """Gather small partitions into one file each, and split a large one over many tasks.
+
+    Wrong client clocks scatter a few rows over very many dates. Arrival dates are few, so
+    loads, which are the widest tables, are spared this shuffle.
+    """
+    if tuple(partition_by) in ((), LOAD_PARTITIONS):
+        return rows
+    return rows.hint("rebalance", *partition_by)
