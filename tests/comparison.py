@@ -27,8 +27,11 @@ def defined(name: str, data_dir: str) -> pa.Table:
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """The result in Arrow, with its times as plain UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
-    return table.cast(pa.schema(zip(table.column_names, kinds)))
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    return pa.table(columns, names=table.column_names)
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -59,3 +62,14 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_close, got, wanted)), f"{got} instead of {wanted}"
+
+
+def values(df: DataFrame, column: str, *order: str) -> list:
+    """One column as a list, sorted by ``order`` or else by itself."""
+    return as_table(df.orderBy(*(order or [column])).select(column))[column].to_pylist()
+
+
+def only_row(df: DataFrame) -> dict:
+    """The single row of a result."""
+    (row,) = as_table(df).to_pylist()
+    return row

@@ -24,22 +24,22 @@ def viewer_activity(sessions: DataFrame) -> DataFrame:
 
 
 def _centres(activity: DataFrame, k: int) -> list[list[float]]:
-    """Up to ``k`` cluster centres, from the least active to the most.
+    """Up to ``k`` cluster centres.
 
     Users with equal counts are one weighted point. The seeded start samples partition by
     partition, so the points are laid out by their values alone to make the result repeatable.
     """
     points = materialize(activity.groupBy(*ACTIVITY).count())
-    size = points.count()
-    if not size:
-        return []
+    size, position = points.count(), F.array(*map(F.log1p, ACTIVITY))
+    if size <= k:
+        return [point for (point,) in points.select(position).collect()]
     laid_out = (
         points.repartition(size // _POINTS_PER_PARTITION + 1, *ACTIVITY)
         .sortWithinPartitions(*ACTIVITY)
-        .withColumn("features", array_to_vector(F.array(*map(F.log1p, ACTIVITY))))
+        .withColumn("features", array_to_vector(position))
     )
     model = KMeans(k=k, weightCol="count", seed=_SEED, maxIter=100, tol=1e-4).fit(laid_out)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def viewer_segments(sessions: DataFrame, k: int = 5) -> DataFrame:
@@ -49,7 +49,8 @@ def viewer_segments(sessions: DataFrame, k: int = 5) -> DataFrame:
     def distance(centre: list[float]) -> Column:
         return sum((F.log1p(name) - value) ** 2 for name, value in zip(ACTIVITY, centre))
 
-    distances = F.array(*map(distance, _centres(activity, k))).cast("array<double>")
+    centres = sorted(_centres(activity, k), key=lambda centre: (sum(centre), centre))
+    distances = F.array(*map(distance, centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return activity.withColumn("segment", nearest.cast("int"))
 

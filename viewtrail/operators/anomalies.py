@@ -12,18 +12,10 @@ from pyspark.sql import functions as F
 SENSITIVITY = 1.5
 
 # A spread below this is floating-point noise.
-_NEGLIGIBLE = 1e-9
-# Standard deviations by which a season must stand out; dozens of lengths are tried by chance.
-_MIN_SIGNIFICANCE = 3.5
-# A season must have come up this often to be told from a drifting trend.
-_MIN_CYCLES = 3
-# Points on either side that the trend is fitted to, unless the season is longer.
-_TREND_REACH = 13
-# A point this many typical steps away from its neighbours is left out of fitting.
-_SPIKE_STEPS = 5
+NEGLIGIBLE = 1e-9
 
 
-def _line(value: Column, window: WindowSpec) -> Column:
+def fitted_line(value: Column, window: WindowSpec) -> Column:
     """The least-squares line through the window's points, at this row; flat for one point."""
     position = F.col("position").cast("double")
     slope = F.coalesce(F.regr_slope(value, position).over(window), F.lit(0.0))
@@ -50,9 +42,9 @@ def score_residuals(
                 "_spread": F.avg(F.abs(value)).over(whole),
             }
         )
-        .withColumn("_spread", F.when(high - low < _NEGLIGIBLE, spread).otherwise(high - low))
+        .withColumn("_spread", F.when(high - low < NEGLIGIBLE, spread).otherwise(high - low))
         .withColumn(
-            "score", F.when(spread < _NEGLIGIBLE, 0.0).otherwise(F.round(outside / spread, 4))
+            "score", F.when(spread < NEGLIGIBLE, 0.0).otherwise(F.round(outside / spread, 4))
         )
         .withColumn(
             "anomaly", F.when(score > threshold, 1).when(score < -threshold, -1).otherwise(0)
@@ -74,125 +66,10 @@ def series_anomalies(
     departure from that trend at the same phase.
     """
     observed, baseline = F.col(value).cast("double"), F.col("baseline")
-    fitted = series.withColumn("baseline", _line(observed, Window.partitionBy(*keys)))
+    fitted = series.withColumn("baseline", fitted_line(observed, Window.partitionBy(*keys)))
     if period:
         same_phase = Window.partitionBy(*keys, F.pmod("position", F.lit(period)))
         seasonal = F.percentile(observed - baseline, 0.5).over(same_phase)
         fitted = fitted.withColumn("baseline", baseline + seasonal)
     residuals = fitted.withColumn("_residual", observed - baseline)
     return score_residuals(residuals, "_residual", keys, threshold).drop("_residual")
-
-
-def _without_spikes(series: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``_calm``: the value, or null where it is far from the median of the five around it."""
-    whole = Window.partitionBy(*keys)
-    in_order = whole.orderBy("position")
-    observed = F.col(value).cast("double")
-    nearby = F.array_sort(F.collect_list(observed).over(in_order.rowsBetween(-2, 2)))
-    departure = F.abs(observed - F.expr("get(_nearby, int(size(_nearby) / 2))"))
-    typical_step = F.percentile("_step", 0.75).over(whole)
-    return (
-        series.withColumns(
-            {"_nearby": nearby, "_step": F.abs(observed - F.lag(observed).over(in_order))}
-        )
-        .withColumn("_calm", F.when(departure <= _SPIKE_STEPS * typical_step, observed))
-        .drop("_nearby", "_step")
-    )
-
-
-def _significance(explained: Column, parameters: Column) -> Column:
-    """How many standard deviations a fit to ``n`` steps with that ``variation`` is above chance.
-
-    Paulson's normal approximation (1942) puts F ratios of any degrees of freedom on one scale.
-    """
-    free = F.when(F.col("n") > parameters + 1, F.col("n") - parameters - 1)
-    unexplained = F.greatest(F.col("variation") - explained, F.lit(_NEGLIGIBLE))
-    root = F.cbrt(explained / parameters / (unexplained / free))
-    a, b = 2 / (9 * parameters), 2 / (9 * free)
-    return ((1 - b) * root - (1 - a)) / F.sqrt(a + b * root**2)
-
-
-def detect_periods(
-    series: DataFrame, value: str, keys: Sequence[str], max_period: int = 53
-) -> DataFrame:
-    """The ``period`` of every series that has a significant season.
-
-    Steps between neighbours are free of trend and drift, and their ranks are immune to spikes.
-    Each candidate length is fitted to them twice: as a sine wave, which finds smooth seasons in
-    short series, and as one level per phase, which finds any shape. A multiple of the true
-    length explains no more with more parameters, so it loses.
-    """
-    whole = Window.partitionBy(*keys)
-    step = F.col(value) - F.lag(value).over(whole.orderBy("position"))
-    longest = F.least(F.floor((F.count("*").over(whole) + 1) / _MIN_CYCLES), F.lit(max_period))
-    rank = F.percent_rank().over(whole.orderBy("step"))
-    phases = (
-        series.select(*keys, "position", F.round(step, 9).alias("step"))
-        .where("step IS NOT NULL")
-        .withColumns({"step": rank, "longest": longest})
-        .withColumn("step", F.col("step") - F.avg("step").over(whole))
-        .where("longest >= 2")
-        .withColumn("period", F.explode(F.sequence(F.lit(2), "longest")))
-        .groupBy(*keys, "period", F.pmod("position", "period").alias("phase"))
-        .agg(F.expr("count(*) AS n"), F.expr("sum(step) AS total"), F.expr("sum(step * step) AS ss"))
-        .withColumn("angle", F.expr("2 * pi() * phase / period"))
-    )
-    fits = phases.groupBy(*keys, "period").agg(
-        F.sum("n").alias("n"),
-        F.sum("ss").alias("variation"),
-        F.expr("sum(total * total / n)").alias("by_levels"),
-        F.expr("hypot(sum(total * cos(angle)), sum(total * sin(angle)))").alias("resultant"),
-    )
-    period, by_wave = F.col("period"), 2 * F.col("resultant") ** 2 / F.col("n")
-    significance = F.greatest(
-        _significance(F.col("by_levels"), period - 1),
-        F.when(period > 2, _significance(by_wave, F.lit(2))),
-    )
-    return (
-        fits.withColumn("significance", significance)
-        .where(F.col("significance") > _MIN_SIGNIFICANCE)
-        .groupBy(*keys)
-        .agg(F.max_by(period, F.struct("significance", -period)).cast("int").alias("period"))
-    )
-
-
-def seasonal_anomalies(
-    series: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    threshold: float = SENSITIVITY,
-    max_period: int = 53,
-    measured: Column | bool = True,
-) -> DataFrame:
-    """Split each series into ``trend``, ``seasonal`` and ``remainder``, and score the remainder.
-
-    ``period`` is the season's length, or 0 for a series without one. The trend is a local line
-    and the season the mean departure from it at each phase. Spikes, and filled-in points for
-    which ``measured`` is false, are scored like any other point but shape neither of the two.
-    """
-    if not keys:
-        raise ValueError("seasons are detected per key; give a single series a constant key")
-    whole = Window.partitionBy(*keys)
-    calm, trend, seasonal = F.col("_calm"), F.col("trend"), F.col("seasonal")
-    # Frames have fixed bounds, so positions are rescaled to give each series its own reach.
-    reach = F.greatest("period", F.lit(_TREND_REACH))
-    nearby = whole.orderBy("_scaled").rangeBetween(-1000, 1000)
-    same_phase = Window.partitionBy(*keys, F.pmod("position", "period"))
-    phase_effect = F.coalesce(
-        F.avg(calm - trend).over(same_phase),
-        F.percentile(F.col("_measured") - trend, 0.5).over(same_phase),
-    )
-    level = F.coalesce(F.avg("_measured").over(whole), F.lit(0.0))
-    points = series.withColumn("_measured", F.when(F.lit(measured), F.col(value).cast("double")))
-    parts = (
-        _without_spikes(points, "_measured", keys)
-        .join(detect_periods(points, "_measured", keys, max_period), list(keys), "left")
-        .withColumn("_scaled", F.floor(F.col("position") * 1000 / reach))
-        .withColumn("trend", _line(calm, nearby))
-        .withColumn("seasonal", F.coalesce(F.when(F.col("period") > 0, phase_effect), F.lit(0.0)))
-        .withColumn("trend", F.coalesce(_line(calm - seasonal, nearby), level))
-        .withColumn("remainder", F.col(value) - trend - seasonal)
-        .fillna({"period": 0})
-        .drop("_measured", "_calm", "_scaled")
-    )
-    return score_residuals(parts, "remainder", keys, threshold)

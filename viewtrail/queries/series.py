@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import HOUR, WEEK
-from viewtrail.operators import anomalies, timeseries
+from viewtrail.operators import anomalies, seasons, timeseries
 from viewtrail.operators.filters import filter_between, filter_recent
 from viewtrail.operators.profiling import table_stats, value_distribution
 from viewtrail.sources.inputs import read_bronze, read_input
@@ -101,7 +101,7 @@ def auto_seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's own season, trend and remainder by week, with the outliers flagged."""
     series = _weekly_close(spark, data_dir, fill=0.0)
     was_traded = F.col("row_count") > 0
-    scored = anomalies.seasonal_anomalies(series, "avg_close", ["ticker"], measured=was_traded)
+    scored = seasons.seasonal_anomalies(series, "avg_close", ["ticker"], measured=was_traded)
     return scored.drop("position")
 
 
