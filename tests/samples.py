@@ -143,7 +143,7 @@ def _odd_payload(rng: random.Random, ids: dict[str, list[str]]) -> str | None:
         "new_tier": ["free", "basic", "premium", "Premium"],
         "query_text": ["late-night", "NIGHT", "night_2", "midnight", "night2", "énighté", None],
     }
-    return json.dumps({key: rng.choice(some) for key, some in choices.items() if rng.random() < 0.9})
+    return json.dumps({key: rng.choice(choices[key]) for key in choices if rng.random() < 0.9})
 
 
 def _odd_time(rng: random.Random) -> tuple[str | None, datetime]:
@@ -213,18 +213,19 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         {"campaign_id": "k2", "advertiser_name": "Two", "target_genres": [None]},
         {"campaign_id": "k3"},
     ]
+    rules = [
+        ("content_play", "content_id", None),
+        ("content_play", "content_quality", "2.3.0"),
+        ("search", "result_count", None),
+    ]
     payloads = [None, {}, {"content_id": "c1", "position_seconds": 2**40}, {"position_seconds": 5}]
     return {
         "bronze_events": rows[:700],
         "event_messages": [message(row) for row in [*rows[690:], *corrupt]],
-        "legacy_events": [{**row, "properties": payloads[n % 4]} for n, row in enumerate(rows[:90])],
+        "legacy_events": [{**rows[n], "properties": payloads[n % 4]} for n in range(90)],
         "content_catalog": titles * 2,
         "campaign_catalog": campaigns * 2,
-        "payload_rules": [
-            {"event_type": "content_play", "payload_key": "content_id"},
-            {"event_type": "content_play", "payload_key": "content_quality", "only_version": "2.3.0"},
-            {"event_type": "search", "payload_key": "result_count"},
-        ],
+        "payload_rules": [dict(zip(SCHEMAS["payload_rules"], rule)) for rule in rules],
         "viewer_labels": [
             {"user_id": f"u{n}", "archetype": ["new", "power", "New"][n % 3], "churned": n % 3}
             for n in range(12)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same, only_row, values
+from tests.comparison import assert_same, only_row, rows_of, values
 from tests.samples import clean, event
 from viewtrail.models import clicks, segments, viewers
 from viewtrail.models.classifier import class_quality, is_holdout, ranking_quality
@@ -28,7 +28,8 @@ def sessions(spark, data_dir):
 @pytest.fixture(scope="module")
 def features(spark, data_dir, sessions):
     bronze = read_bronze(spark, data_dir)
-    return materialize(viewers.viewer_features(sessions, first_arrival(bronze), last_arrival(bronze)))
+    since, until = first_arrival(bronze), last_arrival(bronze)
+    return materialize(viewers.viewer_features(sessions, since, until))
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,8 @@ def assert_ranks_well(scored, label: str, probability: str, calibration: float)
     assert area >= 0.62
     assert rows[probability].mean() == pytest.approx(rows[label].mean(), abs=calibration)
     reported = only_row(ranking_quality(scored, label, probability))
-    assert reported["area_under_roc"] == pytest.approx(area)
+    tied = np.sign(yes.round(5)[:, None] - no.round(5))
+    assert reported["area_under_roc"] == pytest.approx((tied.mean() + 1) / 2)
 
 
 def test_churn_risk_ranks_held_out_users_without_seeing_their_labels(features, labels):
@@ -55,7 +57,7 @@ def test_churn_risk_ranks_held_out_users_without_seeing_their_labels(features, l
     assert_ranks_well(scored, "churned", "churn_probability", calibration=0.08)
     flipped = F.when(is_holdout("user_id"), 1 - F.col("churned")).otherwise(F.col("churned"))
     again = viewers.churn_risk(features, labels.withColumn("churned", flipped))
-    assert_same(again.drop("churned"), scored.drop("churned"))
+    assert rows_of(again.drop("churned")) == rows_of(scored.drop("churned"))
 
 
 def test_all_five_archetypes_are_recognised(features, labels):
@@ -79,7 +81,7 @@ def test_click_model_ranks_held_out_impressions_without_seeing_their_clicks(spar
     assert_ranks_well(scored, "clicked", "click_probability", calibration=0.04)
     link = F.when(~is_holdout("impression_event_id"), F.col("impression_event_id"))
     again = clicks.click_probabilities(ads.withColumn("impression_event_id", link), campaigns)
-    assert_same(again.drop("clicked"), scored.drop("clicked"))
+    assert rows_of(again.drop("clicked")) == rows_of(scored.drop("clicked"))
 
 
 def test_segments_are_tight_and_independent_of_the_partitioning(sessions):

@@ -30,7 +30,7 @@ def ordered(rows):
 
 
 def test_a_hot_key_is_spread_out_even_if_all_its_rows_share_an_instant(ordered):
-    sizes = ordered.partial_aggregate([], F.count("*").alias("size"))
+    sizes = ordered.rows.groupBy("key", "_piece").agg(F.count("*").alias("size"))
     assert ordered.has_cuts
     assert sizes.agg(F.max("size")).first()[0] < 3000 / 8
 
@@ -39,14 +39,15 @@ def test_every_step_matches_the_plain_window(rows, ordered, window):
     stitched = (
         ordered.previous("before", "id", "rare")
         .following("after", "rare")
-        .running_total("total", F.col("at"))
-        .carry_forward("latest", F.col("rare"))
+        .running_totals(total=F.col("at"), number=F.lit(1))
+        .carry_forward(latest=F.col("rare"))
     )
     plain = rows.withColumns(
         {
             "before": F.lag(F.struct("id", "rare")).over(window),
             "after": F.lead(F.struct("rare")).over(window),
             "total": F.sum("at").over(window),
+            "number": F.count("*").over(window),
             "latest": F.last("rare", True).over(window),
         }
     )

@@ -41,8 +41,7 @@ def test_copies_and_slices_are_reduced_before_their_shuffles(spark, odd_dir, pla
 
 def test_both_session_rules_share_one_shuffle_and_one_sort(spark, odd_dir, plan_of):
     gaps = sessions.event_gaps(materialize(derived.events(spark, odd_dir)))
-    both = sessions.label_sessions(sessions.label_sessions(gaps, sessions.FLAT), sessions.AWARE)
-    plan = plan_of(both.frame())
+    plan = plan_of(sessions.label_sessions(gaps, [sessions.FLAT, sessions.AWARE]))
     assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (1, 1)
 
 
@@ -52,7 +51,8 @@ def test_a_payload_is_parsed_once_even_if_it_is_filtered_on(spark, odd_dir, plan
 
 
 def test_a_time_range_reaches_the_scan(spark, odd_dir, plan_of):
-    (pushed,) = re.findall("PushedFilters: .*", plan_of(series.price_period_average(spark, odd_dir)))
+    plan = plan_of(series.price_period_average(spark, odd_dir))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
     assert "GreaterThanOrEqual(price_date" in pushed
     assert "LessThanOrEqual(price_date" in pushed
 

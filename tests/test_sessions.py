@@ -30,7 +30,7 @@ PLAY, COMPLETE, ABANDON = "content_play", "content_complete", "content_abandon"
 def test_where_sessions_break(spark, rule, timeline, numbers):
     events = clean(spark, *(event(*step) for step in timeline))
     labelled = sessions.sessionize(events, rule)
-    assert values(labelled, f"session_number{rule.suffix}", "event_id") == numbers
+    assert values(labelled, rule.number_column, "event_id") == numbers
     sizes = values(sessions.find_sessions(events, rule), "event_count", "session_number")
     assert sizes == [numbers.count(number) for number in sorted(set(numbers))]
 
@@ -48,7 +48,7 @@ def test_slices_and_sorted_events_give_the_same_sessions(awkward_spark, rule):
     labelled = materialize(sessions.sessionize(events, rule))
     found = sessions.find_sessions(events, rule)
     assert_same(found, sessions.session_summary(labelled, rule).select(*found.columns))
-    looked_up = sessions.with_session_ids(events, sessions.activity_slices(events, [rule]), rule)
+    looked_up = sessions.with_session_ids(events, sessions.numbered_slices(events, rule), rule)
     assert_same(looked_up, labelled.select(*looked_up.columns))
 
 

@@ -68,7 +68,8 @@ def test_tier_history_keeps_keys_ignores_repeats_and_counts_sessions_once(spark)
     assert_same(dimensions.scd2_apply(history, changes), history)
     assert_same(dimensions.scd2_apply(history, changes.limit(0)), history)
     assert only_row(metrics.user_engagement_by_archetype(fact, history))["total_sessions"] == 5
-    tiers = values(dimensions.with_tier_at_start(fact, history), "subscription_tier", "session_start")
+    tiered = dimensions.with_tier_at_start(fact, history)
+    tiers = values(tiered, "subscription_tier", "session_start")
     assert tiers == ["free", "free", "premium", "premium", "basic"]
 
 
@@ -99,8 +100,8 @@ def test_two_clicks_give_two_chains_unless_only_the_first_counts(spark):
         event(50, "conversion", event_id="v", click_event_id="late"),
     )
     chains = attribution.with_latencies(attribution.ad_chains(events))
-    latencies = chains.select("click_event_id", "time_to_click_seconds", "time_to_conversion_seconds")
-    assert rows_of(latencies) == [("early", -5, None), ("late", 10, 30)]
+    latencies = ("click_event_id", "time_to_click_seconds", "time_to_conversion_seconds")
+    assert rows_of(chains.select(*latencies)) == [("early", -5, None), ("late", 10, 30)]
     assert values(attribution.campaign_mismatches(chains), "click_event_id") == ["late"]
     outcome = only_row(attribution.impression_outcomes(events))
     assert (outcome["click_event_id"], outcome["conversion_event_id"]) == ("early", None)

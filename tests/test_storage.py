@@ -108,6 +108,16 @@ def test_a_table_whose_first_write_did_not_finish_counts_as_missing(spark, store
     assert table.open() is None
 
 
+def test_a_table_whose_full_reload_did_not_finish_accepts_only_another_reload(spark, table):
+    rows = frame(spark, SCHEMA, ("a", 9, "x"))
+    with stopped_at("write", "amounts"):
+        table.overwrite(rows)
+    with pytest.raises(RuntimeError, match="run it again"):
+        change(spark, table)
+    table.overwrite(rows)
+    assert rows_of(table.open()) == [("a", 9, "x")]
+
+
 def test_scratch_stores_are_new_folders_in_the_shared_one(spark):
     first, second = Store.scratch(spark), Store.scratch(spark)
     assert first.root != second.root

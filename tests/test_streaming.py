@@ -70,7 +70,10 @@ def bus(spark, tmp_path) -> Feed:
 
 @pytest.mark.parametrize(
     ("rollup", "name"),
-    [(rollups.VIOLATIONS, "stream_violation_rollup"), (rollups.AD_FUNNEL, "stream_ad_funnel_rollup")],
+    [
+        (rollups.VIOLATIONS, "stream_violation_rollup"),
+        (rollups.AD_FUNNEL, "stream_ad_funnel_rollup"),
+    ],
 )
 def test_stateful_rollups(feed, store, odd_dir, rollup, name):
     feed.replay(odd_dir, lambda rows: rollups.maintain_rollup(rows, store, rollup), rollup.name)

@@ -132,7 +132,7 @@ def test_missing_tables_are_created_empty_with_their_declared_types(store):
 def test_bad_staged_rows_never_reach_the_table(spark, store):
     found = sessions.find_sessions(clean(spark, event(0), event(9000)))
     warehouse.load_sessions(store, found)
-    with pytest.raises(CheckFailed, match="not one row per session"):
+    with pytest.raises(CheckFailed, match="one row per session"):
         warehouse.load_sessions(store, found.union(found))
     with pytest.raises(CheckFailed, match="staged rows lack"):
         warehouse.load_sessions(store, found.withColumn("session_id", F.lit(None)))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.numbers import or_zero
 
-# Tasks finish in any order, so the last digits of a fit differ between runs and are not shown.
-PROBABILITY_DIGITS = 5
+# Probabilities that agree in this many digits count as tied when their ranking is judged.
+_SCORE_DIGITS = 5
 
 
 def is_holdout(key: str) -> Column:
@@ -58,20 +58,15 @@ def class_probabilities(
     )
 
 
-def positive_probability() -> Column:
-    """The probability of the second of two classes."""
-    return F.round(F.col("probabilities")[1], PROBABILITY_DIGITS)
-
-
 def ranking_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row for the labelled holdout: size, area under the ROC curve and calibration.
 
-    Rows are first counted per probability, of which ``PROBABILITY_DIGITS`` allows only so many.
+    Rows are first counted per probability, of which ``_SCORE_DIGITS`` allows only so many.
     """
     lower_scores = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     return (
         scored.where(F.col("is_holdout") & F.col(label).isNotNull())
-        .groupBy(F.round(probability, PROBABILITY_DIGITS).alias("score"))
+        .groupBy(F.round(probability, _SCORE_DIGITS).alias("score"))
         .agg(
             F.count("*").alias("n"),
             F.count_if(F.col(label) == 1).cast("double").alias("yes"),

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.numbers import or_zero
-from viewtrail.models.classifier import class_probabilities, is_holdout, positive_probability
+from viewtrail.models.classifier import class_probabilities, is_holdout
+from viewtrail.models.layout import laid_out
 from viewtrail.operators import attribution
 from viewtrail.session import materialize
 
@@ -38,12 +39,12 @@ def click_probabilities(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
     hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES)
     scored = class_probabilities(
-        hasher.transform(materialize(examples)),
+        hasher.transform(laid_out(examples, "clicked", *TRAITS)),
         hasher.transform(impressions),
         "clicked",
         (0, 1),
         _REGULARIZATION,
         standardize=False,
     )
-    probability = positive_probability().alias("click_probability")
+    probability = F.col("probabilities")[1].alias("click_probability")
     return scored.select(key, "is_holdout", "clicked", probability)

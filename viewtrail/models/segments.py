@@ -5,11 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.models.layout import laid_out
 from viewtrail.session import materialize
 
 ACTIVITY = ("sessions", "plays", "completes", "searches")
 
-_POINTS_PER_PARTITION = 200_000
 _SEED = 7
 
 
@@ -24,21 +24,14 @@ def viewer_activity(sessions: DataFrame) -> DataFrame:
 
 
 def _centres(activity: DataFrame, k: int) -> list[list[float]]:
-    """Up to ``k`` cluster centres.
-
-    Users with equal counts are one weighted point. The seeded start samples partition by
-    partition, so the points are laid out by their values alone to make the result repeatable.
-    """
-    points = materialize(activity.groupBy(*ACTIVITY).count())
-    size, position = points.count(), F.array(*map(F.log1p, ACTIVITY))
-    if size <= k:
-        return [point for (point,) in points.select(position).collect()]
-    laid_out = (
-        points.repartition(size // _POINTS_PER_PARTITION + 1, *ACTIVITY)
-        .sortWithinPartitions(*ACTIVITY)
-        .withColumn("features", array_to_vector(position))
-    )
-    model = KMeans(k=k, weightCol="count", seed=_SEED, maxIter=100, tol=1e-4).fit(laid_out)
+    """Up to ``k`` cluster centres. Users with equal counts are one weighted point."""
+    position = F.array(*map(F.log1p, ACTIVITY))
+    points = laid_out(activity.groupBy(*ACTIVITY).count(), *ACTIVITY)
+    few = [point for (point,) in points.select(position).take(k + 1)]
+    if len(few) <= k:
+        return few
+    estimator = KMeans(k=k, weightCol="count", seed=_SEED, maxIter=100, tol=1e-4)
+    model = estimator.fit(points.withColumn("features", array_to_vector(position)))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -1,11 +1,12 @@
 """Models of a user's churn risk and archetype, learned from how much and when they watch."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import Instant, utc_date, whole_seconds
-from viewtrail.models.classifier import class_probabilities, is_holdout, positive_probability
+from viewtrail.models.classifier import class_probabilities, is_holdout
+from viewtrail.models.layout import laid_out
 from viewtrail.session import materialize
 
 ARCHETYPES = ("power", "regular", "casual", "churning", "new")
@@ -16,20 +17,15 @@ _REGULARIZATION = 0.002
 def viewer_features(sessions: DataFrame, since: Instant, until: Instant) -> DataFrame:
     """A ``features`` vector per user: how active they are, and whether that rises or fades.
 
-    A session's ``moment`` runs from 0 to 1 over the observed period. Sessions outside it come
-    from wrong clocks, and count towards the amount of activity but not its timing.
+    Timing is measured as a share of the period from ``since`` to ``until``. Sessions outside it
+    come from wrong clocks, and count towards the amount of activity but not its timing.
     """
-    start, end = F.lit(since), F.lit(until)
-    moment = F.try_divide(whole_seconds(start, "session_start"), whole_seconds(start, end))
-    observed = F.when(F.col("moment").between(0, 1), F.col("moment"))
+    observed = F.when(F.col("second").between(0, F.col("period")), F.col("second"))
     visits = F.log1p(F.count("*"))
-
-    def timing(figure: Column, otherwise: float) -> Column:
-        return F.coalesce(figure, F.lit(otherwise))
-
-    # The more sessions a user has, the less a lopsided timing can be put down to chance.
-    lean, first, last = F.avg(observed) - 0.5, F.min(observed), F.max(observed)
-    timings = [timing(lean, 0.0), timing(first, 0.5), timing(1 - last, 0.5)]
+    timings = [
+        F.zeroifnull(F.try_divide(figure(observed), F.max("period")) - 0.5)
+        for figure in (F.min, F.avg, F.max)
+    ]
     features = [
         visits,
         F.log1p(F.count_distinct(utc_date("session_start"))),
@@ -37,10 +33,12 @@ def viewer_features(sessions: DataFrame, since: Instant, until: Instant) -> Data
         (F.sum("content_completes") + 1) / (F.sum("content_plays") + 2),
         (F.sum("content_abandons") + 1) / (F.sum("content_plays") + 2),
         *timings,
+        # The more sessions a user has, the less a lopsided timing can be put down to chance.
         *(figure * visits for figure in timings),
     ]
     return (
-        sessions.withColumn("moment", moment)
+        sessions.withColumn("second", whole_seconds(F.lit(since), "session_start"))
+        .withColumn("period", whole_seconds(F.lit(since), F.lit(until)))
         .groupBy("user_id")
         .agg(array_to_vector(F.array(*features)).alias("features"))
     )
@@ -51,14 +49,14 @@ def _predict(features: DataFrame, labels: DataFrame, label: str, classes: tuple)
     users = features.join(usable, "user_id", "left").withColumn("is_holdout", is_holdout("user_id"))
     users = materialize(users)
     training = users.where(~F.col("is_holdout") & F.col(label).isNotNull())
-    weighted = training.withColumn("weight", F.lit(1.0))
+    weighted = laid_out(training, "user_id").withColumn("weight", F.lit(1.0))
     return class_probabilities(weighted, users, label, classes, _REGULARIZATION)
 
 
 def churn_risk(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Every user's probability of leaving, learned from the labelled users outside the holdout."""
     return _predict(features, labels, "churned", (0, 1)).select(
-        "user_id", "is_holdout", "churned", positive_probability().alias("churn_probability")
+        "user_id", "is_holdout", "churned", F.col("probabilities")[1].alias("churn_probability")
     )
 
 

@@ -60,27 +60,24 @@ def conversions(ads: DataFrame) -> DataFrame:
     )
 
 
-def _with_all_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """A left join that copes with a flood of children naming one parent.
-
-    Spark can split a skewed right side of an inner join, but not of a left join. So childless
-    parents are found separately, against the distinct keys.
-    """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return stack([parents.join(children, key), childless])
+def _childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    return parents.join(children.select(key).distinct(), key, "left_anti")
 
 
-def ad_chains(ads: DataFrame, first_only: bool = False) -> DataFrame:
-    """One row per impression, click and conversion; a missing step leaves its columns null.
+def _all_chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> DataFrame:
+    """Two left joins, in a form that copes with a flood of events naming the same parent.
 
-    Only the links count: times, users and campaigns need not agree. ``first_only`` keeps the
-    earliest click and that click's earliest conversion, which gives one row per impression.
+    Spark can split a skewed right side of an inner join, but not of a left join. So the events
+    that nothing names are found separately, against the distinct links.
     """
-    shown, clicked, converted = impressions(ads), clicks(ads), conversions(ads)
-    # Conversions join their clicks first, or every unclicked impression would share a null key.
-    if not first_only:
-        outcomes = _with_all_children(clicked, converted, "click_event_id")
-        return _with_all_children(shown, outcomes, "impression_event_id")
+    unconverted = _childless(clicked, converted, "click_event_id")
+    outcomes = stack([clicked.join(converted, "click_event_id"), unconverted])
+    unclicked = _childless(shown, clicked, "impression_event_id")
+    return stack([shown.join(outcomes, "impression_event_id"), unclicked])
+
+
+def _first_chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> DataFrame:
+    """Conversions join clicks first, or all unclicked impressions would share one null key."""
     first_clicks = first_per_key(
         clicked, ["impression_event_id"], ["click_timestamp", "click_event_id"]
     )
@@ -91,6 +88,16 @@ def ad_chains(ads: DataFrame, first_only: bool = False) -> DataFrame:
     return shown.join(outcomes, "impression_event_id", "left")
 
 
+def ad_chains(ads: DataFrame, first_only: bool = False) -> DataFrame:
+    """One row per impression, click and conversion; a missing step leaves its columns null.
+
+    Only the links count: times, users and campaigns need not agree. ``first_only`` keeps the
+    earliest click and that click's earliest conversion, which gives one row per impression.
+    """
+    link = _first_chains if first_only else _all_chains
+    return link(impressions(ads), clicks(ads), conversions(ads))
+
+
 def with_latencies(chains: DataFrame) -> DataFrame:
     """Add the id and date of each chain, and the whole seconds that each of its steps took."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from viewtrail.events import SUBSCRIPTION_TIERS
-from viewtrail.functions.clock import utc_date
+from viewtrail.functions.clock import Instant, utc_date
 from viewtrail.operators.cleaning import first_per_key
 from viewtrail.operators.ordering import OrderedRows
 from viewtrail.operators.payloads import extract_properties
@@ -153,27 +153,25 @@ def assign_user_keys(versions: DataFrame) -> DataFrame:
     )
 
 
-def tier_changes(events: DataFrame) -> DataFrame:
-    """The clean subscription changes that name a known tier."""
-    changes = events.where("event_type = 'subscription_change'")
+def tier_changes(events: DataFrame, after: Instant = FIRST_LOAD) -> DataFrame:
+    """The clean subscription changes to a known tier that are later than the first load."""
+    changes = events.where("event_type = 'subscription_change'").where(F.col("event_ts") > after)
     return (
         extract_properties(changes, {"new_tier": "string"})
         .where(F.col("new_tier").isin(*SUBSCRIPTION_TIERS))
-        .selectExpr("user_id", "new_tier AS subscription_tier", "event_ts AS valid_from", "event_id")
+        .select("user_id", "new_tier", "event_ts", "event_id")
+        .toDF("user_id", "subscription_tier", "valid_from", "event_id")
     )
 
 
 def tier_timeline(users: DataFrame, changes: DataFrame) -> DataFrame:
     """The tier of a user from each instant at which it was set, repeats of a tier included.
 
-    Changes count only after the user's first version. At one instant the change with the
-    greatest event id wins, also over a version that ``users`` already has.
+    At one instant the change with the greatest event id wins, also over a stored version.
     """
-    known_since = users.groupBy("user_id").agg(F.min("valid_from").alias("known_since"))
-    later = changes.join(known_since, "user_id").where("valid_from > known_since")
-    candidates = stack([users.select("user_id", "subscription_tier", "valid_from"), later])
+    candidates = stack([users.select("user_id", "subscription_tier", "valid_from"), changes])
     winners = first_per_key(candidates, ["user_id", "valid_from"], [F.desc_nulls_last("event_id")])
-    return winners.select("user_id", "subscription_tier", "valid_from")
+    return winners.drop("event_id")
 
 
 def scd2_apply(users: DataFrame, changes: DataFrame) -> DataFrame:
@@ -181,7 +179,8 @@ def scd2_apply(users: DataFrame, changes: DataFrame) -> DataFrame:
 
     Intervals include their start and exclude their end. Versions keep their key, new ones
     inherit the profile before them, and applying the same changes again changes nothing.
-    Changes to the tier in force leave no trace, so after a late change pass all that follow it.
+    Changes before a user's first version are ignored. Changes to the tier in force leave no
+    trace, so along with a late change, pass all that follow it.
     """
     stored = users.select(
         "user_id", "valid_from", "user_key", F.struct(*_PROFILE_COLUMNS).alias("stored_profile")
@@ -190,7 +189,8 @@ def scd2_apply(users: DataFrame, changes: DataFrame) -> DataFrame:
     is_new_tier = "before IS NULL OR NOT (before.subscription_tier <=> subscription_tier)"
     versions = (
         OrderedRows.of(materialize(timeline), ["user_id"], ["valid_from"])
-        .carry_forward("profile", F.col("stored_profile"))
+        .carry_forward(profile=F.col("stored_profile"))
+        .transform(lambda rows: rows.where("profile IS NOT NULL"))
         .previous("before", "subscription_tier")
         .transform(lambda rows: rows.where(is_new_tier))
         .following("after", "valid_from")
@@ -214,7 +214,7 @@ def with_tier_at_start(sessions: DataFrame, history: DataFrame) -> DataFrame:
     starts = sessions.selectExpr("*", "session_start AS at", "true AS is_session")
     return (
         OrderedRows.of(materialize(stack([starts, tiers])), ["user_id"], ["at", "is_session"])
-        .carry_forward("in_force", F.col("tier"))
+        .carry_forward(in_force=F.col("tier"))
         .frame()
         .where("is_session")
         .select(*sessions.columns, "in_force.subscription_tier")

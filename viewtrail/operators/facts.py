@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from viewtrail.events import ENGAGEMENT_TYPES
 from viewtrail.functions.clock import utc_date, utc_hour
 from viewtrail.functions.numbers import ratio
-from viewtrail.operators.attribution import ad_chains, with_latencies
+from viewtrail.operators.attribution import with_latencies
 from viewtrail.operators.payloads import extract_properties
+from viewtrail.operators.sessions import AWARE
 from viewtrail.star import FACT_AD_ATTRIBUTION, FACT_CONTENT_ENGAGEMENT, StarTable
 
 _ENGAGEMENT_FIELDS = {
@@ -62,7 +63,7 @@ def engagements(events: DataFrame) -> DataFrame:
 
 def _in_aware_session(rows: DataFrame, table: StarTable) -> DataFrame:
     """Facts point to the computed session, never to the one that the client reported."""
-    return rows.withColumn("session_id", F.col("computed_session_id_aware")).select(*table.columns)
+    return rows.withColumn("session_id", F.col(AWARE.id_column)).select(*table.columns)
 
 
 def fact_content_engagement(sessionized: DataFrame) -> DataFrame:
@@ -70,7 +71,6 @@ def fact_content_engagement(sessionized: DataFrame) -> DataFrame:
     return _in_aware_session(engagements(sessionized), FACT_CONTENT_ENGAGEMENT)
 
 
-def fact_ad_attribution(sessionized_ads: DataFrame, first_only: bool = False) -> DataFrame:
-    """The attribution fact, from ad events that carry their activity-aware session id."""
-    chains = with_latencies(ad_chains(sessionized_ads, first_only))
-    return _in_aware_session(chains, FACT_AD_ATTRIBUTION)
+def fact_ad_attribution(chains: DataFrame) -> DataFrame:
+    """The attribution fact, from the chains of events with their activity-aware session id."""
+    return _in_aware_session(with_latencies(chains), FACT_AD_ATTRIBUTION)

@@ -7,7 +7,7 @@ run within a piece, and one summary row per piece carries values across the cuts
 form a single piece, and without hot keys the plan is that of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -81,69 +81,62 @@ class OrderedRows:
         """Add a struct with ``columns`` of the key's next row; null on its last row."""
         return self._neighbour(name, F.struct(*columns), F.lead, F.min_by)
 
-    def running_total(self, name: str, amount: Column) -> Self:
-        """Add the sum of the non-null ``amount`` over the key's rows up to this one."""
+    def running_totals(self, **amounts: Column) -> Self:
+        """Add the sum of each non-null amount over the key's rows up to this one."""
         return self._stitched(
-            name,
-            within_piece=F.sum(amount).over(_up_to(self._piece_rows(), 0)),
-            summary=F.sum(amount),
-            across_pieces=lambda totals, pieces: F.sum(totals).over(_up_to(pieces, -1)),
-            combine=lambda own, earlier: own + F.coalesce(earlier, F.lit(0)),
+            amounts,
+            within_piece=lambda amount, rows: F.sum(amount).over(_up_to(rows, 0)),
+            summary=F.sum,
+            across_pieces=lambda total, pieces: F.sum(total).over(_up_to(pieces, -1)),
+            combine=lambda own, earlier: own + F.zeroifnull(earlier),
         )
 
-    def carry_forward(self, name: str, value: Column) -> Self:
-        """Add the key's latest non-null ``value`` up to this row, as an as-of join would."""
+    def carry_forward(self, **values: Column) -> Self:
+        """Add the key's latest non-null value up to this row, as an as-of join would."""
+        place = F.struct(*self.order)
         return self._stitched(
-            name,
-            within_piece=F.last(value, True).over(_up_to(self._piece_rows(), 0)),
-            summary=F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
-            across_pieces=lambda lasts, pieces: F.last(lasts, True).over(_up_to(pieces, -1)),
+            values,
+            within_piece=lambda value, rows: F.last(value, True).over(_up_to(rows, 0)),
+            summary=lambda value: F.max_by(value, F.when(value.isNotNull(), place)),
+            across_pieces=lambda last, pieces: F.last(last, True).over(_up_to(pieces, -1)),
             combine=F.coalesce,
         )
 
-    def partial_aggregate(self, by: Sequence[str], *measures: Column) -> DataFrame:
-        """Aggregate per key and ``by`` without a shuffle; a cut group gives a row per piece."""
-        return self.rows.groupBy(*self._piece_keys(), *by).agg(*measures).drop(_PIECE)
-
-    def _piece_keys(self) -> tuple[str, ...]:
-        return (*self.keys, _PIECE) if self.has_cuts else self.keys
-
-    def _piece_rows(self) -> WindowSpec:
-        return Window.partitionBy(*self._piece_keys()).orderBy(*self.order)
-
     def _neighbour(self, name: str, row: Column, shift: Callable, edge: Callable) -> Self:
-        return self._stitched(
-            name,
-            within_piece=shift(row).over(self._piece_rows()),
-            summary=edge(row, F.struct(*self.order)),
-            across_pieces=lambda edges, pieces: shift(edges).over(pieces),
-            combine=F.coalesce,
-        )
+        def shifted(value: Column, window: WindowSpec) -> Column:
+            return shift(value).over(window)
+
+        place = F.struct(*self.order)
+        return self._stitched({name: row}, shifted, lambda v: edge(v, place), shifted, F.coalesce)
 
     def _stitched(
         self,
-        name: str,
-        within_piece: Column,
-        summary: Column,
+        values: Mapping[str, Column],
+        within_piece: Callable[[Column, WindowSpec], Column],
+        summary: Callable[[Column], Column],
         across_pieces: Callable[[Column, WindowSpec], Column],
         combine: Callable[[Column, Column], Column],
     ) -> Self:
-        """Add a window column, corrected by what the key's other pieces contribute."""
-        rows = self.rows.withColumn(name, within_piece)
+        """Add a window column for each value, corrected by what the key's other pieces hold."""
+        piece_keys = (*self.keys, _PIECE) if self.has_cuts else self.keys
+        piece_rows = Window.partitionBy(*piece_keys).orderBy(*self.order)
+        rows = self.rows.withColumns({n: within_piece(v, piece_rows) for n, v in values.items()})
         if not self.has_cuts:
             return replace(self, rows=rows)
-        piece = F.struct(*self.keys, _PIECE)
-        key_pieces = Window.partitionBy(*self.keys).orderBy(_PIECE)
+
+        piece, key_pieces = F.struct(*piece_keys), Window.partitionBy(*self.keys)
+        inherited = [across_pieces(F.col(n), key_pieces.orderBy(_PIECE)).alias(n) for n in values]
         carried = (
             self.rows.where(F.col(_PIECE) != _UNCUT)
-            .groupBy(*self.keys, _PIECE)
-            .agg(summary.alias("_summary"))
-            .select(piece.alias("_to"), across_pieces(F.col("_summary"), key_pieces).alias("_in"))
-            .where("_in IS NOT NULL")
+            .groupBy(*piece_keys)
+            .agg(*(summary(value).alias(name) for name, value in values.items()))
+            .withColumns({"_in": F.struct(*inherited), "_pieces": F.count("*").over(key_pieces)})
+            .where("_pieces > 1")
+            .select(piece.alias("_to"), "_in")
         )
-        # A value is carried only across a cut, and there are fewer cuts than shuffle partitions.
+        # Each of these pieces borders on a cut, and there are fewer cuts than shuffle partitions.
         joined = rows.join(F.broadcast(carried), piece == F.col("_to"), "left")
-        stitched = joined.withColumn(name, combine(F.col(name), F.col("_in")))
+        stitched = joined.withColumns({n: combine(F.col(n), F.col("_in")[n]) for n in values})
         return replace(self, rows=stitched.drop("_to", "_in"))
 
 

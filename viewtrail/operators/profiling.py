@@ -49,15 +49,14 @@ def distribution_summary(*histograms: DataFrame) -> DataFrame:
     """
     counts = materialize(stack(histograms))
     sizes = counts.groupBy("measure").agg(F.sum("frequency").alias("value_count"))
-    ranked = OrderedRows.of(counts, ["measure"], ["value"]).running_total(
-        "reached", F.col("frequency")
-    )
+    ranked = OrderedRows.of(counts, ["measure"], ["value"])
     quartiles = [
         F.expr(f"min(value) FILTER (WHERE reached * 100 >= value_count * {share}) AS p{share}")
         for share in (25, 50, 75)
     ]
     return (
-        ranked.frame()
+        ranked.running_totals(reached=F.col("frequency"))
+        .frame()
         .join(F.broadcast(sizes), "measure")  # one row for each measure that the caller named
         .groupBy("measure", "value_count")
         .agg(

@@ -71,6 +71,24 @@ class SessionRule:
         """Marks the event columns and the session ids of an activity-aware rule."""
         return "_aware" if self.is_aware else ""
 
+    @property
+    def flag_column(self) -> str:
+        return f"is_new_session{self.suffix}"
+
+    @property
+    def number_column(self) -> str:
+        return f"session_number{self.suffix}"
+
+    @property
+    def id_column(self) -> str:
+        return f"computed_session_id{self.suffix}"
+
+    @property
+    def label_columns(self) -> tuple[str, ...]:
+        """The columns that :func:`sessionize` adds under this rule."""
+        context = ("is_content_continuation", "effective_timeout") if self.is_aware else ()
+        return ("gap_seconds", *context, self.flag_column, self.number_column, self.id_column)
+
     def allowed_gap(self) -> Column:
         """The timeout that applies to a row with ``is_content_continuation``."""
         if not self.is_aware:
@@ -114,7 +132,7 @@ def user_timelines(events: DataFrame) -> OrderedRows:
 
 def numbered_events(events: DataFrame) -> DataFrame:
     """Number each user's events from 1 in a first column, ``event_number``."""
-    numbered = user_timelines(events).running_total("event_number", F.lit(1))
+    numbered = user_timelines(events).running_totals(event_number=F.lit(1))
     return numbered.frame().select("event_number", *events.columns)
 
 
@@ -131,28 +149,30 @@ def event_gaps(events: DataFrame) -> OrderedRows:
     )
 
 
-def label_sessions(gaps: OrderedRows, rule: SessionRule) -> OrderedRows:
-    """Add a rule's start flag, session number and session id to :func:`event_gaps`."""
-    flag, number, session_id = label_columns(rule)[-3:]
-    limits = {"effective_timeout": rule.allowed_gap()} if rule.is_aware else {}
+def label_sessions(
+    gaps: OrderedRows, rules: Sequence[SessionRule], **other_starts: Column
+) -> DataFrame:
+    """Add the label columns of a flat rule, an activity-aware one or both to :func:`event_gaps`.
+
+    ``other_starts`` are further flags of 0 or 1, whose runs are numbered in the same pass.
+    """
+    if len({rule.suffix for rule in rules}) != len(rules):
+        raise ValueError("two rules of the same kind would write the same columns")
+    flags = {rule.flag_column: rule.starts_session() for rule in rules}
+    limits = {"effective_timeout": rule.allowed_gap() for rule in rules if rule.is_aware}
+    starts = {rule.number_column: F.col(rule.flag_column) for rule in rules}
     return (
-        gaps.transform(lambda rows: rows.withColumns({**limits, flag: rule.starts_session()}))
-        .running_total(number, F.col(flag))
-        .transform(lambda rows: rows.withColumn(session_id, rule.session_id(number)))
+        gaps.transform(lambda rows: rows.withColumns(flags | limits))
+        .running_totals(**starts, **other_starts)
+        .frame()
+        .withColumns({rule.id_column: rule.session_id(rule.number_column) for rule in rules})
     )
 
 
-def label_columns(rule: SessionRule) -> list[str]:
-    """The columns that :func:`sessionize` adds under a rule."""
-    context = ["is_content_continuation", "effective_timeout"] if rule.is_aware else []
-    labels = ["is_new_session", "session_number", "computed_session_id"]
-    return ["gap_seconds", *context, *(name + rule.suffix for name in labels)]
-
-
 def sessionize(events: DataFrame, rule: SessionRule = FLAT) -> DataFrame:
     """Label every clean event with the gap before it and the session it belongs to."""
-    labelled = label_sessions(event_gaps(events), rule).frame()
-    return labelled.select(*events.columns, *label_columns(rule))
+    labelled = label_sessions(event_gaps(events), [rule])
+    return labelled.select(*events.columns, *rule.label_columns)
 
 
 def _event_totals(events: DataFrame) -> list[Column]:
@@ -167,7 +187,7 @@ def _event_totals(events: DataFrame) -> list[Column]:
     ]
 
 
-def slice_totals(slices: DataFrame) -> list[Column]:
+def _slice_totals(slices: DataFrame) -> list[Column]:
     """Aggregates that merge the slices of one session."""
     return [
         F.min("session_start").alias("session_start"),
@@ -213,20 +233,25 @@ def slice_session_number(rule: SessionRule) -> Column:
     return F.sum(rule.starts_session()).over(so_far)
 
 
-def _described(totals: DataFrame, rule: SessionRule) -> DataFrame:
-    return totals.select(
-        "*",
-        rule.session_id("session_number").alias("session_id"),
-        whole_seconds("session_start", "session_end").alias("duration_seconds"),
-        F.bit_count("type_set").cast("bigint").alias("distinct_event_types"),
-    ).drop("type_set")
+def _per_session(rows: DataFrame, rule: SessionRule, totals: Sequence[Column]) -> DataFrame:
+    descriptions = {
+        "session_id": rule.session_id("session_number"),
+        "duration_seconds": whole_seconds("session_start", "session_end"),
+        "distinct_event_types": F.bit_count("type_set").cast("bigint"),
+    }
+    groups = rows.groupBy("user_id", F.col(rule.number_column).alias("session_number"))
+    return groups.agg(*totals).withColumns(descriptions).drop("type_set")
+
 
+def numbered_slices(events: DataFrame, *rules: SessionRule) -> DataFrame:
+    """:func:`activity_slices` with the number of the session each lies in, under each rule."""
+    numbers = {rule.number_column: slice_session_number(rule) for rule in rules}
+    return activity_slices(events, rules).withColumns(numbers)
 
-def chain_slices(slices: DataFrame, rule: SessionRule) -> DataFrame:
-    """One row per session, from the :func:`activity_slices` of that rule and maybe others."""
-    numbered = slices.withColumn("session_number", slice_session_number(rule))
-    totals = numbered.groupBy("user_id", "session_number").agg(*slice_totals(slices))
-    return _described(totals, rule)
+
+def merge_slices(slices: DataFrame, rule: SessionRule) -> DataFrame:
+    """One row per session, from :func:`numbered_slices`."""
+    return _per_session(slices, rule, _slice_totals(slices))
 
 
 def find_sessions(events: DataFrame, rule: SessionRule = AWARE) -> DataFrame:
@@ -234,23 +259,21 @@ def find_sessions(events: DataFrame, rule: SessionRule = AWARE) -> DataFrame:
 
     If the events have a device type or an app version, a session gets the smallest of each.
     """
-    return chain_slices(activity_slices(events, [rule]), rule)
+    return merge_slices(numbered_slices(events, rule), rule)
 
 
 def session_summary(sessionized: DataFrame, rule: SessionRule) -> DataFrame:
     """The rows of :func:`find_sessions`, from events that :func:`sessionize` has labelled."""
-    number = F.col(f"session_number{rule.suffix}").alias("session_number")
-    return _described(sessionized.groupBy("user_id", number).agg(*_event_totals(sessionized)), rule)
+    return _per_session(sessionized, rule, _event_totals(sessionized))
 
 
 def with_session_ids(events: DataFrame, slices: DataFrame, rule: SessionRule = AWARE) -> DataFrame:
-    """Give events the session id that :func:`sessionize` would, from the rule's slices.
+    """Give events the session id that :func:`sessionize` would, without sorting them.
 
-    The slices must cover all clean events, while ``events`` can be just the few of interest.
+    The rule's :func:`numbered_slices` must cover all clean events, but ``events`` need not.
     """
-    ids = slices.withColumn("session_number", slice_session_number(rule)).select(
-        "user_id", "slice", rule.session_id("session_number").alias(label_columns(rule)[-1])
-    )
+    session_id = rule.session_id(rule.number_column).alias(rule.id_column)
+    ids = slices.select("user_id", "slice", session_id)
     placed = events.withColumn("slice", _slice_of([rule]))
     return placed.join(ids, ["user_id", "slice"], "left").drop("slice")
 

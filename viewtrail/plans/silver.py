@@ -1,7 +1,6 @@
 """Jobs that write the silver tables. Each replaces its tables and returns them as read back."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from viewtrail.sources.upserts import KeyedTable
 
 # What the sessionized tables keep of an event, besides its id and time.
 EVENT_DETAILS = ("user_id", "event_type", "device_type", "app_version", "properties")
+_EVENT_COLUMNS = ("event_id", *EVENT_DETAILS, "event_ts")
 
 
 def clean_event_table(store: Store) -> KeyedTable:
@@ -77,27 +77,19 @@ def _check_sessionized(name: str, stored: DataFrame, clean: DataFrame) -> None:
     require(found.broken_users == 0, f"{name} has missing gaps for {found.broken_users} users")
 
 
-def sessionize(
-    store: Store, clean: DataFrame, rules: Sequence[SessionRule] = (FLAT, AWARE)
-) -> list[DataFrame]:
-    """Write the labelled events of a flat rule, an activity-aware rule or one of each.
+def _write_sessionized(
+    store: Store, labelled: DataFrame, rule: SessionRule, clean: DataFrame
+) -> DataFrame:
+    name = layers.AWARE_EVENTS if rule.is_aware else layers.FLAT_EVENTS
+    stored = store.write(name, labelled.select(*_EVENT_COLUMNS, *rule.label_columns))
+    _check_sessionized(name, stored, clean)
+    return stored
 
-    ``clean`` should be stored or materialized. The events are sorted once for both rules.
-    """
-    if len({rule.is_aware for rule in rules}) != len(rules):
-        raise ValueError("there is one table for a flat rule and one for an activity-aware rule")
-    events = clean.select("event_id", *EVENT_DETAILS, "event_ts")
-    labelled = reduce(sessions.label_sessions, rules, sessions.event_gaps(events)).frame()
-    if len(rules) > 1:
-        labelled = materialize(labelled)
-
-    def write(rule: SessionRule) -> DataFrame:
-        name = layers.AWARE_EVENTS if rule.is_aware else layers.FLAT_EVENTS
-        stored = store.write(name, labelled.select(*events.columns, *sessions.label_columns(rule)))
-        _check_sessionized(name, stored, clean)
-        return stored
 
-    return concurrently(store.spark, *(partial(write, rule) for rule in rules))
+def sessionize(store: Store, clean: DataFrame, rule: SessionRule) -> DataFrame:
+    """Write stored or materialized clean events with the session labels of a rule."""
+    labelled = sessions.sessionize(clean.select(*_EVENT_COLUMNS), rule)
+    return _write_sessionized(store, labelled, rule, clean)
 
 
 def write_sessions(store: Store, found: DataFrame, rule: SessionRule) -> DataFrame:
@@ -108,11 +100,11 @@ def write_sessions(store: Store, found: DataFrame, rule: SessionRule) -> DataFra
 
 def summarize_sessions(store: Store, clean: DataFrame) -> list[DataFrame]:
     """Write the flat and the activity-aware sessions, without labelling any event."""
-    slices = materialize(sessions.activity_slices(clean, [FLAT, AWARE]))
+    slices = materialize(sessions.numbered_slices(clean, FLAT, AWARE))
     return concurrently(
         store.spark,
-        lambda: write_sessions(store, sessions.chain_slices(slices, FLAT), FLAT),
-        lambda: write_sessions(store, sessions.chain_slices(slices, AWARE), AWARE),
+        lambda: write_sessions(store, sessions.merge_slices(slices, FLAT), FLAT),
+        lambda: write_sessions(store, sessions.merge_slices(slices, AWARE), AWARE),
     )
 
 
@@ -127,14 +119,23 @@ def write_sensitivity(store: Store, clean: DataFrame) -> DataFrame:
 
 
 def build_session_tables(store: Store, clean: DataFrame) -> dict[str, DataFrame]:
-    """Write the labelled events and the sessions of both rules, and the viewing streaks."""
-    (flat_events, aware_events), viewing = concurrently(
-        store.spark, lambda: sessionize(store, clean), lambda: write_streaks(store, clean)
-    )
-    flat, aware = concurrently(
+    """Write the labelled events and the sessions of both rules, and the viewing streaks.
+
+    All five tables come from one sort of the stored or materialized clean events.
+    """
+    gaps = sessions.event_gaps(clean.select(*_EVENT_COLUMNS))
+    streak_starts = {streaks.STREAK_NUMBER: streaks.starts_streak()}
+    labelled = materialize(sessions.label_sessions(gaps, [FLAT, AWARE], **streak_starts))
+
+    def write_layer(rule: SessionRule) -> tuple[DataFrame, DataFrame]:
+        events = _write_sessionized(store, labelled, rule, clean)
+        return events, write_sessions(store, sessions.session_summary(events, rule), rule)
+
+    (flat_events, flat), (aware_events, aware), viewing = concurrently(
         store.spark,
-        lambda: write_sessions(store, sessions.session_summary(flat_events, FLAT), FLAT),
-        lambda: write_sessions(store, sessions.session_summary(aware_events, AWARE), AWARE),
+        lambda: write_layer(FLAT),
+        lambda: write_layer(AWARE),
+        lambda: store.write(layers.STREAKS, streaks.viewing_streaks(labelled)),
     )
     return {
         layers.FLAT_EVENTS: flat_events,

@@ -4,12 +4,11 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewtrail import layers, star
 from viewtrail.operators import attribution, audits, dimensions, facts, sessions
 from viewtrail.operators.audits import Tables
-from viewtrail.operators.reports import count_rows, labelled, side_by_side, stack
+from viewtrail.operators.reports import count_rows, labelled, stack
 from viewtrail.plans import silver
 from viewtrail.plans.checks import require, require_same_size
 from viewtrail.session import concurrently, materialize
@@ -69,19 +68,13 @@ def load_users(store: Store, events: DataFrame, aware_sessions: DataFrame) -> Da
 
 
 def load_sessions(store: Store, aware_sessions: DataFrame) -> DataFrame:
-    """Load the session fact, which must have exactly one row for each session."""
-    found = materialize(aware_sessions)
+    """Load the session fact from materialized sessions; each must become exactly one row."""
 
     def check(staged: DataFrame) -> None:
-        # Sessions are numbered without gaps, so the highest numbers add up to their count.
-        numbered = found.groupBy("user_id").agg(F.max("session_number").alias("highest"))
-        counts = side_by_side(
-            numbered.selectExpr("zeroifnull(sum(highest)) AS sessions"),
-            staged.selectExpr("count(*) AS staged", "count(DISTINCT session_id) AS ids"),
-        ).first()
-        require(len(set(counts)) == 1, f"fact_sessions: not one row per session: {counts}")
+        ids = staged.select("session_id").distinct()
+        require_same_size("one row per session", sessions=aware_sessions, staged=staged, ids=ids)
 
-    return load_table(store, star.FACT_SESSIONS, facts.fact_sessions(found), check)
+    return load_table(store, star.FACT_SESSIONS, facts.fact_sessions(aware_sessions), check)
 
 
 def _findings(table: StarTable, fact: DataFrame, related: Tables) -> DataFrame:
@@ -111,13 +104,14 @@ def load_attribution(store: Store, sessionized: DataFrame, related: Tables) -> D
     """Load the attribution fact, and report its doubtful rows and the clicks that it lacks."""
     table = star.FACT_AD_ATTRIBUTION
     ads = materialize(attribution.ad_events(sessionized))
-    fact = load_table(store, table, facts.fact_ad_attribution(ads))
-    suspects = {
-        "campaign_mismatches": attribution.campaign_mismatches(attribution.ad_chains(ads)),
-        "orphan_clicks": attribution.orphan_clicks(ads),
+    chains = materialize(attribution.ad_chains(ads))
+    fact = load_table(store, table, facts.fact_ad_attribution(chains))
+    broken_chains = {
+        "campaign_mismatches": count_rows(attribution.campaign_mismatches(chains), "violations"),
+        "orphan_clicks": count_rows(attribution.orphan_clicks(ads), "violations"),
     }
-    counts = {name: count_rows(rows, "violations") for name, rows in suspects.items()}
-    store.report(table.name, stack([_findings(table, fact, related), labelled("check_name", counts)]))
+    findings = [_findings(table, fact, related), labelled("check_name", broken_chains)]
+    store.report(table.name, stack(findings))
     return fact
 
 
@@ -133,28 +127,22 @@ def load_lookups(store: Store, data_dir: str) -> dict[str, DataFrame]:
     return {table.name: df for table, df in zip(rows, loaded)}
 
 
-def load_star(store: Store, data_dir: str, sessionized: DataFrame) -> dict[str, DataFrame]:
-    """Load all seven star tables from one snapshot of activity-aware sessionized events.
+def load_users_and_facts(
+    store: Store, sessionized: DataFrame, aware_sessions: DataFrame, lookups: Tables
+) -> dict[str, DataFrame]:
+    """Load the other four star tables from one snapshot of the events and their sessions.
 
     A late event can renumber a user's sessions, so facts from different snapshots wouldn't join.
     """
-    found = sessions.session_summary(sessionized, sessions.AWARE)
-    tables, session_fact = concurrently(
-        store.spark, lambda: load_lookups(store, data_dir), lambda: load_sessions(store, found)
-    )
-    tables[star.FACT_SESSIONS.name] = session_fact
-    users, engagement, ads = concurrently(
-        store.spark,
-        lambda: load_users(store, sessionized, session_fact),
-        lambda: load_engagement(store, sessionized, tables),
-        lambda: load_attribution(store, sessionized, tables),
-    )
-    return {
-        **tables,
-        star.DIM_USERS.name: users,
-        star.FACT_CONTENT_ENGAGEMENT.name: engagement,
-        star.FACT_AD_ATTRIBUTION.name: ads,
+    found = materialize(aware_sessions)
+    related = {**lookups, star.FACT_SESSIONS.name: found}
+    loads = {
+        star.FACT_AD_ATTRIBUTION.name: lambda: load_attribution(store, sessionized, related),
+        star.FACT_CONTENT_ENGAGEMENT.name: lambda: load_engagement(store, sessionized, related),
+        star.FACT_SESSIONS.name: lambda: load_sessions(store, found),
+        star.DIM_USERS.name: lambda: load_users(store, sessionized, found),
     }
+    return dict(zip(loads, concurrently(store.spark, *loads.values())))
 
 
 def reconcile(store: Store, tables: Tables) -> DataFrame:
@@ -175,8 +163,9 @@ def build_warehouse(
     Every step replaces its tables, so after a failure the build is simply run again.
     """
     store, bronze = Store(spark, output), read_bronze(spark, data_dir)
-    (valid, dead), _ = concurrently(
-        spark, lambda: silver.validate(store, bronze), lambda: create_star_schema(store)
+    create_star_schema(store)
+    (valid, dead), lookups = concurrently(
+        spark, lambda: silver.validate(store, bronze), lambda: load_lookups(store, data_dir)
     )
     clean = silver.deduplicate(store, valid)
     tables = {
@@ -185,8 +174,11 @@ def build_warehouse(
         layers.DEAD_LETTERS: dead,
         layers.DEDUPED: clean,
         **silver.build_session_tables(store, clean),
+        **lookups,
     }
-    tables |= load_star(store, data_dir, tables[layers.AWARE_EVENTS])
+    sessionized = tables[layers.AWARE_EVENTS]
+    found = sessions.session_summary(sessionized, sessions.AWARE)
+    tables |= load_users_and_facts(store, sessionized, found, lookups)
     reconcile(store, tables)
     return audits.layer_row_counts(tables, expected)
 

@@ -7,7 +7,6 @@ from viewtrail.operators import attribution, audits, cleaning, payloads, rollups
 from viewtrail.plans import warehouse
 from viewtrail.plans.silver import EVENT_DETAILS
 from viewtrail.queries import derived
-from viewtrail.session import materialize
 from viewtrail.sources.inputs import read_bronze, read_input
 from viewtrail.sources.store import Store
 
@@ -30,20 +29,15 @@ def layer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six checks that no event is lost or multiplied between bronze and the facts."""
-    clean = materialize(derived.events(spark, data_dir, EVENT_DETAILS))
-    sessionized = derived.sessionized_events(clean)
-    tables = {
-        **_event_layers(read_bronze(spark, data_dir), clean),
-        layers.AWARE_EVENTS: sessionized,
-        **derived.event_tables(sessionized),
-    }
+    clean = derived.detailed_events(spark, data_dir)
+    tables = _event_layers(read_bronze(spark, data_dir), clean) | derived.event_tables(clean)
     return warehouse.reconcile(Store.scratch(spark), tables)
 
 
 def fact_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen counts of impossible values, missing ids and repeated keys in the facts."""
-    tables = {**derived.star_facts(spark, data_dir), "dim_content": derived.titles(spark, data_dir)}
-    return audits.fact_quality_checks(tables)
+    tables = derived.event_tables(derived.detailed_events(spark, data_dir))
+    return audits.fact_quality_checks(tables | {"dim_content": derived.titles(spark, data_dir)})
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +47,8 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_campaign": derived.campaigns(spark, data_dir),
         "dim_date": derived.calendar(spark, data_dir),
     }
-    return audits.referential_integrity(derived.star_facts(spark, data_dir) | lookups)
+    tables = derived.event_tables(derived.detailed_events(spark, data_dir))
+    return audits.referential_integrity(tables | lookups)
 
 
 def campaign_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtrail import layers
 from viewtrail.events import AD_TYPES, ENGAGEMENT_TYPES
 from viewtrail.operators import attribution, dimensions, facts, sessions
 from viewtrail.operators.cleaning import clean_events, valid_events, validate_events
@@ -67,27 +68,33 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.arrival_calendar(read_bronze(spark, data_dir))
 
 
-def sessionized_events(clean: DataFrame) -> DataFrame:
-    """Materialized clean events with their activity-aware session labels, materialized too."""
-    details = clean.select("event_id", *EVENT_DETAILS, "event_ts")
-    return materialize(sessions.sessionize(details, sessions.AWARE))
+def detailed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clean events with their client and payload, materialized."""
+    return materialize(events(spark, data_dir, EVENT_DETAILS))
 
 
-def event_tables(sessionized: DataFrame) -> dict[str, DataFrame]:
-    """The three facts and the user dimension, and the clicks and impressions behind them."""
-    found = facts.fact_sessions(sessions.session_summary(sessionized, sessions.AWARE))
+def with_sessions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Materialized clean events with their activity-aware session id, and those sessions."""
+    slices = materialize(sessions.numbered_slices(clean, sessions.AWARE))
+    return sessions.with_session_ids(clean, slices), sessions.merge_slices(slices, sessions.AWARE)
+
+
+def event_tables(clean: DataFrame) -> dict[str, DataFrame]:
+    """The three facts, the user dimension, and the sessionized and ad events behind them."""
+    sessionized, found = with_sessions(clean)
     session_rows, engagement, ads = concurrently(
-        sessionized.sparkSession,
-        lambda: materialize(found),
+        clean.sparkSession,
+        lambda: materialize(facts.fact_sessions(found)),
         lambda: materialize(facts.fact_content_engagement(sessionized)),
         lambda: materialize(attribution.ad_events(sessionized)),
     )
     users, chains = concurrently(
-        sessionized.sparkSession,
-        lambda: materialize(dimensions.dim_users(sessionized, session_rows)),
-        lambda: materialize(facts.fact_ad_attribution(ads)),
+        clean.sparkSession,
+        lambda: materialize(dimensions.dim_users(clean, session_rows)),
+        lambda: materialize(facts.fact_ad_attribution(attribution.ad_chains(ads))),
     )
     return {
+        layers.AWARE_EVENTS: sessionized,
         "fact_sessions": session_rows,
         "fact_content_engagement": engagement,
         "fact_ad_attribution": chains,
@@ -95,8 +102,3 @@ def event_tables(sessionized: DataFrame) -> dict[str, DataFrame]:
         "ad_clicks": attribution.clicks(ads),
         "ad_impressions": attribution.impressions(ads),
     }
-
-
-def star_facts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The :func:`event_tables` of the raw events."""
-    return event_tables(sessionized_events(materialize(events(spark, data_dir, EVENT_DETAILS))))

@@ -6,7 +6,7 @@ from viewtrail.operators import attribution, dimensions, facts, metrics, session
 from viewtrail.operators.filters import filter_token
 from viewtrail.operators.payloads import extract_properties
 from viewtrail.operators.profiling import distribution_summary, histogram
-from viewtrail.plans.silver import EVENT_DETAILS
+from viewtrail.operators.sessions import AWARE, FLAT
 from viewtrail.queries import derived
 from viewtrail.session import materialize
 
@@ -46,7 +46,7 @@ def user_engagement_by_archetype(spark: SparkSession, data_dir: str) -> DataFram
 
 def sessions_by_tier_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily engagement by the tier that each user had when the session began."""
-    clean = materialize(derived.events(spark, data_dir, EVENT_DETAILS))
+    clean = derived.detailed_events(spark, data_dir)
     measures = ("user_id", "session_start", "session_date", "content_plays", "duration_seconds")
     fact = materialize(facts.fact_sessions(sessions.find_sessions(clean)).select(*measures))
     tiers = dimensions.tier_timeline(dimensions.user_bands(fact), dimensions.tier_changes(clean))
@@ -107,8 +107,9 @@ def search_token_filter(spark: SparkSession, data_dir: str, word: str = "night")
 
 def measure_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, extremes and means of nine session, streak, content and ad measures."""
-    clean = materialize(derived.events(spark, data_dir, EVENT_DETAILS))
-    flat = sessions.find_sessions(clean, sessions.FLAT)
+    clean = derived.detailed_events(spark, data_dir)
+    slices = materialize(sessions.numbered_slices(clean, FLAT, AWARE))
+    flat, aware = sessions.merge_slices(slices, FLAT), sessions.merge_slices(slices, AWARE)
     streak_measures = {
         "streak_duration": "streak_duration_seconds",
         "streak_plays": "titles_played",
@@ -118,7 +119,7 @@ def measure_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution_summary(
         histogram(flat, {"flat_duration": "duration_seconds", "flat_events": "event_count"}),
         histogram(flat.groupBy("user_id").count(), {"flat_sessions_per_user": "count"}),
-        histogram(sessions.find_sessions(clean), {"aware_duration": "duration_seconds"}),
+        histogram(aware, {"aware_duration": "duration_seconds"}),
         histogram(streaks.find_streaks(clean), streak_measures),
         histogram(facts.engagements(clean), {"engagement_completion": "completion_rate"}),
         histogram(chains, {"conversion_value": "conversion_value"}),

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.models import clicks, segments, viewers
 from viewtrail.models.classifier import class_quality, ranking_quality
+from viewtrail.operators.sessions import find_sessions
 from viewtrail.queries import derived
-from viewtrail.sources.inputs import first_arrival, last_arrival, read_bronze, read_input
+from viewtrail.session import materialize
+from viewtrail.sources.inputs import first_arrival, last_arrival, read_input
 from viewtrail.sources.store import Store
 
 
 def _features_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    bronze, sessions = read_bronze(spark, data_dir), derived.session_fact(spark, data_dir)
-    features = viewers.viewer_features(sessions, first_arrival(bronze), last_arrival(bronze))
+    clean = materialize(derived.events(spark, data_dir, (*derived.ACTIVITY, "ingest_ts")))
+    since, until = first_arrival(clean), last_arrival(clean)
+    features = viewers.viewer_features(find_sessions(clean), since, until)
     return features, read_input(spark, data_dir, "viewer_labels")
 
 

@@ -14,10 +14,9 @@ from viewtrail.sources.store import Store
 
 
 def _labelled_events(spark: SparkSession, data_dir: str, rule: SessionRule) -> DataFrame:
-    clean = materialize(derived.events(spark, data_dir, silver.EVENT_DETAILS))
-    (stored,) = silver.sessionize(Store.scratch(spark), clean, [rule])
-    labels = sessions.label_columns(rule)
-    return stored.select("event_id", "user_id", "event_type", "event_ts", *labels)
+    clean = derived.detailed_events(spark, data_dir)
+    stored = silver.sessionize(Store.scratch(spark), clean, rule)
+    return stored.select("event_id", "user_id", "event_type", "event_ts", *rule.label_columns)
 
 
 def sessionize_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def viewing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dual_layer_sessionization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five session tables, and compare the two rules and the streaks in one row."""
-    clean = materialize(derived.events(spark, data_dir, silver.EVENT_DETAILS))
+    clean = derived.detailed_events(spark, data_dir)
     tables = silver.build_session_tables(Store.scratch(spark), clean)
     return side_by_side(count_rows(clean, "input_events"), silver.compare_session_tables(tables))
 

@@ -1,4 +1,4 @@
-"""Whole tables, addressed by catalog name or by path. A path is anything with a slash in it."""
+"""Whole tables, addressed by catalog name or by path."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _is_path(table: str) -> bool:
+def is_path(table: str) -> bool:
+    """Whether a table is given by its path, which is anything with a slash in it."""
     return "/" in table
 
 
 def scan_table(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
     """Read a table."""
-    return spark.read.load(table, file_format) if _is_path(table) else spark.table(table)
+    return spark.read.load(table, file_format) if is_path(table) else spark.table(table)
 
 
 def write_table(
@@ -21,7 +22,7 @@ def write_table(
     """Replace a table, its schema and all of its partitions included."""
     writer = df.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
     writer = writer.option("partitionOverwriteMode", "static")
-    if _is_path(table):
+    if is_path(table):
         writer.save(table)
     else:
         writer.saveAsTable(table)

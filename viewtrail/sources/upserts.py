@@ -26,15 +26,19 @@ class KeyedTable:
     def open(self) -> DataFrame | None:
         """The rows after the last change, or None if the table was never completely written."""
         pending = self._pending()
-        if pending.get("partitions"):
+        if pending.get("step") == "replacing":
+            raise RuntimeError(f"the last full load of {self.name} didn't finish; run it again")
+        if pending.get("step") == "publishing":
             self._publish(self.store.read(self._staged), pending["partitions"])
-        if pending.get("whole_table") or not self.store.exists(self.name):
+        if pending.get("step") == "creating" or not self.store.exists(self.name):
             return None
         return self.store.read(self.name)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, and return them as read back."""
-        self._note(whole_table=True)
+        step = self._pending().get("step")
+        is_new = step == "creating" or (step is None and not self.store.exists(self.name))
+        self._note(step="creating" if is_new else "replacing")
         stored = self.store.write(self.name, rows, self.partition_by)
         self._note()
         return stored
@@ -62,7 +66,7 @@ class KeyedTable:
             leaving.select(key.alias("_leaving")), key == F.col("_leaving"), "left_anti"
         )
         staged = self.store.write(self._staged, staying.unionByName(fresh))
-        self._note(partitions=touched)
+        self._note(step="publishing", partitions=touched)
         self._publish(staged, touched)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
