@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from viewtrail.operators.ordering import MIN_HOT_ROWS
+from viewtrail.operators.skew import MIN_HOT_ROWS
 from viewtrail.session import get_spark
 from viewtrail.sources.store import Store
 

@@ -81,6 +81,12 @@ def test_reading_fewer_columns_keeps_the_same_copies(raw, columns, types):
     assert_same(narrow, wanted.select("event_id", *columns, "event_ts"))
 
 
+def test_too_many_ids_of_mixed_type_are_handled_without_a_broadcast(raw, monkeypatch):
+    expected = cleaning.clean_events(raw, types=AD_TYPES)
+    monkeypatch.setattr(cleaning, "_MAX_BROADCAST_HASHES", 1)
+    assert_same(cleaning.clean_events(raw, types=AD_TYPES), expected)
+
+
 @pytest.mark.parametrize(
     "payload",
     [

@@ -28,6 +28,8 @@ def test_a_build_can_be_followed_by_tier_changes_and_a_merge(store, odd_dir):
     main(["tiers", "--store", store.root])
     main(["ingest", *folders])
     main(["merge", *folders])
+    main(["compact", "--store", store.root])
+    assert store.read(layers.DEDUPED).count() == len(defined("merge_new_messages", odd_dir))
     versions = defined("tier_versions", odd_dir)
     assert_same(store.read("dim_users").select(versions.column_names), versions)
     refreshed = defined("refresh_fact_sessions", odd_dir).drop_columns("refresh_action")

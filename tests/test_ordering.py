@@ -1,4 +1,4 @@
-"""Cutting hot keys into pieces must not change what the plain window gives."""
+"""Cutting hot keys into pieces must not change what the plain window or join gives."""
 
 import pytest
 from pyspark.sql import Window
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same
 from viewtrail.operators.ordering import OrderedRows
+from viewtrail.operators.skew import salted_lookup
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,9 @@ def test_neighbours_are_found_across_pieces_that_a_filter_has_emptied(rows, orde
 def test_evenly_spread_keys_are_not_cut(awkward_spark):
     even = awkward_spark.range(3000).selectExpr("id", "id % 500 AS key")
     assert not OrderedRows.of(even, ["key"], ["id"]).has_cuts
+
+
+def test_a_salted_lookup_matches_the_plain_join(rows):
+    lookup = rows.where("key <> '2'").groupBy("key").agg(F.count("*").alias("n"), F.max("id"))
+    joined = salted_lookup(rows, lookup, ["key"], "n", "id")
+    assert_same(joined, rows.join(lookup.drop("n"), "key", "left"))

@@ -22,7 +22,7 @@ from viewtrail.sources.inputs import read_bronze, stream_input
 from viewtrail.sources.messages import ingest_events
 from viewtrail.streaming import ingestion, rollups
 from viewtrail.streaming.clean_events import maintain_clean_events
-from viewtrail.streaming.runner import await_stream
+from viewtrail.streaming.runner import await_stream, start_stream
 
 Start = Callable[[DataFrame], StreamingQuery]
 
@@ -99,6 +99,14 @@ def test_both_ingestion_paths(bus, store, odd_dir):
     assert store.read(layers.CORRUPT_MESSAGES).count() == 6
 
 
+def test_two_streams_never_share_a_load_id(feed, store):
+    feed.deliver(as_arrow(feed.name, [event()]))
+    seen = []
+    for name in ("one", "two"):
+        feed.drain(lambda rows: start_stream(rows, store, name, lambda *args: seen.append(args[2])))
+    assert len(set(seen)) == 2
+
+
 def test_history_is_backfilled_only_once(spark, bus, store, odd_dir):
     def start(messages: DataFrame) -> StreamingQuery:
         history = read_bronze(spark, odd_dir)

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtrail import layers
 from viewtrail.plans import incremental, ingestion, publishing, warehouse
 from viewtrail.queries.catalog import all_queries
 from viewtrail.session import get_spark
+from viewtrail.sources.clean_table import CleanEventTable
 from viewtrail.sources.inputs import read_input, stream_input
 from viewtrail.sources.store import Store
 from viewtrail.sources.tables import write_table
@@ -56,10 +56,15 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     changes.added.groupBy("merge_action").count().show()
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the copies that merges have displaced from the files of the clean events."""
+    CleanEventTable(Store(spark, args.store)).compact()
+
+
 def tiers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the stored subscription changes into the user dimension as versions."""
     store = Store(spark, args.store)
-    incremental.apply_tier_changes(store, store.read(layers.DEDUPED))
+    incremental.apply_tier_changes(store, CleanEventTable(store).read())
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--database", help="also declare the star tables in this database")
     command(ingest, "input", "store")
     command(merge, "input", "store")
+    command(compact, "store")
     command(tiers, "store")
     streaming = command(stream, "input", "store")
     streaming.add_argument("job", choices=_STREAMS)

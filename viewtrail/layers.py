@@ -7,6 +7,7 @@ STREAM_DEAD_LETTERS = "dead_letter_stream"
 DEAD_LETTERS = "dead_letter_events"
 VALIDATED = "silver_validated_events"
 DEDUPED = "silver_deduped_events"
+DISPLACED = "silver_displaced_events"
 FLAT_EVENTS = "silver_sessionized_events"
 AWARE_EVENTS = "silver_sessionized_events_aware"
 SESSIONS = "silver_sessions"

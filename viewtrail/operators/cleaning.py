@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from viewtrail.events import EVENT_TYPES
 from viewtrail.functions.clock import Instant, event_time
+from viewtrail.functions.evaluation import computed_once
 from viewtrail.functions.numbers import or_zero, percent
 from viewtrail.functions.text import is_blank
+from viewtrail.session import materialize
 
 PASS = "PASS"
 STATUS = "validation_status"
@@ -30,20 +32,19 @@ COPY_ORDER = (
 # The share of resent rows, in percent, that a healthy feed shows.
 EXPECTED_RESEND_BAND = (Decimal("1.00"), Decimal("3.00"))
 
+_MAX_BROADCAST_HASHES = 2_000_000
 
-def _failures(types: Sequence[str], strict: bool) -> dict[str, Column]:
-    """The validation rules in order of precedence: status and the condition that earns it."""
-    if strict:
-        bad_time = event_time().isNull()
-    else:
-        bad_time = is_blank("event_timestamp") | (F.col("event_timestamp") == "not-a-timestamp")
-    return {
+
+def _status(bad_time: Column, types: Sequence[str] = EVENT_TYPES) -> Column:
+    # The validation rules in order of precedence: a status and the condition that earns it.
+    failures = {
         "FAIL: null event_id": is_blank("event_id"),
         "FAIL: null user_id": is_blank("user_id"),
         "FAIL: null event_type": is_blank("event_type"),
         "FAIL: invalid timestamp": bad_time,
         "FAIL: unknown event_type": ~F.col("event_type").isin(*types),
     }
+    return F.coalesce(*(F.when(broken, status) for status, broken in failures.items()), F.lit(PASS))
 
 
 def validate_events(
@@ -53,8 +54,11 @@ def validate_events(
 
     With ``strict`` off, a timestamp fails only if it is blank or the clients' placeholder.
     """
-    verdicts = [F.when(broken, status) for status, broken in _failures(types, strict).items()]
-    return bronze.withColumn(STATUS, F.coalesce(*verdicts, F.lit(PASS)))
+    if strict:
+        bad_time = event_time().isNull()
+    else:
+        bad_time = is_blank("event_timestamp") | (F.col("event_timestamp") == "not-a-timestamp")
+    return bronze.withColumn(STATUS, _status(bad_time, types))
 
 
 def valid_events(validated: DataFrame) -> DataFrame:
@@ -89,25 +93,43 @@ def dedup_events(valid: DataFrame, key: str = "event_id") -> DataFrame:
     return first_per_key(timed, [key], [name for name in COPY_ORDER if name in timed.columns])
 
 
+def _contenders(bronze: DataFrame, types: Sequence[str]) -> DataFrame:
+    """The rows of some types, and at least those of other types that share an id with one.
+
+    Copies hardly ever differ in type, and a shuffle of bare id hashes finds those that do.
+    """
+    known = bronze.where(F.col("event_type").isin(*EVENT_TYPES) & ~is_blank("event_id"))
+    hashed = known.withColumn("_id", F.xxhash64("event_id"))
+    wanted = F.col("event_type").isin(*types)
+    sides = hashed.groupBy("_id").agg((F.min(wanted) != F.max(wanted)).alias("is_mixed"))
+    mixed = materialize(sides.where("is_mixed").select("_id"))
+    size = mixed.count()
+    if size > _MAX_BROADCAST_HASHES:
+        return known
+    if size == 0:
+        return known.where(wanted)
+    rivals = hashed.where(~wanted).join(F.broadcast(mixed), "_id", "left_semi").drop("_id")
+    return known.where(wanted).unionByName(rivals)
+
+
 def clean_events(
     bronze: DataFrame,
     columns: Sequence[str] = ("user_id", "event_type"),
     types: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``event_id``, ``event_ts`` and ``columns`` of the valid, deduplicated events.
+    """``event_id``, ``event_ts`` and ``columns`` of the clean events, or of those of ``types``.
 
-    This gives what selecting from :func:`dedup_events` gives, for a far smaller shuffle.
-    Columns that come after the last wanted one in ``COPY_ORDER`` can't change the result and
-    are never read. With ``types``, only events of those types are returned: copies of other
-    types still compete, but travel without their payload.
+    This gives what selecting from :func:`dedup_events` gives, for a far smaller shuffle:
+    columns after the last wanted one in ``COPY_ORDER`` can't change the result and aren't read.
     """
     needed = [*columns, "event_type" if types else "event_ts"]
     order = COPY_ORDER[: max(map(COPY_ORDER.index, needed)) + 1]
-    copies = with_event_time(valid_events(validate_events(bronze))).select("event_id", *order)
-    wanted = F.col("event_type").isin(*types) if types else F.lit(True)
-    details = order[COPY_ORDER.index("event_type") + 1 :]
-    copies = copies.withColumns({name: F.when(wanted, F.col(name)) for name in details})
-    kept = first_per_key(copies, ["event_id"], order).where(wanted)
+    rows = _contenders(bronze, types) if types else bronze
+    timed = rows.withColumn("event_ts", computed_once(event_time()))
+    copies = timed.where(_status(F.isnull("event_ts")) == PASS).select("event_id", *order)
+    kept = first_per_key(copies, ["event_id"], order)
+    if types:
+        kept = kept.where(F.col("event_type").isin(*types))
     return kept.select("event_id", *columns, "event_ts")
 
 

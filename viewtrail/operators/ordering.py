@@ -14,30 +14,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from viewtrail.operators.skew import hot_key_test, shuffle_partitions
 from viewtrail.session import materialize
 
-# Session setting: a key with no more rows than this is never worth cutting.
-MIN_HOT_ROWS = "spark.viewtrail.hotKey.minRows"
-DEFAULT_MIN_HOT_ROWS = 100_000
-
 _PIECE = "_piece"
 _UNCUT = -1
-_SLOTS_PER_PARTITION = 16
-
-
-def _hot_rows(df: DataFrame, keys: Sequence[str], partitions: int) -> Column | None:
-    """A test that holds for all keys that would fill over half a shuffle partition, if any do.
-
-    Rows are counted in a fixed number of hash slots, so the counts combine before the shuffle
-    and their size doesn't depend on the data. Small keys that share a slot with a hot one are
-    cut along with it, which does no harm.
-    """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(partitions * _SLOTS_PER_PARTITION))
-    sizes = dict(df.groupBy(slot).count().collect())
-    floor = int(df.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
-    limit = max(floor, sum(sizes.values()) / partitions / 2)
-    crowded = [number for number, size in sizes.items() if size > limit]
-    return slot.isin(crowded) if crowded else None
 
 
 @dataclass(frozen=True)
@@ -55,11 +36,10 @@ class OrderedRows:
 
         This reads ``df`` more than once, so pass a stored table or a materialized frame.
         """
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = _hot_rows(df, keys, partitions)
+        is_hot = hot_key_test(df, keys)
         rows = df.withColumn(_PIECE, F.lit(_UNCUT))
         if is_hot is not None:
-            ranges = df.where(is_hot).repartitionByRange(partitions, *keys, *order)
+            ranges = df.where(is_hot).repartitionByRange(shuffle_partitions(df), *keys, *order)
             # Range bounds come from a sample, so the pieces are stored to keep them fixed.
             pieces = materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
             rows = rows.where(~is_hot).unionByName(pieces)

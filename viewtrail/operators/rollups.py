@@ -1,7 +1,7 @@
 """Counts per bucket of event time, over raw rows: repeats and invalid rows count too.
 
-Rows without a readable time are skipped. The bucket's start is the column ``ts``. Except for
-:func:`user_daily_activity`, each rollup takes a stream as well as a table.
+Rows without a readable time are skipped. The bucket's start is the column ``ts``. The volume,
+violation and ad funnel rollups take a stream as well as a table.
 """
 
 from datetime import timedelta
@@ -73,8 +73,11 @@ def user_daily_activity(bronze: DataFrame) -> DataFrame:
 
 def user_daily_sketches(bronze: DataFrame) -> DataFrame:
     """:func:`user_daily_activity` with the sessions as a sketch that later rows can extend."""
-    sketch = F.hll_sketch_agg(blank_to_null("session_id"), SKETCH_BITS)
-    return _per_bucket(bronze, DAY, ["user_id"], session_sketch=sketch, event_count=F.count("*"))
+    per_session = _per_bucket(bronze, DAY, ["user_id", "session_id"], event_count=F.count("*"))
+    return per_session.groupBy("user_id", "ts").agg(
+        F.hll_sketch_agg(blank_to_null("session_id"), SKETCH_BITS).alias("session_sketch"),
+        F.sum("event_count").alias("event_count"),
+    )
 
 
 def estimate_sessions(sketches: DataFrame) -> DataFrame:

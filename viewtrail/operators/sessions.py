@@ -19,6 +19,7 @@ from viewtrail.functions.clock import whole_seconds
 from viewtrail.functions.numbers import or_zero, percent
 from viewtrail.operators.ordering import OrderedRows
 from viewtrail.operators.reports import stack, top_rows
+from viewtrail.operators.skew import salted_lookup
 
 # The event counters of a session, and the type that each counts.
 COUNTERS = {
@@ -213,7 +214,7 @@ def activity_slices(events: DataFrame, rules: Sequence[SessionRule]) -> DataFram
     under each of them.
     """
     event = F.struct("event_ts", "event_id", is_content().alias("is_content"))
-    slices = events.groupBy("user_id", _slice_of(rules).alias("slice")).agg(
+    slices = events.groupBy(_slice_of(rules).alias("slice"), "user_id").agg(
         *_event_totals(events),
         F.min(event)["is_content"].alias("opens_with_content"),
         F.max(event)["is_content"].alias("ends_with_content"),
@@ -249,7 +250,7 @@ def numbered_slices(events: DataFrame, *rules: SessionRule) -> DataFrame:
     return activity_slices(events, rules).withColumns(numbers)
 
 
-def merge_slices(slices: DataFrame, rule: SessionRule) -> DataFrame:
+def merge_slices(slices: DataFrame, rule: SessionRule = AWARE) -> DataFrame:
     """One row per session, from :func:`numbered_slices`."""
     return _per_session(slices, rule, _slice_totals(slices))
 
@@ -270,12 +271,13 @@ def session_summary(sessionized: DataFrame, rule: SessionRule) -> DataFrame:
 def with_session_ids(events: DataFrame, slices: DataFrame, rule: SessionRule = AWARE) -> DataFrame:
     """Give events the session id that :func:`sessionize` would, without sorting them.
 
-    The rule's :func:`numbered_slices` must cover all clean events, but ``events`` need not.
+    ``slices`` are the rule's materialized :func:`numbered_slices` of all clean events, while
+    ``events`` can be just the few of interest.
     """
     session_id = rule.session_id(rule.number_column).alias(rule.id_column)
-    ids = slices.select("user_id", "slice", session_id)
+    ids = slices.select("user_id", "slice", "event_count", session_id)
     placed = events.withColumn("slice", _slice_of([rule]))
-    return placed.join(ids, ["user_id", "slice"], "left").drop("slice")
+    return salted_lookup(placed, ids, ["slice", "user_id"], "event_count", "event_id").drop("slice")
 
 
 def longest_sessions(sessions: DataFrame, n: int = 10) -> DataFrame:

@@ -12,19 +12,14 @@ from viewtrail.operators.reports import count_rows, side_by_side
 from viewtrail.operators.sessions import AWARE, FLAT, SessionRule
 from viewtrail.plans.checks import require, row_counts
 from viewtrail.session import concurrently, materialize
-from viewtrail.sources.store import LOAD_PARTITIONS, Store, as_load
-from viewtrail.sources.upserts import KeyedTable
+from viewtrail.sources.clean_table import CleanEventTable
+from viewtrail.sources.store import LOAD_PARTITIONS, Store, new_load_id
 
 # What the sessionized tables keep of an event, besides its id and time.
 EVENT_DETAILS = ("user_id", "event_type", "device_type", "app_version", "properties")
 _EVENT_COLUMNS = ("event_id", *EVENT_DETAILS, "event_ts")
 
 
-def clean_event_table(store: Store) -> KeyedTable:
-    """The clean events, in the layout that full builds, merges and streams all use."""
-    return KeyedTable(store, layers.DEDUPED, ("event_id",), LOAD_PARTITIONS)
-
-
 def validate(
     store: Store, bronze: DataFrame, as_of: Instant | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -42,8 +37,8 @@ def validate(
 
 def write_clean_events(store: Store, valid: DataFrame) -> DataFrame:
     """Write the earliest copy of every valid event."""
-    rows = as_load(cleaning.dedup_events(valid), "full")
-    return clean_event_table(store).overwrite(rows).drop(*LOAD_PARTITIONS)
+    stored = CleanEventTable(store).overwrite(cleaning.dedup_events(valid), new_load_id())
+    return stored.drop(*LOAD_PARTITIONS)
 
 
 def deduplicate(store: Store, valid: DataFrame) -> DataFrame:

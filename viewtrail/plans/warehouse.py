@@ -14,6 +14,7 @@ from viewtrail.plans.checks import require, require_same_size
 from viewtrail.session import concurrently, materialize
 from viewtrail.sources.inputs import read_bronze, read_input
 from viewtrail.sources.store import Store
+from viewtrail.sources.tables import empty_table
 from viewtrail.sources.upserts import KeyedTable
 from viewtrail.star import StarTable
 
@@ -33,8 +34,7 @@ def create_star_schema(store: Store) -> None:
 
     def create(table: StarTable) -> None:
         if not store.exists(table.name):
-            nothing = store.spark.range(0).selectExpr(*(f"NULL AS {c}" for c in table.columns))
-            store.write(table.name, table.conform(nothing), table.partition_by)
+            store.write(table.name, empty_table(store.spark, table.columns), table.partition_by)
 
     concurrently(store.spark, *(partial(create, table) for table in star.STAR_TABLES))
 

@@ -73,10 +73,15 @@ def detailed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(events(spark, data_dir, EVENT_DETAILS))
 
 
+def aware_slices(clean: DataFrame) -> DataFrame:
+    """The time slices of all users with their activity-aware session numbers, materialized."""
+    return materialize(sessions.numbered_slices(clean, sessions.AWARE))
+
+
 def with_sessions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Materialized clean events with their activity-aware session id, and those sessions."""
-    slices = materialize(sessions.numbered_slices(clean, sessions.AWARE))
-    return sessions.with_session_ids(clean, slices), sessions.merge_slices(slices, sessions.AWARE)
+    slices = aware_slices(clean)
+    return sessions.with_session_ids(clean, slices), sessions.merge_slices(slices)
 
 
 def event_tables(clean: DataFrame) -> dict[str, DataFrame]:

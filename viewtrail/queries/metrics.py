@@ -46,10 +46,10 @@ def user_engagement_by_archetype(spark: SparkSession, data_dir: str) -> DataFram
 
 def sessions_by_tier_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily engagement by the tier that each user had when the session began."""
-    clean = derived.detailed_events(spark, data_dir)
     measures = ("user_id", "session_start", "session_date", "content_plays", "duration_seconds")
-    fact = materialize(facts.fact_sessions(sessions.find_sessions(clean)).select(*measures))
-    tiers = dimensions.tier_timeline(dimensions.user_bands(fact), dimensions.tier_changes(clean))
+    fact = materialize(derived.session_fact(spark, data_dir).select(*measures))
+    changes = derived.events_of_types(spark, data_dir, "subscription_change")
+    tiers = dimensions.tier_timeline(dimensions.user_bands(fact), dimensions.tier_changes(changes))
     return metrics.daily_engagement_by_tier(dimensions.with_tier_at_start(fact, tiers))
 
 

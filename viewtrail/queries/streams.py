@@ -9,6 +9,7 @@ from viewtrail import layers, star
 from viewtrail.operators.alerts import violation_alert_history
 from viewtrail.operators.rollups import estimate_sessions
 from viewtrail.plans.incremental import refresh_impression_outcomes, refresh_sessions
+from viewtrail.sources.clean_table import CleanEventTable
 from viewtrail.sources.inputs import read_bronze, stream_input
 from viewtrail.sources.messages import ingest_events
 from viewtrail.sources.store import Store
@@ -81,7 +82,7 @@ def rollup_backfill_and_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validate_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events, kept current as raw rows arrive."""
-    stored = _drained(spark, data_dir, maintain_clean_events).read(layers.DEDUPED)
+    stored = CleanEventTable(_drained(spark, data_dir, maintain_clean_events)).read()
     return stored.select(
         "event_id", "user_id", "session_id", "event_type", "properties", "event_ts", "ingest_ts"
     )

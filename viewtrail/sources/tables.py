@@ -1,6 +1,6 @@
 """Whole tables, addressed by catalog name or by path."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,12 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     return names.orderBy("table_name")
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """No rows, with the given column names and SQL types."""
+    typed = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+    return spark.range(0).select(*typed)
+
+
 def describe_schema(df: DataFrame) -> DataFrame:
     """One row per column, with its position and type."""
     names, kinds = zip(*df.dtypes)

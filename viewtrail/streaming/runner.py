@@ -23,7 +23,9 @@ def start_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        step(Store(batch.sparkSession, store.root), batch, f"{name}-{batch_id}")
+        # Batch numbers restart with a new checkpoint, but then the query's id changes too.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        step(Store(batch.sparkSession, store.root), batch, f"batch-{batch_id}-{query_id}")
 
     trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
     return (
