@@ -10,7 +10,7 @@ from viewtrail import layers, star
 from viewtrail.operators import attribution, audits, sessions
 from viewtrail.plans import publishing, warehouse
 from viewtrail.plans.checks import CheckFailed
-from viewtrail.sources.inputs import read_bronze
+from viewtrail.sources.inputs import read_bronze, warehouse_inputs
 from viewtrail.sources.store import Store
 from viewtrail.sources.tables import list_tables
 
@@ -37,13 +37,13 @@ def healthy_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def built(spark, odd_dir, healthy_dir, tmp_path_factory) -> Store:
     """A build over what a stopped build of other data has left behind."""
-    root = str(tmp_path_factory.mktemp("warehouse"))
+    store = Store(spark, str(tmp_path_factory.mktemp("warehouse")))
     with stopped_at("write", "fact_ad_attribution", after=True):
-        warehouse.create_star_schema(Store(spark, root))
+        warehouse.create_star_schema(store)
     with stopped_at("write", "fact_ad_attribution"):
-        warehouse.build_warehouse(spark, odd_dir, root)
-    warehouse.build_warehouse(spark, healthy_dir, root)
-    return Store(spark, root)
+        warehouse.build_warehouse(store, warehouse_inputs(spark, odd_dir))
+    warehouse.build_warehouse(store, warehouse_inputs(spark, healthy_dir))
+    return store
 
 
 @pytest.fixture(scope="module")

@@ -6,28 +6,39 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtrail.plans import incremental, ingestion, publishing, warehouse
+from viewtrail.plans import incremental, ingestion, publishing, refresh, warehouse
 from viewtrail.queries.catalog import all_queries
 from viewtrail.session import get_spark
 from viewtrail.sources.clean_table import CleanEventTable
-from viewtrail.sources.inputs import read_input, stream_input
+from viewtrail.sources.inputs import read_input, stream_input, warehouse_inputs
 from viewtrail.sources.store import Store
 from viewtrail.sources.tables import write_table
+from viewtrail.star import DIM_USERS
 from viewtrail.streaming import rollups
 from viewtrail.streaming.alerting import current_alerts
 from viewtrail.streaming.clean_events import maintain_clean_events
 from viewtrail.streaming.ingestion import stream_ingest
 from viewtrail.streaming.runner import await_stream
 
-_FOLLOWERS = (incremental.refresh_sessions, incremental.refresh_impression_outcomes)
+
+def _followers(store: Store) -> list[incremental.Follower]:
+    """Sessions and impression outcomes are always kept current, and a built star schema too."""
+    has_star = store.exists(DIM_USERS.name)
+    sessions = refresh.refresh_star if has_star else refresh.refresh_sessions
+    return [sessions, refresh.refresh_impression_outcomes]
+
+
+def _follow_events(events: DataFrame, store: Store, every: timedelta | None) -> StreamingQuery:
+    return maintain_clean_events(events, store, _followers(store), every)
+
 
 # For each streaming job, the feed that it reads and the function that starts it.
 _STREAMS: dict[str, tuple[str, Callable[..., StreamingQuery]]] = {
     "ingestion": ("event_messages", stream_ingest),
-    "clean-events": ("bronze_events", partial(maintain_clean_events, followers=_FOLLOWERS)),
+    "clean-events": ("bronze_events", _follow_events),
     "volume": ("bronze_events", partial(rollups.maintain_rollup, rollup=rollups.VOLUME)),
     "violations": ("bronze_events", partial(rollups.maintain_rollup, rollup=rollups.VIOLATIONS)),
     "ad-funnel": ("bronze_events", partial(rollups.maintain_rollup, rollup=rollups.AD_FUNNEL)),
@@ -38,9 +49,10 @@ _STREAMS: dict[str, tuple[str, Callable[..., StreamingQuery]]] = {
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all silver and star tables from bronze and the catalogs."""
-    warehouse.build_warehouse(spark, args.input, args.store).orderBy("layer_order").show(20, False)
+    store, inputs = Store(spark, args.store), warehouse_inputs(spark, args.input, args.bronze)
+    warehouse.build_warehouse(store, inputs).orderBy("layer_order").show(truncate=False)
     if args.database:
-        publishing.register_star_schema(Store(spark, args.store), args.database)
+        publishing.register_star_schema(store, args.database)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -50,9 +62,9 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the bus messages to the clean events, the sessions and the impression outcomes."""
-    messages = read_input(spark, args.input, "event_messages")
-    changes = incremental.merge_messages(Store(spark, args.store), messages, _FOLLOWERS)
+    """Apply the bus messages to the clean events and to the tables built on them."""
+    store, messages = Store(spark, args.store), read_input(spark, args.input, "event_messages")
+    changes = incremental.merge_messages(store, messages, _followers(store))
     changes.added.groupBy("merge_action").count().show()
 
 
@@ -64,7 +76,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def tiers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the stored subscription changes into the user dimension as versions."""
     store = Store(spark, args.store)
-    incremental.apply_tier_changes(store, CleanEventTable(store).read())
+    warehouse.apply_tier_changes(store, CleanEventTable(store).read())
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     building = command(build, "input", "store")
+    building.add_argument("--bronze", help="take the raw events from this table name or path")
     building.add_argument("--database", help="also declare the star tables in this database")
     command(ingest, "input", "store")
     command(merge, "input", "store")

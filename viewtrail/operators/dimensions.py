@@ -60,13 +60,15 @@ def dim_date(spark: SparkSession, start: date, end: date) -> DataFrame:
     return _calendar(span).where(F.col("calendar_date").between(start, end))
 
 
-def arrival_calendar(bronze: DataFrame) -> DataFrame:
-    """:func:`dim_date` for the whole months from the first arrival to the last.
+def arrival_calendar(events: DataFrame, extending: DataFrame | None = None) -> DataFrame:
+    """:func:`dim_date` for the whole months that span all arrivals and an existing calendar.
 
     Arrival times set the range because client clocks can be years off.
     """
-    first, last = utc_date(F.min("ingest_ts")), utc_date(F.max("ingest_ts"))
-    return _calendar(bronze.agg(first.alias("first_day"), last.alias("last_day")))
+    days = events.select(utc_date("ingest_ts").alias("day"))
+    if extending is not None:
+        days = days.union(extending.select("calendar_date"))
+    return _calendar(days.selectExpr("min(day) AS first_day", "max(day) AS last_day"))
 
 
 def _conformed(catalog: DataFrame, table: StarTable) -> DataFrame:
@@ -153,6 +155,12 @@ def assign_user_keys(versions: DataFrame) -> DataFrame:
     )
 
 
+def with_new_users(users: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A user dimension, plus the rows of another whose users it lacks, under keys of their own."""
+    unknown = candidates.join(users.select("user_id").distinct(), "user_id", "left_anti")
+    return assign_user_keys(stack([users, unknown.drop("user_key")]))
+
+
 def tier_changes(events: DataFrame, after: Instant = FIRST_LOAD) -> DataFrame:
     """The clean subscription changes to a known tier that are later than the first load."""
     changes = events.where("event_type = 'subscription_change'").where(F.col("event_ts") > after)

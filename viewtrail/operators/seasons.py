@@ -140,8 +140,8 @@ def seasonal_anomalies(
     if not keys:
         raise ValueError("seasons are detected per key; give a single series a constant key")
     points = series.withColumn("_measured", F.when(F.lit(measured), F.col(value).cast("double")))
-    # Fitting costs much per byte, so Spark mustn't merge these partitions for being small.
-    points = points.repartition(shuffle_partitions(series), *keys)
+    # Fitting costs much per byte, so it gets finer partitions than Spark would choose by size.
+    points = points.repartition(2 * shuffle_partitions(series), *keys)
     start = {
         # Frames have fixed bounds, so positions are rescaled to give each series its own reach.
         "_scaled": F.floor(F.col("position") * 1000 / F.greatest("period", F.lit(_TREND_REACH))),

@@ -269,15 +269,15 @@ def session_summary(sessionized: DataFrame, rule: SessionRule) -> DataFrame:
 
 
 def with_session_ids(events: DataFrame, slices: DataFrame, rule: SessionRule = AWARE) -> DataFrame:
-    """Give events the session id that :func:`sessionize` would, without sorting them.
+    """Give events the session number and id that :func:`sessionize` would, without sorting them.
 
     ``slices`` are the rule's materialized :func:`numbered_slices` of all clean events, while
     ``events`` can be just the few of interest.
     """
-    session_id = rule.session_id(rule.number_column).alias(rule.id_column)
-    ids = slices.select("user_id", "slice", "event_count", session_id)
+    numbers = slices.select("slice", "user_id", "event_count", rule.number_column)
     placed = events.withColumn("slice", _slice_of([rule]))
-    return salted_lookup(placed, ids, ["slice", "user_id"], "event_count", "event_id").drop("slice")
+    numbered = salted_lookup(placed, numbers, ["slice", "user_id"], "event_count", "event_id")
+    return numbered.withColumn(rule.id_column, rule.session_id(rule.number_column)).drop("slice")
 
 
 def longest_sessions(sessions: DataFrame, n: int = 10) -> DataFrame:

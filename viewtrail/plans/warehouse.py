@@ -1,9 +1,10 @@
 """Jobs that stage and load the star schema, and the full build from bronze."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewtrail import layers, star
 from viewtrail.operators import attribution, audits, dimensions, facts, sessions
@@ -12,7 +13,7 @@ from viewtrail.operators.reports import count_rows, labelled, stack
 from viewtrail.plans import silver
 from viewtrail.plans.checks import require, require_same_size
 from viewtrail.session import concurrently, materialize
-from viewtrail.sources.inputs import read_bronze, read_input
+from viewtrail.sources.inputs import WarehouseInputs
 from viewtrail.sources.store import Store
 from viewtrail.sources.tables import empty_table
 from viewtrail.sources.upserts import KeyedTable
@@ -67,6 +68,14 @@ def load_users(store: Store, events: DataFrame, aware_sessions: DataFrame) -> Da
     return load_table(store, star.DIM_USERS, rows, check_user_keys)
 
 
+def apply_tier_changes(store: Store, events: DataFrame) -> DataFrame:
+    """Merge the subscription changes among clean events into the stored user dimension."""
+    users = stored_table(store, star.DIM_USERS).rows()
+    first_load = users.agg(F.min("valid_from")).scalar()
+    history = dimensions.scd2_apply(users, dimensions.tier_changes(events, after=first_load))
+    return load_table(store, star.DIM_USERS, history, check_user_keys)
+
+
 def load_sessions(store: Store, aware_sessions: DataFrame) -> DataFrame:
     """Load the session fact from materialized sessions; each must become exactly one row."""
 
@@ -115,13 +124,12 @@ def load_attribution(store: Store, sessionized: DataFrame, related: Tables) -> D
     return fact
 
 
-def load_lookups(store: Store, data_dir: str) -> dict[str, DataFrame]:
+def load_lookups(store: Store, inputs: WarehouseInputs) -> dict[str, DataFrame]:
     """Load the content, campaign and date dimensions, which don't depend on sessions."""
-    read = partial(read_input, store.spark, data_dir)
     rows = {
-        star.DIM_CONTENT: dimensions.dim_content(read("content_catalog")),
-        star.DIM_CAMPAIGN: dimensions.dim_campaign(read("campaign_catalog")),
-        star.DIM_DATE: dimensions.arrival_calendar(read("bronze_events")),
+        star.DIM_CONTENT: dimensions.dim_content(inputs.titles),
+        star.DIM_CAMPAIGN: dimensions.dim_campaign(inputs.campaigns),
+        star.DIM_DATE: dimensions.arrival_calendar(inputs.bronze),
     }
     loaded = concurrently(store.spark, *(partial(load_table, store, *one) for one in rows.items()))
     return {table.name: df for table, df in zip(rows, loaded)}
@@ -155,17 +163,15 @@ def reconcile(store: Store, tables: Tables) -> DataFrame:
     return verdicts
 
 
-def build_warehouse(
-    spark: SparkSession, data_dir: str, output: str, expected: Mapping[str, int] | None = None
-) -> DataFrame:
-    """Build every silver and star table under ``output``, and return the size of each layer.
+def build_warehouse(store: Store, inputs: WarehouseInputs) -> DataFrame:
+    """Build every silver and star table in the store, and return the size of each layer.
 
     Every step replaces its tables, so after a failure the build is simply run again.
     """
-    store, bronze = Store(spark, output), read_bronze(spark, data_dir)
+    bronze = inputs.bronze
     create_star_schema(store)
     (valid, dead), lookups = concurrently(
-        spark, lambda: silver.validate(store, bronze), lambda: load_lookups(store, data_dir)
+        store.spark, lambda: silver.validate(store, bronze), lambda: load_lookups(store, inputs)
     )
     clean = silver.deduplicate(store, valid)
     tables = {
@@ -180,7 +186,7 @@ def build_warehouse(
     found = sessions.session_summary(sessionized, sessions.AWARE)
     tables |= load_users_and_facts(store, sessionized, found, lookups)
     reconcile(store, tables)
-    return audits.layer_row_counts(tables, expected)
+    return audits.layer_row_counts(tables)
 
 
 def warehouse_catalog(store: Store) -> DataFrame:

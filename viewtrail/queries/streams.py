@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtrail import layers, star
 from viewtrail.operators.alerts import violation_alert_history
 from viewtrail.operators.rollups import estimate_sessions
-from viewtrail.plans.incremental import refresh_impression_outcomes, refresh_sessions
+from viewtrail.plans.refresh import refresh_impression_outcomes, refresh_sessions
 from viewtrail.sources.clean_table import CleanEventTable
 from viewtrail.sources.inputs import read_bronze, stream_input
 from viewtrail.sources.messages import ingest_events

@@ -1,11 +1,13 @@
 """The input tables, each a Parquet file or folder called ``<name>.parquet`` in one folder."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.events import EVENT_FIELDS
+from viewtrail.sources.tables import scan_table
 
 BRONZE_COLUMNS = (*EVENT_FIELDS, "ingest_ts")
 BRONZE_SCHEMA = ", ".join([*(f"{name} string" for name in EVENT_FIELDS), "ingest_ts timestamp"])
@@ -31,6 +33,26 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_events")
 
 
+class WarehouseInputs(NamedTuple):
+    """The three tables that the star schema is built from."""
+
+    bronze: DataFrame
+    titles: DataFrame
+    campaigns: DataFrame
+
+
+def warehouse_inputs(
+    spark: SparkSession, data_dir: str, bronze_table: str | None = None
+) -> WarehouseInputs:
+    """The catalogs of a folder, and its raw events or those of another table name or path."""
+    bronze = scan_table(spark, bronze_table) if bronze_table else read_bronze(spark, data_dir)
+    return WarehouseInputs(
+        bronze.select(*BRONZE_COLUMNS),
+        read_input(spark, data_dir, "content_catalog"),
+        read_input(spark, data_dir, "campaign_catalog"),
+    )
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from viewtrail.sources.store import Store
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per ``key``, changed by one writer at a time.
+    """A stored table whose rows are replaced by ``key``, by one writer at a time.
 
     A change rewrites only the partitions it touches. Their new content is staged and noted
     before the table is touched, so a change that was stopped halfway is finished by the next
@@ -34,6 +34,13 @@ class KeyedTable:
             return None
         return self.store.read(self.name)
 
+    def rows(self) -> DataFrame:
+        """:meth:`open` for a table that must already exist."""
+        stored = self.open()
+        if stored is None:
+            raise FileNotFoundError(f"{self.store.path(self.name)} has not been loaded yet")
+        return stored
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, and return them as read back."""
         step = self._pending().get("step")

@@ -10,7 +10,7 @@ from viewtrail import layers
 from viewtrail.functions.clock import FIVE_MINUTES, bucket_start, event_time
 from viewtrail.functions.numbers import or_zero
 from viewtrail.operators.reports import stack
-from viewtrail.session import cached, concurrently
+from viewtrail.session import concurrently
 from viewtrail.sources import messages as bus
 from viewtrail.sources.store import Store
 from viewtrail.streaming.rollups import INGESTED
@@ -18,8 +18,7 @@ from viewtrail.streaming.runner import start_stream
 
 
 def _ingest_batch(store: Store, messages: DataFrame, load_id: str) -> None:
-    with cached(bus.parse_messages(messages)) as parsed:
-        events, corrupt = bus.loaded_events(parsed), bus.corrupt_messages(parsed)
+    with bus.parsed_batch(messages) as (events, corrupt):
         concurrently(
             store.spark,
             lambda: store.add_load(layers.BRONZE, events, load_id),
