@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from viewtrail.operators.skew import MIN_HOT_ROWS
-from viewtrail.session import get_spark
+from viewtrail.runtime import get_spark
 from viewtrail.sources.store import Store
 
 

@@ -11,7 +11,7 @@ from viewtrail.models import clicks, segments, viewers
 from viewtrail.models.classifier import class_quality, is_holdout, ranking_quality
 from viewtrail.operators.sessions import find_sessions
 from viewtrail.queries import derived
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 from viewtrail.sources.inputs import first_arrival, last_arrival, read_bronze, read_input
 
 

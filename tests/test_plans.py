@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from viewtrail.operators import sessions
+from viewtrail.operators.session_rules import AWARE, FLAT
 from viewtrail.queries import derived, metrics, monitoring, series
 from viewtrail.queries.catalog import all_queries
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 LAZY_TOPICS = (monitoring.__name__, series.__name__)
 
@@ -41,7 +42,7 @@ def test_copies_and_slices_are_reduced_before_their_shuffles(spark, odd_dir, pla
 
 def test_both_session_rules_share_one_shuffle_and_one_sort(spark, odd_dir, plan_of):
     gaps = sessions.event_gaps(materialize(derived.events(spark, odd_dir)))
-    plan = plan_of(sessions.label_sessions(gaps, [sessions.FLAT, sessions.AWARE]))
+    plan = plan_of(sessions.label_sessions(gaps, [FLAT, AWARE]))
     assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (1, 1)
 
 

@@ -9,8 +9,8 @@ from tests.comparison import assert_same, only_row, rows_of, values
 from tests.samples import bronze, clean, event, odd_events
 from viewtrail.operators import facts, metrics, sensitivity, sessions, streaks
 from viewtrail.operators.cleaning import clean_events
-from viewtrail.operators.sessions import AWARE, FLAT, SessionRule
-from viewtrail.session import materialize
+from viewtrail.operators.session_rules import AWARE, FLAT, SessionRule
+from viewtrail.runtime import materialize
 
 PLAY, COMPLETE, ABANDON = "content_play", "content_complete", "content_abandon"
 

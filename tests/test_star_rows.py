@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same, only_row, rows_of, values
 from tests.samples import clean, event, frame, plain
 from viewtrail.operators import attribution, dimensions, facts, metrics, sessions
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 
 def test_the_calendar_has_iso_weeks_but_calendar_years(spark):

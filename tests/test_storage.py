@@ -11,7 +11,7 @@ from tests.faults import stopped_at
 from tests.samples import bronze, event, frame, messages
 from viewtrail import layers
 from viewtrail.plans import ingestion
-from viewtrail.session import shared_folder
+from viewtrail.runtime import shared_folder
 from viewtrail.sources import tables
 from viewtrail.sources.store import Store
 from viewtrail.sources.upserts import KeyedTable

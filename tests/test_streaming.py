@@ -135,6 +135,16 @@ def test_late_rows_can_withdraw_an_alert_window(feed, store):
     assert windows_after(*(event(1) for _ in range(49))) == 0
 
 
+def test_a_rollup_keeps_few_state_partitions_and_leaves_the_session_alone(spark, store, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    feed = Feed(session, tmp_path)
+    feed.deliver(as_arrow(feed.name, [event()]))
+    query = feed.drain(lambda rows: rollups.maintain_rollup(rows, store, rollups.VOLUME))
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 16
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_watermark_ignores_rows_behind_it(feed, store):
     for seconds in (0, 90_000, 90_001, 1):
         feed.deliver(as_arrow(feed.name, [event(seconds)]))

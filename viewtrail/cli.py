@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtrail.plans import incremental, ingestion, publishing, refresh, warehouse
 from viewtrail.queries.catalog import all_queries
-from viewtrail.session import get_spark
+from viewtrail.runtime import get_spark
 from viewtrail.sources.clean_table import CleanEventTable
 from viewtrail.sources.inputs import read_input, stream_input, warehouse_inputs
 from viewtrail.sources.store import Store

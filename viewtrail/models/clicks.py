@@ -8,7 +8,7 @@ from viewtrail.functions.numbers import or_zero
 from viewtrail.models.classifier import class_probabilities, is_holdout
 from viewtrail.models.layout import laid_out
 from viewtrail.operators import attribution
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 TRAITS = ("ad_format", "placement", "device_type", "campaign_id", "campaign_type", "budget_tier")
 

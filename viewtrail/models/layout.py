@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 _ROWS_PER_PARTITION = 200_000
 

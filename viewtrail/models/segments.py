@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.models.layout import laid_out
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 ACTIVITY = ("sessions", "plays", "completes", "searches")
 

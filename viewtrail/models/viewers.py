@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from viewtrail.functions.clock import Instant, utc_date, whole_seconds
 from viewtrail.models.classifier import class_probabilities, is_holdout
 from viewtrail.models.layout import laid_out
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 ARCHETYPES = ("power", "regular", "casual", "churning", "new")
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from viewtrail import layers
 from viewtrail.events import ENGAGEMENT_TYPES
 from viewtrail.functions.clock import event_time, utc_date
+from viewtrail.functions.event_types import count_type
 from viewtrail.functions.numbers import or_zero
 from viewtrail.functions.text import is_blank
 from viewtrail.operators.cleaning import PASS, STATUS
 from viewtrail.operators.reports import count_rows, labelled, side_by_side, stack, verdict
-from viewtrail.operators.sessions import count_type
 from viewtrail.star import FACTS, STAR_TABLES
 
 Tables = Mapping[str, DataFrame]

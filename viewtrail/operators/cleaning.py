@@ -11,7 +11,7 @@ from viewtrail.functions.clock import Instant, event_time
 from viewtrail.functions.evaluation import computed_once
 from viewtrail.functions.numbers import or_zero, percent
 from viewtrail.functions.text import is_blank
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 PASS = "PASS"
 STATUS = "validation_status"

@@ -14,7 +14,7 @@ from viewtrail.operators.ordering import OrderedRows
 from viewtrail.operators.payloads import extract_properties
 from viewtrail.operators.reports import stack
 from viewtrail.operators.sessions import CLIENT_COLUMNS
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 from viewtrail.star import DIM_CAMPAIGN, DIM_CONTENT, DIM_USERS, StarTable
 
 FIRST_LOAD = datetime(2026, 7, 1, tzinfo=UTC)

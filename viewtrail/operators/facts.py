@@ -8,7 +8,7 @@ from viewtrail.functions.clock import utc_date, utc_hour
 from viewtrail.functions.numbers import ratio
 from viewtrail.operators.attribution import with_latencies
 from viewtrail.operators.payloads import extract_properties
-from viewtrail.operators.sessions import AWARE
+from viewtrail.operators.session_rules import AWARE
 from viewtrail.star import FACT_AD_ATTRIBUTION, FACT_CONTENT_ENGAGEMENT, StarTable
 
 _ENGAGEMENT_FIELDS = {

@@ -14,6 +14,7 @@ from viewtrail.functions.clock import (
     utc_minute_label,
     whole_seconds,
 )
+from viewtrail.functions.event_types import count_type
 from viewtrail.functions.numbers import exact_mean, or_zero, percent
 from viewtrail.functions.text import blank_to_null, fill_state, is_blank
 from viewtrail.operators.alerts import violation_rate
@@ -22,7 +23,6 @@ from viewtrail.operators.filters import filter_events, filter_recent
 from viewtrail.operators.payloads import extract_properties
 from viewtrail.operators.reports import count_rows, labelled, most_frequent, side_by_side
 from viewtrail.operators.rollups import is_malformed, timed_events, volume_rollup
-from viewtrail.operators.sessions import count_type
 
 
 def total_events(bronze: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtrail.operators.skew import hot_key_test, shuffle_partitions
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 _PIECE = "_piece"
 _UNCUT = -1

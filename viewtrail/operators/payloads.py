@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType, StringType, StructType
 from viewtrail.functions.evaluation import computed_once
 from viewtrail.functions.json_values import json_entries, json_fields, typed_value
 from viewtrail.functions.numbers import percent
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 
 def _field_texts(events: DataFrame, names: Sequence[str], payload: str) -> Column:

@@ -9,7 +9,7 @@ from viewtrail.functions.numbers import finite, or_zero, percent
 from viewtrail.operators.ordering import OrderedRows
 from viewtrail.operators.reports import label_rows, stack
 from viewtrail.operators.rollups import SKETCH_BITS
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 
 def value_distribution(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.operators.anomalies import NEGLIGIBLE, SENSITIVITY, fitted_line, score_residuals
-from viewtrail.operators.skew import shuffle_partitions
+from viewtrail.runtime import materialize
 
 # Standard deviations by which a season must stand out, given that dozens of lengths are tried.
 _MIN_SIGNIFICANCE = 3.5
@@ -141,7 +141,8 @@ def seasonal_anomalies(
         raise ValueError("seasons are detected per key; give a single series a constant key")
     points = series.withColumn("_measured", F.when(F.lit(measured), F.col(value).cast("double")))
     # Fitting costs much per byte, so it gets finer partitions than Spark would choose by size.
-    points = points.repartition(2 * shuffle_partitions(series), *keys)
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    points = materialize(points).repartition(2 * cores, *keys)
     start = {
         # Frames have fixed bounds, so positions are rescaled to give each series its own reach.
         "_scaled": F.floor(F.col("position") * 1000 / F.greatest("period", F.lit(_TREND_REACH))),

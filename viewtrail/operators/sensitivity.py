@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from viewtrail.functions.clock import whole_seconds
 from viewtrail.functions.numbers import exact_mean, or_zero, percent, ratio
 from viewtrail.operators.reports import label_rows, stack
-from viewtrail.operators.sessions import (
-    SessionRule,
-    activity_slices,
-    event_gaps,
-    slice_session_number,
-)
+from viewtrail.operators.session_rules import SessionRule
+from viewtrail.operators.sessions import activity_slices, event_gaps, slice_session_number
 
 
 def timeout_sensitivity(events: DataFrame, minutes: Sequence[int] = (15, 30, 60)) -> DataFrame:

@@ -9,16 +9,15 @@ There are two ways in, and they agree:
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtrail.events import CONTENT_TYPES, EVENT_TYPES
 from viewtrail.functions.clock import whole_seconds
-from viewtrail.functions.numbers import or_zero, percent
+from viewtrail.functions.event_types import count_type, is_content, type_set
 from viewtrail.operators.ordering import OrderedRows
-from viewtrail.operators.reports import stack, top_rows
+from viewtrail.operators.reports import top_rows
+from viewtrail.operators.session_rules import AWARE, FLAT, SessionRule
 from viewtrail.operators.skew import salted_lookup
 
 # The event counters of a session, and the type that each counts.
@@ -44,88 +43,6 @@ SUMMARY_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class SessionRule:
-    """A gap of more than ``timeout`` whole seconds ends a session.
-
-    An activity-aware rule allows ``content_timeout`` between two content events, because
-    someone who is watching sends nothing for a long time.
-    """
-
-    timeout: int = 1800
-    content_timeout: int | None = None
-
-    def __post_init__(self) -> None:
-        if min(self.timeouts) < 1:
-            raise ValueError("a session timeout is at least one second")
-
-    @property
-    def is_aware(self) -> bool:
-        return self.content_timeout is not None
-
-    @property
-    def timeouts(self) -> tuple[int, ...]:
-        return (self.timeout, self.content_timeout) if self.is_aware else (self.timeout,)
-
-    @property
-    def suffix(self) -> str:
-        """Marks the event columns and the session ids of an activity-aware rule."""
-        return "_aware" if self.is_aware else ""
-
-    @property
-    def flag_column(self) -> str:
-        return f"is_new_session{self.suffix}"
-
-    @property
-    def number_column(self) -> str:
-        return f"session_number{self.suffix}"
-
-    @property
-    def id_column(self) -> str:
-        return f"computed_session_id{self.suffix}"
-
-    @property
-    def label_columns(self) -> tuple[str, ...]:
-        """The columns that :func:`sessionize` adds under this rule."""
-        context = ("is_content_continuation", "effective_timeout") if self.is_aware else ()
-        return ("gap_seconds", *context, self.flag_column, self.number_column, self.id_column)
-
-    def allowed_gap(self) -> Column:
-        """The timeout that applies to a row with ``is_content_continuation``."""
-        if not self.is_aware:
-            return F.lit(self.timeout)
-        watching = F.col("is_content_continuation")
-        return F.when(watching, self.content_timeout).otherwise(self.timeout)
-
-    def starts_session(self) -> Column:
-        """1 for a row whose ``gap_seconds`` is null or above its timeout, otherwise 0."""
-        return F.when(F.col("gap_seconds") <= self.allowed_gap(), 0).otherwise(1)
-
-    def session_id(self, number: str) -> Column:
-        """The id of the user's session with that number."""
-        return F.md5(F.concat("user_id", F.lit(f"{self.suffix}_"), F.col(number).cast("string")))
-
-
-FLAT = SessionRule(timeout=1800)
-AWARE = SessionRule(timeout=1800, content_timeout=3600)
-
-
-def is_content() -> Column:
-    """True for plays, pauses, resumes, completes and abandons."""
-    return F.col("event_type").isin(*CONTENT_TYPES)
-
-
-def type_set() -> Column:
-    """Aggregate: one bit for each event type seen. Unlike a distinct count, these sets merge."""
-    cases = " ".join(f"WHEN '{name}' THEN {1 << bit}" for bit, name in enumerate(EVENT_TYPES))
-    return F.expr(f"bit_or(CASE event_type {cases} END)")
-
-
-def count_type(event_type: str) -> Column:
-    """Aggregate: the number of events of one type."""
-    return F.count_if(F.col("event_type") == event_type)
-
-
 def user_timelines(events: DataFrame) -> OrderedRows:
     """Each user's clean events in order of event time, then id."""
     return OrderedRows.of(events, ["user_id"], ["event_ts", "event_id"])
@@ -171,7 +88,7 @@ def label_sessions(
 
 
 def sessionize(events: DataFrame, rule: SessionRule = FLAT) -> DataFrame:
-    """Label every clean event with the gap before it and the session it belongs to."""
+    """Label every stored or materialized clean event with its gap and its session."""
     labelled = label_sessions(event_gaps(events), [rule])
     return labelled.select(*events.columns, *rule.label_columns)
 
@@ -287,45 +204,3 @@ def longest_sessions(sessions: DataFrame, n: int = 10) -> DataFrame:
     )
     order = [F.desc("duration_seconds"), "user_id", "session_start"]
     return top_rows(shown, order, n, "session_rank")
-
-
-def _session_counts(starts: DataFrame) -> DataFrame:
-    flat, aware = or_zero(F.sum("flat")), or_zero(F.sum("aware"))
-    return starts.groupBy("user_id").agg(
-        flat.alias("basic_session_count"),
-        aware.alias("aware_session_count"),
-        (flat - aware).alias("sessions_saved"),
-    )
-
-
-def compare_sessions(flat: DataFrame, aware: DataFrame) -> DataFrame:
-    """Per user, the sessions in two session tables and the splits that the second avoids."""
-    starts = [flat.selectExpr("user_id", "1 AS flat"), aware.selectExpr("user_id", "1 AS aware")]
-    return _session_counts(stack(starts))
-
-
-def compare_rules(
-    events: DataFrame, flat: SessionRule = FLAT, aware: SessionRule = AWARE
-) -> DataFrame:
-    """:func:`compare_sessions` in one pass over the clean events."""
-    starts = activity_slices(events, [flat, aware]).select(
-        "user_id", flat.starts_session().alias("flat"), aware.starts_session().alias("aware")
-    )
-    return _session_counts(starts)
-
-
-def top_sessions_saved(comparison: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` users for whom the activity-aware rule avoids the most splits."""
-    helped = comparison.where("sessions_saved > 0")
-    return top_rows(helped, [F.desc("sessions_saved"), "user_id"], n, "top_rank")
-
-
-def session_comparison_summary(comparison: DataFrame) -> DataFrame:
-    """One row with the totals of :func:`compare_sessions`."""
-    return comparison.agg(
-        or_zero(F.sum("basic_session_count")).alias("flat_sessions"),
-        or_zero(F.sum("aware_session_count")).alias("aware_sessions"),
-        or_zero(F.sum("sessions_saved")).alias("splits_prevented"),
-        percent(F.sum("sessions_saved"), F.sum("basic_session_count")).alias("reduction_pct"),
-        F.count_if(F.col("sessions_saved") > 0).alias("users_affected"),
-    )

@@ -9,9 +9,10 @@ from viewtrail import layers
 from viewtrail.functions.clock import Instant
 from viewtrail.operators import cleaning, sensitivity, sessions, streaks
 from viewtrail.operators.reports import count_rows, side_by_side
-from viewtrail.operators.sessions import AWARE, FLAT, SessionRule
+from viewtrail.operators.session_comparison import sessionization_summary
+from viewtrail.operators.session_rules import AWARE, FLAT, SessionRule
 from viewtrail.plans.checks import require, row_counts
-from viewtrail.session import concurrently, materialize
+from viewtrail.runtime import concurrently, materialize
 from viewtrail.sources.clean_table import CleanEventTable
 from viewtrail.sources.store import LOAD_PARTITIONS, Store, new_load_id
 
@@ -144,4 +145,4 @@ def build_session_tables(store: Store, clean: DataFrame) -> dict[str, DataFrame]
 def compare_session_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row that sums up the tables of :func:`build_session_tables`."""
     names = (layers.SESSIONS, layers.AWARE_SESSIONS, layers.STREAKS)
-    return streaks.sessionization_summary(*(tables[name] for name in names))
+    return sessionization_summary(*(tables[name] for name in names))

@@ -10,9 +10,10 @@ from viewtrail import layers, star
 from viewtrail.operators import attribution, audits, dimensions, facts, sessions
 from viewtrail.operators.audits import Tables
 from viewtrail.operators.reports import count_rows, labelled, stack
+from viewtrail.operators.session_rules import AWARE
 from viewtrail.plans import silver
 from viewtrail.plans.checks import require, require_same_size
-from viewtrail.session import concurrently, materialize
+from viewtrail.runtime import concurrently, materialize
 from viewtrail.sources.inputs import WarehouseInputs
 from viewtrail.sources.store import Store
 from viewtrail.sources.tables import empty_table
@@ -183,7 +184,7 @@ def build_warehouse(store: Store, inputs: WarehouseInputs) -> DataFrame:
         **lookups,
     }
     sessionized = tables[layers.AWARE_EVENTS]
-    found = sessions.session_summary(sessionized, sessions.AWARE)
+    found = sessions.session_summary(sessionized, AWARE)
     tables |= load_users_and_facts(store, sessionized, found, lookups)
     reconcile(store, tables)
     return audits.layer_row_counts(tables)

@@ -8,8 +8,9 @@ from viewtrail import layers
 from viewtrail.events import AD_TYPES, ENGAGEMENT_TYPES
 from viewtrail.operators import attribution, dimensions, facts, sessions
 from viewtrail.operators.cleaning import clean_events, valid_events, validate_events
+from viewtrail.operators.session_rules import AWARE
 from viewtrail.plans.silver import EVENT_DETAILS
-from viewtrail.session import concurrently, materialize
+from viewtrail.runtime import concurrently, materialize
 from viewtrail.sources.inputs import read_bronze, read_input
 
 ACTIVITY = ("user_id", "event_type")
@@ -75,7 +76,7 @@ def detailed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aware_slices(clean: DataFrame) -> DataFrame:
     """The time slices of all users with their activity-aware session numbers, materialized."""
-    return materialize(sessions.numbered_slices(clean, sessions.AWARE))
+    return materialize(sessions.numbered_slices(clean, AWARE))
 
 
 def with_sessions(clean: DataFrame) -> tuple[DataFrame, DataFrame]:

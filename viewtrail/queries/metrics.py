@@ -6,9 +6,9 @@ from viewtrail.operators import attribution, dimensions, facts, metrics, session
 from viewtrail.operators.filters import filter_token
 from viewtrail.operators.payloads import extract_properties
 from viewtrail.operators.profiling import distribution_summary, histogram
-from viewtrail.operators.sessions import AWARE, FLAT
+from viewtrail.operators.session_rules import AWARE, FLAT
 from viewtrail.queries import derived
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

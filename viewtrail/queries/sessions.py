@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from viewtrail.events import ENGAGEMENT_TYPES
 from viewtrail.operators import sensitivity, sessions, streaks
 from viewtrail.operators.reports import count_rows, labelled, rows_of_top_keys, side_by_side
-from viewtrail.operators.sessions import AWARE, FLAT, SessionRule
+from viewtrail.operators.session_comparison import compare_rules, top_sessions_saved
+from viewtrail.operators.session_rules import AWARE, FLAT, SessionRule
 from viewtrail.plans import silver
 from viewtrail.queries import derived
-from viewtrail.session import materialize
+from viewtrail.runtime import materialize
 from viewtrail.sources.store import Store
 
 
@@ -65,8 +66,8 @@ def event_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions under both rules, with a rank for the ten who differ most."""
-    comparison = materialize(sessions.compare_rules(derived.events(spark, data_dir)))
-    top_ten = sessions.top_sessions_saved(comparison).select("user_id", "top_rank")
+    comparison = materialize(compare_rules(derived.events(spark, data_dir)))
+    top_ten = top_sessions_saved(comparison).select("user_id", "top_rank")
     return comparison.join(F.broadcast(top_ten), "user_id", "left")
 
 

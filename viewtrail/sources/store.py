@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import utc_date
-from viewtrail.session import shared_folder
+from viewtrail.runtime import shared_folder
 from viewtrail.sources.tables import write_table
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtrail import layers
 from viewtrail.operators import cleaning
 from viewtrail.plans.incremental import Follower, merge_events
-from viewtrail.session import concurrently
+from viewtrail.runtime import concurrently
 from viewtrail.sources.store import Store
 from viewtrail.streaming.runner import start_stream
 

@@ -10,7 +10,7 @@ from viewtrail import layers
 from viewtrail.functions.clock import FIVE_MINUTES, bucket_start, event_time
 from viewtrail.functions.numbers import or_zero
 from viewtrail.operators.reports import stack
-from viewtrail.session import concurrently
+from viewtrail.runtime import concurrently
 from viewtrail.sources import messages as bus
 from viewtrail.sources.store import Store
 from viewtrail.streaming.rollups import INGESTED

@@ -16,13 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtrail import layers
 from viewtrail.functions.clock import interval_text, utc_date
 from viewtrail.operators import rollups
-from viewtrail.session import concurrently
+from viewtrail.runtime import concurrently
 from viewtrail.sources.store import Store
 from viewtrail.sources.upserts import KeyedTable
-from viewtrail.streaming.runner import start_stream
+from viewtrail.streaming.runner import start_stream, state_partitions
 
 LATENESS_LIMIT = timedelta(hours=4)
 
+_STATE_PARTITIONS = 16
+
 
 @dataclass(frozen=True)
 class StoredRollup:
@@ -112,7 +114,8 @@ def maintain_rollup(
     def store_totals(batch_store: Store, changed: DataFrame, _load_id: str) -> None:
         rollup.table(batch_store).upsert(batch_store.work_table(f"{rollup.name}_totals", changed))
 
-    return start_stream(rollup.buckets(timed), store, rollup.name, store_totals, every)
+    with state_partitions(events.sparkSession, _STATE_PARTITIONS):
+        return start_stream(rollup.buckets(timed), store, rollup.name, store_totals, every)
 
 
 def accumulate_rollup(

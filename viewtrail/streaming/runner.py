@@ -1,10 +1,12 @@
 """Starting and watching streams whose batches are applied to stored tables."""
 
 import json
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtrail.functions.clock import interval_text
@@ -12,6 +14,8 @@ from viewtrail.sources.store import Store
 
 BatchStep = Callable[[Store, DataFrame, str], None]
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame, store: Store, name: str, step: BatchStep, every: timedelta | None = None
@@ -37,6 +41,23 @@ def start_stream(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Give a stream that is first started in this block no more than ``most`` state partitions.
+
+    Each one is committed in every batch, and their number is fixed from the session's shuffle
+    partitions, which are chosen for far larger data.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), most))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
 def stream_health(query: StreamingQuery) -> dict[str, object]:
     """Whether a stream is well, and what it has recently done."""
     batches = [progress for progress in query.recentProgress if progress.numInputRows]
