@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_spark("viewtrail-tests", settings)

@@ -127,6 +127,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def _odd_payload(rng: random.Random, ids: dict[str, list[str]]) -> str | None:
     if rng.random() < 0.08:
+        # Damaged payloads, made up for the tests.
         return rng.choice([None, "", "null", "[]", '{"content_id": "c1"', '{"content_id": "c1"} x'])
     seconds = [0, 57, 200, 300, -240, 12.9, "75", "n/a", 9_999_999_999, -2_000_000, None]
     choices = {
@@ -202,6 +203,7 @@ def _odd_prices(rng: random.Random) -> list[dict]:
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """A full set of input tables around :func:`odd_events`."""
     rows = odd_events(seed, 900)
+    # Corrupt message bodies, made up for the tests.
     corrupt = [None, "", "42", "[]", '{"event_id": "cut', '{"event_id": "x"}{}']
     titles = [
         {"content_id": "c1", "title": " É ", "genre": "drama", "duration_seconds": 2**40},

@@ -16,6 +16,7 @@ def statuses(rows, **options) -> list[str]:
 
 
 def test_the_first_broken_rule_gives_the_status(spark):
+    # Damaged rows, made up for the test.
     rows = bronze(
         spark,
         event(0, event_id="", user_id=None),

@@ -24,6 +24,7 @@ def assert_maps(spark, expression, cases: dict) -> None:
 
 def test_event_time_needs_a_complete_and_real_instant(awkward_spark):
     noon = datetime(2026, 7, 1, 12)
+    # Damaged timestamps, made up for the test.
     unreadable = [
         *(None, "", "2026", "10:00:00", "1783245600000", "2026-07-01 12:00:00Z"),
         *("2026-07-01T12:00:00", "2026-07-01T12:00:00z", "2026-07-01T12:00:00+0530"),

@@ -46,6 +46,7 @@ def test_other_formats_can_be_chosen(spark, tmp_path):
 
 
 def test_reingesting_replaces_a_table_whose_payload_was_a_struct(spark, database, tmp_path):
+    # The cut-off payload is made up for the test.
     rows = [event(0.000001, user_id="", session_id=None, note=" É "), event(properties="{cut")] * 2
     for number, row in enumerate(rows):
         day = tmp_path / "archive" / f"day{number % 2}"

@@ -17,13 +17,13 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_size(df: DataFrame, total_rows: int) -> float:
+def hot_size(df: DataFrame, total_rows: Column) -> Column:
     """The rows above which a key is hot: it would fill over half of an average partition.
 
     So fewer than two keys per shuffle partition can be hot, however large the data is.
     """
     floor = int(df.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
-    return max(floor, total_rows / shuffle_partitions(df) / 2)
+    return F.greatest(F.lit(floor), total_rows / shuffle_partitions(df) / 2)
 
 
 def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -34,9 +34,9 @@ def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
     one meet the condition too.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(df) * _SLOTS_PER_PARTITION))
-    sizes = dict(df.groupBy(slot).count().collect())
-    limit = hot_size(df, sum(sizes.values()))
-    crowded = [number for number, size in sizes.items() if size > limit]
+    sizes = df.groupBy(slot.alias("slot")).count()
+    limit = sizes.agg(hot_size(df, F.sum("count"))).scalar()
+    crowded = [row.slot for row in sizes.where(F.col("count") > limit).collect()]
     return slot.isin(crowded) if crowded else None
 
 
@@ -48,8 +48,7 @@ def salted_lookup(
     The lookup's column ``size`` says how many rows each key has. A hot key's rows are dealt out
     by ``row_id`` over as many salts as it takes, and its lookup row is repeated for each.
     """
-    total, largest = lookup.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
-    limit = hot_size(lookup, total)
+    limit, largest = lookup.agg(hot_size(lookup, F.sum(size)), F.zeroifnull(F.max(size))).first()
     if largest <= limit:
         return rows.join(lookup.drop(size), list(keys), "left")
     # Salted groups land in partitions at random, so they are made much smaller than one.

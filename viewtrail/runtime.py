@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # The default encoding has no minimum and maximum, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A merge runs the same several hundred generated classes for every batch.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
