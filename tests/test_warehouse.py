@@ -1,5 +1,7 @@
 """The full build, its checks, and audits of tables that were damaged on purpose."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,7 +116,7 @@ def test_every_link_notices_a_missing_parent(tables):
 def test_views_and_tables_can_be_published_twice_and_queried_in_sql(spark, built, tmp_path):
     session = spark.newSession()
     session.sql(f"CREATE DATABASE published LOCATION '{tmp_path}'")
-    store = Store(session, built.root)
+    store = Store(session, os.path.relpath(built.root))
     for _ in range(2):
         publishing.register_star_schema(store, "published")
         publishing.register_views(warehouse.read_star(store))

@@ -65,7 +65,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the bus messages to the clean events and to the tables built on them."""
     store, messages = Store(spark, args.store), read_input(spark, args.input, "event_messages")
     changes = incremental.merge_messages(store, messages, _followers(store))
-    changes.added.groupBy("merge_action").count().show()
+    print(f"{changes.added.count()} events stored, {changes.displaced.count()} copies displaced")
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:

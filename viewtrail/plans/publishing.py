@@ -71,7 +71,7 @@ def register_star_schema(store: Store, database: str) -> None:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
             f"USING parquet {layout} LOCATION :path",
-            {"name": name, "path": store.path(table.name)},
+            {"name": name, "path": store.location(table.name)},
         )
         if table.partition_by:
             spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})

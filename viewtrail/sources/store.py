@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -50,21 +50,17 @@ class Store:
         """Where a table lies."""
         return f"{self.root}/{name}"
 
-    def tables(self, under: str = "") -> list[str]:
-        """The names of the tables, or of the entries of one folder, in order."""
-        folder = self._file(under)
-        if not self._files.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(folder))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def location(self, name: str) -> str:
+        """The table's absolute address. A catalog would resolve a relative path differently."""
+        return self._files.makeQualified(self._file(name)).toString()
+
+    def tables(self) -> list[str]:
+        """The names of the tables, in order."""
+        return sorted(self._visible_entries(""))
 
     def exists(self, name: str) -> bool:
         """Whether a table, or one of its partitions, has been written."""
-        folder = self._file(name)
-        if not self._files.exists(folder):
-            return False
-        entries = self._files.listStatus(folder)
-        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+        return any(self._visible_entries(name))
 
     def read(self, name: str) -> DataFrame:
         """A table as it is stored; partition columns come last."""
@@ -130,6 +126,12 @@ class Store:
             folders = (f"{column}={_EMPTY_PARTITION[kinds[column]]}" for column in partition_by)
             self.write("/".join([name, *folders]), rows.limit(0).drop(*partition_by))
 
+    def _visible_entries(self, name: str) -> Iterator[str]:
+        folder = self._file(name)
+        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return (entry for entry in names if not entry.startswith(("_", ".")))
+
     def _file(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))
 
@@ -150,4 +152,4 @@ def _in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """
     if tuple(partition_by) in ((), LOAD_PARTITIONS):
         return rows
-    return rows.hint("rebalance", *partition_by)
+    return rows.repartitionByRange(*partition_by, F.xxhash64(*rows.columns))
