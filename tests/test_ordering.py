@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same
+from tests.comparison import assert_same, values
 from viewtrail.operators.ordering import OrderedRows
-from viewtrail.operators.skew import salted_lookup
+from viewtrail.operators.skew import hot_keys, lookup_join
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,12 @@ def test_evenly_spread_keys_are_not_cut(awkward_spark):
     assert not OrderedRows.of(even, ["key"], ["id"]).has_cuts
 
 
-def test_a_salted_lookup_matches_the_plain_join(rows):
-    lookup = rows.where("key <> '2'").groupBy("key").agg(F.count("*").alias("n"), F.max("id"))
-    joined = salted_lookup(rows, lookup, ["key"], "n", "id")
-    assert_same(joined, rows.join(lookup.drop("n"), "key", "left"))
+def test_only_the_hot_keys_are_singled_out(rows):
+    assert set(values(rows.where(hot_keys(rows, ["key"])), "key")) == {None, "stuck"}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_join_matches_the_plain_join(rows, how):
+    lookup = rows.where("key <> '2'").groupBy("key").count()
+    joined = lookup_join(rows, lookup, ["key"], hot_keys(rows, ["key"]), how)
+    assert_same(joined, rows.join(lookup, "key", how))

@@ -102,6 +102,12 @@ def test_an_upsert_that_was_stopped_is_finished_even_if_a_partition_was_lost(spa
     assert set(rows_of(table.open())) == CHANGED
 
 
+def test_a_stopped_load_is_finished_from_its_staging_table(spark, table):
+    with stopped_at("write", "amounts"):
+        table.replace_with(table.stage(frame(spark, SCHEMA, ("a", 9, "x"))))
+    assert rows_of(table.open()) == [("a", 9, "x")]
+
+
 def test_a_table_whose_first_write_did_not_finish_counts_as_missing(spark, store):
     table = KeyedTable(store, "amounts", ("id",), ("part",))
     with stopped_at("write", "amounts", after=True):

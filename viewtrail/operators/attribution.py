@@ -9,6 +9,7 @@ from viewtrail.functions.numbers import or_zero
 from viewtrail.operators.cleaning import first_per_key
 from viewtrail.operators.payloads import extract_properties
 from viewtrail.operators.reports import stack
+from viewtrail.operators.skew import hot_keys, lookup_join
 
 _AD_FIELDS = {
     "campaign_id": "string",
@@ -64,16 +65,19 @@ def _childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     return parents.join(children.select(key).distinct(), key, "left_anti")
 
 
+def _to_parents(children: DataFrame, parents: DataFrame, link: str, how: str) -> DataFrame:
+    return lookup_join(children, parents, [link], hot_keys(children, [link]), how)
+
+
 def _all_chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> DataFrame:
     """Two left joins, in a form that copes with a flood of events naming the same parent.
 
-    Spark can split a skewed right side of an inner join, but not of a left join. So the events
-    that nothing names are found separately, against the distinct links.
+    Each event looks up its parent, and the events that nothing names are added separately.
     """
-    unconverted = _childless(clicked, converted, "click_event_id")
-    outcomes = stack([clicked.join(converted, "click_event_id"), unconverted])
-    unclicked = _childless(shown, clicked, "impression_event_id")
-    return stack([shown.join(outcomes, "impression_event_id"), unclicked])
+    linked = _to_parents(clicked, shown, "impression_event_id", "inner")
+    complete = _to_parents(converted, linked, "click_event_id", "inner")
+    unconverted = _childless(linked, converted, "click_event_id")
+    return stack([complete, unconverted, _childless(shown, clicked, "impression_event_id")])
 
 
 def _first_chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> DataFrame:
@@ -147,8 +151,7 @@ def orphan_clicks(ads: DataFrame) -> DataFrame:
     known = impressions(ads).select("impression_event_id")
     lost = conversions(ads).groupBy("click_event_id").count()
     return (
-        clicks(ads)
-        .join(known, "impression_event_id", "left_anti")
+        _to_parents(clicks(ads), known, "impression_event_id", "left_anti")
         .join(lost, "click_event_id", "left")
         .select(
             "click_event_id",

@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtrail.operators.skew import hot_key_test, shuffle_partitions
+from viewtrail.operators.skew import hot_slots, shuffle_partitions
 from viewtrail.runtime import materialize
 
 _PIECE = "_piece"
@@ -36,7 +36,7 @@ class OrderedRows:
 
         This reads ``df`` more than once, so pass a stored table or a materialized frame.
         """
-        is_hot = hot_key_test(df, keys)
+        is_hot = hot_slots(df, keys)
         rows = df.withColumn(_PIECE, F.lit(_UNCUT))
         if is_hot is not None:
             ranges = df.where(is_hot).repartitionByRange(shuffle_partitions(df), *keys, *order)

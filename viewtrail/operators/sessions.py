@@ -18,7 +18,7 @@ from viewtrail.functions.event_types import count_type, is_content, type_set
 from viewtrail.operators.ordering import OrderedRows
 from viewtrail.operators.reports import top_rows
 from viewtrail.operators.session_rules import AWARE, FLAT, SessionRule
-from viewtrail.operators.skew import salted_lookup
+from viewtrail.operators.skew import hot_keys, lookup_join
 
 # The event counters of a session, and the type that each counts.
 COUNTERS = {
@@ -191,9 +191,10 @@ def with_session_ids(events: DataFrame, slices: DataFrame, rule: SessionRule = A
     ``slices`` are the rule's materialized :func:`numbered_slices` of all clean events, while
     ``events`` can be just the few of interest.
     """
-    numbers = slices.select("slice", "user_id", "event_count", rule.number_column)
+    keys = ["slice", "user_id"]
+    numbers = slices.select(*keys, rule.number_column)
     placed = events.withColumn("slice", _slice_of([rule]))
-    numbered = salted_lookup(placed, numbers, ["slice", "user_id"], "event_count", "event_id")
+    numbered = lookup_join(placed, numbers, keys, hot_keys(slices, keys, "event_count"), "left")
     return numbered.withColumn(rule.id_column, rule.session_id(rule.number_column)).drop("slice")
 
 

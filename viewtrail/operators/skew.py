@@ -17,45 +17,43 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_size(df: DataFrame, total_rows: Column) -> Column:
-    """The rows above which a key is hot: it would fill over half of an average partition.
+def _crowded(df: DataFrame, group: Column, weight: Column) -> Column | None:
+    """A test for the groups that would fill over half of an average partition, if any would.
 
-    So fewer than two keys per shuffle partition can be hot, however large the data is.
+    Fewer than two groups per shuffle partition can, however large the data is.
     """
     floor = int(df.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
-    return F.greatest(F.lit(floor), total_rows / shuffle_partitions(df) / 2)
+    sizes = df.groupBy(group.alias("group")).agg(F.sum(weight).alias("size"))
+    half_partition = sizes.agg(F.sum("size") / shuffle_partitions(df) / 2).scalar()
+    crowded = sizes.where(F.col("size") > F.greatest(F.lit(floor), half_partition)).collect()
+    return group.isin([row.group for row in crowded]) if crowded else None
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that the rows of every hot key meet, or None if no key is hot.
+def hot_keys(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column | None:
+    """A condition on ``keys`` that holds for the hot ones, or None if no key is hot.
 
-    Rows are counted in a fixed number of hash slots, so the counts combine before the shuffle
-    and their size doesn't depend on the data. The few small keys that share a slot with a hot
-    one meet the condition too.
+    ``weight`` names a column with the number of rows that each row of ``df`` stands for.
+    """
+    return _crowded(df, F.xxhash64(*keys), F.col(weight) if weight else F.lit(1))
+
+
+def hot_slots(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A cheaper :func:`hot_keys` that also holds for a small share of the other keys.
+
+    Rows are counted in a fixed number of hash slots, so next to nothing is shuffled.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(df) * _SLOTS_PER_PARTITION))
-    sizes = df.groupBy(slot.alias("slot")).count()
-    limit = sizes.agg(hot_size(df, F.sum("count"))).scalar()
-    crowded = [row.slot for row in sizes.where(F.col("count") > limit).collect()]
-    return slot.isin(crowded) if crowded else None
+    return _crowded(df, slot, F.lit(1))
 
 
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, row_id: str
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str
 ) -> DataFrame:
-    """Left-join ``rows`` to a materialized frame with one row per key, spreading hot keys.
+    """Join ``rows`` to a frame with one row per key, without gathering a hot key in one task.
 
-    The lookup's column ``size`` says how many rows each key has. A hot key's rows are dealt out
-    by ``row_id`` over as many salts as it takes, and its lookup row is repeated for each.
+    The rows of :func:`hot_keys` stay where they are, and their few lookup rows are broadcast.
     """
-    limit, largest = lookup.agg(hot_size(lookup, F.sum(size)), F.zeroifnull(F.max(size))).first()
-    if largest <= limit:
-        return rows.join(lookup.drop(size), list(keys), "left")
-    # Salted groups land in partitions at random, so they are made much smaller than one.
-    salts = F.when(F.col(size) > limit, F.ceil(8 * F.col(size) / limit)).otherwise(1)
-    lookup = lookup.withColumn("_salts", salts).drop(size)
-    hot = F.broadcast(lookup.where("_salts > 1").select(*keys, "_salts"))
-    salt = F.zeroifnull(F.pmod(F.xxhash64(row_id), "_salts"))
-    dealt = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], "left").drop("_salt", "_salts")
+    if is_hot is None:
+        return rows.join(lookup, list(keys), how)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(keys), how)
+    return rows.where(~is_hot).join(lookup, list(keys), how).unionByName(hot)

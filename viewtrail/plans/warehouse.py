@@ -48,12 +48,13 @@ def load_table(
     check_staging: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Stage rows, check them, and only then replace the table with them in its declared types."""
-    staged = store.write(f"_staging/{table.name}", table.conform(rows))
+    target = stored_table(store, table)
+    staged = target.stage(table.conform(rows))
     incomplete = staged.where(" OR ".join(f"{name} IS NULL" for name in table.required))
     require(incomplete.isEmpty(), f"{table.name}: staged rows lack one of {table.required}")
     if check_staging:
         check_staging(staged)
-    loaded = stored_table(store, table).overwrite(staged)
+    loaded = target.replace_with(staged)
     require_same_size(table.name, staged=staged, loaded=loaded)
     return loaded
 

@@ -1,4 +1,4 @@
-"""Updating rows of a partitioned Parquet table, which has no MERGE statement."""
+"""Changing a Parquet table, which has neither transactions nor a MERGE statement."""
 
 import json
 from dataclasses import dataclass
@@ -13,9 +13,8 @@ from viewtrail.sources.store import Store
 class KeyedTable:
     """A stored table whose rows are replaced by ``key``, by one writer at a time.
 
-    A change rewrites only the partitions it touches. Their new content is staged and noted
-    before the table is touched, so a change that was stopped halfway is finished by the next
-    :meth:`open`. Partition values must be dates or plain words.
+    New content is staged and noted before the table is touched, so the next writer can finish
+    a change that was stopped halfway. Partition values must be dates or plain words.
     """
 
     store: Store
@@ -25,12 +24,10 @@ class KeyedTable:
 
     def open(self) -> DataFrame | None:
         """The rows after the last change, or None if the table was never completely written."""
-        pending = self._pending()
-        if pending.get("step") == "replacing":
+        unfinished = self._finish_staged_change()
+        if unfinished == "replacing":
             raise RuntimeError(f"the last full load of {self.name} didn't finish; run it again")
-        if pending.get("step") == "publishing":
-            self._publish(self.store.read(self._staged), pending["partitions"])
-        if pending.get("step") == "creating" or not self.store.exists(self.name):
+        if unfinished == "creating" or not self.store.exists(self.name):
             return None
         return self.store.read(self.name)
 
@@ -42,19 +39,26 @@ class KeyedTable:
         return stored
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows, and return them as read back."""
-        step = self._pending().get("step")
-        is_new = step == "creating" or (step is None and not self.store.exists(self.name))
-        self._note(step="creating" if is_new else "replacing")
-        stored = self.store.write(self.name, rows, self.partition_by)
-        self._note()
-        return stored
+        """Replace all rows without staging them, for content that can simply be computed again."""
+        if not self._finish_staged_change():
+            self._note(step="replacing" if self.store.exists(self.name) else "creating")
+        return self._write_all(rows)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write rows to the table's staging table, and return them as read back."""
+        self._finish_staged_change()
+        return self.store.write(self._staging, rows)
+
+    def replace_with(self, staged: DataFrame) -> DataFrame:
+        """Replace all rows with those that :meth:`stage` returned, and read them back."""
+        self._note(step="loading")
+        return self._write_all(staged)
 
     def upsert(self, fresh: DataFrame, stale: DataFrame | None = None) -> None:
         """Remove the ``stale`` rows, then store the ``fresh`` ones in place of their keys.
 
-        A row that moves to another partition must be among ``stale``. Both frames are read
-        more than once.
+        Only their partitions are rewritten, so a row that moves to another partition must be
+        among ``stale``. Both frames are read more than once.
         """
         stored = self.open()
         if stored is None:
@@ -64,45 +68,64 @@ class KeyedTable:
         leaving = fresh.select(*located)
         if stale is not None:
             leaving = leaving.unionByName(stale.select(*located))
-        touched = self.partitions_of(leaving)
-        if not touched:
-            return
-        # Comparing the keys as one struct makes a null key match itself.
-        key = F.struct(*self.key)
-        staying = stored.where(self.is_in(touched)).join(
-            leaving.select(key.alias("_leaving")), key == F.col("_leaving"), "left_anti"
-        )
-        staged = self.store.write(self._staged, staying.unionByName(fresh))
-        self._note(step="publishing", partitions=touched)
-        self._publish(staged, touched)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+        touched = self._partitions_of(leaving)
+        if touched:
+            staying = self._by_key(stored.where(self._folder().isin(touched)), leaving, "left_anti")
+            staged = self.stage(staying.unionByName(fresh))
+            self._note(step="upserting", partitions=touched)
+            self._write_partitions(staged, touched)
+
+    def rows_like(self, others: DataFrame) -> DataFrame:
+        """The stored rows that have the key and the partition of one of ``others``."""
+        nearby = self.rows().where(self._folder().isin(self._partitions_of(others)))
+        return self._by_key(nearby, others, "left_semi")
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The folders of the partitions that the rows belong to."""
         return sorted(folder for (folder,) in rows.select(self._folder()).distinct().collect())
 
-    def is_in(self, partitions: list[str]) -> Column:
-        """A filter that reads only the given partitions."""
-        return self._folder().isin(partitions)
-
     def _folder(self) -> Column:
         parts = (f"'{column}=' || {column}" for column in self.partition_by)
         return F.expr(f"concat_ws('/', {', '.join(parts)})")
 
-    def _publish(self, staged: DataFrame, touched: list[str]) -> None:
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Comparing the keys as one struct makes a null key match itself."""
+        key = F.struct(*self.key)
+        return rows.join(others.select(key.alias("_key")), key == F.col("_key"), how)
+
+    def _write_all(self, rows: DataFrame) -> DataFrame:
+        stored = self.store.write(self.name, rows, self.partition_by)
+        self._note()
+        return stored
+
+    def _write_partitions(self, staged: DataFrame, touched: list[str]) -> None:
         self.store.write_partitions(self.name, staged, self.partition_by)
         no_rows = staged.limit(0).drop(*self.partition_by)
-        for emptied in set(touched) - set(self.partitions_of(staged)):
+        for emptied in set(touched) - set(self._partitions_of(staged)):
             self.store.write(f"{self.name}/{emptied}", no_rows)
         self._note()
 
-    @property
-    def _staged(self) -> str:
-        return f"_work/{self.name}_next"
+    def _finish_staged_change(self) -> str | None:
+        """Complete a stopped change from staging, or name the stopped step if it had none."""
+        text = self.store.read_note(self._note_name)
+        # A note that was cut off belongs to a step that hasn't begun, or that has ended.
+        note = json.loads(text) if text.endswith("}") else {}
+        match note.get("step"):
+            case "loading":
+                self._write_all(self.store.read(self._staging))
+            case "upserting":
+                self._write_partitions(self.store.read(self._staging), note["partitions"])
+            case unstaged:
+                return unstaged
+        return None
 
     def _note(self, **pending: object) -> None:
-        self.store.write_note(f"_pending/{self.name}.json", json.dumps(pending))
+        self.store.write_note(self._note_name, json.dumps(pending))
+
+    @property
+    def _note_name(self) -> str:
+        return f"_pending/{self.name}.json"
 
-    def _pending(self) -> dict:
-        text = self.store.read_note(f"_pending/{self.name}.json")
-        # A note is only ever written while the table is whole, so a cut-off one can be ignored.
-        return json.loads(text) if text.endswith("}") else {}
+    @property
+    def _staging(self) -> str:
+        return f"_staging/{self.name}"

@@ -54,15 +54,12 @@ class StoredRollup:
         Buckets remember the last load that they include, so a repeated batch isn't counted twice.
         """
         table = self.table(store)
-        stored, batch = table.open(), self.buckets(bronze).withColumn("load_id", F.lit(load_id))
-        if stored is None:
+        batch = self.buckets(bronze).withColumn("load_id", F.lit(load_id))
+        if table.open() is None:
             table.overwrite(batch)
             return
         batch = store.work_table(f"{self.name}_batch", batch)
-        key = F.struct(*self.key)
-        before = stored.where(table.is_in(table.partitions_of(batch))).join(
-            batch.select(key.alias("_key")), key == F.col("_key"), "left_semi"
-        )
+        before = table.rows_like(batch)
         if not before.where(F.col("load_id") == load_id).isEmpty():
             return
         located = (*self.key, "period")
