@@ -24,9 +24,13 @@ def _crowded(df: DataFrame, group: Column, weight: Column) -> Column | None:
     """
     floor = int(df.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
     sizes = df.groupBy(group.alias("group")).agg(F.sum(weight).alias("size"))
-    half_partition = sizes.agg(F.sum("size") / shuffle_partitions(df) / 2).scalar()
-    crowded = sizes.where(F.col("size") > F.greatest(F.lit(floor), half_partition)).collect()
-    return group.isin([row.group for row in crowded]) if crowded else None
+    most = 2 * shuffle_partitions(df)
+    largest = sizes.where(F.col("size") > floor).orderBy(F.desc("size")).limit(most).collect()
+    if not largest:
+        return None
+    (total,) = df.agg(F.sum(weight)).first()
+    crowded = [row.group for row in largest if row.size * most > total]
+    return group.isin(crowded) if crowded else None
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> Column | None:
