@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, defined, rows_of, values
 from tests.faults import stopped_at
-from tests.samples import clean, event, write_tables
+from tests.samples import bronze, clean, event, messages, write_tables
 from viewtrail import layers, star
 from viewtrail.operators import attribution, audits, sessions
-from viewtrail.plans import publishing, warehouse
+from viewtrail.operators.session_rules import FLAT
+from viewtrail.plans import ingestion, publishing, silver, warehouse
 from viewtrail.plans.checks import CheckFailed
 from viewtrail.sources.inputs import read_bronze, warehouse_inputs
 from viewtrail.sources.store import Store
@@ -131,6 +132,30 @@ def test_missing_tables_are_created_empty_with_their_declared_types(store):
         assert dict(store.read(table.name).dtypes) == table.columns
 
 
+@pytest.mark.parametrize(
+    ("column", "problem"), [("event_id", "every clean event once"), ("gap_seconds", "missing gaps")]
+)
+def test_a_damaged_sessionized_table_stops_the_job(spark, store, monkeypatch, column, problem):
+    events = clean(spark, event(0), event(5))
+    labelled = sessions.sessionize(events)
+    blanked = labelled.withColumn(column, F.nullif(column, column))
+    monkeypatch.setattr(sessions, "sessionize", lambda *_: blanked)
+    with pytest.raises(CheckFailed, match=problem):
+        silver.sessionize(store, events, FLAT)
+
+
+def test_an_ingested_bronze_table_can_feed_the_build(spark, store, healthy_dir):
+    row = event()
+    ingestion.ingest_messages(store, messages(spark, row))
+    inputs = warehouse_inputs(spark, healthy_dir, store.path(layers.BRONZE))
+    assert_same(inputs.bronze, bronze(spark, row))
+
+
+def test_tier_changes_need_a_loaded_user_dimension(spark, store):
+    with pytest.raises(FileNotFoundError, match="dim_users"):
+        warehouse.apply_tier_changes(store, clean(spark, event()))
+
+
 def test_bad_staged_rows_never_reach_the_table(spark, store):
     found = sessions.find_sessions(clean(spark, event(0), event(9000)))
     warehouse.load_sessions(store, found)
