@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -46,6 +47,16 @@ class Store:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/viewtrail-{uuid.uuid4().hex}")
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Self]:
+        """A new :meth:`scratch` store that is deleted when the ``with`` block ends."""
+        store = cls.scratch(spark)
+        try:
+            yield store
+        finally:
+            store._files.delete(store._file(""), True)
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.root}/{name}"
