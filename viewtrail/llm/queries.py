@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.llm import exact_duplicates, mixing
+from viewtrail.llm import exact_duplicates, mixing, quality
+from viewtrail.llm.ordinal import OrdinalModel
+from viewtrail.llm.token_counts import token_counts
+from viewtrail.llm.tokenizer_files import tokenizer_path
 from viewtrail.sources.inputs import read_input
 
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+
 # What exact_duplicate_groups returns, in DuckDB's dialect.
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH normalised AS (
@@ -23,6 +28,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents")
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> OrdinalModel:
+    """The model that the folder's ``labels`` teach: junk, toxic prose or clean prose."""
+    ratings = quality.grades_from_labels(read_input(spark, data_dir, "labels"))
+    return quality.fit_quality_model(docs, ratings)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being clean prose, and whether it stays."""
+    docs = read_documents(spark, data_dir)
+    return quality.score_quality(docs, quality_model(spark, docs, data_dir))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more than 512 tokens."""
+    return token_counts(read_documents(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy that stays when texts equal but for white space are merged."""
     return exact_duplicates.find_exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
