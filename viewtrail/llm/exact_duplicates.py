@@ -168,6 +168,6 @@ def _entries(batch: pa.RecordBatch) -> zip:
 
 
 def _with_first(batch: pa.RecordBatch, first: pa.Array, keeps_content: pa.Array) -> pa.RecordBatch:
-    content = pc.if_else(keeps_content, batch["content"], None)
+    content = batch["content"].take(pc.if_else(keeps_content, pa.arange(0, len(batch)), None))
     rest = batch.drop_columns("content")
     return rest.append_column("first", first).append_column("content", content)
