@@ -1,11 +1,13 @@
-"""Karp-Rabin hashes, modulo 2 ** 64, of many parts of one byte array.
+"""64-bit hashes of many short sequences at once.
 
-The hash of a part follows from two prefix sums, so its cost doesn't depend on its length. Only
-the high bits are well mixed.
+Parts of a byte array get Karp-Rabin hashes, which follow from two prefix sums whatever their
+length. Only the high bits of those are well mixed.
 """
 
 import numpy as np
 
+from viewtrail.llm.arrays import scramble
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STRIDE = 1024
@@ -25,6 +27,16 @@ def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row, along the last axis, of unsigned integers."""
+    return scramble(np.einsum("...i,i", rows, odd_numbers(rows.shape[-1])))
+
+
+def odd_numbers(count: int) -> np.ndarray:
+    """The first of a fixed series of random odd numbers."""
+    return scramble(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
+
+
 def _prefix_sums(data: np.ndarray) -> np.ndarray:
     terms = _powers(_BASE, len(data) + 1)
     terms[1:] *= data

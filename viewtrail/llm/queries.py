@@ -1,14 +1,16 @@
 """The corpus operators as named queries over the ``documents`` of an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewtrail.llm import exact_duplicates, mixing, quality
+from viewtrail.llm import exact_duplicates, mixing, near_duplicates, packing, quality, repeats
 from viewtrail.llm.ordinal import OrdinalModel
 from viewtrail.llm.token_counts import token_counts
 from viewtrail.llm.tokenizer_files import tokenizer_path
 from viewtrail.sources.inputs import read_input
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 # What exact_duplicate_groups returns, in DuckDB's dialect.
 EXACT_DUPLICATE_GROUPS_SQL = r"""
@@ -45,11 +47,32 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts(read_documents(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string that came before is removed."""
+    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.8 over five-word shingles."""
+    return near_duplicates.find_near_duplicates(read_documents(spark, data_dir)).drop("text_hash")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy that stays when texts equal but for white space are merged."""
     return exact_duplicates.find_exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packing.pack_documents(read_documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 1, 2 and 3 in turn."""
     docs = read_documents(spark, data_dir)
