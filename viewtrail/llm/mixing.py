@@ -149,10 +149,13 @@ def _copies(lined_up: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def _shards(sources: DataFrame, total_blocks: int, settings: MixSettings) -> DataFrame:
-    """The ``shard`` that draws each ``slot`` of each source."""
+    """The ``shard`` that draws each ``slot`` of each source.
+
+    Spark takes a table that grows from one row to be tiny, and would broadcast it without the hint.
+    """
     shares = deal_quotas(sources, total_blocks, settings.shard_blocks, settings.seed)
     slots = F.sequence("first_slot", F.col("first_slot") + F.col("count") - 1)
-    return shares.select("shard", "source_number", F.explode(slots).alias("slot"))
+    return shares.select("shard", "source_number", F.explode(slots).alias("slot")).hint("merge")
 
 
 def _places(copies: DataFrame, shards: DataFrame, settings: MixSettings) -> DataFrame:
