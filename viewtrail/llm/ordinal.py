@@ -12,8 +12,9 @@ import numpy as np
 
 from viewtrail.llm.text_features import SparseRows
 
-_MIN_RELEVANCE = 0.5
-_SMOOTHING_ROWS = 3.0
+_MIN_RELEVANCE = 0.06
+# The G statistic that about one in 100,000 unrelated features reaches.
+_DOUBT = 20.0
 
 
 class OrdinalModel(NamedTuple):
@@ -49,7 +50,7 @@ def fit_ordinal(
 
     relevance = _relevance(features, levels, n_features)
     is_used = relevance >= _MIN_RELEVANCE
-    used, scales = np.flatnonzero(is_used), relevance[is_used] ** 2
+    used, scales = np.flatnonzero(is_used), relevance[is_used]
     features = features.where(is_used[features.columns])
     features = features._replace(columns=(np.cumsum(is_used) - 1)[features.columns])
 
@@ -104,16 +105,22 @@ def _inverse_hessian_times(gradient: np.ndarray, history: deque) -> np.ndarray:
 
 
 def _relevance(features: SparseRows, levels: np.ndarray, n_columns: int) -> np.ndarray:
-    """Per feature, the largest log ratio of its means below and above any threshold."""
-    overall = features.transposed_times(np.ones(len(levels)), n_columns)
-    ratios = []
-    for level in range(1, levels.max() + 1):
-        is_above = levels >= level
-        above = features.transposed_times(is_above, n_columns)
-        smoothing = _SMOOTHING_ROWS / min(is_above.sum(), (~is_above).sum())
-        rate_above, rate_below = above / is_above.sum(), (overall - above) / (~is_above).sum()
-        ratios.append(np.log((rate_above + smoothing) / (rate_below + smoothing)))
-    return np.abs(ratios).max(axis=0)
+    """Per feature, how well it tells any grade from the higher ones.
+
+    That is the log ratio of its means on both sides, discounted unless a G-test rules out chance.
+    """
+    best = np.zeros(n_columns)
+    for level in range(levels.max()):
+        sides = np.array([levels == level, levels > level])
+        sizes = sides.sum(axis=1, keepdims=True)
+        totals = np.array([features.transposed_times(side, n_columns) for side in sides])
+        seen = np.flatnonzero(totals.any(axis=0))
+        totals = totals[:, seen]
+        surplus = np.maximum(totals / sizes / (totals.sum(axis=0) / sizes.sum()), 1e-100)
+        evidence = 2 * (totals * np.log(surplus)).sum(axis=0)
+        ratio = np.ptp(np.log(totals / sizes + 1 / sizes.min()), axis=0)
+        best[seen] = np.maximum(best[seen], ratio * (evidence / (evidence + _DOUBT)) ** 2)
+    return best
 
 
 def _thresholds(steps: np.ndarray) -> np.ndarray:

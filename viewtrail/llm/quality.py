@@ -37,7 +37,7 @@ def grades_from_labels(labels: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 10.0
+    docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 1.0
 ) -> OrdinalModel:
     """Learn the ``grade`` that ``ratings`` give to a ``doc_id``; any number of grades will do.
 

@@ -1,7 +1,7 @@
 """Hashed features of whole texts, for linear models.
 
 Vocabulary counts by presence, so that one telling word matters in a text of any length: each word
-in lower case, and its stem. Style counts by its share of the text: the shape of each token with
+in lower case, and its stems. Style counts by its share of the text: the shape of each token with
 its punctuation, and the words that repeat the word before them.
 """
 
@@ -18,7 +18,7 @@ _BYTES = bytes(range(256))
 _LOWER_CASE = np.frombuffer(_BYTES.lower(), np.uint8)
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in _BYTES])
 _REPEATED_WORD = np.uint64(1)
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7, 9)
 _STYLE_WEIGHT = 100.0
 
 
@@ -57,12 +57,12 @@ def hashed_features(texts: pa.Array, bits: int) -> SparseRows:
     """One row per text and ``2 ** bits`` columns."""
     data, offsets = flat_bytes(texts)
     words, lower_case = find_runs(_IS_LETTER[data], offsets), _LOWER_CASE[data]
-    stem_ends = np.minimum(words.ends, words.starts + _STEM_BYTES)
-    whole, stems = span_hashes(lower_case, words.starts, np.stack([words.ends, stem_ends]))
-    present, _ = _tally(np.tile(words.owners, 2), np.concatenate([whole, stems]), bits)
+    stem_ends = (np.minimum(words.ends, words.starts + size) for size in _STEM_BYTES)
+    forms = span_hashes(lower_case, words.starts, np.stack([words.ends, *stem_ends]))
+    present, _ = _tally(words.owners, forms, bits)
 
     token_owners, shapes = _token_shapes(data, offsets)
-    repeats = words.owners[~changes(whole, words.owners)]
+    repeats = words.owners[~changes(forms[0], words.owners)]
     owners = np.concatenate([token_owners, repeats])
     styles = np.concatenate([~shapes, np.full(len(repeats), _REPEATED_WORD)])
     styled, counts = _tally(owners, styles, bits)
