@@ -88,9 +88,34 @@ class StateMaps(NamedTuple):
         return (self.keys >> 32) + 1 << 32 | self.exits
 
 
-def count_tokens(transducer: Transducer, texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
-    """The tokens that the transducer emits for each text."""
+def count_tokens(
+    transducer: Transducer, texts: pa.Array, chunk_bytes: int = CHUNK_BYTES
+) -> np.ndarray:
+    """The tokens that the transducer emits for each text.
+
+    A chunk is first mapped from the state that the bytes just before it lead to, which is the only
+    one possible unless the cut lies deep in a long piece. Wherever the scan then arrives in another
+    state, the map is extended by it.
+    """
     transducer.trim()
+    chunks, is_last = _cut(texts, chunk_bytes)
+    contexts = np.roll(chunks[:, -_CONTEXT_BYTES:], 1, axis=0)
+    likely, _ = transducer.run(np.full(len(chunks), _START), contexts)
+    likely_keys = np.arange(len(chunks)) << 32 | likely
+    maps = StateMaps(likely_keys, *transducer.run(likely, chunks))
+    while True:
+        reached, tokens = _scan(maps, is_last, np.searchsorted(maps.keys, likely_keys))
+        stuck = reached[~is_last[maps.keys[reached] >> 32]]
+        if not len(stuck):
+            return tokens[np.roll(is_last, 1)]
+        keys = np.setdiff1d(_after_equal_contexts(maps.next_keys()[stuck], contexts), maps.keys)
+        found = (keys, *transducer.run(keys & _LOW_HALF, chunks[keys >> 32]))
+        places = np.searchsorted(maps.keys, keys)
+        maps = StateMaps(*(np.insert(old, places, new) for old, new in zip(maps, found)))
+
+
+def _cut(texts: pa.Array, chunk_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row per chunk, and which chunks end a text. Those are filled up with at least one END."""
     data, offsets = flat_bytes(texts)
     n_chunks = np.diff(offsets) // chunk_bytes + 1
     owners = owners_of(n_chunks)
@@ -98,47 +123,32 @@ def count_tokens(transducer: Transducer, texts: pa.Array, chunk_bytes: int = CHU
     sizes = offsets[owners + 1] - starts
     chunks, is_last = padded_rows(data, starts, chunk_bytes), sizes < chunk_bytes
     chunks[is_last] = np.where(np.arange(chunk_bytes) < sizes[is_last, None], chunks[is_last], END)
-
-    maps = _state_maps(transducer, chunks, is_last)
-    return _scan(maps, is_last)[np.searchsorted(maps.keys, starts_of(n_chunks) << 32 | _START)]
-
-
-def _state_maps(transducer: Transducer, chunks: np.ndarray, is_last: np.ndarray) -> StateMaps:
-    """Map each chunk from every state in which the map of the chunk before it can end.
-
-    The first state to try is the one that the bytes just before the chunk lead to, which is the
-    only one unless the cut lies deep in a long piece. A state that turns up later is tried after
-    all equal contexts at once, so that periodic text takes a few rounds and not one per chunk.
-    """
-    contexts = np.roll(chunks[:, -_CONTEXT_BYTES:], 1, axis=0)
-    likely, _ = transducer.run(np.full(len(chunks), _START), contexts)
-    maps = StateMaps(np.arange(len(chunks)) << 32 | likely, *transducer.run(likely, chunks))
-
-    _, groups, sizes = np.unique(
-        contexts.view(f"V{contexts.shape[1]}").ravel(), return_inverse=True, return_counts=True
-    )
-    by_group, group_starts = np.argsort(groups), starts_of(sizes)
-    while len(unmapped := np.setdiff1d(maps.next_keys()[~is_last[maps.keys >> 32]], maps.keys)):
-        wanted, states = np.divmod(np.unique(groups[unmapped >> 32] << 32 | unmapped & _LOW_HALF), 1 << 32)
-        alike = by_group[ranges(group_starts[wanted], sizes[wanted])]
-        keys = np.setdiff1d(alike << 32 | np.repeat(states, sizes[wanted]), maps.keys)
-        found = (keys, *transducer.run(keys & _LOW_HALF, chunks[keys >> 32]))
-        places = np.searchsorted(maps.keys, keys)
-        maps = StateMaps(*(np.insert(old, places, new) for old, new in zip(maps, found)))
-    return maps
+    return chunks, is_last
 
 
-def _scan(maps: StateMaps, is_last: np.ndarray) -> np.ndarray:
-    """The tokens from each entry to the end of its text.
+def _scan(
+    maps: StateMaps, is_last: np.ndarray, entries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The furthest entry that each of ``entries`` leads to within its text, and all their tokens.
 
     Each pass composes every map with the one where it ends, which doubles the chunks it spans.
     """
-    end = len(maps.keys)
-    follower = np.where(is_last[maps.keys >> 32], end, np.searchsorted(maps.keys, maps.next_keys()))
-    follower, tokens = np.append(follower, end), np.append(maps.tokens, 0)
-    while (follower != end).any():
-        follower, tokens = follower[follower], tokens + tokens[follower]
-    return tokens
+    own, wanted = np.arange(len(maps.keys)), maps.next_keys()
+    follower = np.minimum(np.searchsorted(maps.keys, wanted), own[-1])
+    goes_on = (maps.keys[follower] == wanted) & ~is_last[maps.keys >> 32]
+    reached, tokens = np.where(goes_on, follower, own), maps.tokens * goes_on
+    while goes_on[reached].any():
+        reached, tokens = reached[reached], tokens + tokens[reached]
+    return reached[entries], (tokens + maps.tokens[reached])[entries]
+
+
+def _after_equal_contexts(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The same states for all chunks with the same context: periodic text then takes few rounds."""
+    rows = contexts.view(f"V{contexts.shape[1]}").ravel()
+    _, groups, sizes = np.unique(rows, return_inverse=True, return_counts=True)
+    wanted, states = np.divmod(np.unique(groups[keys >> 32] << 32 | keys & _LOW_HALF), 1 << 32)
+    alike = np.argsort(groups)[ranges(starts_of(sizes)[wanted], sizes[wanted])]
+    return alike << 32 | np.repeat(states, sizes[wanted])
 
 
 def _with_room(table: np.ndarray, size: int) -> np.ndarray:
