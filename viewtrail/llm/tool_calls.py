@@ -90,8 +90,9 @@ def _items(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
 def _link(items: DataFrame) -> DataFrame:
     """Move each result to the place of its call, and add the problems that need both sides."""
-    is_call, is_result, place = F.col("kind") == "call", F.col("kind") == "result", F.col("place")
-    identified = items.where("call_id IS NOT NULL")
+    kind, place, has_id = F.col("kind"), F.col("place"), F.isnotnull("call_id")
+    is_call, is_result = has_id & (kind == "call"), has_id & (kind == "result")
+    identified = items.where(has_id)
     firsts = stage(
         identified.groupBy(*_LINK).agg(
             F.min(F.when(is_call, F.struct("place", "name"))).alias("call"),
@@ -107,11 +108,11 @@ def _link(items: DataFrame) -> DataFrame:
         orphan_result=is_result & call_place.isNull(),
         duplicate_result=is_result & (place != result_place),
         result_before_call=is_linked & (place < call_place),
-        missing_id=(is_call | is_result) & F.isnull("call_id"),
+        missing_id=~has_id & (kind != "message"),
     )
     return (
         _hash_join(identified, firsts)
-        .unionByName(items.where("call_id IS NULL"), allowMissingColumns=True)
+        .unionByName(items.where(~has_id), allowMissingColumns=True)
         .join(_unmet_dependencies(items, firsts), ["chat", "place"], "left")
         .withColumns(
             {
