@@ -87,6 +87,8 @@ def test_only_one_well_formed_object_is_json(spark):
         *(None, "", "null", "7", '"a"', '[{"a": 1}]', '{"a": 1', '{"a": 1, "b":', '{"a": 1,}'),
         *('{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1}{"a": 1}', '{"a": 1},{"a": 1}'),
         *("{'a': 1}", '{"a": 1, "b": NaN}', '{"a": 1, "b": "\t"}', '{"a": 1, "b": "\\q"}'),
+        *('{"a": 1},null]} junk', '{"a": 1},{}],"b":[{}', '{"a": 1},null', '{"a": 1, 2.5: 1}'),
+        *('{"a": 01.5}', '{"a": 1.}', '{"a": 1.2.3}', '{"a": --1.5}', '{"a": +1.5}', '{"a": 1e}'),
     ]
     whole = {
         ' {"a": 1}\n': "1",
@@ -94,6 +96,9 @@ def test_only_one_well_formed_object_is_json(spark):
         '{"b": {"a": 2}, "a": [1, true]}': "[1,true]",
         '{"a": "\\u00e9"}': "é",
         '{"A": 1}': None,
+        '{"b": "\\": 1.5,", "a": 1.0049999999999999 }': "1.0049999999999999",
+        '{"a": [{"v": 12345678901234567.89}, 1e999]}': '[{"v":12345678901234567.89},1e999]',
+        '{"a": "[1.5]", "b": [' + '"x", 1, ' * 20_000 + "2.5]}": "[1.5]",
     }
     text = F.col("text")
     for parsed in (json_fields(text, ["a"]), json_entries(text)):
@@ -105,5 +110,8 @@ def test_numbers_are_cut_or_rounded_and_never_raise(spark):
     junk = dict.fromkeys(["", "n/a", "12,50", "NaN", "1d", "0x10", "true", "1e999", "١٢", None])
     whole = {"12.9": 12, "-12.9": -12, "1.5E3": 1500, "2147483647.9": 2**31 - 1, "2147483648": None}
     money = {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "99999999.995": None}
+    whole |= {f"11.{'9' * 60}": 11, "1e00002": 100, "-.5": 0, "0e999": 0, f"7e-{'9' * 30}": 0}
+    whole |= {f"0.{'0' * 99}12e101": 12, f"1e{'9' * 400}": None, "1199999999999999999999e-20": 11}
+    money |= {f"1.004{'9' * 60}": Decimal("1.00"), "1005e-3": Decimal("1.01"), "5e-999": Decimal(0)}
     assert_maps(spark, typed_value(F.col("text"), "int"), whole | junk)
     assert_maps(spark, typed_value(F.col("text"), "decimal(10,2)"), money | junk)

@@ -1,62 +1,111 @@
-"""Strict reading of JSON objects and of the numbers in them."""
+"""Strict and exact reading of JSON objects and of the numbers in them."""
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sets what the reader adds apart from what a client sent. It is random, so no client can forge it.
+_MARK = f"~{secrets.token_hex(8)}~"
+
 _DAMAGE = "damage"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _DAMAGE,
 }
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A well-formed value with a fraction or an exponent. Whole numbers are read exactly as they are.
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRACTION})[\d-]++)*+)({_FRACTION})'
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+
+_PLAIN_NUMBER = r"\A[+-]?\d++(?:\.\d*+)?\z"
+# Sign, whole digits, fraction digits and exponent.
+_NUMBER = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+_DECIMAL_DIGITS = 38
 
 
-def _only_value(text: Column, value_type: str) -> Column:
+def _only_value(text: Column, value_type: str, finish: Callable[[Column], Column]) -> Column:
     """Parse a text that must be exactly one JSON value of the given type.
 
-    ``from_json`` stops after the first value and ignores what follows it. Placing the text in
-    an array, ahead of a closing null, makes the parser read all of it.
+    ``from_json`` ignores whatever follows the first value, so the text is wrapped, and counts only
+    if the parser reaches the mark after it. It would also pass fractions through a double, so
+    they travel as marked strings.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{value_type}>, {_DAMAGE} string", _STRICT)
+    marked = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+    exact = F.when(text.rlike(_MAY_HOLD_FRACTION), marked).otherwise(text)
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), exact, F.lit(f',{{"{_MARK}":""}}]}}'))
+    layout = f"`{_MARK}` array<{value_type}>, {_DAMAGE} string"
 
     def unwrap(document: Column) -> Column:
-        items = document["items"]
-        whole = document[_DAMAGE].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole, F.get(items, 0))
+        items = document[_MARK]
+        was_read = document[_DAMAGE].isNull() & F.get(items, 1)[_MARK].isNotNull()
+        is_single = (F.size(items) == 2) & F.get(items, 0).isNotNull()
+        return F.when(was_read & is_single, finish(F.get(items, 0)))
 
     # The lambda binds the parsed document, so it is parsed once however often it is inspected.
-    return F.transform(F.array(parsed), unwrap)[0]
+    return F.transform(F.array(F.from_json(wrapped, layout, _STRICT)), unwrap)[0]
+
+
+def _unmarked(value: Column) -> Column:
+    """The text of a value, with its marked strings as numbers again."""
+    restored = F.regexp_replace(value, f'"?{_MARK}"?', "")
+    return F.when(value.contains(_MARK), restored).otherwise(value)
 
 
 def json_fields(text: Column, names: Iterable[str]) -> Column:
     """A struct of the named top-level values; null unless the text is one well-formed object.
 
-    Strings give their content and other values their JSON text, so that one value of the
-    wrong type never costs the others.
+    Strings give their content and other values their JSON text, with every digit, so that one
+    value of the wrong type never costs the others.
     """
-    return _only_value(text, "struct<" + ",".join(f"`{name}`:string" for name in names) + ">")
+    names = list(names)
+
+    def finish(fields: Column) -> Column:
+        return F.struct(*(_unmarked(fields[name]).alias(name) for name in names))
+
+    layout = ",".join(f"`{name}`:string" for name in [*names, _MARK])
+    return _only_value(text, f"struct<{layout}>", finish)
 
 
 def json_entries(text: Column) -> Column:
     """A map of all top-level values; null unless the text is one well-formed object."""
-    return _only_value(text, "map<string,string>")
+
+    def finish(entries: Column) -> Column:
+        return F.transform_values(entries, lambda _, value: _unmarked(value))
+
+    return _only_value(text, "map<string,string>", finish)
 
 
 def typed_value(text: Column, data_type: str) -> Column:
     """Read the text of a JSON value as ``data_type``; null if it is no such value or too large.
 
-    Whole-number types drop a fraction, and decimals take halves away from zero.
+    Whole-number types drop a fraction, and decimals take halves away from zero. Both go by the
+    exact value, however many digits it or its exponent has.
     """
     if data_type == "string":
         return text
-    number = F.when(text.rlike(_NUMBER), text)
-    if data_type in _WHOLE_TYPES:
-        return number.try_cast("decimal(38,18)").try_cast(data_type)
-    if data_type.startswith(("decimal", "double", "float")):
-        return number.try_cast(data_type)
-    return text.try_cast(data_type)
+    if data_type in ("double", "float"):
+        return F.when(text.rlike(_NUMBER), text).try_cast(data_type)
+    if data_type not in _WHOLE_TYPES and not data_type.startswith("decimal"):
+        return text.try_cast(data_type)
+    plain = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), _written_out(text))
+    cut = F.substring_index(plain, ".", 1) if data_type in _WHOLE_TYPES else plain
+    return cut.try_cast(data_type)
+
+
+def _written_out(number: Column) -> Column:
+    """The number without an exponent.
+
+    The point stops where the value overflows, or rounds to zero, in any decimal type.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, n) for n in (1, 2, 3, 4))
+    zeros = "0" * (_DECIMAL_DIGITS + 2)
+    digits = F.concat(F.lit(zeros), whole, fraction, F.lit(zeros))
+    wanted = len(zeros) + F.length(whole) + F.zeroifnull(exponent.try_cast("double"))
+    point = F.least(F.greatest(wanted, F.lit(1)), F.length(number) + 2 * len(zeros)).cast("int")
+    return F.concat(sign, F.overlay(digits, F.lit("."), point + 1, 0))
