@@ -9,6 +9,7 @@ from tests.comparison import assert_same, only_row, rows_of, values
 from tests.samples import clean, event
 from viewtrail.models import clicks, segments, viewers
 from viewtrail.models.classifier import class_quality, is_holdout, ranking_quality
+from viewtrail.models.layout import laid_out
 from viewtrail.operators.sessions import find_sessions
 from viewtrail.queries import derived
 from viewtrail.runtime import materialize
@@ -48,8 +49,18 @@ def assert_ranks_well(scored, label: str, probability: str, calibration: float)
     assert area >= 0.62
     assert rows[probability].mean() == pytest.approx(rows[label].mean(), abs=calibration)
     reported = only_row(ranking_quality(scored, label, probability))
-    tied = np.sign(yes.round(5)[:, None] - no.round(5))
-    assert reported["area_under_roc"] == pytest.approx((tied.mean() + 1) / 2)
+    assert reported["area_under_roc"] == pytest.approx(area, abs=1e-12)
+
+
+def test_the_closest_probabilities_are_still_ranked(awkward_spark):
+    rows = awkward_spark.range(100).selectExpr(
+        "true is_holdout", "int(id > 29) y", ".5 + id * 1e-12 p"
+    )
+    assert only_row(ranking_quality(rows, "y", "p"))["area_under_roc"] == 1
+
+
+def test_even_few_rows_are_fitted_in_several_partitions(spark):
+    assert laid_out(spark.range(100), "id").rdd.getNumPartitions() > 1
 
 
 def test_churn_risk_ranks_held_out_users_without_seeing_their_labels(features, labels):

@@ -7,8 +7,9 @@ from datetime import timedelta
 import pytest
 
 from tests.comparison import only_row, rows_of, values
-from tests.samples import at, frame
+from tests.samples import at, frame, write_tables
 from viewtrail.operators import anomalies, profiling, seasons, timeseries
+from viewtrail.queries.series import auto_seasonal_anomalies
 
 SCHEMA = "key string, position bigint, value double"
 
@@ -100,3 +101,13 @@ def test_quartiles_stay_exact_when_a_measure_is_cut_into_pieces(awkward_spark):
     summary = only_row(profiling.distribution_summary(profiling.histogram(rows, {"m": "amount"})))
     assert summary["value_count"] == 1001
     assert [summary[f"p{share}"] for share in (25, 50, 75)] == amounts[250:751:250]
+
+
+def test_seasons_of_more_than_a_year_are_found(spark, tmp_path):
+    def price(period: int, week: int) -> dict:
+        close = 100 + 0.1 * week + 20 * math.sin(2 * math.pi * week / period)
+        return {"ticker": str(period), "price_date": at(week * 604_800), "close_price": close}
+
+    prices = [price(period, week) for period in (60, 78, 104) for week in range(520)]
+    scored = auto_seasonal_anomalies(spark, write_tables(tmp_path, {"ticker_prices": prices}))
+    assert dict(rows_of(scored.select("ticker", "period"))) == {"60": 60, "78": 78, "104": 104}

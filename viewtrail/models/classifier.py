@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.functions.numbers import or_zero
+from viewtrail.models.layout import without_noise
+from viewtrail.operators.ordering import OrderedRows
+from viewtrail.runtime import materialize
 
-# Probabilities that agree in this many digits count as tied when their ranking is judged.
-_SCORE_DIGITS = 5
+_MODEL_CLASS = "org.apache.spark.ml.classification.LogisticRegressionModel"
 
 
 def is_holdout(key: str) -> Column:
@@ -52,30 +54,41 @@ def class_probabilities(
     fitted = F.col("probabilities")
     in_class_order = [fitted[known.index(name)] if name in seen else F.lit(0.0) for name in classes]
     return (
-        model.transform(rows)
+        _repeatable(model)
+        .transform(rows)
         .select(*rows.columns, vector_to_array(F.col("probability")).alias("probabilities"))
         .withColumn("probabilities", F.array(*in_class_order))
     )
 
 
-def ranking_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row for the labelled holdout: size, area under the ROC curve and calibration.
+def _repeatable(model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model with its parameters :func:`without_noise`. Only the JVM has a constructor."""
+    weights = without_noise(model.coefficientMatrix.toArray())
+    matrix = DenseMatrix(*weights.shape, weights.ravel(), isTransposed=True)
+    intercepts = DenseVector(without_noise(model.interceptVector.toArray()))
+    parts = (model.uid, matrix, intercepts, model.numClasses, len(weights) > 1)
+    rounded = LogisticRegressionModel(model._new_java_obj(_MODEL_CLASS, *parts))
+    return rounded.setRawPredictionCol("").setPredictionCol("")
 
-    Rows are first counted per probability, of which ``_SCORE_DIGITS`` allows only so many.
-    """
-    lower_scores = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+
+def ranking_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
+    """One row for the labelled holdout: size, exact area under the ROC curve and calibration."""
+    per_score = (
         scored.where(F.col("is_holdout") & F.col(label).isNotNull())
-        .groupBy(F.round(probability, _SCORE_DIGITS).alias("score"))
+        .groupBy("is_holdout", F.col(probability).alias("score"))
         .agg(
             F.count("*").alias("n"),
             F.count_if(F.col(label) == 1).cast("double").alias("yes"),
             F.count_if(F.col(label) == 0).cast("double").alias("no"),
         )
-        .withColumn("no_below", or_zero(F.sum("no").over(lower_scores)))
+    )
+    return (
+        OrderedRows.of(materialize(per_score), ["is_holdout"], ["score"])
+        .running_totals(no_so_far=F.col("no"))
+        .frame()
         .selectExpr(
             "zeroifnull(sum(n)) AS holdout_rows",
-            "try_divide(sum(yes * (no_below + no / 2)), sum(yes) * sum(no)) AS area_under_roc",
+            "try_divide(sum(yes * (no_so_far - no / 2)), sum(yes) * sum(no)) AS area_under_roc",
             "sum(score * n) / sum(n) AS mean_probability",
             "sum(yes) / sum(n) AS positive_share",
         )

@@ -1,17 +1,26 @@
-"""Laying out training rows so that a fit doesn't depend on how they were produced."""
+"""Making fits repeatable: the layout of the training rows, and the precision of the result."""
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from viewtrail.runtime import materialize
 
+_BASE_PARTITIONS = 3
 _ROWS_PER_PARTITION = 200_000
+_DECIMALS = 5
 
 
 def laid_out(rows: DataFrame, *key: str) -> DataFrame:
     """Materialized rows, partitioned and sorted by their unique ``key`` alone.
 
-    Seeded sampling and floating-point sums both follow the layout. The number of partitions
-    grows with the rows, so that each iteration of a fit has tasks that are worth starting.
+    Seeded sampling and the sums within a task both follow the layout. There are always several
+    partitions, and more with more rows, so that a fit takes the same path at every size.
     """
-    partitions = rows.count() // _ROWS_PER_PARTITION + 1
+    partitions = _BASE_PARTITIONS + rows.count() // _ROWS_PER_PARTITION
     return materialize(rows.repartition(partitions, *key).sortWithinPartitions(*key))
+
+
+def without_noise(parameters: ArrayLike) -> np.ndarray:
+    """Fitted parameters without their last digits, which follow the order in which tasks ended."""
+    return np.round(parameters, _DECIMALS)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.models.layout import laid_out
+from viewtrail.models.layout import laid_out, without_noise
 from viewtrail.runtime import materialize
 
 ACTIVITY = ("sessions", "plays", "completes", "searches")
@@ -32,7 +32,7 @@ def _centres(activity: DataFrame, k: int) -> list[list[float]]:
         return few
     estimator = KMeans(k=k, weightCol="count", seed=_SEED, maxIter=100, tol=1e-4)
     model = estimator.fit(points.withColumn("features", array_to_vector(position)))
-    return [centre.tolist() for centre in model.clusterCenters()]
+    return without_noise(model.clusterCenters()).tolist()
 
 
 def viewer_segments(sessions: DataFrame, k: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewtrail.operators.anomalies import NEGLIGIBLE, SENSITIVITY, fitted_line, score_residuals
 from viewtrail.runtime import materialize
 
-# Standard deviations by which a season must stand out, given that dozens of lengths are tried.
+# Standard deviations by which a season must stand out, given that many lengths are tried.
 _MIN_SIGNIFICANCE = 3.5
 # A season must have come up this often to be told from a drifting trend.
 _MIN_CYCLES = 3
@@ -22,7 +22,7 @@ _TREND_REACH = 13
 _SPIKE_STEPS = 5
 
 
-def _phase_totals(series: DataFrame, value: str, keys: Sequence[str], max_period: int) -> DataFrame:
+def _phase_totals(series: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """For each candidate ``period`` and each of its phases, sums over the steps into that phase.
 
     Steps between neighbours are free of trend and drift. They are replaced by their centred
@@ -30,7 +30,7 @@ def _phase_totals(series: DataFrame, value: str, keys: Sequence[str], max_period
     """
     whole = Window.partitionBy(*keys)
     step = F.col(value) - F.lag(value).over(whole.orderBy("position"))
-    longest = F.least(F.floor((F.count("*").over(whole) + 1) / _MIN_CYCLES), F.lit(max_period))
+    longest = F.floor((F.count("*").over(whole) + 1) / _MIN_CYCLES)
     return (
         series.select(*keys, "position", F.round(step, 9).alias("step"))
         .where("step IS NOT NULL")
@@ -74,10 +74,8 @@ def _candidate_fits(phases: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def detect_periods(
-    series: DataFrame, value: str, keys: Sequence[str], max_period: int = 53
-) -> DataFrame:
-    """The ``period`` of every series that has a significant season.
+def detect_periods(series: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """The ``period`` of every series with a significant season that it has been through thrice.
 
     Of the significant fits, the one with the lowest Bayesian information criterion wins. A
     multiple of the true length explains hardly more with more parameters, so it loses.
@@ -91,7 +89,7 @@ def detect_periods(
     significance = ((1 - b) * root - (1 - a)) / F.sqrt(a + b * root**2)
     criterion = n * F.log(unexplained) + parameters * F.log(n)
     return (
-        _candidate_fits(_phase_totals(series, value, keys, max_period), keys)
+        _candidate_fits(_phase_totals(series, value, keys), keys)
         .where(significance > _MIN_SIGNIFICANCE)
         .groupBy(*keys)
         .agg(F.min_by("period", F.struct(criterion, "period")).cast("int").alias("period"))
@@ -128,7 +126,6 @@ def seasonal_anomalies(
     value: str,
     keys: Sequence[str],
     threshold: float = SENSITIVITY,
-    max_period: int = 53,
     measured: Column | bool = True,
 ) -> DataFrame:
     """Split each series into ``trend``, ``seasonal`` and ``remainder``, and score the remainder.
@@ -150,7 +147,7 @@ def seasonal_anomalies(
         "period": F.coalesce("period", F.lit(0)),
         "seasonal": F.lit(0.0),
     }
-    periods = detect_periods(points, "_measured", keys, max_period)
+    periods = detect_periods(points, "_measured", keys)
     parts = points.join(periods, list(keys), "left").withColumns(start)
     parts = _fit_pass(_fit_pass(parts, keys, robust=True), keys, robust=False)
     level = F.avg("_measured").over(Window.partitionBy(*keys))

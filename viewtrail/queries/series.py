@@ -22,12 +22,17 @@ def _average_close(prices: DataFrame, step: timedelta) -> DataFrame:
     return timeseries.bucketed_average(prices, "price_date", "close_price", step, ["ticker"])
 
 
-def _weekly_close(spark: SparkSession, data_dir: str, fill: float | None) -> DataFrame:
-    prices = _prices(spark, data_dir)
-    series = timeseries.make_series(prices, "price_date", "close_price", WEEK, ["ticker"], fill)
+def _weekly_close(prices: DataFrame) -> DataFrame:
+    series = timeseries.make_series(prices, "price_date", "close_price", WEEK, ["ticker"], 0.0)
     return series.withColumnsRenamed(_WEEKLY_NAMES)
 
 
+def _seasonal_anomalies(prices: DataFrame) -> DataFrame:
+    series, was_traded = _weekly_close(prices), F.col("row_count") > 0
+    scored = seasons.seasonal_anomalies(series, "avg_close", ["ticker"], measured=was_traded)
+    return scored.drop("position")
+
+
 def price_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, estimated tickers, mean close, highest high and lowest low of the price table."""
     measures = ["close_price", "high_price", "low_price"]
@@ -88,21 +93,23 @@ def top_tickers_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's mean close in every week of its life; 0 in weeks without prices."""
-    return _weekly_close(spark, data_dir, fill=0.0).drop("position")
+    return _weekly_close(_prices(spark, data_dir)).drop("position")
 
 
 def price_series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-filled weekly series, scored against each ticker's straight trend."""
-    series = _weekly_close(spark, data_dir, fill=0.0)
+    series = _weekly_close(_prices(spark, data_dir))
     return anomalies.series_anomalies(series, "avg_close", ["ticker"]).drop("position", "row_count")
 
 
 def auto_seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's own season, trend and remainder by week, with the outliers flagged."""
-    series = _weekly_close(spark, data_dir, fill=0.0)
-    was_traded = F.col("row_count") > 0
-    scored = seasons.seasonal_anomalies(series, "avg_close", ["ticker"], measured=was_traded)
-    return scored.drop("position")
+    return _seasonal_anomalies(_prices(spark, data_dir))
+
+
+def commodity_seasonal_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for commodities, whose seasons last from two weeks to several years."""
+    return _seasonal_anomalies(read_input(spark, data_dir, "commodity_prices"))
 
 
 def event_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
