@@ -17,11 +17,10 @@ from viewtrail.functions.clock import (
 from viewtrail.functions.event_types import count_type
 from viewtrail.functions.numbers import exact_mean, or_zero, percent
 from viewtrail.functions.text import blank_to_null, fill_state, is_blank
-from viewtrail.operators.alerts import violation_rate
 from viewtrail.operators.cleaning import duplicate_ids, id_occurrences
 from viewtrail.operators.filters import filter_events, filter_recent
 from viewtrail.operators.payloads import extract_properties
-from viewtrail.operators.reports import count_rows, labelled, most_frequent, side_by_side
+from viewtrail.operators.reports import count_rows, most_frequent, side_by_side, stack
 from viewtrail.operators.rollups import is_malformed, timed_events, volume_rollup
 
 
@@ -144,26 +143,38 @@ def property_coverage(events: DataFrame, field: str, event_type: str | None = No
 
 
 def bronze_summary(bronze: DataFrame) -> DataFrame:
-    """One row: size, distinct keys (null counts as a value) and surplus copies of ids."""
-    users = count_rows(bronze.select("user_id").distinct(), "distinct_users")
-    sessions = count_rows(bronze.select("session_id").distinct(), "distinct_sessions")
-    ids = count_rows(bronze.select("event_id").distinct(), "distinct_event_ids")
+    """One row, from one pass: size, distinct keys, surplus copies of ids and the time span.
+
+    Null counts as a value of a key.
+    """
+    keys = {"user_id": "users", "session_id": "sessions", "event_id": "event_ids"}
+    seen_at = F.when(F.col("key") == "user_id", F.col("ts"))
+    copies = F.when(F.col("key") == "event_id", F.col("n"))
     return (
-        side_by_side(count_rows(bronze, "total_rows"), users, sessions, ids)
-        .withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_event_ids"))
-        .withColumn("duplicate_pct", or_zero(percent("duplicate_rows", "total_rows")))
+        bronze.withColumn("ts", event_time())
+        .unpivot("ts", list(keys), "key", "value")
+        .groupBy("key", "value")
+        .agg(F.count("*").alias("n"), F.min(seen_at).alias("low"), F.max(seen_at).alias("high"))
+        .select(
+            or_zero(F.sum(copies)).alias("total_rows"),
+            *(F.count_if(F.col("key") == k).alias(f"distinct_{name}") for k, name in keys.items()),
+            or_zero(F.sum(copies - 1)).alias("duplicate_rows"),
+            or_zero(percent(F.sum(copies - 1), F.sum(copies))).alias("duplicate_pct"),
+            F.min("low").alias("earliest"),
+            F.max("high").alias("latest"),
+        )
     )
 
 
 def bronze_verification(bronze: DataFrame) -> DataFrame:
-    """:func:`bronze_summary`, the time span, and whether plays still carry their title."""
+    """:func:`bronze_summary`, and whether plays still carry their title."""
     titles = property_coverage(bronze, "content_id", "content_play").selectExpr(
         "row_count AS content_plays",
         "with_field AS plays_with_content_id",
         "present_pct AS content_id_pct",
         "distinct_values AS distinct_content_ids",
     )
-    return side_by_side(bronze_summary(bronze), event_time_span(bronze), titles)
+    return side_by_side(bronze_summary(bronze), titles)
 
 
 def user_activity_skew(bronze: DataFrame) -> DataFrame:
@@ -215,21 +226,33 @@ def late_arrival_profile(bronze: DataFrame, threshold: timedelta = HOUR) -> Data
 
 
 def dashboard_tiles(bronze: DataFrame, rollup: DataFrame) -> DataFrame:
-    """The six monitoring tiles as rows of tile, label and value, given the violation rollup."""
+    """The six monitoring tiles as rows of tile, label and value, given the violation rollup.
+
+    The two overall figures are the grand totals of the tiles that break them down.
+    """
 
-    def tile(df: DataFrame, label: Column | None, value: str) -> DataFrame:
-        return df.select(
+    def tile(name: Column | str, label: Column | None, value: Column) -> list[Column]:
+        return [
+            F.lit(name).alias("tile"),
             F.lit(label).cast("string").alias("label"),
-            F.col(value).cast("decimal(20,2)").alias("tile_value"),
-        )
+            value.cast("decimal(20,2)").alias("tile_value"),
+        ]
 
+    def overall(total: Column | str, part: Column | str) -> Column:
+        return F.when(F.grouping_id() == 1, total).otherwise(part)
+
+    rate_or_volume = overall(percent(F.sum("violations"), F.sum("total")), F.sum("total"))
+    by_time = tile(overall("violation_rate_pct", "volume"), utc_minute_label("ts"), rate_or_volume)
+    by_type = tile(overall("total_events", "event_types"), F.col("event_type"), F.count("*"))
     busiest = most_frequent(bronze.where(~is_blank("user_id")), "user_id", 10)
-    tiles = {
-        "volume": tile(rollup, utc_minute_label("ts"), "total"),
-        "total_events": tile(total_events(bronze), None, "total_events"),
-        "violation_rate_pct": tile(violation_rate(rollup), None, "violation_rate_pct"),
-        "event_types": tile(bronze.groupBy("event_type").count(), F.col("event_type"), "count"),
-        "duplicate_ids": tile(count_rows(duplicate_ids(bronze)), None, "row_count"),
-        "top_users": tile(busiest, F.col("user_id"), "row_count"),
-    }
-    return labelled("tile", tiles)
+    # Without any event there is no grand total, so these two stand in.
+    one_row = bronze.sparkSession.range(1, numPartitions=1)
+    tiles = [
+        rollup.rollup("ts").agg(*by_time),
+        bronze.rollup("event_type").agg(*by_type),
+        duplicate_ids(bronze).agg(*tile("duplicate_ids", None, F.count("*"))),
+        busiest.select(*tile("top_users", F.col("user_id"), F.col("row_count"))),
+        one_row.select(*tile("total_events", None, F.lit(0))),
+        one_row.select(*tile("violation_rate_pct", None, F.lit(None))),
+    ]
+    return stack(tiles).groupBy("tile", "label").agg(F.max("tile_value").alias("tile_value"))

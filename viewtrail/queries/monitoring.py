@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.events import AD_TYPES
 from viewtrail.functions.clock import DAY, HOUR, MINUTE, utc_date
+from viewtrail.functions.text import is_blank
 from viewtrail.operators import alerts, dimensions, health, rollups
 from viewtrail.operators.filters import filter_events
 from viewtrail.operators.profiling import value_distribution
@@ -12,6 +13,10 @@ from viewtrail.queries import derived
 from viewtrail.sources.inputs import first_arrival, last_arrival, read_bronze
 
 
+def _rows_with_a_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_bronze(spark, data_dir).where(~is_blank("user_id"))
+
+
 def violation_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert if over 2% of the events of the last ten minutes are malformed."""
     bronze = read_bronze(spark, data_dir)
@@ -88,7 +93,7 @@ def malformed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw impressions, clicks and conversions that have a user, for tracing a chain by hand."""
     columns = ("event_id", "user_id", "event_type", "event_timestamp", "properties")
-    return filter_events(read_bronze(spark, data_dir), columns, ["user_id"], event_type=AD_TYPES)
+    return filter_events(_rows_with_a_user(spark, data_dir), columns, event_type=AD_TYPES)
 
 
 def null_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def latest_ad_funnel_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client sessions and raw events per day, for the user id with the most rows."""
-    rows = rows_of_top_keys(read_bronze(spark, data_dir), "user_id", 1)
+    rows = rows_of_top_keys(_rows_with_a_user(spark, data_dir), "user_id", 1)
     return rollups.user_daily_activity(rows).orderBy("ts")
 
 
