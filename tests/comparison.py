@@ -9,13 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from viewtrail.queries.definitions import definition
+from viewtrail.sources.inputs import BRONZE_COLUMNS
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB, with a view for each table in the folder."""
+def run_sql(statement: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
+    """Run a statement in DuckDB, with a view for each table in the folder or its replacement."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            if path.stem in replaced:
+                connection.register(path.stem, replaced[path.stem])
+            else:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -24,6 +28,12 @@ def defined(name: str, data_dir: str) -> pa.Table:
     return run_sql(definition(name), data_dir)
 
 
+def defined_with_messages(name: str, data_dir: str) -> pa.Table:
+    """:func:`defined` for a bronze table to which the events of the bus have been appended."""
+    both_feeds = defined("arrivals", data_dir).select(BRONZE_COLUMNS)
+    return run_sql(definition(name), data_dir, bronze_events=both_feeds)
+
+
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """The result in Arrow, with its times as plain UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

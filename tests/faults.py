@@ -13,11 +13,11 @@ def stopped_at(method: str, table: str, after: bool = False) -> Iterator[None]:
     """Expect the block to fail just before, or just ``after``, a store method writes a table."""
     original = getattr(Store, method)
 
-    def failing(store: Store, name: str, *arguments: object) -> object:
+    def failing(store: Store, name: str, *arguments: object, **options: object) -> object:
         if name != table:
-            return original(store, name, *arguments)
+            return original(store, name, *arguments, **options)
         if after:
-            original(store, name, *arguments)
+            original(store, name, *arguments, **options)
         raise OSError("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the"):

@@ -51,6 +51,7 @@ SCHEMAS = {
         "price_date": _TIME,
         **dict.fromkeys(_PRICES, pa.float64()),
     },
+    "commodity_prices": {"ticker": _TEXT, "price_date": _TIME, "close_price": pa.float64()},
 }
 
 _serial = count()
@@ -233,4 +234,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for n in range(12)
         ],
         "ticker_prices": _odd_prices(random.Random(seed)),
+        "commodity_prices": _odd_prices(random.Random(seed + 1)),
     }

@@ -1,8 +1,11 @@
 """The command line, run in the tests' session."""
 
+import re
+
 import pytest
 
-from tests.comparison import assert_same, defined
+from tests.comparison import assert_same, defined, rows_of
+from tests.samples import at, event, message, write_tables
 from viewtrail import layers
 from viewtrail.cli import main
 
@@ -22,7 +25,7 @@ def test_a_query_result_can_be_saved(store, odd_dir):
     assert_same(store.read("volume"), defined("daily_event_volume", odd_dir))
 
 
-def test_a_build_can_be_followed_by_tier_changes_and_a_merge(store, odd_dir):
+def test_a_build_can_be_followed_by_tier_changes_and_a_merge(store, odd_dir, capsys):
     folders = ["--input", odd_dir, "--store", store.root]
     main(["build", *folders])
     main(["tiers", "--store", store.root])
@@ -36,8 +39,29 @@ def test_a_build_can_be_followed_by_tier_changes_and_a_merge(store, odd_dir):
     assert_same(store.read("fact_sessions").select(refreshed.column_names), refreshed)
     assert {layers.BRONZE, layers.IMPRESSION_OUTCOMES} <= set(store.tables())
 
+    main(["build", *folders])
+    outcomes = defined("stream_ad_attribution", odd_dir)
+    assert_same(store.read(layers.IMPRESSION_OUTCOMES).select(outcomes.column_names), outcomes)
+    main(["audit", "--store", store.root, "--bronze", f"{odd_dir}/bronze_events.parquet"])
+    assert re.search(r"bronze_split *\|700 *\|700 *\|PASS", capsys.readouterr().out)
+
 
 def test_alerts_are_read_from_the_streamed_rollup(store, odd_dir, capsys):
     main(["stream", "violations", "--input", odd_dir, "--store", store.root])
     main(["alerts", "--store", store.root, "--as-of", "2026-07-02T00:00:00"])
     assert "violations: " in capsys.readouterr().out
+
+
+def test_a_burst_on_the_bus_raises_one_alert_and_silence_the_other(store, tmp_path, capsys):
+    def alerts_at(seconds: int) -> list[str]:
+        main(["alerts", "--store", store.root, "--as-of", at(seconds).isoformat()])
+        return capsys.readouterr().out.splitlines()
+
+    burst = [message(event(n, user_id=None if n < 30 else "u1")) for n in range(50)]
+    folder = write_tables(tmp_path, {"event_messages": burst})
+    main(["stream", "ingestion", "--input", folder, "--store", store.root])
+    (during,), (afterwards,) = alerts_at(60), alerts_at(660)
+    assert during.startswith("violations: 30 of 50 ")
+    assert afterwards.startswith("silence: ")
+    main(["tiles", "--store", store.root])
+    assert ("violation_rate_pct", None, 60) in rows_of(store.read("_reports/dashboard_tiles"))

@@ -4,12 +4,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from viewtrail.operators import sessions
+from viewtrail.operators import health, sessions
 from viewtrail.operators.session_rules import AWARE, FLAT
 from viewtrail.queries import derived, metrics, monitoring, series
 from viewtrail.queries.catalog import all_queries
 from viewtrail.runtime import materialize
+from viewtrail.sources.inputs import read_bronze
 
 LAZY_TOPICS = (monitoring.__name__, series.__name__)
 
@@ -33,6 +35,25 @@ def test_session_metrics_scan_once_and_never_read_the_payload(spark, odd_dir, pl
     assert "properties" not in plan
 
 
+def test_hot_key_counts_slices_and_checks_skip_stored_payloads(spark, odd_dir, plan_of):
+    clean = derived.detailed_events(spark, odd_dir)
+    narrow_uses = (
+        clean.groupBy(F.xxhash64("user_id")).count(),
+        sessions.numbered_slices(clean, AWARE),
+        clean.selectExpr("count(*)", "bit_xor(xxhash64(event_id))"),
+    )
+    for use in narrow_uses:
+        (read,) = re.findall("ReadSchema: .*", plan_of(use))
+        assert "properties" not in read
+
+
+def test_one_row_figures_share_their_scans(spark, odd_dir, plan_of):
+    assert nodes(
+        plan_of(health.bronze_verification(read_bronze(spark, odd_dir))), "Scan parquet"
+    ) == 2
+    assert nodes(plan_of(monitoring.realtime_dashboard_tiles(spark, odd_dir)), "Scan parquet") == 4
+
+
 def test_copies_and_slices_are_reduced_before_their_shuffles(spark, odd_dir, plan_of):
     plan = plan_of(derived.session_fact(spark, odd_dir))
     before_dedup, before_slices, *_ = re.split(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)

@@ -1,6 +1,5 @@
 """Streams over several batches, with late rows, a failure and restarts, must equal the batch."""
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.comparison import assert_same, defined, rows_of
+from tests.comparison import assert_same, defined, defined_with_messages, rows_of, values
+from tests.expectations import check_hot_path
 from tests.faults import stopped_at
 from tests.samples import as_arrow, event, plain
 from tests.test_incremental import FOLLOWERS, assert_matches_a_full_run
@@ -20,7 +20,7 @@ from viewtrail.operators.alerts import violation_alert_history
 from viewtrail.operators.rollups import estimate_sessions
 from viewtrail.sources.inputs import read_bronze, stream_input
 from viewtrail.sources.messages import ingest_events
-from viewtrail.streaming import ingestion, rollups
+from viewtrail.streaming import hot_path, ingestion, rollups
 from viewtrail.streaming.clean_events import maintain_clean_events
 from viewtrail.streaming.runner import await_stream, start_stream
 
@@ -84,6 +84,9 @@ def test_a_session_seen_in_several_batches_counts_once_a_day(feed, store, odd_di
     days = rollups.USER_DAYS
     feed.replay(odd_dir, lambda rows: rollups.accumulate_rollup(rows, store, days), days.name)
     assert_same(estimate_sessions(days.read(store)), defined("user_days", odd_dir))
+    days.compact(store)
+    assert len(set(values(store.read(days.name), "load_id"))) == 2
+    assert_same(estimate_sessions(days.read(store)), defined("user_days", odd_dir))
 
 
 def test_the_lateness_limit(feed, store, odd_dir):
@@ -114,10 +117,29 @@ def test_history_is_backfilled_only_once(spark, bus, store, odd_dir):
 
     await_stream(bus.replay(odd_dir, start, rollups.BACKFILLED.name), store, "live")
     assert_same(rollups.BACKFILLED.read(store), defined("rollup_backfill_and_update", odd_dir))
-    health = json.loads(store.read_note("_reports/live_health.json"))
+    health = store.read_note("_reports/live_health.json")
     assert (health["is_healthy"], health["last_batch_id"]) == (True, 2)
 
 
+def test_every_rollup_of_the_hot_path_survives_a_backfill_and_restarts(spark, bus, store, odd_dir):
+    def run() -> None:
+        messages = stream_input(spark, str(bus.folder), bus.name, files_per_batch=1)
+        hot_path.run_hot_path(store, read_bronze(spark, odd_dir), messages)
+
+    rows = pq.read_table(f"{odd_dir}/{bus.name}.parquet")
+    bus.deliver(rows[100:])
+    with stopped_at("write_note", f"_backfills/{rollups.VOLUME.name}.json"):
+        run()
+    with stopped_at("write_partitions", rollups.AD_FUNNEL.name, after=True):
+        run()
+    bus.deliver(rows[:100])
+    run()
+    check_hot_path(hot_path.hot_path_outputs(store), odd_dir)
+    tiles = defined_with_messages("realtime_dashboard_tiles", odd_dir)
+    assert_same(store.read("_reports/dashboard_tiles"), tiles)
+    assert values(store.read("_reports/rollup_progress"), "is_healthy") == [True] * 4
+
+
 def test_clean_events_sessions_and_ad_chains(feed, store, odd_dir):
     feed.replay(odd_dir, lambda rows: maintain_clean_events(rows, store, FOLLOWERS), layers.DEDUPED)
     assert_matches_a_full_run(store, odd_dir)

@@ -72,8 +72,9 @@ def test_the_build_keeps_its_reports(built):
     assert set(values(built.read("_reports/fact_ad_attribution"), "violations")) == {0}
 
 
-def test_layer_sizes_can_be_held_to_expectations(tables):
-    counts = audits.layer_row_counts(tables, {"bronze_events": 6, "dim_users": 3})
+def test_layer_sizes_can_be_held_to_expectations(spark, tables):
+    sizes = {layer: tables[layer].count() for layer in audits.LAYERS}
+    counts = audits.layer_row_counts(spark, sizes, {"bronze_events": 6, "dim_users": 3})
     assert rows_of(counts.dropna().select("layer", "status")) == [
         ("bronze_events", "PASS"),
         ("dim_users", "FAIL"),

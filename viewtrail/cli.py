@@ -9,15 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtrail.plans import incremental, ingestion, publishing, refresh, warehouse
+from viewtrail.plans import incremental, ingestion, publishing, refresh, upkeep, warehouse
+from viewtrail.plans.indexes import INDEXES
 from viewtrail.queries.catalog import all_queries
 from viewtrail.runtime import get_spark
 from viewtrail.sources.clean_table import CleanEventTable
-from viewtrail.sources.inputs import read_input, stream_input, warehouse_inputs
+from viewtrail.sources.inputs import read_bronze, read_input, stream_input, warehouse_inputs
 from viewtrail.sources.store import Store
-from viewtrail.sources.tables import write_table
-from viewtrail.star import DIM_USERS
-from viewtrail.streaming import rollups
+from viewtrail.sources.tables import scan_table, write_table
+from viewtrail.streaming import hot_path, rollups
 from viewtrail.streaming.alerting import current_alerts
 from viewtrail.streaming.clean_events import maintain_clean_events
 from viewtrail.streaming.ingestion import stream_ingest
@@ -26,9 +26,8 @@ from viewtrail.streaming.runner import await_stream
 
 def _followers(store: Store) -> list[incremental.Follower]:
     """Sessions and impression outcomes are always kept current, and a built star schema too."""
-    has_star = store.exists(DIM_USERS.name)
-    sessions = refresh.refresh_star if has_star else refresh.refresh_sessions
-    return [sessions, refresh.refresh_impression_outcomes]
+    always = [refresh.refresh_live_sessions, refresh.refresh_impression_outcomes]
+    return list(dict.fromkeys([*always, *refresh.followers_of(store)]))
 
 
 def _follow_events(events: DataFrame, store: Store, every: timedelta | None) -> StreamingQuery:
@@ -68,9 +67,28 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{changes.added.count()} events stored, {changes.displaced.count()} copies displaced")
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the bus messages to every layer, bronze included. The first run builds them all."""
+    store, messages = Store(spark, args.store), read_input(spark, args.input, "event_messages")
+    report = upkeep.refresh_warehouse(store, warehouse_inputs(spark, args.input), messages)
+    report.orderBy("layer_order").show(truncate=False)
+
+
+def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Audit the tables as they are stored, and show every check with the failed ones first."""
+    bronze = scan_table(spark, args.bronze) if args.bronze else None
+    checks = upkeep.audit_store(Store(spark, args.store), bronze)
+    checks.orderBy("status", "audit", "check_name").show(100, truncate=False)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Remove the copies that merges have displaced from the files of the clean events."""
-    CleanEventTable(Store(spark, args.store)).compact()
+    """Remove displaced copies from the clean events, and add up the parts of the daily rollup."""
+    events = CleanEventTable(Store(spark, args.store))
+    rollups.USER_DAYS.compact(events.store)
+    if events.is_loaded():
+        events.compact()
+        for index in INDEXES:
+            index.update(events)
 
 
 def tiers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,8 +101,20 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job, from where it last stopped."""
     feed, start = _STREAMS[args.job]
     store, rows = Store(spark, args.store), stream_input(spark, args.input, feed, args.max_files)
-    every = timedelta(seconds=args.every) if args.every else None
-    await_stream(start(rows, store, every=every), store, args.job)
+    await_stream(start(rows, store, every=args.every), store, args.job)
+
+
+def realtime(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Backfill bronze and the four rollups once, follow the bus, and evaluate the alerts."""
+    messages = stream_input(spark, args.input, "event_messages", args.max_files)
+    history = read_bronze(spark, args.input)
+    hot_path.run_hot_path(Store(spark, args.store), history, messages, args.every)
+
+
+def tiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh the dashboard tiles in _reports/dashboard_tiles from the stored tables."""
+    store = Store(spark, args.store)
+    store.report("dashboard_tiles", hot_path.stored_tiles(store))
 
 
 def alerts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +138,10 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=int(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewtrail", description="Event analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -126,12 +160,16 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--database", help="also declare the star tables in this database")
     command(ingest, "input", "store")
     command(merge, "input", "store")
+    command(update, "input", "store")
+    command(audit, "store").add_argument("--bronze", help="the raw events, if they lie elsewhere")
     command(compact, "store")
     command(tiers, "store")
     streaming = command(stream, "input", "store")
     streaming.add_argument("job", choices=_STREAMS)
-    streaming.add_argument("--every", type=int, help="keep running, with batches this many s apart")
-    streaming.add_argument("--max-files", type=int, help="the most input files in one batch")
+    for options in (streaming, command(realtime, "input", "store")):
+        options.add_argument("--every", type=_seconds, help="keep running, a batch every so many s")
+        options.add_argument("--max-files", type=int, help="the most input files in one batch")
+    command(tiles, "store")
     command(alerts, "store").add_argument("--as-of", type=_instant, help="ISO time; default now")
     querying = command(query, "input")
     querying.add_argument("name", choices=all_queries(), metavar="name")

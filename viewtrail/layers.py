@@ -14,5 +14,6 @@ SESSIONS = "silver_sessions"
 AWARE_SESSIONS = "silver_sessions_aware"
 STREAKS = "silver_viewing_streaks"
 SENSITIVITY = "sessionization_sensitivity"
+LIVE_SESSIONS = "live_sessions"
 IMPRESSION_OUTCOMES = "impression_outcomes"
 LATE_EVENTS = "late_events"

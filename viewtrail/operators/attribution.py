@@ -61,6 +61,19 @@ def conversions(ads: DataFrame) -> DataFrame:
     )
 
 
+def parent_id() -> Column:
+    """The id that an ad event names: the impression of a click, or the click of a conversion."""
+    kind = F.col("event_type")
+    of_click = F.when(kind == "ad_click", F.col("impression_event_id"))
+    return of_click.when(kind == "conversion", F.col("click_event_id"))
+
+
+def _chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> DataFrame:
+    """Conversions join clicks first, or all unclicked impressions would share one null key."""
+    outcomes = clicked.join(converted, "click_event_id", "left")
+    return shown.join(outcomes, "impression_event_id", "left")
+
+
 def _childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     return parents.join(children.select(key).distinct(), key, "left_anti")
 
@@ -69,7 +82,7 @@ def _to_parents(children: DataFrame, parents: DataFrame, link: str, how: str) ->
     return lookup_join(children, parents, [link], hot_keys(children, [link]), how)
 
 
-def _all_chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> DataFrame:
+def _flooded_chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> DataFrame:
     """Two left joins, in a form that copes with a flood of events naming the same parent.
 
     Each event looks up its parent, and the events that nothing names are added separately.
@@ -81,15 +94,13 @@ def _all_chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> D
 
 
 def _first_chains(shown: DataFrame, clicked: DataFrame, converted: DataFrame) -> DataFrame:
-    """Conversions join clicks first, or all unclicked impressions would share one null key."""
     first_clicks = first_per_key(
         clicked, ["impression_event_id"], ["click_timestamp", "click_event_id"]
     )
     first_conversions = first_per_key(
         converted, ["click_event_id"], ["conversion_timestamp", "conversion_event_id"]
     )
-    outcomes = first_clicks.join(first_conversions, "click_event_id", "left")
-    return shown.join(outcomes, "impression_event_id", "left")
+    return _chains(shown, first_clicks, first_conversions)
 
 
 def ad_chains(ads: DataFrame, first_only: bool = False) -> DataFrame:
@@ -98,8 +109,11 @@ def ad_chains(ads: DataFrame, first_only: bool = False) -> DataFrame:
     Only the links count: times, users and campaigns need not agree. ``first_only`` keeps the
     earliest click and that click's earliest conversion, which gives one row per impression.
     """
-    link = _first_chains if first_only else _all_chains
-    return link(impressions(ads), clicks(ads), conversions(ads))
+    steps = impressions(ads), clicks(ads), conversions(ads)
+    if first_only:
+        return _first_chains(*steps)
+    is_hot = hot_keys(ads.select(parent_id().alias("parent")).dropna(), ["parent"])
+    return _chains(*steps) if is_hot is None else _flooded_chains(*steps)
 
 
 def with_latencies(chains: DataFrame) -> DataFrame:

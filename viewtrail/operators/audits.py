@@ -1,12 +1,13 @@
 """Checks that the layers agree and that the facts are sound. A failure is a row, not an error.
 
-``tables`` always maps a table's name to its rows.
+``tables`` always maps a table's name to its rows, and ``sizes`` to its number of rows where
+that is known and need not be counted again.
 """
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail import layers
@@ -20,6 +21,7 @@ from viewtrail.operators.reports import count_rows, labelled, side_by_side, stac
 from viewtrail.star import FACTS, STAR_TABLES
 
 Tables = Mapping[str, DataFrame]
+Sizes = Mapping[str, int]
 
 # The tables that a full build leaves, in the order in which data flows through them.
 LAYERS = (
@@ -86,6 +88,23 @@ def _total(df: DataFrame, column: str, name: str = "row_count") -> DataFrame:
     return df.agg(or_zero(F.sum(column)).alias(name))
 
 
+def _size(tables: Tables, sizes: Sizes | None, name: str) -> DataFrame:
+    if name not in (sizes or {}):
+        return count_rows(tables[name])
+    size = F.lit(sizes[name]).cast("bigint").alias("row_count")
+    return tables[name].sparkSession.range(1, numPartitions=1).select(size)
+
+
+def _per_layer(spark: SparkSession, **figures: Sizes) -> DataFrame:
+    """One row for each of ``LAYERS``, with a column for each figure; null where it is not given."""
+    named = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(LAYERS))))
+    columns = (
+        F.lit([sizes.get(layer) for layer in LAYERS])[F.col("pos")].cast("bigint").alias(name)
+        for name, sizes in figures.items()
+    )
+    return named.select(F.expr("pos + 1 AS layer_order"), F.col("col").alias("layer"), *columns)
+
+
 def _balances(checks: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """One verdict per check, given the one-value frames of its source and its target count."""
     sides = {
@@ -100,20 +119,24 @@ def _balances(checks: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     )
 
 
-def layer_row_counts(tables: Tables, expected: Mapping[str, int] | None = None) -> DataFrame:
+def layer_row_counts(spark: SparkSession, sizes: Sizes, expected: Sizes | None = None) -> DataFrame:
     """The rows of each of ``LAYERS``, with a verdict for those that have an ``expected`` count."""
-    counts = stack(
-        count_rows(tables[layer]).selectExpr(f"{order} AS layer_order", f"'{layer}' AS layer", "*")
-        for order, layer in enumerate(LAYERS, start=1)
-    )
     if not expected:
-        return counts
-    wanted = F.coalesce(*(F.when(F.col("layer") == name, rows) for name, rows in expected.items()))
-    status = F.when(wanted.isNotNull(), verdict(F.col("row_count") == wanted))
-    return counts.withColumns({"expected_count": wanted.cast("bigint"), "status": status})
+        return _per_layer(spark, row_count=sizes)
+    status = F.when(F.isnotnull("expected_count"), verdict(F.expr("row_count = expected_count")))
+    return _per_layer(spark, row_count=sizes, expected_count=expected).withColumn("status", status)
 
 
-def layer_balance(tables: Tables) -> DataFrame:
+def layer_changes(spark: SparkSession, before: Sizes, after: Sizes, removed: Sizes) -> DataFrame:
+    """The rows of each of ``LAYERS`` before and after a batch, and those added and removed."""
+    removed = {layer: removed.get(layer, 0) for layer in LAYERS}
+    added = {layer: after[layer] - before[layer] + removed[layer] for layer in LAYERS}
+    return _per_layer(
+        spark, rows_before=before, rows_after=after, rows_added=added, rows_removed=removed
+    )
+
+
+def layer_balance(tables: Tables, sizes: Sizes | None = None) -> DataFrame:
     """One row: the size of each event layer, the copies removed, and whether bronze adds up."""
     counted = {
         "bronze_rows": layers.BRONZE,
@@ -122,27 +145,27 @@ def layer_balance(tables: Tables) -> DataFrame:
         "clean_events": layers.DEDUPED,
     }
     return (
-        side_by_side(*(count_rows(tables[layer], name) for name, layer in counted.items()))
+        side_by_side(*(_size(tables, sizes, layer).toDF(name) for name, layer in counted.items()))
         .withColumn("duplicates_removed", F.expr("validated_rows - clean_events"))
         .withColumn("status", verdict(F.expr("bronze_rows = validated_rows + dead_letter_rows")))
     )
 
 
-def event_conservation(tables: Tables) -> DataFrame:
+def event_conservation(tables: Tables, sizes: Sizes | None = None) -> DataFrame:
     """Whether every event survives validation, deduplication and sessions exactly once."""
-    validated, clean = tables[layers.VALIDATED].select("event_id"), tables[layers.DEDUPED]
-    both_parts = validated.union(tables[layers.DEAD_LETTERS].select("event_id"))
+    ids, clean = tables[layers.VALIDATED].select("event_id"), _size(tables, sizes, layers.DEDUPED)
+    parts = stack(_size(tables, sizes, name) for name in (layers.VALIDATED, layers.DEAD_LETTERS))
     in_sessions = _total(tables["fact_sessions"], "event_count")
     return _balances(
         {
-            "bronze_split": (count_rows(tables[layers.BRONZE]), count_rows(both_parts)),
-            "dedup_grain": (count_rows(validated.distinct()), count_rows(clean)),
-            "event_conservation": (count_rows(clean), in_sessions),
+            "bronze_split": (_size(tables, sizes, layers.BRONZE), _total(parts, "row_count")),
+            "dedup_grain": (count_rows(ids.distinct()), clean),
+            "event_conservation": (clean, in_sessions),
         }
     )
 
 
-def grain_checks(tables: Tables) -> DataFrame:
+def grain_checks(tables: Tables, sizes: Sizes | None = None) -> DataFrame:
     """Whether each fact has one row per session, per engagement event and per impression."""
     clean, event_type = tables[layers.DEDUPED], F.col("event_type")
     grains = {
@@ -152,15 +175,15 @@ def grain_checks(tables: Tables) -> DataFrame:
     }
     return _balances(
         {
-            name: (count_rows(source), count_rows(tables[fact.name]))
+            name: (count_rows(source), _size(tables, sizes, fact.name))
             for (name, source), fact in zip(grains.items(), FACTS, strict=True)
         }
     )
 
 
-def cross_layer_reconciliation(tables: Tables) -> DataFrame:
+def cross_layer_reconciliation(tables: Tables, sizes: Sizes | None = None) -> DataFrame:
     """:func:`event_conservation` and :func:`grain_checks` together."""
-    return stack([event_conservation(tables), grain_checks(tables)])
+    return stack([event_conservation(tables, sizes), grain_checks(tables, sizes)])
 
 
 def value_checks(tables: Tables) -> DataFrame:
@@ -212,6 +235,28 @@ def fact_quality_checks(tables: Tables, links: Mapping[str, Link] = QUALITY_LINK
     return stack([value_checks(tables), key_uniqueness(tables), orphans])
 
 
+def warehouse_audit(tables: Tables, listed: DataFrame) -> DataFrame:
+    """What each check of four audits expects and finds, given the names of the stored tables."""
+    names = (table.name for table in STAR_TABLES)
+    present = listed.agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in names))
+    presence = present.unpivot([], None, "check_name", "found")
+    sections = {
+        "star_tables": (presence, "1L", "found"),
+        "cross_layer_reconciliation": (
+            cross_layer_reconciliation(tables),
+            "source_count",
+            "target_count",
+        ),
+        "fact_quality_checks": (fact_quality_checks(tables), "0L", "violations"),
+        "referential_integrity": (referential_integrity(tables), "0L", "orphans"),
+    }
+    checks = {
+        audit: rows.selectExpr("check_name", f"{expected} AS expected", f"{found} AS found")
+        for audit, (rows, expected, found) in sections.items()
+    }
+    return labelled("audit", checks).withColumn("status", verdict(F.expr("found = expected")))
+
+
 def view_reconciliation(view: DataFrame, counting_column: str, fact: DataFrame) -> DataFrame:
     """One row that says whether a view's counts add up to the rows of its fact."""
     covered = view.agg(

@@ -15,7 +15,7 @@ from viewtrail.operators.payloads import extract_properties
 from viewtrail.operators.reports import stack
 from viewtrail.operators.sessions import CLIENT_COLUMNS
 from viewtrail.runtime import materialize
-from viewtrail.star import DIM_CAMPAIGN, DIM_CONTENT, DIM_USERS, StarTable
+from viewtrail.star import DIM_CAMPAIGN, DIM_CONTENT, DIM_USERS, MAX_BUCKET_BITS, StarTable
 
 FIRST_LOAD = datetime(2026, 7, 1, tzinfo=UTC)
 
@@ -141,9 +141,13 @@ def assign_user_keys(versions: DataFrame) -> DataFrame:
     """Fill in ``user_key`` where it is null; keys that exist are kept.
 
     The high bits hash the user and the version's start, so reloads give the same keys. Hashes
-    do collide among billions of users, so the low bits number the versions that share one.
+    do collide among billions of users, so the low bits number the versions that share one. The
+    hash ends in the user's bucket, so it is enough to pass the buckets that have new versions.
     """
-    digest = F.shiftrightunsigned(F.xxhash64("user_id", "valid_from"), _KEY_SERIAL_BITS + 1)
+    unused_bits = MAX_BUCKET_BITS + _KEY_SERIAL_BITS + 1
+    version = F.shiftrightunsigned(F.xxhash64("user_id", "valid_from"), unused_bits)
+    bucket = F.pmod(F.xxhash64("user_id"), 1 << MAX_BUCKET_BITS)
+    digest = F.shiftleft(version, MAX_BUCKET_BITS) + bucket
     same_base = Window.partitionBy("_base")
     unkeyed_first = same_base.orderBy(F.asc_nulls_first("user_key"), "user_id", "valid_from")
     last_taken = F.coalesce(F.max("user_key").over(same_base), F.col("_base"))
@@ -155,12 +159,6 @@ def assign_user_keys(versions: DataFrame) -> DataFrame:
     )
 
 
-def with_new_users(users: DataFrame, candidates: DataFrame) -> DataFrame:
-    """A user dimension, plus the rows of another whose users it lacks, under keys of their own."""
-    unknown = candidates.join(users.select("user_id").distinct(), "user_id", "left_anti")
-    return assign_user_keys(stack([users, unknown.drop("user_key")]))
-
-
 def tier_changes(events: DataFrame, after: Instant = FIRST_LOAD) -> DataFrame:
     """The clean subscription changes to a known tier that are later than the first load."""
     changes = events.where("event_type = 'subscription_change'").where(F.col("event_ts") > after)

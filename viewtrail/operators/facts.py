@@ -61,16 +61,16 @@ def engagements(events: DataFrame) -> DataFrame:
     )
 
 
-def _in_aware_session(rows: DataFrame, table: StarTable) -> DataFrame:
+def in_aware_session(rows: DataFrame, table: StarTable) -> DataFrame:
     """Facts point to the computed session, never to the one that the client reported."""
     return rows.withColumn("session_id", F.col(AWARE.id_column)).select(*table.columns)
 
 
 def fact_content_engagement(sessionized: DataFrame) -> DataFrame:
     """The engagement fact, from events that carry their activity-aware session id."""
-    return _in_aware_session(engagements(sessionized), FACT_CONTENT_ENGAGEMENT)
+    return in_aware_session(engagements(sessionized), FACT_CONTENT_ENGAGEMENT)
 
 
 def fact_ad_attribution(chains: DataFrame) -> DataFrame:
     """The attribution fact, from the chains of events with their activity-aware session id."""
-    return _in_aware_session(with_latencies(chains), FACT_AD_ATTRIBUTION)
+    return in_aware_session(with_latencies(chains), FACT_AD_ATTRIBUTION)

@@ -72,16 +72,18 @@ def label_sessions(
 ) -> DataFrame:
     """Add the label columns of a flat rule, an activity-aware one or both to :func:`event_gaps`.
 
-    ``other_starts`` are further flags of 0 or 1, whose runs are numbered in the same pass.
+    ``other_starts`` are further flags of 0 or 1, whose runs are numbered in the same pass. If a
+    user's first row has its numbers already, counting goes on from those.
     """
     if len({rule.suffix for rule in rules}) != len(rules):
         raise ValueError("two rules of the same kind would write the same columns")
     flags = {rule.flag_column: rule.starts_session() for rule in rules}
     limits = {"effective_timeout": rule.allowed_gap() for rule in rules if rule.is_aware}
-    starts = {rule.number_column: F.col(rule.flag_column) for rule in rules}
+    starts = {rule.number_column: F.col(rule.flag_column) for rule in rules} | other_starts
+    starts |= {name: F.coalesce(name, starts[name]) for name in starts if name in gaps.rows.columns}
     return (
         gaps.transform(lambda rows: rows.withColumns(flags | limits))
-        .running_totals(**starts, **other_starts)
+        .running_totals(**starts)
         .frame()
         .withColumns({rule.id_column: rule.session_id(rule.number_column) for rule in rules})
     )

@@ -1,8 +1,13 @@
 """Checks that stop a job, because its own output is wrong. Dirty input is only reported."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from viewtrail.operators.reports import count_rows, labelled
+from viewtrail.star import StarTable
 
 
 class CheckFailed(RuntimeError):
@@ -21,8 +26,28 @@ def row_counts(**frames: DataFrame) -> dict[str, int]:
     return dict(counts.collect())
 
 
-def require_same_size(what: str, **frames: DataFrame) -> int:
-    """Stop the job unless all frames have the same number of rows, and return that number."""
-    counts = row_counts(**frames)
-    require(len(set(counts.values())) == 1, f"{what}: row counts differ: {counts}")
-    return max(counts.values())
+def observed(figures: Observation) -> dict[str, Any]:
+    """What was observed during a write; nothing if Spark knew beforehand that there was no row."""
+    return figures.get if figures._jo.getRow().length() else {}
+
+
+def write_conformed(
+    table: StarTable, rows: DataFrame, write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """Write rows in a table's declared types, and return them as written with their number.
+
+    The same pass checks that required columns are filled and that every value fits its type.
+    """
+    faults = {
+        f"staged rows lack {name}": F.isnull(name) for name in table.required
+    } | {
+        f"{name} overflows {kind}": F.isnotnull(name) & F.col(name).try_cast(kind).isNull()
+        for name, kind in table.columns.items() - rows.dtypes
+    }
+    counts = (F.count_if(is_faulty).alias(fault) for fault, is_faulty in faults.items())
+    figures = Observation()
+    written = write(table.conform(rows.observe(figures, F.count("*").alias("rows"), *counts)))
+    found = observed(figures)
+    for fault in faults:
+        require(not found.get(fault), f"{table.name}: {fault}, in {found.get(fault)} rows")
+    return written, found.get("rows", 0)

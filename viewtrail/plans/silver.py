@@ -1,38 +1,65 @@
 """Jobs that write the silver tables. Each replaces its tables and returns them as read back."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewtrail import layers
 from viewtrail.functions.clock import Instant
-from viewtrail.operators import cleaning, sensitivity, sessions, streaks
+from viewtrail.operators import attribution, cleaning, sensitivity, sessions, streaks
 from viewtrail.operators.reports import count_rows, side_by_side
 from viewtrail.operators.session_comparison import sessionization_summary
 from viewtrail.operators.session_rules import AWARE, FLAT, SessionRule
 from viewtrail.plans.checks import require, row_counts
 from viewtrail.runtime import concurrently, materialize
+from viewtrail.sources import user_tables
 from viewtrail.sources.clean_table import CleanEventTable
 from viewtrail.sources.store import LOAD_PARTITIONS, Store, new_load_id
+from viewtrail.sources.user_tables import UserTable
 
 # What the sessionized tables keep of an event, besides its id and time.
 EVENT_DETAILS = ("user_id", "event_type", "device_type", "app_version", "properties")
-_EVENT_COLUMNS = ("event_id", *EVENT_DETAILS, "event_ts")
+EVENT_COLUMNS = ("event_id", *EVENT_DETAILS, "event_ts")
+
+
+def _validated(bronze: DataFrame, as_of: Instant | None = None) -> dict[str, DataFrame]:
+    checked = cleaning.validate_events(bronze)
+    return {
+        layers.VALIDATED: cleaning.valid_events(checked),
+        layers.DEAD_LETTERS: cleaning.dead_letter_events(checked, as_of),
+    }
+
+
+def write_validated(
+    store: Store, bronze: DataFrame, as_of: Instant | None = None
+) -> list[DataFrame]:
+    """Write the validated events and the dead letters."""
+    parts = _validated(bronze.withColumn("load_id", F.lit("full")), as_of)
+    writes = (partial(store.write, *part, ["load_id"]) for part in parts.items())
+    return [rows.drop("load_id") for rows in concurrently(store.spark, *writes)]
+
+
+def extend_validated(store: Store, loads: DataFrame) -> DataFrame:
+    """Add bronze rows to both tables under their ``load_id``, and return the valid ones."""
+    parts = _validated(loads)
+    writes = (partial(store.write_partitions, *part, ["load_id"]) for part in parts.items())
+    concurrently(store.spark, *writes)
+    return parts[layers.VALIDATED]
+
+
+def check_split(bronze: int, valid: int, dead: int) -> None:
+    """Stop the job unless the valid rows and the dead letters add up to bronze."""
+    require(valid + dead == bronze, f"validation made {valid} + {dead} rows of {bronze}")
 
 
 def validate(
     store: Store, bronze: DataFrame, as_of: Instant | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Split bronze into the validated events and the dead letters."""
-    checked = cleaning.validate_events(bronze)
-    valid, dead = concurrently(
-        store.spark,
-        lambda: store.write(layers.VALIDATED, cleaning.valid_events(checked)),
-        lambda: store.write(layers.DEAD_LETTERS, cleaning.dead_letter_events(checked, as_of)),
-    )
-    rows = row_counts(bronze=bronze, valid=valid, dead=dead)
-    require(rows["valid"] + rows["dead"] == rows["bronze"], f"validation lost rows: {rows}")
+    """Split bronze into the validated events and the dead letters, and check that they add up."""
+    valid, dead = write_validated(store, bronze, as_of)
+    check_split(**row_counts(bronze=bronze, valid=valid, dead=dead))
     return valid, dead
 
 
@@ -50,7 +77,12 @@ def deduplicate(store: Store, valid: DataFrame) -> DataFrame:
     return clean
 
 
-def _check_sessionized(name: str, stored: DataFrame, clean: DataFrame) -> None:
+def _census(clean: DataFrame) -> Row:
+    """The number of events and a checksum of their ids."""
+    return clean.selectExpr("count(*)", "bit_xor(xxhash64(event_id))").first()
+
+
+def _check_sessionized(name: str, stored: DataFrame, census: Row) -> None:
     """Every user has all their events, and only the earliest lacks a gap."""
     per_user = stored.groupBy("user_id").agg(
         F.count("*").alias("events"),
@@ -60,32 +92,23 @@ def _check_sessionized(name: str, stored: DataFrame, clean: DataFrame) -> None:
             "AND min(event_ts) FILTER (WHERE gap_seconds IS NULL) = min(event_ts)"
         ).alias("starts_once"),
     )
-    found = side_by_side(
-        per_user.selectExpr(
-            "zeroifnull(sum(events)) AS events",
-            "bit_xor(ids) AS ids",
-            "count_if(NOT starts_once) AS broken_users",
-        ),
-        clean.selectExpr("count(*) AS input_events", "bit_xor(xxhash64(event_id)) AS input_ids"),
+    *found, broken_users = per_user.selectExpr(
+        "zeroifnull(sum(events))", "bit_xor(ids)", "count_if(NOT starts_once)"
     ).first()
-    same_events = (found.events, found.ids) == (found.input_events, found.input_ids)
-    require(same_events, f"{name} doesn't hold every clean event once: {found}")
-    require(found.broken_users == 0, f"{name} has missing gaps for {found.broken_users} users")
-
-
-def _write_sessionized(
-    store: Store, labelled: DataFrame, rule: SessionRule, clean: DataFrame
-) -> DataFrame:
-    name = layers.AWARE_EVENTS if rule.is_aware else layers.FLAT_EVENTS
-    stored = store.write(name, labelled.select(*_EVENT_COLUMNS, *rule.label_columns))
-    _check_sessionized(name, stored, clean)
-    return stored
+    require(found == list(census), f"{name} doesn't hold every clean event once")
+    require(broken_users == 0, f"{name} has missing gaps for {broken_users} users")
 
 
 def sessionize(store: Store, clean: DataFrame, rule: SessionRule) -> DataFrame:
     """Write stored or materialized clean events with the session labels of a rule."""
-    labelled = sessions.sessionize(clean.select(*_EVENT_COLUMNS), rule)
-    return _write_sessionized(store, labelled, rule, clean)
+    name = layers.AWARE_EVENTS if rule.is_aware else layers.FLAT_EVENTS
+    stored, census = concurrently(
+        store.spark,
+        lambda: store.write(name, sessions.sessionize(clean.select(*EVENT_COLUMNS), rule)),
+        lambda: _census(clean),
+    )
+    _check_sessionized(name, stored, census)
+    return stored
 
 
 def write_sessions(store: Store, found: DataFrame, rule: SessionRule) -> DataFrame:
@@ -114,32 +137,61 @@ def write_sensitivity(store: Store, clean: DataFrame) -> DataFrame:
     return store.write(layers.SENSITIVITY, sensitivity.timeout_sensitivity(clean))
 
 
-def build_session_tables(store: Store, clean: DataFrame) -> dict[str, DataFrame]:
-    """Write the labelled events and the sessions of both rules, and the viewing streaks.
-
-    All five tables come from one sort of the stored or materialized clean events.
-    """
-    gaps = sessions.event_gaps(clean.select(*_EVENT_COLUMNS))
+def label_events(events: DataFrame) -> DataFrame:
+    """Stored events with the labels of both session rules and their streak, from one sort."""
     streak_starts = {streaks.STREAK_NUMBER: streaks.starts_streak()}
-    labelled = materialize(sessions.label_sessions(gaps, [FLAT, AWARE], **streak_starts))
+    return sessions.label_sessions(sessions.event_gaps(events), [FLAT, AWARE], **streak_starts)
+
+
+def _summaries(rule: SessionRule, labelled: DataFrame) -> DataFrame:
+    return sessions.session_summary(labelled, rule).select(*sessions.SUMMARY_COLUMNS)
+
+
+# The table of activity-aware events holds all labels, and the other four follow from its rows.
+SESSION_TABLES: dict[UserTable, Callable[[DataFrame], DataFrame]] = {
+    user_tables.FLAT_EVENTS: lambda labelled: labelled.select(*EVENT_COLUMNS, *FLAT.label_columns),
+    user_tables.SESSIONS: partial(_summaries, FLAT),
+    user_tables.AWARE_SESSIONS: partial(_summaries, AWARE),
+    user_tables.STREAKS: streaks.viewing_streaks,
+}
 
-    def write_layer(rule: SessionRule) -> tuple[DataFrame, DataFrame]:
-        events = _write_sessionized(store, labelled, rule, clean)
-        return events, write_sessions(store, sessions.session_summary(events, rule), rule)
+# The tables that merges and streams keep beside the warehouse, and their rows from all events.
+LIVE_TABLES: dict[UserTable, Callable[[DataFrame], DataFrame]] = {
+    user_tables.LIVE_SESSIONS: sessions.find_sessions,
+    user_tables.IMPRESSION_OUTCOMES: lambda clean: attribution.impression_outcomes(
+        attribution.ad_events(clean)
+    ),
+}
 
-    (flat_events, flat), (aware_events, aware), viewing = concurrently(
+
+def write_live_table(store: Store, table: UserTable, clean: DataFrame) -> DataFrame:
+    """Write one of ``LIVE_TABLES``."""
+    return table.of(store).overwrite(table.dated(LIVE_TABLES[table](clean)))
+
+
+def build_session_tables(store: Store, clean: DataFrame) -> dict[str, DataFrame]:
+    """Write the labelled events and the sessions of both rules, and the viewing streaks."""
+    aware = user_tables.AWARE_EVENTS
+    labelled, census = concurrently(
         store.spark,
-        lambda: write_layer(FLAT),
-        lambda: write_layer(AWARE),
-        lambda: store.write(layers.STREAKS, streaks.viewing_streaks(labelled)),
+        lambda: aware.of(store).overwrite(aware.dated(label_events(clean.select(*EVENT_COLUMNS)))),
+        lambda: _census(clean),
     )
-    return {
-        layers.FLAT_EVENTS: flat_events,
-        layers.AWARE_EVENTS: aware_events,
-        layers.SESSIONS: flat,
-        layers.AWARE_SESSIONS: aware,
-        layers.STREAKS: viewing,
-    }
+
+    def derive(table: UserTable) -> DataFrame:
+        holds_events = table == user_tables.FLAT_EVENTS
+        rows = table.dated(SESSION_TABLES[table](labelled))
+        stored = table.of(store).overwrite(rows, gather=not holds_events)
+        if holds_events:
+            _check_sessionized(table.name, stored, census)
+        return stored
+
+    *derived, _ = concurrently(
+        store.spark,
+        *(partial(derive, table) for table in SESSION_TABLES),
+        lambda: _check_sessionized(aware.name, labelled, census),
+    )
+    return {aware.name: labelled} | {table.name: df for table, df in zip(SESSION_TABLES, derived)}
 
 
 def compare_session_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail import layers, star
-from viewtrail.operators import attribution, audits, dimensions, facts, sessions
-from viewtrail.operators.audits import Tables
-from viewtrail.operators.reports import count_rows, labelled, stack
+from viewtrail.operators import attribution, audits, cleaning, dimensions, facts, sessions
+from viewtrail.operators.audits import Sizes, Tables
+from viewtrail.operators.reports import labelled, side_by_side, stack
 from viewtrail.operators.session_rules import AWARE
 from viewtrail.plans import silver
-from viewtrail.plans.checks import require, require_same_size
+from viewtrail.plans.checks import require, row_counts, write_conformed
+from viewtrail.plans.indexes import INDEXES
 from viewtrail.runtime import concurrently, materialize
+from viewtrail.sources.clean_table import CleanEventTable
 from viewtrail.sources.inputs import WarehouseInputs
 from viewtrail.sources.store import Store
 from viewtrail.sources.tables import empty_table
 from viewtrail.sources.upserts import KeyedTable
 from viewtrail.star import StarTable
 
+# Says which loads of the store's own bronze table the layers cover, if they were built from it.
+COVERAGE_NOTE = "_coverage.json"
+
 
 def stored_table(store: Store, table: StarTable) -> KeyedTable:
     """The writer's handle on a star table."""
@@ -49,13 +54,11 @@ def load_table(
 ) -> DataFrame:
     """Stage rows, check them, and only then replace the table with them in its declared types."""
     target = stored_table(store, table)
-    staged = target.stage(table.conform(rows))
-    incomplete = staged.where(" OR ".join(f"{name} IS NULL" for name in table.required))
-    require(incomplete.isEmpty(), f"{table.name}: staged rows lack one of {table.required}")
+    staged, size = write_conformed(table, rows, target.stage)
     if check_staging:
         check_staging(staged)
     loaded = target.replace_with(staged)
-    require_same_size(table.name, staged=staged, loaded=loaded)
+    require(loaded.count() == size, f"{table.name} doesn't hold the {size} staged rows")
     return loaded
 
 
@@ -83,7 +86,8 @@ def load_sessions(store: Store, aware_sessions: DataFrame) -> DataFrame:
 
     def check(staged: DataFrame) -> None:
         ids = staged.select("session_id").distinct()
-        require_same_size("one row per session", sessions=aware_sessions, staged=staged, ids=ids)
+        counts = row_counts(sessions=aware_sessions, staged=staged, ids=ids)
+        require(len(set(counts.values())) == 1, f"not one row per session: {counts}")
 
     return load_table(store, star.FACT_SESSIONS, facts.fact_sessions(aware_sessions), check)
 
@@ -117,12 +121,13 @@ def load_attribution(store: Store, sessionized: DataFrame, related: Tables) -> D
     ads = materialize(attribution.ad_events(sessionized))
     chains = materialize(attribution.ad_chains(ads))
     fact = load_table(store, table, facts.fact_ad_attribution(chains))
-    broken_chains = {
-        "campaign_mismatches": count_rows(attribution.campaign_mismatches(chains), "violations"),
-        "orphan_clicks": count_rows(attribution.orphan_clicks(ads), "violations"),
-    }
-    findings = [_findings(table, fact, related), labelled("check_name", broken_chains)]
-    store.report(table.name, stack(findings))
+    broken_chains = side_by_side(
+        attribution.campaign_mismatches(chains).selectExpr("count(*) AS campaign_mismatches"),
+        attribution.clicks(ads).selectExpr("count(*) AS clicks"),
+        chains.selectExpr("count(DISTINCT click_event_id) AS linked_clicks"),
+    ).selectExpr("campaign_mismatches", "clicks - linked_clicks AS orphan_clicks")
+    broken_chains = broken_chains.unpivot([], None, "check_name", "violations")
+    store.report(table.name, stack([_findings(table, fact, related), broken_chains]))
     return fact
 
 
@@ -155,40 +160,65 @@ def load_users_and_facts(
     return dict(zip(loads, concurrently(store.spark, *loads.values())))
 
 
-def reconcile(store: Store, tables: Tables) -> DataFrame:
+def reconcile(store: Store, tables: Tables, sizes: Sizes | None = None) -> DataFrame:
     """Report whether the layers agree, and how many copies were removed on the way."""
-    verdicts, _ = concurrently(
+    verdicts, balance = concurrently(
         store.spark,
-        lambda: store.report("reconciliation", audits.cross_layer_reconciliation(tables)),
-        lambda: store.report("layer_balance", audits.layer_balance(tables)),
+        lambda: store.report("reconciliation", audits.cross_layer_reconciliation(tables, sizes)),
+        lambda: store.report("layer_balance", audits.layer_balance(tables, sizes)),
     )
+    counts = balance.selectExpr("validated_rows AS rows_in", "clean_events AS rows_out")
+    store.report("deduplication", cleaning.dedup_verdict(counts))
     return verdicts
 
 
-def build_warehouse(store: Store, inputs: WarehouseInputs) -> DataFrame:
-    """Build every silver and star table in the store, and return the size of each layer.
+def reconcile_layers(store: Store, tables: Tables) -> dict[str, int]:
+    """Count each layer once, :func:`reconcile` with those counts, and return them."""
+    sizes = row_counts(**{layer: tables[layer] for layer in audits.LAYERS})
+    silver.check_split(*(sizes[n] for n in (layers.BRONZE, layers.VALIDATED, layers.DEAD_LETTERS)))
+    reconcile(store, tables, sizes)
+    return sizes
+
 
-    Every step replaces its tables, so after a failure the build is simply run again.
+def build_layers(store: Store, inputs: WarehouseInputs) -> dict[str, int]:
+    """Build every silver and star table and the indexes for merges; returns each layer's size.
+
+    Every step replaces its tables, so after a failure the build is simply run again. Tables that
+    merges have added to the store are rebuilt too.
     """
-    bronze = inputs.bronze
+    store.write_note(COVERAGE_NOTE)
     create_star_schema(store)
     (valid, dead), lookups = concurrently(
-        store.spark, lambda: silver.validate(store, bronze), lambda: load_lookups(store, inputs)
+        store.spark,
+        lambda: silver.write_validated(store, inputs.bronze),
+        lambda: load_lookups(store, inputs),
     )
-    clean = silver.deduplicate(store, valid)
-    tables = {
-        layers.BRONZE: bronze,
+    clean = silver.write_clean_events(store, valid)
+
+    def sessions_and_facts() -> dict[str, DataFrame]:
+        built = silver.build_session_tables(store, clean)
+        found = sessions.session_summary(built[layers.AWARE_EVENTS], AWARE)
+        return built | load_users_and_facts(store, built[layers.AWARE_EVENTS], found, lookups)
+
+    live = (table for table in silver.LIVE_TABLES if store.exists(table.name))
+    tables, *_ = concurrently(
+        store.spark,
+        sessions_and_facts,
+        *(partial(index.update, CleanEventTable(store)) for index in INDEXES),
+        *(partial(silver.write_live_table, store, table, clean) for table in live),
+    )
+    events = {
+        layers.BRONZE: inputs.bronze,
         layers.VALIDATED: valid,
         layers.DEAD_LETTERS: dead,
         layers.DEDUPED: clean,
-        **silver.build_session_tables(store, clean),
-        **lookups,
     }
-    sessionized = tables[layers.AWARE_EVENTS]
-    found = sessions.session_summary(sessionized, AWARE)
-    tables |= load_users_and_facts(store, sessionized, found, lookups)
-    reconcile(store, tables)
-    return audits.layer_row_counts(tables)
+    return reconcile_layers(store, events | lookups | tables)
+
+
+def build_warehouse(store: Store, inputs: WarehouseInputs) -> DataFrame:
+    """:func:`build_layers`, with the sizes as a table."""
+    return audits.layer_row_counts(store.spark, build_layers(store, inputs))
 
 
 def warehouse_catalog(store: Store) -> DataFrame:

@@ -12,6 +12,7 @@ from viewtrail.operators.session_rules import AWARE
 from viewtrail.plans.silver import EVENT_DETAILS
 from viewtrail.runtime import concurrently, materialize
 from viewtrail.sources.inputs import read_bronze, read_input
+from viewtrail.sources.store import Store
 
 ACTIVITY = ("user_id", "event_type")
 WITH_CLIENT = (*ACTIVITY, *sessions.CLIENT_COLUMNS)
@@ -70,8 +71,8 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detailed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All clean events with their client and payload, materialized."""
-    return materialize(events(spark, data_dir, EVENT_DETAILS))
+    """All clean events with their client and payload, as a table whose readers can skip columns."""
+    return Store.scratch(spark).work_table("events", events(spark, data_dir, EVENT_DETAILS))
 
 
 def aware_slices(clean: DataFrame) -> DataFrame:

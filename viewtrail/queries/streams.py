@@ -5,15 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtrail import layers, star
+from viewtrail import layers
 from viewtrail.operators.alerts import violation_alert_history
 from viewtrail.operators.rollups import estimate_sessions
-from viewtrail.plans.refresh import refresh_impression_outcomes, refresh_sessions
+from viewtrail.plans.refresh import refresh_impression_outcomes, refresh_live_sessions
 from viewtrail.sources.clean_table import CleanEventTable
 from viewtrail.sources.inputs import read_bronze, stream_input
 from viewtrail.sources.messages import ingest_events
 from viewtrail.sources.store import Store
-from viewtrail.streaming import ingestion, rollups
+from viewtrail.streaming import hot_path, ingestion, rollups
 from viewtrail.streaming.clean_events import maintain_clean_events
 from viewtrail.streaming.runner import await_stream
 
@@ -33,10 +33,18 @@ def _drained(
 
 def stream_ingest_hot_and_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus into bronze and into the real-time counts, and compare the two."""
-    store = _drained(spark, data_dir, ingestion.stream_ingest, feed="event_messages")
+    counts = [rollups.VIOLATIONS]
+    store = _drained(spark, data_dir, ingestion.stream_ingest, counts, feed="event_messages")
     return ingestion.compare_paths(store)
 
 
+def stream_hot_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four rollups and both alerts, backfilled from bronze and then fed from the bus."""
+    store, messages = Store.scratch(spark), stream_input(spark, data_dir, "event_messages")
+    hot_path.run_hot_path(store, read_bronze(spark, data_dir), messages)
+    return hot_path.hot_path_outputs(store)
+
+
 def stream_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per five minutes."""
     return rollups.VOLUME.read(_drained(spark, data_dir, rollups.maintain_rollup, rollups.VOLUME))
@@ -90,11 +98,10 @@ def stream_validate_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_aware_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity-aware sessions, repaired whenever a late event changes them."""
-    store = _drained(spark, data_dir, maintain_clean_events, [refresh_sessions])
+    store = _drained(spark, data_dir, maintain_clean_events, [refresh_live_sessions])
     counts = ("duration_seconds", "event_count", "content_plays")
-    return store.read(star.FACT_SESSIONS.name).selectExpr(
-        "user_id", "session_start", "session_end", *(f"bigint({name}) AS {name}" for name in counts)
-    )
+    sessions = store.read(layers.LIVE_SESSIONS)
+    return sessions.select("user_id", "session_start", "session_end", *counts)
 
 
 def stream_ad_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,35 @@
 """A folder of named Parquet tables on shared storage."""
 
+import json
 import logging
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from typing import Any, Self
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.functions.clock import utc_date
 from viewtrail.runtime import shared_folder
-from viewtrail.sources.tables import write_table
+from viewtrail.sources.tables import visible_entries, write_table
+from viewtrail.star import MAX_BUCKET_BITS, USER_BUCKET
 
 log = logging.getLogger(__name__)
 
 # Event tables grow by loads. Each load has its own partitions, so it never rewrites another's.
 LOAD_PARTITIONS = ("ingest_date", "load_id")
 
+# Session setting: the hash buckets of a new store, which is rounded down to a power of two.
+BUCKETS = "spark.viewtrail.store.buckets"
+
 # By type, the partition value under which a table without rows keeps its schema.
-_EMPTY_PARTITION = {"date": "1970-01-01", "string": "none"}
+_EMPTY_PARTITION = {"date": "1970-01-01", "string": "none", "int": "0"}
+_LAYOUT_LOCK = threading.Lock()
 
 
 def as_load(rows: DataFrame, load_id: str) -> DataFrame:
@@ -37,7 +44,10 @@ def new_load_id() -> str:
 
 @dataclass(frozen=True)
 class Store:
-    """The tables under ``root``. Names that start with an underscore are the jobs' own."""
+    """The tables under ``root``. Names that start with an underscore are the jobs' own.
+
+    A table can be partitioned by ``USER_BUCKET``, which the store adds and hides by itself.
+    """
 
     spark: SparkSession
     root: str
@@ -67,27 +77,54 @@ class Store:
 
     def tables(self) -> list[str]:
         """The names of the tables, in order."""
-        return sorted(self._visible_entries(""))
+        return sorted(filter(self.exists, visible_entries(self.spark, self.root)))
 
     def exists(self, name: str) -> bool:
         """Whether a table, or one of its partitions, has been written."""
-        return any(self._visible_entries(name))
+        return any(visible_entries(self.spark, self.path(name)))
+
+    def loads(self, name: str) -> set[str]:
+        """The ids of the loads in a table of ``LOAD_PARTITIONS``."""
+        folders = self._files.globStatus(self._file(f"{name}/ingest_date=*/load_id=*"))
+        return {folder.getPath().getName().removeprefix("load_id=") for folder in folders or ()}
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is stored; partition columns come last."""
-        return self.spark.read.parquet(self.path(name))
+    def bucket(self, key: str, split: int = 1) -> Column:
+        """The hash bucket of a key column, among ``split`` times as many as tables have."""
+        return F.pmod(F.xxhash64(key), self._bucket_count * split).cast("int")
+
+    def buckets_of(self, rows: DataFrame, key: str, split: int = 1) -> list[int]:
+        """The buckets that some rows fall into."""
+        return [bucket for (bucket,) in rows.select(self.bucket(key, split)).distinct().collect()]
+
+    def with_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """The rows with their ``USER_BUCKET``, if that is one of the partition columns."""
+        if USER_BUCKET in partition_by:
+            return rows.withColumn(USER_BUCKET, self.bucket("user_id"))
+        return rows
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return it as read back."""
-        write_table(_in_even_files(rows, partition_by), self.path(name), "parquet", partition_by)
-        self._keep_schema(name, rows, partition_by)
+    def read(self, name: str, where: Column | bool = True) -> DataFrame:
+        """A table as it is stored, partition columns last. ``where`` may use ``USER_BUCKET``."""
+        return self.spark.read.parquet(self.path(name)).where(F.lit(where)).drop(USER_BUCKET)
+
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), gather: bool = True
+    ) -> DataFrame:
+        """Replace a table and return it as read back.
+
+        ``gather`` can be turned off for rows that come from a table with the same partitions.
+        """
+        located = self.with_partitions(rows, partition_by)
+        laid_out = _in_even_files(located, partition_by) if gather else located
+        write_table(laid_out, self.path(name), "parquet", partition_by)
+        self._keep_schema(name, located, partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others as they are."""
-        writer = _in_even_files(rows, partition_by).write.partitionBy(*partition_by)
+        located = self.with_partitions(rows, partition_by)
+        writer = _in_even_files(located, partition_by).write.partitionBy(*partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
-        self._keep_schema(name, rows, partition_by)
+        self._keep_schema(name, located, partition_by)
 
     def add_load(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Append events to a table. Repeating a load replaces it and adds nothing."""
@@ -96,7 +133,7 @@ class Store:
     def work_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep an intermediate result until the job's next run replaces it.
 
-        Spark knows the size of a written table, so it broadcasts it only if it is small.
+        Spark prunes the columns of a written table, and broadcasts it only if it is small.
         """
         return self.write(f"_work/{name}", rows)
 
@@ -112,21 +149,22 @@ class Store:
                 log.info("%s: %s", name, row.asDict())
         return stored
 
-    def read_note(self, name: str) -> str:
-        """The content of a small text file; empty if there is none."""
+    def read_note(self, name: str) -> dict[str, Any]:
+        """The content of a small JSON file; empty if there is none, or if it was cut off."""
         if not self._files.exists(self._file(name)):
-            return ""
+            return {}
         stream = self._files.open(self._file(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            text = bytes(stream.readAllBytes())
         finally:
             stream.close()
+        return json.loads(text) if text.endswith(b"\n") else {}
 
-    def write_note(self, name: str, text: str) -> None:
-        """Replace the content of a small text file."""
+    def write_note(self, name: str, **content: Any) -> None:
+        """Replace the content of a small JSON file."""
         stream = self._files.create(self._file(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(f"{json.dumps(content)}\n".encode())
         finally:
             stream.close()
 
@@ -137,15 +175,20 @@ class Store:
             folders = (f"{column}={_EMPTY_PARTITION[kinds[column]]}" for column in partition_by)
             self.write("/".join([name, *folders]), rows.limit(0).drop(*partition_by))
 
-    def _visible_entries(self, name: str) -> Iterator[str]:
-        folder = self._file(name)
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return (entry for entry in names if not entry.startswith(("_", ".")))
-
     def _file(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))
 
+    @cached_property
+    def _bucket_count(self) -> int:
+        """Fixed on first use. Unless it is set, it follows the session's shuffle partitions."""
+        with _LAYOUT_LOCK:
+            if not self.read_note("_layout.json"):
+                usual = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 64, 2)
+                wanted = int(self.spark.conf.get(BUCKETS, str(usual)))
+                bits = min(wanted.bit_length() - 1, MAX_BUCKET_BITS)
+                self.write_note("_layout.json", buckets=1 << bits)
+            return self.read_note("_layout.json")["buckets"]
+
     @cached_property
     def _path_class(self) -> JavaClass:
         return self.spark._jvm.org.apache.hadoop.fs.Path
@@ -158,9 +201,9 @@ class Store:
 def _in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather small partitions into one file each, and split a large one over many tasks.
 
-    Wrong client clocks scatter a few rows over very many dates. Arrival dates are few, so
+    Wrong client clocks scatter a few rows over very many dates. A load has few partitions, so
     loads, which are the widest tables, are spared this shuffle.
     """
-    if tuple(partition_by) in ((), LOAD_PARTITIONS):
+    if not partition_by or "load_id" in partition_by:
         return rows
-    return rows.repartitionByRange(*partition_by, F.xxhash64(*rows.columns))
+    return rows.hint("rebalance", *partition_by)

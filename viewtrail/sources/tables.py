@@ -1,6 +1,6 @@
 """Whole tables, addressed by catalog name or by path."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +33,25 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
-def list_tables(spark: SparkSession, database: str) -> DataFrame:
-    """The names of a database's tables, in order."""
-    shown = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database})
-    names = shown.where("NOT isTemporary").selectExpr("tableName AS table_name")
-    return names.orderBy("table_name")
+def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder that Spark's readers don't skip; none if there is no such folder."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    entries = files.listStatus(path) if files.exists(path) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
+def list_tables(spark: SparkSession, location: str) -> DataFrame:
+    """The names of the tables in a database, or in a folder, in order."""
+    if is_path(location):
+        folders = visible_entries(spark, location)
+        filled = [name for name in folders if any(visible_entries(spark, f"{location}/{name}"))]
+        names = spark.range(1).select(F.explode(F.lit(filled).cast("array<string>")))
+    else:
+        shown = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": location})
+        names = shown.where("NOT isTemporary").select("tableName")
+    return names.toDF("table_name").orderBy("table_name")
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:

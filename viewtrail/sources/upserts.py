@@ -1,20 +1,21 @@
 """Changing a Parquet table, which has neither transactions nor a MERGE statement."""
 
-import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.sources.store import Store
+from viewtrail.star import USER_BUCKET
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table whose rows are replaced by ``key``, by one writer at a time.
+    """A stored table whose rows are replaced by their unique ``key``, by one writer at a time.
 
     New content is staged and noted before the table is touched, so the next writer can finish
-    a change that was stopped halfway. Partition values must be dates or plain words.
+    a change that was stopped halfway. Partition values must be dates, numbers or plain words.
     """
 
     store: Store
@@ -22,31 +23,41 @@ class KeyedTable:
     key: tuple[str, ...]
     partition_by: tuple[str, ...]
 
-    def open(self) -> DataFrame | None:
-        """The rows after the last change, or None if the table was never completely written."""
-        unfinished = self._finish_staged_change()
+    def is_loaded(self) -> bool:
+        """Whether the table was ever completely written. This finishes a stopped change."""
+        unfinished = self.finish_staged_change()
         if unfinished == "replacing":
             raise RuntimeError(f"the last full load of {self.name} didn't finish; run it again")
-        if unfinished == "creating" or not self.store.exists(self.name):
-            return None
-        return self.store.read(self.name)
+        return unfinished != "creating" and self.store.exists(self.name)
+
+    def open(self) -> DataFrame | None:
+        """The rows after the last change, or None if the table was never completely written."""
+        return self.store.read(self.name) if self.is_loaded() else None
 
-    def rows(self) -> DataFrame:
+    def rows(self, where: Column | bool = True) -> DataFrame:
         """:meth:`open` for a table that must already exist."""
-        stored = self.open()
-        if stored is None:
+        if not self.is_loaded():
             raise FileNotFoundError(f"{self.store.path(self.name)} has not been loaded yet")
-        return stored
+        return self.store.read(self.name, where)
+
+    def in_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of the users in some buckets."""
+        return self.rows(F.col(USER_BUCKET).isin(list(buckets)))
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def rows_like(self, others: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """The stored rows with the partition and the key, or this ``key``, of one of ``others``."""
+        nearby = self.rows(self._folder().isin(self._partitions_of(others)))
+        return _by_key(nearby, others, key or self.key, "left_semi")
+
+    def overwrite(self, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Replace all rows without staging them, for content that can simply be computed again."""
-        if not self._finish_staged_change():
+        if not self.finish_staged_change():
             self._note(step="replacing" if self.store.exists(self.name) else "creating")
-        return self._write_all(rows)
+        return self._write_all(rows, gather)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Write rows to the table's staging table, and return them as read back."""
-        self._finish_staged_change()
+        self.finish_staged_change()
         return self.store.write(self._staging, rows)
 
     def replace_with(self, staged: DataFrame) -> DataFrame:
@@ -60,41 +71,51 @@ class KeyedTable:
         Only their partitions are rewritten, so a row that moves to another partition must be
         among ``stale``. Both frames are read more than once.
         """
-        stored = self.open()
-        if stored is None:
+        if not self.is_loaded():
             self.overwrite(fresh)
             return
-        located = list(dict.fromkeys([*self.key, *self.partition_by]))
-        leaving = fresh.select(*located)
-        if stale is not None:
-            leaving = leaving.unionByName(stale.select(*located))
-        touched = self._partitions_of(leaving)
-        if touched:
-            staying = self._by_key(stored.where(self._folder().isin(touched)), leaving, "left_anti")
-            staged = self.stage(staying.unionByName(fresh))
+        leaving = fresh if stale is None else fresh.unionByName(stale, allowMissingColumns=True)
+        if touched := self._partitions_of(leaving):
+            nearby = self.store.read(self.name, self._folder().isin(touched))
+            staged = self.stage(_by_key(nearby, leaving, self.key, "left_anti").unionByName(fresh))
             self._note(step="upserting", partitions=touched)
             self._write_partitions(staged, touched)
 
-    def rows_like(self, others: DataFrame) -> DataFrame:
-        """The stored rows that have the key and the partition of one of ``others``."""
-        nearby = self.rows().where(self._folder().isin(self._partitions_of(others)))
-        return self._by_key(nearby, others, "left_semi")
+    def revise(self, before: DataFrame, after: DataFrame) -> None:
+        """Put ``after`` in place of the stored rows ``before``, touching only what differs."""
+        signed = before.select(*after.columns, F.lit(-1).alias("sign"))
+        signed = signed.union(after.withColumn("sign", F.lit(1)))
+        net = signed.groupBy(*after.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+        revision = self.store.work_table(self._revision, net)
+        self.upsert(revision.where("sign > 0").drop("sign"), revision.where("sign < 0"))
+
+    def last_revision(self) -> DataFrame:
+        """The rows that :meth:`revise` last added, with a ``sign`` of 1, or removed, with -1."""
+        return self.store.read_work_table(self._revision)
+
+    def finish_staged_change(self) -> str | None:
+        """Complete a stopped change from staging, or name the stopped step if it had none."""
+        note = self.store.read_note(self._note_name)
+        match note.get("step"):
+            case "loading":
+                self._write_all(self.store.read(self._staging))
+            case "upserting":
+                self._write_partitions(self.store.read(self._staging), note["partitions"])
+            case unstaged:
+                return unstaged
+        return None
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The folders of the partitions that the rows belong to."""
-        return sorted(folder for (folder,) in rows.select(self._folder()).distinct().collect())
+        folders = self.store.with_partitions(rows, self.partition_by).select(self._folder())
+        return sorted(folder for (folder,) in folders.distinct().collect())
 
     def _folder(self) -> Column:
         parts = (f"'{column}=' || {column}" for column in self.partition_by)
         return F.expr(f"concat_ws('/', {', '.join(parts)})")
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """Comparing the keys as one struct makes a null key match itself."""
-        key = F.struct(*self.key)
-        return rows.join(others.select(key.alias("_key")), key == F.col("_key"), how)
-
-    def _write_all(self, rows: DataFrame) -> DataFrame:
-        stored = self.store.write(self.name, rows, self.partition_by)
+    def _write_all(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        stored = self.store.write(self.name, rows, self.partition_by, gather)
         self._note()
         return stored
 
@@ -105,22 +126,8 @@ class KeyedTable:
             self.store.write(f"{self.name}/{emptied}", no_rows)
         self._note()
 
-    def _finish_staged_change(self) -> str | None:
-        """Complete a stopped change from staging, or name the stopped step if it had none."""
-        text = self.store.read_note(self._note_name)
-        # A note that was cut off belongs to a step that hasn't begun, or that has ended.
-        note = json.loads(text) if text.endswith("}") else {}
-        match note.get("step"):
-            case "loading":
-                self._write_all(self.store.read(self._staging))
-            case "upserting":
-                self._write_partitions(self.store.read(self._staging), note["partitions"])
-            case unstaged:
-                return unstaged
-        return None
-
     def _note(self, **pending: object) -> None:
-        self.store.write_note(self._note_name, json.dumps(pending))
+        self.store.write_note(self._note_name, **pending)
 
     @property
     def _note_name(self) -> str:
@@ -129,3 +136,13 @@ class KeyedTable:
     @property
     def _staging(self) -> str:
         return f"_staging/{self.name}"
+
+    @property
+    def _revision(self) -> str:
+        return f"{self.name}_revision"
+
+
+def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Comparing the keys as one struct makes a null key match itself."""
+    keys = others.select(F.struct(*key).alias("_key")).distinct()
+    return rows.join(keys, F.struct(*key) == F.col("_key"), how)

@@ -5,6 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# A partition column that holds the low bits of the user id's hash, at most so many.
+USER_BUCKET = "user_bucket"
+MAX_BUCKET_BITS = 12
+
 
 @dataclass(frozen=True, eq=False)
 class StarTable:
@@ -17,9 +21,9 @@ class StarTable:
     partition_by: tuple[str, ...] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``, in the declared order and types."""
+        """The declared columns of ``rows``, in order; a value beyond its type is null."""
         return rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+            *(f"TRY_CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         )
 
 
@@ -39,6 +43,7 @@ DIM_USERS = StarTable(
     },
     id_column="user_key",
     required=("user_id", "valid_from"),
+    partition_by=(USER_BUCKET,),
 )
 
 DIM_CONTENT = StarTable(
@@ -109,7 +114,7 @@ FACT_SESSIONS = StarTable(
     },
     id_column="session_id",
     required=("session_id",),
-    partition_by=("session_date",),
+    partition_by=("session_date", USER_BUCKET),
 )
 
 FACT_CONTENT_ENGAGEMENT = StarTable(
@@ -131,7 +136,7 @@ FACT_CONTENT_ENGAGEMENT = StarTable(
     },
     id_column="engagement_id",
     required=("engagement_id",),
-    partition_by=("engagement_date",),
+    partition_by=("engagement_date", USER_BUCKET),
 )
 
 FACT_AD_ATTRIBUTION = StarTable(
@@ -155,7 +160,7 @@ FACT_AD_ATTRIBUTION = StarTable(
     },
     id_column="attribution_id",
     required=("attribution_id",),
-    partition_by=("attribution_date",),
+    partition_by=("attribution_date", USER_BUCKET),
 )
 
 FACTS = (FACT_SESSIONS, FACT_CONTENT_ENGAGEMENT, FACT_AD_ATTRIBUTION)

@@ -1,6 +1,8 @@
 """One stream of bus messages that feeds both the bronze table and the real-time counts."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +15,31 @@ from viewtrail.operators.reports import stack
 from viewtrail.runtime import concurrently
 from viewtrail.sources import messages as bus
 from viewtrail.sources.store import Store
-from viewtrail.streaming.rollups import INGESTED
+from viewtrail.streaming.rollups import HOT_ROLLUPS, VIOLATIONS, StoredRollup
 from viewtrail.streaming.runner import start_stream
 
-
-def _ingest_batch(store: Store, messages: DataFrame, load_id: str) -> None:
-    with bus.parsed_batch(messages) as (events, corrupt):
-        concurrently(
-            store.spark,
-            lambda: store.add_load(layers.BRONZE, events, load_id),
-            lambda: store.add_load(layers.CORRUPT_MESSAGES, corrupt, load_id),
-            lambda: INGESTED.add(store, events, load_id),
-        )
+PROGRESS_NOTE = "_progress/ingestion.json"
 
 
 def stream_ingest(
-    messages: DataFrame, store: Store, every: timedelta | None = None
+    messages: DataFrame,
+    store: Store,
+    rollups: Sequence[StoredRollup] = HOT_ROLLUPS,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Parse each message once for both paths. They share a checkpoint, so they can't drift."""
-    return start_stream(messages, store, "ingestion", _ingest_batch, every)
+    """Parse each message once for bronze and the rollups. One checkpoint keeps them in step."""
+
+    def ingest(batch_store: Store, batch: DataFrame, load_id: str) -> None:
+        batch_store.write_note(PROGRESS_NOTE, load_id=load_id)
+        with bus.parsed_batch(batch) as (events, corrupt):
+            concurrently(
+                batch_store.spark,
+                lambda: batch_store.add_load(layers.BRONZE, events, load_id),
+                lambda: batch_store.add_load(layers.CORRUPT_MESSAGES, corrupt, load_id),
+                *(partial(rollup.add, batch_store, events, load_id) for rollup in rollups),
+            )
+
+    return start_stream(messages, store, "ingestion", ingest, every)
 
 
 def compare_paths(store: Store) -> DataFrame:
@@ -39,7 +47,7 @@ def compare_paths(store: Store) -> DataFrame:
     bucket = bucket_start(event_time(), FIVE_MINUTES)
     cold = store.read(layers.BRONZE).groupBy(bucket.alias("ts")).count()
     return (
-        stack([cold, INGESTED.read(store)])
+        stack([cold, VIOLATIONS.read(store)])
         .groupBy("ts")
         .agg(
             or_zero(F.sum("count")).alias("bronze_rows"),

@@ -1,12 +1,13 @@
 """Stored rollups that a stream keeps current. A late row updates its own bucket, however old.
 
 Five-minute rollups are streaming aggregations: their state grows with the calendar only, by
-288 buckets a day. Where the state would grow with the users, or the table holds counts that
-never passed through the stream, each batch is added to the stored rows and there is no state.
+288 buckets a day. Where the table holds counts that never passed through the stream, each batch is
+added to the stored rows and there is no state. Where the rows grow with the users, each batch is
+only appended, and readers add the parts up. A rollup's table is kept by one job.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +29,15 @@ _STATE_PARTITIONS = 16
 
 @dataclass(frozen=True)
 class StoredRollup:
-    """A rollup of raw events and its table, which is partitioned by month or by day."""
+    """A rollup of raw events and its table, which is partitioned by month.
+
+    ``aggregate_history`` takes the place of ``aggregate`` in a backfill.
+    """
 
     name: str
     aggregate: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...] = ("ts",)
-    by_day: bool = False
+    aggregate_history: Callable[[DataFrame], DataFrame] | None = None
 
     def table(self, store: Store) -> KeyedTable:
         """The writer's handle on the table."""
@@ -45,28 +49,70 @@ class StoredRollup:
 
     def buckets(self, bronze: DataFrame) -> DataFrame:
         """The rollup of some events, with the partition of each bucket."""
-        period = utc_date("ts") if self.by_day else F.trunc(utc_date("ts"), "month")
-        return self.aggregate(bronze).withColumn("period", period)
+        return self.aggregate(bronze).withColumn("period", F.trunc(utc_date("ts"), "month"))
 
-    def add(self, store: Store, bronze: DataFrame, load_id: str) -> None:
-        """Add a batch of events to the stored buckets.
+    def last_load(self, store: Store) -> str | None:
+        """The load that was last added completely."""
+        return store.read_note(f"_progress/{self.name}.json").get("load_id")
 
-        Buckets remember the last load that they include, so a repeated batch isn't counted twice.
-        """
+    def add(self, store: Store, bronze: DataFrame, load_id: str) -> None:
+        """Add a batch of events to the rollup. Repeating the latest batch changes nothing."""
+        self._store(store, self.buckets(bronze).withColumn("load_id", F.lit(load_id)), load_id)
+        store.write_note(f"_progress/{self.name}.json", load_id=load_id)
+
+    def backfill(self, store: Store, history: DataFrame) -> None:
+        """Add stored events to the rollup, unless that was done before."""
+        note = f"_backfills/{self.name}.json"
+        if not store.read_note(note):
+            rollup = replace(self, aggregate=self.aggregate_history or self.aggregate)
+            rollup.add(store, history, "backfill")
+            store.write_note(note, done=True)
+
+    def _store(self, store: Store, batch: DataFrame, load_id: str) -> None:
+        """Buckets remember the last load that they include, so none counts twice."""
         table = self.table(store)
-        batch = self.buckets(bronze).withColumn("load_id", F.lit(load_id))
-        if table.open() is None:
+        if not table.is_loaded():
             table.overwrite(batch)
             return
         batch = store.work_table(f"{self.name}_batch", batch)
         before = table.rows_like(batch)
-        if not before.where(F.col("load_id") == load_id).isEmpty():
-            return
+        if before.where(F.col("load_id") == load_id).isEmpty():
+            totals = self._totals(before.unionByName(batch)).withColumn("load_id", F.lit(load_id))
+            table.upsert(store.work_table(f"{self.name}_totals", totals))
+
+    def _totals(self, parts: DataFrame) -> DataFrame:
         located = (*self.key, "period")
-        measures = batch.drop(*located, "load_id").dtypes
-        totals = before.unionByName(batch).groupBy(*located).agg(*map(_merged, measures))
-        totals = totals.withColumn("load_id", F.lit(load_id))
-        table.upsert(store.work_table(f"{self.name}_totals", totals))
+        return parts.groupBy(*located).agg(*map(_merged, parts.drop(*located, "load_id").dtypes))
+
+
+class AppendedRollup(StoredRollup):
+    """A rollup whose table has partial rows for each load, so that a batch reads no old row."""
+
+    def table(self, store: Store) -> KeyedTable:
+        """The writer's handle on the table."""
+        return KeyedTable(store, self.name, (*self.key, "load_id"), ("period", "load_id"))
+
+    def read(self, store: Store) -> DataFrame:
+        """The stored buckets, with their parts added up."""
+        return self._totals(store.read(self.name)).drop("period")
+
+    def compact(self, store: Store) -> None:
+        """Add the parts up for good, except for the newest load, which may yet be repeated."""
+        table = self.table(store)
+        if (parts := table.open()) is not None:
+            is_newest = F.col("load_id") == store.read_note(self._newest).get("load_id", "")
+            totals = self._totals(parts.where(~is_newest)).withColumn("load_id", F.lit("compacted"))
+            table.replace_with(table.stage(totals.unionByName(parts.where(is_newest))))
+
+    def _store(self, store: Store, batch: DataFrame, load_id: str) -> None:
+        table = self.table(store)
+        table.finish_staged_change()
+        store.write_note(self._newest, load_id=load_id)
+        store.write_partitions(self.name, batch, table.partition_by)
+
+    @property
+    def _newest(self) -> str:
+        return f"_progress/{self.name}_newest.json"
 
 
 def _merged(measure: tuple[str, str]) -> Column:
@@ -84,12 +130,15 @@ def _violations_by_origin(bronze: DataFrame, is_history: bool = False) -> DataFr
 VOLUME = StoredRollup("event_volume_5min", rollups.volume_rollup)
 VIOLATIONS = StoredRollup("violations_5min", rollups.violation_rollup)
 AD_FUNNEL = StoredRollup("ad_funnel_5min", rollups.ad_funnel_rollup, ("event_type", "ts"))
-USER_DAYS = StoredRollup(
-    "user_daily_activity", rollups.user_daily_sketches, ("user_id", "ts"), by_day=True
-)
-INGESTED = StoredRollup("ingested_5min", rollups.violation_rollup)
+USER_DAYS = AppendedRollup("user_daily_activity", rollups.user_daily_sketches, ("user_id", "ts"))
+HOT_ROLLUPS = (VOLUME, VIOLATIONS, USER_DAYS, AD_FUNNEL)
+
 ON_TIME_VOLUME = StoredRollup("on_time_volume_5min", rollups.volume_rollup)
-BACKFILLED = StoredRollup("backfilled_violations_5min", _violations_by_origin)
+BACKFILLED = StoredRollup(
+    "backfilled_violations_5min",
+    _violations_by_origin,
+    aggregate_history=lambda history: _violations_by_origin(history, is_history=True),
+)
 
 
 def maintain_rollup(
@@ -123,13 +172,15 @@ def accumulate_rollup(
 
 
 def backfill_and_follow(
-    history: DataFrame, live: DataFrame, store: Store, every: timedelta | None = None
+    history: DataFrame,
+    live: DataFrame,
+    store: Store,
+    rollup: StoredRollup = BACKFILLED,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Fill ``BACKFILLED`` from stored events unless that was done before, then follow a stream."""
-    if BACKFILLED.table(store).open() is None:
-        from_history = StoredRollup(BACKFILLED.name, lambda df: _violations_by_origin(df, True))
-        from_history.add(store, history, "backfill")
-    return accumulate_rollup(live, store, BACKFILLED, every)
+    """Fill a rollup from stored events unless that was done before, then follow a stream."""
+    rollup.backfill(store, history)
+    return accumulate_rollup(live, store, rollup, every)
 
 
 def maintain_on_time_volume(

@@ -1,6 +1,5 @@
 """Starting and watching streams whose batches are applied to stored tables."""
 
-import json
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -79,6 +78,6 @@ def await_stream(query: StreamingQuery, store: Store, name: str) -> None:
     note = f"_reports/{name}_health.json"
     try:
         while not query.awaitTermination(60):
-            store.write_note(note, json.dumps(stream_health(query)))
+            store.write_note(note, **stream_health(query))
     finally:
-        store.write_note(note, json.dumps(stream_health(query)))
+        store.write_note(note, **stream_health(query))
