@@ -16,6 +16,7 @@ from viewtrail.llm.expressions import let
 from viewtrail.llm.staging import stage
 from viewtrail.llm.urls import canonical_url
 from viewtrail.operators.ordering import OrderedRows
+from viewtrail.operators.reports import stack
 
 RECORD_SCHEMA = (
     "record_id string, warc_type string, profile string, target_uri string, warc_date timestamp, "
@@ -64,7 +65,7 @@ def resolve_revisits(records: DataFrame, revisits_per_task: int = 10_000) -> Dat
     """
     is_full = F.expr("warc_type = 'response' AND status = 200 AND truncated IS NULL")
     is_revisit = F.expr("warc_type = 'revisit' AND endswith(profile, '/server-not-modified')")
-    capture = F.struct("record_id", F.xxhash64(*_METADATA).alias("hash")).alias("capture")
+    capture = F.concat_ws(":", "record_id", F.xxhash64(*_METADATA)).alias("capture")
     index = records.where(is_full | is_revisit).select(
         *_METADATA,
         capture,
@@ -103,9 +104,10 @@ def _name(field: Column) -> Column:
 def _with_originals(index: DataFrame) -> DataFrame:
     """The revisits, each with its ``original`` and its ``number`` among its URL's records."""
     is_placed = F.col("url").isNotNull() & F.col("warc_date").isNotNull()
-    response = F.when(F.col("is_full"), F.struct("capture", *_METADATA[2:]))
+    response = F.when(F.col("is_full"), F.struct("capture", *_METADATA))
+    order = ["warc_date", "is_full", "record_id", "capture"]
     matched = (
-        OrderedRows.of(index.where(is_placed), ["url"], ["warc_date", "is_full", "capture"])
+        OrderedRows.of(index.where(is_placed), ["url"], order)
         .carry_forward(original=response)
         .running_totals(number=F.lit(1))
         .frame()
@@ -143,7 +145,7 @@ def _judge(revisits: DataFrame, revisits_per_task: int) -> DataFrame:
         "record_id",
         "url",
         "warc_date",
-        F.col("original.capture.record_id").alias("original_id"),
+        F.col("original.record_id").alias("original_id"),
         F.col("original.warc_date").alias("original_date"),
         outcome.alias("outcome"),
         *(F.when(F.col("agree"), value).alias(name) for name, value in restored.items()),
@@ -152,11 +154,17 @@ def _judge(revisits: DataFrame, revisits_per_task: int) -> DataFrame:
 
 
 def _with_payloads(judged: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A URL's first share of revisits meets the payloads directly, and later ones get a copy."""
     resolved = judged.where("outcome = 'resolved'")
+    first, later = resolved.where("share = 0"), resolved.where("share > 0")
     distinct = payloads.repartition("capture").dropDuplicates(["capture"])
-    dealt = resolved.select("capture", "share").distinct().join(distinct, "capture")
     # With the two as separate keys, Spark could keep the payloads' partitioning by capture alone.
     key = F.struct("capture", "share")
-    dealt = dealt.select(key.alias("key"), "payload")
-    filled = resolved.join(dealt, key == F.col("key")).drop("key")
-    return filled.unionByName(judged.where("outcome != 'resolved'"), allowMissingColumns=True)
+    copies = later.select("capture", key.alias("key")).distinct().join(distinct, "capture")
+    return stack(
+        [
+            judged.where("outcome != 'resolved'"),
+            first.join(distinct, "capture"),
+            later.join(copies.drop("capture"), key == F.col("key")).drop("key"),
+        ]
+    )
