@@ -5,13 +5,16 @@ import random
 import re
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, run_sql
 from tests.llm.corpus import as_docs, odd_rows, ordered, prose, tuples
 from viewtrail.llm import exact_duplicates, queries
-from viewtrail.llm.exact_duplicates import ContentTable, drop_exact_duplicates, find_exact_duplicates
+from viewtrail.llm.exact_duplicates import (
+    ContentTable,
+    drop_exact_duplicates,
+    find_exact_duplicates,
+)
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
@@ -43,7 +46,9 @@ def test_buckets_that_overflow_are_partitioned_again_even_if_all_hashes_collide(
     texts = [prose(rng, 20) for _ in range(8)]
     rows = list(enumerate(rng.choices(texts, weights=[9, *[1] * 7], k=150)))
     records = exact_duplicates._records
-    monkeypatch.setattr(exact_duplicates, "_records", lambda d: records(d).withColumn("code", F.lit(5)))
+    monkeypatch.setattr(
+        exact_duplicates, "_records", lambda d: records(d).withColumn("code", F.lit(5))
+    )
     monkeypatch.setattr(exact_duplicates, "_SLICE_BYTES", 500)
     found = find_exact_duplicates(as_docs(spark, rows), table_bytes=900)
     assert tuples(found, *COLUMNS) == brute_force(rows)
@@ -52,18 +57,23 @@ def test_buckets_that_overflow_are_partitioned_again_even_if_all_hashes_collide(
 def test_one_row_stays_where_ids_are_null_or_repeated(spark):
     docs = as_docs(spark, [(None, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c")])
     kept = find_exact_duplicates(docs).where("kept")
-    assert tuples(kept, "doc_id", "keep_id", "group_size") == [(2, 2, 1), (2, 2, 3), (None, None, 2)]
+    assert tuples(kept, "doc_id", "keep_id", "group_size") == [
+        (2, 2, 1),
+        (2, 2, 3),
+        (None, None, 2),
+    ]
     rest = drop_exact_duplicates(docs)
     assert rest.dtypes == docs.dtypes
-    assert tuples(rest, "text", "doc_id", "key") == [(t, n, "mine") for t, n in zip("abc", (2, 2, None))]
+    assert tuples(rest, "text", "doc_id", "key") == [
+        (t, n, "mine") for t, n in zip("abc", (2, 2, None))
+    ]
 
 
 def test_no_documents(spark):
     assert find_exact_duplicates(as_docs(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
-def test_the_query_matches_its_sql(spark, data_root, scale):
-    folder = str(data_root / scale)
+def test_the_query_matches_its_sql(spark, data_root):
+    folder = str(data_root / "sf0.01")
     expected = run_sql(queries.EXACT_DUPLICATE_GROUPS_SQL, folder)
     assert_same(queries.exact_duplicate_groups(spark, folder), expected)

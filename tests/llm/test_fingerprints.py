@@ -44,7 +44,9 @@ def test_edits_are_located_and_leave_the_other_sections_alone(spark):
     old = [f"paragraph {n}" for n in range(200)]
     new = ["a new start", *old[:120], "changed", *old[121:]]
     before = fingerprint_documents(as_docs(spark, [(1, "\n".join(old)), (2, "same"), (3, "gone")]))
-    after = fingerprint_documents(as_docs(spark, [(1, "\n".join(new)), (2, "same"), (None, "same")]))
+    after = fingerprint_documents(
+        as_docs(spark, [(1, "\n".join(new)), (2, "same"), (None, "same")])
+    )
     assert tuples(locate_edits(before, after), "doc_id", "change", "paragraph", "n_chars") == [
         (1, "added", 0, 11),
         (1, "added", 121, 7),
@@ -52,7 +54,9 @@ def test_edits_are_located_and_leave_the_other_sections_alone(spark):
         (3, "removed", 0, 4),
         (None, "added", 0, 4),
     ]
-    hashes = (set(t.where("doc_id = 1").select("tree.sections.hash").first()[0]) for t in (after, before))
+    hashes = (
+        set(t.where("doc_id = 1").select("tree.sections.hash").first()[0]) for t in (after, before)
+    )
     assert len(set.difference(*hashes)) <= 3
 
 

@@ -30,7 +30,9 @@ def brute_force_targets(sizes: dict) -> dict:
 
 
 def assert_meets_targets(mix: list, rows: list[tuple]) -> None:
-    expected = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, source in rows]
+    expected = [
+        (doc_id, source, len((text or "").encode().split())) for doc_id, text, source in rows
+    ]
     assert ordered((row.doc_id, row.source, row.size) for row in mix) == ordered(expected)
     by_source = defaultdict(list)
     for row in mix:
@@ -49,18 +51,27 @@ def rows() -> list[tuple]:
     rng = random.Random(4)
     plain = [(100 + n, prose(rng, rng.randrange(60))) for n in range(300)]
     sourced = [(*row, rng.choice(["a", "a", "a", "B", "é", None])) for row in odd_rows() + plain]
-    return [*sourced, (None, "no id", "tiny"), *[(7, "said twice", "tiny")] * 2, (8, None, "silent")]
+    return [
+        *sourced,
+        (None, "no id", "tiny"),
+        *[(7, "said twice", "tiny")] * 2,
+        (8, None, "silent"),
+    ]
 
 
 def test_odd_rows_meet_their_targets_whatever_their_order(spark, rows):
-    docs, turned = as_docs(spark, rows, "source string"), as_docs(spark, rows[::-1], "source string")
+    docs, turned = as_docs(spark, rows, "source string"), as_docs(
+        spark, rows[::-1], "source string"
+    )
     mix = mix_sources(docs, cyclic_weights(docs), SMALL_SHARDS)
     assert_meets_targets(mix.collect(), rows)
     places = tuples(mix.select("doc_id", F.inline("places")), "shard", "position", "doc_id")
     sizes = Counter(shard for shard, *_ in places)
     assert {place[:2] for place in places} == {(s, n) for s in sizes for n in range(sizes[s])}
     again = mix_sources(turned.repartition(5), cyclic_weights(turned), SMALL_SHARDS)
-    assert tuples(again.select("doc_id", F.inline("places")), "shard", "position", "doc_id") == places
+    assert tuples(
+        again.select("doc_id", F.inline("places")), "shard", "position", "doc_id"
+    ) == places
 
     mixed = mixed_documents(docs, mix)
     assert mixed.dtypes == docs.dtypes
@@ -69,7 +80,9 @@ def test_odd_rows_meet_their_targets_whatever_their_order(spark, rows):
 
 def test_sources_without_a_positive_weight_are_not_drawn(spark):
     docs = as_docs(spark, [(n, "a b", source) for n, source in enumerate("wxyz")], "source string")
-    weights = spark.createDataFrame([("w", 1.0), ("x", -1.0), ("y", None)], "source string, weight double")
+    weights = spark.createDataFrame(
+        [("w", 1.0), ("x", -1.0), ("y", None)], "source string, weight double"
+    )
     mix = mix_sources(docs, weights)
     assert tuples(mix, "source", "taken") == [("w", 6), ("x", 0), ("y", 0), ("z", 0)]
 

@@ -37,7 +37,9 @@ def family(rng: random.Random, size: int) -> list[str]:
     """Versions of one text with up to two words changed; some pairs are linked and some not."""
     base = prose(rng, 120).split()
     changed = (rng.sample(range(120), rng.randrange(3)) for _ in range(size))
-    return [" ".join(f"{word}!" if n in at else word for n, word in enumerate(base)) for at in changed]
+    return [
+        " ".join(f"{word}!" if n in at else word for n, word in enumerate(base)) for at in changed
+    ]
 
 
 def test_bands_are_chosen_for_the_recall_and_deliver_it():
@@ -55,14 +57,21 @@ def test_odd_texts_and_a_chain_right_at_the_threshold(spark):
     counts = {60: 68, 61: 84, 62: 104, 63: 130}
     rows = [*odd_rows(), *((n, " ".join(map(str, range(words)))) for n, words in counts.items())]
     expected = brute_force(rows)
-    assert [row[1:3] for row in expected if row[0] in counts] == [(60, 1), (60, 2), (60, 1), (63, 0)]
+    assert [row[1:3] for row in expected if row[0] in counts] == [
+        (60, 1),
+        (60, 2),
+        (60, 1),
+        (63, 0),
+    ]
     assert tuples(find_near_duplicates(as_docs(spark, rows)), *COLUMNS) == expected
 
 
 def test_large_buckets_are_tiled_without_losing_or_repeating_a_link(awkward_spark):
     rng = random.Random(5)
     rows = list(enumerate(rng.sample(family(rng, 90) + family(rng, 10), 100)))
-    docs, settings, expected = as_docs(awkward_spark, rows), JoinSettings(block_texts=12), brute_force(rows)
+    docs, settings, expected = as_docs(
+        awkward_spark, rows
+    ), JoinSettings(block_texts=12), brute_force(rows)
     assert tuples(find_near_duplicates(docs, settings), *COLUMNS) == expected
     kept = ordered((doc_id,) for doc_id, *_, is_kept in expected if is_kept)
     assert tuples(drop_near_duplicates(docs, settings), "doc_id") == kept
@@ -82,7 +91,9 @@ def test_no_documents(spark):
 def test_a_long_path_becomes_one_star(awkward_spark, store):
     path = random.Random(6).sample(range(24), 24)
     edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(31, 30)]
-    stars = connected_components(awkward_spark.createDataFrame(edges, "node long, parent long"), store)
+    stars = connected_components(
+        awkward_spark.createDataFrame(edges, "node long, parent long"), store
+    )
     assert sorted(stars.collect()) == [*((node, 0) for node in range(1, 24)), (31, 30)]
 
 

@@ -45,7 +45,11 @@ def count_sequences(places, capacity: int) -> int:
 
 def planned_sequences(histogram: dict[int, int], capacity: int, **options) -> int:
     places = [
-        (slot.first_sequence + n // slot.per_sequence, slot.first_offset + n % slot.per_sequence * slot.length, slot.length)
+        (
+            slot.first_sequence + n // slot.per_sequence,
+            slot.first_offset + n % slot.per_sequence * slot.length,
+            slot.length,
+        )
         for slot in plan_packing(histogram, capacity, **options)
         for n in range(slot.end_rank - slot.first_rank)
     ]
@@ -54,7 +58,9 @@ def planned_sequences(histogram: dict[int, int], capacity: int, **options) -> in
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 50), st.integers(1, 40)), st.integers(1, 20), st.floats(0, 0.6))
+@given(
+    st.dictionaries(st.integers(1, 50), st.integers(1, 40)), st.integers(1, 20), st.floats(0, 0.6)
+)
 def test_every_piece_gets_one_place(histogram, groups, small_share):
     planned_sequences(histogram, 50, groups=groups, small_share=small_share)
 
@@ -91,7 +97,9 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark):
     packed = pack_documents(as_docs(spark, rows), FILE, capacity=64, keep_ids=True)
     sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     read_back = (
-        (*row[:5], sequences[row.sequence_id][row.offset :][: row.length]) for row in packed.collect()
+        (
+            *row[:5], sequences[row.sequence_id][row.offset :][: row.length]
+        ) for row in packed.collect()
     )
     assert ordered(read_back) == ordered(expected_pieces(rows, 64))
     count_sequences(tuples(packed, "sequence_id", "offset", "length"), 64)
@@ -105,6 +113,8 @@ def test_realistic_documents(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = tuples(queries.read_documents(spark, folder), "doc_id", "text")
     packed = queries.packed_sequences(spark, folder).collect()
-    assert ordered(row[:5] for row in packed) == ordered(row[:5] for row in expected_pieces(rows, 2048))
+    assert ordered(row[:5] for row in packed) == ordered(
+        row[:5] for row in expected_pieces(rows, 2048)
+    )
     used = count_sequences([(row.sequence_id, row.offset, row.length) for row in packed], 2048)
     assert used <= math.ceil(sum(row.length for row in packed) / 2048) + 1

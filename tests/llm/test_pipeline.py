@@ -25,7 +25,9 @@ def corpus_dir(data_root, tmp_path) -> str:
     source = data_root / "sf0.01"
     docs, labels = (pq.read_table(source / f"{name}.parquet") for name in ("documents", "labels"))
     good = {row["doc_id"] for row in labels.to_pylist() if row["quality"] and not row["toxic"]}
-    original = next(row for row in docs.to_pylist() if row["doc_id"] in good and row["n_chars"] > 2000)
+    original = next(
+        row for row in docs.to_pylist() if row["doc_id"] in good and row["n_chars"] > 2000
+    )
     texts = {
         JUNK: "BUY!! NOW!! " * 50,
         EXACT_COPY: original["text"].replace(" ", "  "),
@@ -33,7 +35,9 @@ def corpus_dir(data_root, tmp_path) -> str:
         5003: None,
     }
     added = [original | {"doc_id": doc_id, "text": text} for doc_id, text in texts.items()]
-    return write_corpus(tmp_path, source, pa.concat_tables([docs, pa.Table.from_pylist(added, docs.schema)]))
+    return write_corpus(
+        tmp_path, source, pa.concat_tables([docs, pa.Table.from_pylist(added, docs.schema)])
+    )
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):

@@ -16,7 +16,9 @@ RATINGS = "doc_id long, grade int"
 def test_the_weight_and_thresholds_of_a_known_model_are_recovered():
     rng = np.random.default_rng(0)
     values = rng.exponential(1, 20_000)
-    ratings = np.array([1, 2, 3, 5])[np.digitize(2 * values + rng.logistic(size=20_000), [0.5, 2, 4])]
+    ratings = np.array([1, 2, 3, 5])[
+        np.digitize(2 * values + rng.logistic(size=20_000), [0.5, 2, 4])
+    ]
     features = SparseRows(20_000, np.arange(20_000), np.zeros(20_000, int), values)
     model = fit_ordinal(features, ratings, n_features=2, penalty=0.0)
     assert model.weights == pytest.approx([2, 0], abs=0.1)
@@ -50,7 +52,9 @@ def test_held_out_documents(spark, data_root):
 
 def test_grades_need_only_the_flags_that_decide_them(spark):
     flags = [(0, 0, None), (1, 1, 1), (2, 1, 0), (3, 1, None), (4, None, 0)]
-    grades = quality.grades_from_labels(spark.createDataFrame(flags, "doc_id long, quality int, toxic int"))
+    grades = quality.grades_from_labels(
+        spark.createDataFrame(flags, "doc_id long, quality int, toxic int")
+    )
     assert [grade for _, grade in tuples(grades, "doc_id", "grade")] == [0, 1, 2, None, None]
 
 

@@ -36,7 +36,9 @@ def found(result) -> list[tuple]:
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.text("ab\x00", min_size=8, max_size=60), min_size=1, max_size=6), st.integers(1, 8))
+@given(
+    st.lists(st.text("ab\x00", min_size=8, max_size=60), min_size=1, max_size=6), st.integers(1, 8)
+)
 def test_dictionary_and_parse_combine_into_the_order_of_all_windows(texts, width):
     parsing = Parsing(width, depth=8)
     columns = {"doc_id": range(len(texts)), "start": [0] * len(texts), "text": as_binary(texts)}
@@ -52,7 +54,9 @@ def test_dictionary_and_parse_combine_into_the_order_of_all_windows(texts, width
         assert windows == sorted(windows)
         places += starts
         distinct += [window for window, new in zip(windows, order.differs_from_previous) if new]
-    assert sorted(places) == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - 7)]
+    assert sorted(places) == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - 7)
+    ]
     assert sorted(distinct) == sorted({texts[doc][start : start + 8] for doc, start in places})
 
 
@@ -68,7 +72,9 @@ def test_crowded_triggers_cut_texts_and_several_shuffles_change_nothing(spark, m
     rng = random.Random(3)
     lines = [prose(rng, words) for words in (5, 12, 40)]
     rows = [(n, f"{prose(rng, 20)} {rng.choice(lines)} {prose(rng, 20)}") for n in range(120)]
-    limits = SearchLimits(piece_bytes=150, bucket_phrases=200, trigger_phrases=4, census_step=2, fan_out=3)
+    limits = SearchLimits(
+        piece_bytes=150, bucket_phrases=200, trigger_phrases=4, census_step=2, fan_out=3
+    )
     widths, search = [], repeats._search
     monkeypatch.setattr(repeats, "_search", lambda *a: widths.append(a[1].width) or search(*a))
     assert found(remove_repeats(as_docs(spark, rows), limits=limits)) == brute_force(rows)

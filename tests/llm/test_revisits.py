@@ -29,7 +29,9 @@ def revisit(name, url, day, headers=TAG, **fields) -> dict:
 
 
 def resolve(spark, records: list[dict], **options):
-    clashing = (f"1 AS {name}" for name in ("url", "original", "capture", "outcome", "share", "key"))
+    clashing = (
+        f"1 AS {name}" for name in ("url", "original", "capture", "outcome", "share", "key")
+    )
     table = spark.createDataFrame(records, RECORD_SCHEMA).selectExpr("*", *clashing)
     return resolve_revisits(table, **options)
 
@@ -61,12 +63,21 @@ def test_validators_decide_the_outcome(spark):
         (TAG, DATE, "unverified"),
         (None, [None, (None, None)], "unverified"),
     ]
-    records = [response("r", "http://d/", 0, payload_digest="x"), revisit("d", "http://d/", 1, payload_digest="y")]
+    records = [
+        response("r", "http://d/", 0, payload_digest="x"),
+        revisit("d", "http://d/", 1, payload_digest="y"),
+    ]
     for n, (stored, fresh, _) in enumerate(cases):
-        records += [response("r", f"http://{n}/", 0, stored), revisit(str(n), f"http://{n}", 1, fresh)]
+        records += [
+            response("r", f"http://{n}/", 0, stored),
+            revisit(str(n), f"http://{n}", 1, fresh),
+        ]
     found = resolve(spark, records).withColumn("payload", F.isnotnull("payload"))
     expected = [(str(n), outcome, outcome == "resolved") for n, (*_, outcome) in enumerate(cases)]
-    assert tuples(found, "record_id", "outcome", "payload") == [*expected, ("d", "validator_mismatch", False)]
+    assert tuples(found, "record_id", "outcome", "payload") == [
+        *expected,
+        ("d", "validator_mismatch", False),
+    ]
 
 
 def test_only_earlier_full_responses_are_originals(spark):
@@ -95,20 +106,34 @@ def test_only_earlier_full_responses_are_originals(spark):
 
 
 def test_a_304_updates_only_the_headers_that_it_may(spark):
-    stored = [*TAG, ("Content-Length", "9"), ("Set-Cookie", "a"), ("set-cookie", "b"), ("Vary", "x")]
+    stored = [
+        *TAG,
+        ("Content-Length", "9"),
+        ("Set-Cookie", "a"),
+        ("set-cookie", "b"),
+        ("Vary", "x"),
+    ]
     framing = [("content-length", "0"), ("Connection", "close, X-Hop"), ("x-hop", "1")]
     fresh = [*TAG, *framing, ("SET-COOKIE", "c"), ("Age", "5")]
     records = [response("r", "http://a/", 0, stored), revisit("v", "http://a/", 1, fresh)]
     (row,) = resolve(spark, records).collect()
     assert row.status == 200
-    assert row.headers == [("Content-Length", "9"), ("Vary", "x"), *TAG, ("SET-COOKIE", "c"), ("Age", "5")]
+    assert row.headers == [
+        ("Content-Length", "9"),
+        ("Vary", "x"),
+        *TAG,
+        ("SET-COOKIE", "c"),
+        ("Age", "5"),
+    ]
 
 
 def test_a_hot_url_against_a_search_of_all_responses(awkward_spark):
     rng = random.Random(7)
     urls = rng.choices(["http://hot/", "http://b/", "http://c/"], [8, 1, 1], k=300)
     visits = [(f"{n:03}", url, rng.randrange(60)) for n, url in enumerate(urls)]
-    records = [response(*visit) for visit in visits[:20]] + [revisit(*visit) for visit in visits[20:]]
+    records = [response(*visit) for visit in visits[:20]] + [
+        revisit(*visit) for visit in visits[20:]
+    ]
     expected = []
     for name, url, day in visits[20:]:
         earlier = [(d, f"body of {n}".encode()) for n, u, d in visits[:20] if u == url and d < day]

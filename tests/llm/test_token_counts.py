@@ -14,7 +14,9 @@ from viewtrail.llm.transducer import Transducer, count_tokens
 
 FILE = tokenizer_path(queries.COUNTING_TOKENIZER)
 COLUMNS = ("doc_id", "n_bytes", "n_tokens", "over_limit")
-TRICKY = st.lists(st.sampled_from([*"'''strevmldS  \n\t!-1é中😀\xa0\x1c\x85", "the", "ll"])).map("".join)
+TRICKY = st.lists(
+    st.sampled_from([*"'''strevmldS  \n\t!-1é中😀\xa0\x1c\x85", "the", "ll"])
+).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_one_piece_that_spans_many_chunks(transducer, library, unit):
 def test_odd_rows(spark, library):
     limits = [(70, " a" * 512), (71, " a" * 513), (72, "a <|endoftext|><|endoftext|> <|endoftext|")]
     rows = [*odd_rows(), *limits, (None, "no id"), (7, "twice"), (7, "twice")]
-    assert tuples(token_counts(as_docs(spark, rows), FILE), *COLUMNS) == expected_rows(rows, library)
+    assert tuples(
+        token_counts(as_docs(spark, rows), FILE), *COLUMNS
+    ) == expected_rows(rows, library)
     assert token_counts(as_docs(spark, []), FILE).count() == 0
 
 
@@ -66,4 +70,6 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_realistic_documents(spark, data_root, library):
     folder = str(data_root / "sf0.001")
     rows = tuples(queries.read_documents(spark, folder), "doc_id", "text")
-    assert tuples(queries.document_token_counts(spark, folder), *COLUMNS) == expected_rows(rows, library)
+    assert tuples(
+        queries.document_token_counts(spark, folder), *COLUMNS
+    ) == expected_rows(rows, library)

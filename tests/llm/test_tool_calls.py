@@ -26,7 +26,9 @@ TOOLS = {
     },
 }
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    st.none() | st.booleans() | st.integers() | st.floats(
+        allow_nan=False, allow_infinity=False
+    ) | st.text(),
     lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner),
     max_leaves=10,
 )
@@ -60,11 +62,21 @@ def test_canonical_text_keeps_the_value_and_forgets_its_spelling(value):
 
 def test_numbers_have_one_spelling_and_all_their_digits():
     text = "[1.0, 1e2, -0.0, 0.0000010, 1E-7, 12e20, 12345678901234567891, -2.50]"
-    assert canonical_json(parse_json(text)) == "[1,100,0,0.000001,1e-7,1.2e+21,12345678901234567891,-2.5]"
+    assert canonical_json(
+        parse_json(text)
+    ) == "[1,100,0,0.000001,1e-7,1.2e+21,12345678901234567891,-2.5]"
 
 
 @pytest.mark.parametrize(
-    "text", ['{"a":1,"a":2}', "NaN", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 10**5, "1e" + "9" * 30, "{} x"], ids=len
+    "text", [
+        '{"a":1,"a":2}',
+        "NaN",
+        '"\\ud800"',
+        "[" * 200 + "]" * 200,
+        "[" * 10**5,
+        "1e" + "9" * 30,
+        "{} x",
+    ], ids=len
 )
 def test_doubtful_json_is_refused(text):
     with pytest.raises(ValueError):
@@ -93,7 +105,12 @@ def test_a_rule_that_would_be_ignored_is_refused():
 
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     plan = asks(1, call("b", "a"), call("a", tool="find", arguments='{ "q": "\\u00e9", "n": 2.0 }'))
-    messages = [answers(3, "a", "A"), answers(2, "b", "B"), plan, (1, 0, "user", 'say "hi"', None, None)]
+    messages = [
+        answers(3, "a", "A"),
+        answers(2, "b", "B"),
+        plan,
+        (1, 0, "user", 'say "hi"', None, None),
+    ]
     items = link(spark, messages)
     assert [(item.position, item.problems) for item in items] == [(n, []) for n in range(6)]
     assert [item.json for item in items] == [
@@ -109,7 +126,11 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
 def test_every_defect_is_named_and_no_item_is_lost(spark):
     messages = [
         answers(0, "early"),
-        *[asks(1, call("loop", "loop"), None, call("early", "future", None), call(None, tool=None))] * 2,
+        *[
+            asks(
+                1, call("loop", "loop"), None, call("early", "future", None), call(None, tool=None)
+            )
+        ] * 2,
         asks(2, call("future", "early", arguments="{cut"), call("early", tool="find")),
         answers(3, "future"),
         answers(4, "future", "x" * 10**6),
@@ -118,7 +139,8 @@ def test_every_defect_is_named_and_no_item_is_lost(spark):
         answers(6, "loop", chat=2),
         (None,) * 6,
     ]
-    assert [(item.conv_id, item.kind, item.call_id, *item.problems) for item in link(spark, messages)] == [
+    items = link(spark, messages)
+    assert [(item.conv_id, item.kind, item.call_id, *item.problems) for item in items] == [
         (None, "message", None),
         (1, "message", None),
         (1, "call", "early", "unmet_dependency"),

@@ -5,6 +5,7 @@ configuration per size, and asks a knapsack problem for the next one to bring in
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _TOLERANCE = 1e-9
 _RELATIVE_GAP = 1e-4
@@ -49,7 +50,7 @@ def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     no_room = np.full(capacity, -np.inf)
     tables = [np.append(no_room, np.zeros(capacity + 1))]
     while len(tables) < most_items:
-        shifted = np.lib.stride_tricks.sliding_window_view(tables[-1], capacity + 1)[capacity - sizes]
+        shifted = sliding_window_view(tables[-1], capacity + 1)[capacity - sizes]
         shifted += prices[:, None]
         tables.append(np.append(no_room, shifted.max(axis=0)))
 

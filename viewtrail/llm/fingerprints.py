@@ -35,7 +35,9 @@ def merkle_tree(text: Column, section_paragraphs: int = SECTION_PARAGRAPHS) -> C
     return let(let(leaves, lambda found: _sections(found, section_paragraphs)), root)
 
 
-def fingerprint_documents(docs: DataFrame, section_paragraphs: int = SECTION_PARAGRAPHS) -> DataFrame:
+def fingerprint_documents(
+    docs: DataFrame, section_paragraphs: int = SECTION_PARAGRAPHS
+) -> DataFrame:
     """``doc_id`` and the :func:`merkle_tree` as ``tree`` for every row, whatever its id."""
     tree = merkle_tree(documents.text(), section_paragraphs)
     return docs.select(documents.doc_id(), tree.alias("tree"))

@@ -24,7 +24,7 @@ _TYPES = {
 
 def _has_type(value: Any, names: str | list[str]) -> bool:
     return any(
-        isinstance(value, _TYPES[name]) and (name != "integer" or value == value.to_integral_value())
+        isinstance(value, _TYPES[name]) and (name != "integer" or value == value.to_integral())
         for name in ([names] if isinstance(names, str) else names)
     )
 

@@ -35,7 +35,9 @@ class MixSettings:
     seed: int = 0
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
+) -> DataFrame:
     """Decide how often, and where, each document appears in the mix.
 
     ``docs`` also needs a ``source``, and ``weights`` gives the ``weight`` of each ``source``.
@@ -69,7 +71,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = Mix
         lined_up = lookup_join(lined_up, sources, ["source_key"], is_hot, "inner")
     lined_up = materialize(lined_up)
 
-    places = _places(_copies(lined_up, settings), _shards(sources, total_blocks, settings), settings)
+    places = _places(
+        _copies(lined_up, settings), _shards(sources, total_blocks, settings), settings
+    )
     own_places = F.coalesce("places", F.array())
     return lined_up.join(places, "row", "left").select(
         "doc_id",
@@ -161,7 +165,9 @@ def _shards(sources: DataFrame, total_blocks: int, settings: MixSettings) -> Dat
 def _places(copies: DataFrame, shards: DataFrame, settings: MixSettings) -> DataFrame:
     """Shuffle each shard, and gather the places of each ``row``."""
     in_stream = ("source_number", "repeat", "start")
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(settings.seed), *in_stream), *in_stream)
+    shuffled = Window.partitionBy("shard").orderBy(
+        F.xxhash64(F.lit(settings.seed), *in_stream), *in_stream
+    )
     return (
         copies.join(shards, ["source_number", "slot"])
         .withColumn("position", F.row_number().over(shuffled) - 1)

@@ -24,6 +24,7 @@ from viewtrail.operators.skew import hot_keys, lookup_join, shuffle_partitions
 from viewtrail.sources.store import Store
 
 _TILE = ("band", "bucket", "low_block", "high_block")
+_REPORT_SCHEMA = "node long, parent long, links long"
 _SLICE_BYTES = 1 << 19
 _TILES_PER_BATCH = 256
 
@@ -141,11 +142,14 @@ def _tiles(docs: DataFrame, texts: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    dealt = tiles.repartition(shuffle_partitions(tiles), *_TILE).sortWithinPartitions(*_TILE, "node")
-    return map_batches(dealt, _link_tiles, "node long, parent long, links long", settings=settings)
+    dealt = tiles.repartition(shuffle_partitions(tiles), *_TILE)
+    grouped = dealt.sortWithinPartitions(*_TILE, "node")
+    return map_batches(grouped, _link_tiles, _REPORT_SCHEMA, settings=settings)
 
 
-def _verdicts(signed: DataFrame, texts: DataFrame, found: DataFrame, classes: DataFrame) -> DataFrame:
+def _verdicts(
+    signed: DataFrame, texts: DataFrame, found: DataFrame, classes: DataFrame
+) -> DataFrame:
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     per_text = (
         texts.join(links, "node", "left")
@@ -193,7 +197,8 @@ def _link_tile(tile: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBatch |
 
     links = np.bincount(ones, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
     parents = tile["node"].take(_lowest_connected(ones, others, len(tile)))
-    return pa.record_batch({"node": tile["node"], "parent": parents, "links": links}).filter(links > 0)
+    report = pa.record_batch({"node": tile["node"], "parent": parents, "links": links})
+    return report.filter(links > 0)
 
 
 def _lowest_connected(ones: np.ndarray, others: np.ndarray, n_nodes: int) -> np.ndarray:

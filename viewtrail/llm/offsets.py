@@ -24,7 +24,8 @@ def with_offsets(
 
     earlier = (Window.unboundedPreceding, -1)
     earlier_buckets = Window.partitionBy(key).orderBy("_bucket").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(key, "_bucket").orderBy(place, *identity).rowsBetween(*earlier)
+    same_bucket = Window.partitionBy(key, "_bucket")
+    earlier_rows = same_bucket.orderBy(place, *identity).rowsBetween(*earlier)
     bases = (
         bucketed.groupBy(key, "_bucket")
         .agg(F.sum(amount).alias("total"))

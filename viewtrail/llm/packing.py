@@ -85,7 +85,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(batches: Batches, encoder: PerWorker, capacity: int, end_id: int, keep_ids: bool) -> Batches:
+def _cut(
+    batches: Batches, encoder: PerWorker, capacity: int, end_id: int, keep_ids: bool
+) -> Batches:
     for batch in in_slices(batches, "text", _SLICE_BYTES):
         ids, offsets = encoder.get().encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)

@@ -45,7 +45,7 @@ def as_findings(phrases: pa.RecordBatch, keep_text: bool) -> pa.RecordBatch:
 
 
 def pack(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
-    """One compressed parcel per bucket. Phrases overlap, and as rows would be four times the text."""
+    """One compressed parcel per bucket. As rows, phrases would be four times their text."""
     order = np.argsort(buckets, kind="stable")
     firsts = run_starts(buckets[order])
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
@@ -55,7 +55,8 @@ def pack(rows: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
         with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
             writer.write_batch(rows.take(order[start:end]))
         parcels.append(sink.getvalue().to_pybytes())
-    return pa.record_batch({"bucket": buckets[order[firsts]], "parcel": pa.array(parcels, pa.binary())})
+    columns = {"bucket": buckets[order[firsts]], "parcel": pa.array(parcels, pa.binary())}
+    return pa.record_batch(columns)
 
 
 def unpack(parcels: pa.RecordBatch) -> pa.RecordBatch:

@@ -61,10 +61,11 @@ def parse(texts: pa.RecordBatch, parsing: Parsing) -> pa.RecordBatch:
     fits = ends - starts >= parsing.depth
     starts, ends, owners = starts[fits], ends[fits], owners[fits]
     sizes = triggers[starts] % (1 << _POSITION_BITS) + parsing.width - starts
+    in_document = texts["start"].to_numpy()[owners] + starts - offsets[owners]
     return pa.record_batch(
         {
             "doc_id": texts["doc_id"].take(owners),
-            "start": (texts["start"].to_numpy()[owners] + starts - offsets[owners]).astype(np.int32),
+            "start": in_document.astype(np.int32),
             "size": sizes.astype(np.int16),
             "text": substrings(data, starts, ends - starts),
         }

@@ -59,7 +59,9 @@ def fit_quality_model(
     table = table.sort_by("doc_id")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     rows = owners_of(columns.value_lengths().to_numpy())
-    features = SparseRows(len(table), rows, columns.flatten().to_numpy(), values.flatten().to_numpy())
+    features = SparseRows(
+        len(table), rows, columns.flatten().to_numpy(), values.flatten().to_numpy()
+    )
     return fit_ordinal(features, table["grade"].to_numpy(), 1 << FEATURE_BITS, penalty)
 
 

@@ -70,7 +70,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack_documents(read_documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER))
+    return packing.pack_documents(
+        read_documents(spark, data_dir), tokenizer_path(PACKING_TOKENIZER)
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ def _repeated_spans(pieces: DataFrame, depth: int, limits: SearchLimits, store:
     spans = []
     for width in sorted({math.ceil(depth * share) for share in (0.25, 0.65, 1)}):
         parsing = Parsing(width, depth)
-        census = stage(map_batches(pieces, _sample, "key long", parsing=parsing, limits=limits), store)
+        census = stage(
+            map_batches(pieces, _sample, "key long", parsing=parsing, limits=limits), store
+        )
         n_phrases = census.count() * limits.census_step
         crowded = _crowded_triggers(census.where(F.lit(width < depth)), n_phrases, limits)
         n_buckets = max(n_phrases // limits.bucket_phrases + 1, shuffle_partitions(pieces))
@@ -129,7 +131,9 @@ def _search(
         shares = _gather(parcels, n_buckets, shares=math.ceil(n_buckets / dealer.n_buckets))
         dealer = _Dealer(parsing, finer)
         parcels = map_batches(shares, dealer.deal_again, PARCEL_SCHEMA)
-    return map_batches(_gather(parcels, n_buckets), _search_buckets, FINDINGS_SCHEMA, parsing=parsing)
+    return map_batches(
+        _gather(parcels, n_buckets), _search_buckets, FINDINGS_SCHEMA, parsing=parsing
+    )
 
 
 def _gather(parcels: DataFrame, n_tasks: int, shares: int = 1) -> DataFrame:

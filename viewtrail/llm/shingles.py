@@ -45,7 +45,9 @@ def band_hashes(texts: pa.Array, size: int, banding: Banding) -> np.ndarray:
     """One row per text, with a hash for each band of the MinHashes of its n-grams."""
     data, offsets = flat_bytes(texts)
     words = find_runs(IS_WORD_BYTE[data], offsets)
-    grams, counts = _grams(scramble(span_hashes(data, words.starts, words.ends)), words.counts, size)
+    grams, counts = _grams(
+        scramble(span_hashes(data, words.starts, words.ends)), words.counts, size
+    )
     values, starts = row_hashes(grams).astype(np.uint32), starts_of(counts)
     factors = odd_numbers(banding.bands * banding.rows).astype(np.uint32)
     minima = np.array([np.minimum.reduceat(values * factor, starts) for factor in factors])

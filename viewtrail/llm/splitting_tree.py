@@ -75,7 +75,9 @@ def _children(shard_blocks: int, seed: int) -> Column:
     left_blocks = F.least(blocks, half * shard_blocks)
 
     def halves(drawn: Column) -> Column:
-        left = record(shard=shard, shards=half, blocks=left_blocks, counts=drawn, first_slots=firsts)
+        left = record(
+            shard=shard, shards=half, blocks=left_blocks, counts=drawn, first_slots=firsts
+        )
         right = record(
             shard=shard + half,
             shards=half,
@@ -85,7 +87,9 @@ def _children(shard_blocks: int, seed: int) -> Column:
         )
         return F.array(left, right)
 
-    return let(_draw(F.col("counts"), blocks, left_blocks, F.xxhash64(F.lit(seed), shard, half)), halves)
+    return let(
+        _draw(F.col("counts"), blocks, left_blocks, F.xxhash64(F.lit(seed), shard, half)), halves
+    )
 
 
 def _draw(counts: Column, total: Column, draws: Column, key: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtrail.llm.expressions import let
 
 # Scheme, host with port, path and query; user information and the fragment are left out.
-_PARTS = r"^\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s]+)([^?#]*?)(?:\?([^#]*?))?\s*(?:#|$)"
+_PARTS = r"(?i)^\s*([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s]+)([^?#]*?)(?:\?([^#]*?))?\s*(?:#|$)"
 _DEFAULT_PORT = r"^(http://.*?)\.?(?::80|:)?$|^(https://.*?)\.?(?::443|:)?$"
 # Query parameters that track a visit and don't select content.
 _TRACKING = r"(?i)^(utm_[^=]*|gclid|fbclid)(=|$)"
