@@ -60,7 +60,7 @@ def _hot_path_rows(data_dir: str):
         for row in defined_with_messages(name, data_dir).to_pylist():
             key = (output, row.get("user_id", row.get("event_type")), row["ts"])
             events = row.get("event_count", row.get("total"))
-            sessions = pytest.approx(row.get("session_count"), rel=0.04)
+            sessions = row.get("session_count") and pytest.approx(row["session_count"], rel=0.04)
             yield key, (events, row.get("violations"), sessions)
     for label, run in (("backfill", defined), ("feed", defined_with_messages)):
         for events, violations, _ in rows_of(run("violation_alert_figures", data_dir)):

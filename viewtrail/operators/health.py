@@ -238,11 +238,12 @@ def dashboard_tiles(bronze: DataFrame, rollup: DataFrame) -> DataFrame:
             value.cast("decimal(20,2)").alias("tile_value"),
         ]
 
-    def overall(total: Column | str, part: Column | str) -> Column:
+    def overall(total: Column | str | None, part: Column | str) -> Column:
         return F.when(F.grouping_id() == 1, total).otherwise(part)
 
     rate_or_volume = overall(percent(F.sum("violations"), F.sum("total")), F.sum("total"))
-    by_time = tile(overall("violation_rate_pct", "volume"), utc_minute_label("ts"), rate_or_volume)
+    minute = overall(None, utc_minute_label("ts"))
+    by_time = tile(overall("violation_rate_pct", "volume"), minute, rate_or_volume)
     by_type = tile(overall("total_events", "event_types"), F.col("event_type"), F.count("*"))
     busiest = most_frequent(bronze.where(~is_blank("user_id")), "user_id", 10)
     # Without any event there is no grand total, so these two stand in.
