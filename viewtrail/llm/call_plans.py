@@ -7,34 +7,32 @@ from typing import Any
 
 import pyarrow as pa
 
-from viewtrail.llm.canonical_json import canonical_json, parse_json
+from viewtrail.llm.canonical_json import parse_json
 from viewtrail.llm.json_schema import Schema, violations
 
+Call = dict[str, Any]
+
 STEP_TYPE = pa.struct(
-    dict.fromkeys(("call_id", "name", "arguments"), pa.string())
-    | dict.fromkeys(("depends_on", "needs_earlier", "problems"), pa.list_(pa.string()))
+    {"written_at": pa.int32(), "needs_earlier": pa.list_(pa.string()), "is_blocked": pa.bool_()}
 )
 
 
-def plan_calls(calls: list[dict[str, Any]], tools: Mapping[str, Schema]) -> Iterator[dict[str, Any]]:
+def dependencies(call: Call) -> list[str]:
+    """The distinct ids that a call depends on, in order."""
+    return sorted(set(call["depends_on"] or ()) - {None})
+
+
+def order_calls(calls: list[Call]) -> Iterator[tuple[int, list[str], bool]]:
     """The calls as steps of ``STEP_TYPE``, each after those of them that it depends on.
 
     Calls keep their written order as far as possible. Those in or behind a cycle come last.
     """
     places = {call["id"]: place for place, call in reversed(list(enumerate(calls)))}
-    needs = [sorted(set(call["depends_on"] or ()) - {None}) for call in calls]
+    needs = list(map(dependencies, calls))
     ordered = topological_order([{places[n] for n in names if n in places} for names in needs])
     blocked = set(range(len(calls))).difference(ordered)
     for place in ordered + sorted(blocked):
-        arguments, problems = _check_arguments(calls[place], tools)
-        yield {
-            "call_id": calls[place]["id"],
-            "name": calls[place]["name"],
-            "arguments": arguments,
-            "depends_on": needs[place],
-            "needs_earlier": [name for name in needs[place] if name not in places],
-            "problems": problems + ["dependency_cycle"] * (place in blocked),
-        }
+        yield place, [name for name in needs[place] if name not in places], place in blocked
 
 
 def topological_order(prerequisites: list[set[int]]) -> list[int]:
@@ -54,11 +52,12 @@ def topological_order(prerequisites: list[set[int]]) -> list[int]:
     return ordered
 
 
-def _check_arguments(call: dict[str, Any], tools: Mapping[str, Schema]) -> tuple[str, list[str]]:
+def check_arguments(call: Call, tools: Mapping[str, Schema]) -> tuple[Any, list[str]]:
+    """The value of a call's arguments, or their text if it is malformed, and what is wrong."""
     problems = [] if call["name"] in tools else ["unknown_tool"]
     try:
         value = parse_json(call["arguments"] or "{}")
     except ValueError:
-        return canonical_json(call["arguments"]), [*problems, "malformed_arguments"]
+        return call["arguments"], [*problems, "malformed_arguments"]
     broken = violations(value, tools.get(call["name"], True))
-    return canonical_json(value), [*problems, *(f"invalid_arguments: {rule}" for rule in broken)]
+    return value, [*problems, *(f"invalid_arguments: {rule}" for rule in broken)]

@@ -5,14 +5,14 @@ to a double, since long ids are common among arguments.
 """
 
 import json
+import math
 from decimal import Decimal
+from functools import partial
 from typing import Any, NoReturn
 
 MAX_DEPTH = 100
 
-
-class Verbatim(str):
-    """Text that is canonical JSON already."""
+_ENCODER = json.JSONEncoder(ensure_ascii=False)
 
 
 def parse_json(text: str) -> Any:
@@ -24,29 +24,27 @@ def parse_json(text: str) -> Any:
     numbers = {"parse_float": Decimal, "parse_int": Decimal, "parse_constant": _refuse}
     try:
         value = json.loads(text, object_pairs_hook=_unique_keys, **numbers)
-        canonical_json(value).encode()
+        canonical_json(value, MAX_DEPTH).encode()
     except (RecursionError, ArithmeticError) as error:
         raise ValueError("a value is out of range") from error
     return value
 
 
-def canonical_json(value: Any, depth: int = 0) -> str:
+def canonical_json(value: Any, max_depth: float = math.inf) -> str:
     """No white space, keys in UTF-16 order, the shortest escapes and one spelling per number."""
-    if depth > MAX_DEPTH:
+    if max_depth < 0:
         raise ValueError("the value is nested too deeply")
+    nested = partial(canonical_json, max_depth=max_depth - 1)
     match value:
-        case Verbatim():
-            return value
         case Decimal():
             return _number(value)
         case list():
-            return f"[{','.join(canonical_json(item, depth + 1) for item in value)}]"
+            return "[" + ",".join(map(nested, value)) + "]"
         case dict():
             keys = sorted(value, key=lambda key: key.encode("utf-16-be"))
-            members = (f"{canonical_json(key)}:{canonical_json(value[key], depth + 1)}" for key in keys)
-            return f"{{{','.join(members)}}}"
+            return "{" + ",".join(f"{_ENCODER.encode(k)}:{nested(value[k])}" for k in keys) + "}"
         case _:
-            return json.dumps(value, ensure_ascii=False)
+            return _ENCODER.encode(value)
 
 
 def _number(value: Decimal) -> str:

@@ -3,7 +3,8 @@
 Logs hold results in the order in which tools finished, and calls as the model wrote them. Here a
 chat becomes a list of items: messages, calls and results. Calls and results meet in a hash join on
 their id. Turns order the calls of different messages, and a topological sort those of one. Items
-stay rows throughout, so a chat of any length is never gathered in one task.
+stay rows throughout, so a chat of any length is never gathered in one task, and they carry only
+ids until their places are known: texts and arguments are shuffled once.
 """
 
 from collections.abc import Mapping
@@ -14,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from viewtrail.llm.call_plans import STEP_TYPE, plan_calls
-from viewtrail.llm.canonical_json import Verbatim, canonical_json
-from viewtrail.llm.expressions import record
+from viewtrail.llm.call_plans import STEP_TYPE, check_arguments, dependencies, order_calls
+from viewtrail.llm.canonical_json import canonical_json
 from viewtrail.llm.json_schema import Schema, prepare_schema
 from viewtrail.llm.staging import stage
 from viewtrail.llm.tasks import Batches, map_batches
 from viewtrail.operators.ordering import OrderedRows
+from viewtrail.operators.reports import stack
 from viewtrail.operators.skew import hot_keys, lookup_join
 
 MESSAGE_SCHEMA = (
@@ -30,12 +31,7 @@ MESSAGE_SCHEMA = (
 
 _CONTENT = ("role", "text", "tool_call_id", "tool_calls")
 _LINK = ("chat", "call_id")
-_RETURNED = ("conv_id", "position", "turn", "kind", "call_id", "problems")
-_SERIALISED = {
-    "message": ("role", "text"),
-    "call": ("call_id", "name", "arguments", "depends_on"),
-    "result": ("call_id", "name", "text"),
-}
+_RETURNED = ("conv_id", "position", "turn", "kind", "call_id")
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -56,40 +52,54 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     roles and texts are JSON nulls, missing arguments are an empty object, and malformed ones are
     kept as a string. Other columns are not read.
     """
-    items = stage(_items(messages, {name: prepare_schema(tool) for name, tool in tools.items()}))
-    placed = OrderedRows.of(stage(_link(items)), ["chat"], ["place", "kind"])
-    numbered = placed.running_totals(number=F.lit(1)).frame()
-    numbered = numbered.withColumns({"conv_id": F.col("chat.conv_id"), "position": F.expr("number - 1")})
-    schema = f"{numbered.select(*_RETURNED).schema.toDDL()}, json string"
-    return map_batches(numbered.drop("chat", "place"), _serialise, schema)
-
-
-def _items(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """One row per message and per call. Its ``place`` is unique within its ``chat``."""
-    distinct = messages.select("conv_id", "turn", *_CONTENT).distinct()
-    content = F.xxhash64(F.to_json(F.struct(*_CONTENT)))
-    keyed = distinct.withColumn("content", content).withColumn("tool_calls", F.array_compact("tool_calls"))
-    step_type = from_arrow_type(STEP_TYPE).simpleString()
-    schema = f"{keyed.drop('tool_calls').schema.toDDL()}, steps array<{step_type}>"
-    planned = map_batches(keyed, _plan, schema, tools=tools)
+    schemas = {name: prepare_schema(schema) for name, schema in tools.items()}
+    keyed = _keyed(messages)
+    linked = OrderedRows.of(stage(_link(stage(_items(keyed)))), ["chat"], ["place", "kind"])
+    item = F.struct("number", "kind", "call_id", "name", "written_at", "problems")
+    per_message = linked.running_totals(number=F.lit(1)).frame().groupBy("message")
+    filled = (
+        per_message.agg(F.collect_list(item).alias("items"))
+        .join(keyed.dropDuplicates(["message"]), "message")
+        .select("*", F.inline("items"))
+        .withColumns({"position": F.expr("number - 1"), "call": F.get("tool_calls", "written_at")})
+        .withColumn("text", F.when(F.col("kind") != "call", F.col("text")))
+        .select(*_RETURNED, "problems", "role", "text", "name", "call")
+    )
+    schema = f"{filled.select(*_RETURNED).schema.toDDL()}, problems array<string>, json string"
+    return map_batches(filled, _serialise, schema, tools=schemas)
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Name each ``message`` by a 128-bit digest of all its columns."""
+    rows = messages.select("conv_id", "turn", *_CONTENT)
+    digest = F.unhex(F.left(F.sha2(F.to_json(F.struct("*")), 256), F.lit(32)))
+    return rows.withColumns({"message": digest, "tool_calls": F.array_compact("tool_calls")})
+
 
+def _items(keyed: DataFrame) -> DataFrame:
+    """One row per distinct message and per call. Its ``place`` is unique within its ``chat``."""
+    calls = F.transform("tool_calls", lambda call: call.dropFields("arguments"))
+    outlines = keyed.drop("text").withColumn("tool_calls", calls).dropDuplicates(["message"])
+    schema = f"{outlines.schema.toDDL()}, steps array<{from_arrow_type(STEP_TYPE).simpleString()}>"
     is_call, is_result = F.col("step") > 0, F.col("role") == "tool"
-    message = record(is_last=F.isnull("turn"), turn=F.col("turn"), content=F.col("content"))
-    return planned.select("*", F.posexplode("steps").alias("step", "call")).select(
-        F.struct("conv_id").alias("chat"),
-        record(message=message, step=F.col("step")).alias("place"),
-        "turn",
-        F.when(is_call, "call").when(is_result, "result").otherwise("message").alias("kind"),
-        F.when(is_call, F.col("call.call_id")).when(is_result, F.col("tool_call_id")).alias("call_id"),
-        "role",
-        F.when(~is_call, F.col("text")).alias("text"),
-        *(f"call.{name}" for name in ("name", "arguments", "depends_on", "needs_earlier")),
-        F.coalesce("call.problems", F.array()).alias("problems"),
+    call = F.get("tool_calls", "plan.written_at")
+    return (
+        map_batches(outlines, _plan, schema)
+        .select("*", F.posexplode("steps").alias("step", "plan"))
+        .select(
+            "message",
+            F.struct("conv_id").alias("chat"),
+            F.struct(F.isnull("turn").alias("is_last"), "turn", "message", "step").alias("place"),
+            F.when(is_call, "call").when(is_result, "result").otherwise("message").alias("kind"),
+            F.when(is_call, call["id"]).when(is_result, F.col("tool_call_id")).alias("call_id"),
+            call["name"].alias("name"),
+            "plan.*",
+        )
     )
 
 
 def _link(items: DataFrame) -> DataFrame:
-    """Move each result to the place of its call, and add the problems that need both sides."""
+    """Move each result to the place of its call, and find the ``problems`` of the links."""
     kind, place, has_id = F.col("kind"), F.col("place"), F.isnotnull("call_id")
     is_call, is_result = has_id & (kind == "call"), has_id & (kind == "result")
     identified = items.where(has_id)
@@ -101,34 +111,32 @@ def _link(items: DataFrame) -> DataFrame:
     )
     call_place, result_place = F.col("call.place"), F.col("result_place")
     is_linked = is_result & (place == result_place) & call_place.isNotNull()
-    problems = _with_problems(
+    problems = _names_of(
+        dependency_cycle=F.col("is_blocked"),
+        unmet_dependency=F.col("is_unmet"),
         duplicate_id=is_call & (place != call_place),
         missing_result=is_call & result_place.isNull(),
-        unmet_dependency=F.col("is_unmet"),
         orphan_result=is_result & call_place.isNull(),
         duplicate_result=is_result & (place != result_place),
         result_before_call=is_linked & (place < call_place),
         missing_id=~has_id & (kind != "message"),
     )
     return (
-        _hash_join(identified, firsts)
-        .unionByName(items.where(~has_id), allowMissingColumns=True)
-        .join(_unmet_dependencies(items, firsts), ["chat", "place"], "left")
-        .withColumns(
-            {
-                "problems": problems,
-                "place": F.when(is_linked, call_place).otherwise(place),
-                "name": F.when(is_linked, F.col("call.name")).otherwise(F.col("name")),
-            }
+        stack([_hash_join(identified, firsts), items.where(~has_id)])
+        .join(_unmet_dependencies(items, firsts), "place", "left")
+        .select(
+            *("message", "chat", "kind", "call_id", "written_at"),
+            F.when(is_linked, call_place).otherwise(place).alias("place"),
+            F.when(is_linked, F.col("call.name")).otherwise(F.col("name")).alias("name"),
+            problems.alias("problems"),
         )
-        .select(*items.drop("needs_earlier").columns)
     )
 
 
 def _unmet_dependencies(items: DataFrame, firsts: DataFrame) -> DataFrame:
     needs = items.select("chat", "place", F.explode("needs_earlier").alias("call_id"))
     unmet = _hash_join(needs, firsts).where("call IS NULL OR call.place > place")
-    return unmet.select("chat", "place", F.lit(True).alias("is_unmet")).distinct()
+    return unmet.select("place", F.lit(True).alias("is_unmet")).distinct()
 
 
 def _hash_join(rows: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -136,25 +144,34 @@ def _hash_join(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     return lookup_join(rows, firsts.hint("shuffle_hash"), _LINK, hot_keys(rows, _LINK), "left")
 
 
-def _with_problems(**conditions: Column) -> Column:
-    found = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
-    return F.sort_array(F.concat("problems", F.array_compact(found)))
-
-
-def _plan(batches: Batches, tools: Mapping[str, Schema]) -> Batches:
-    """Replace the calls by ``steps``, after a null that stands for the message itself."""
-    kind = pa.list_(STEP_TYPE)
-    for batch in batches:
-        steps = [[None, *plan_calls(calls or [], tools)] for calls in batch["tool_calls"].to_pylist()]
-        yield batch.drop_columns("tool_calls").append_column("steps", pa.array(steps, kind))
+def _names_of(**conditions: Column) -> Column:
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
-def _serialise(batches: Batches) -> Batches:
+def _plan(batches: Batches) -> Batches:
+    """Add the calls' ``steps``, after a null that stands for the message itself."""
     for batch in batches:
-        texts = pa.array(map(_as_json, batch.to_pylist()), pa.string())
-        yield batch.select(_RETURNED).append_column("json", texts)
-
-
-def _as_json(item: dict[str, Any]) -> str:
-    item["arguments"] = Verbatim(item["arguments"])
-    return canonical_json({name: item[name] for name in ("kind", *_SERIALISED[item["kind"]])})
+        steps = [[None, *order_calls(calls or [])] for calls in batch["tool_calls"].to_pylist()]
+        yield batch.append_column("steps", pa.array(steps, pa.list_(STEP_TYPE)))
+
+
+def _serialise(batches: Batches, tools: Mapping[str, Schema]) -> Batches:
+    for batch in filter(len, batches):
+        problems, texts = zip(*(_finish(item, tools) for item in batch.to_pylist()))
+        problems = pa.array(problems, pa.list_(pa.string()))
+        checked = batch.select(_RETURNED).append_column("problems", problems)
+        yield checked.append_column("json", pa.array(texts))
+
+
+def _finish(item: dict[str, Any], tools: Mapping[str, Schema]) -> tuple[list[str], str]:
+    """All problems of an item, and its JSON."""
+    problems, call = item["problems"], item["call"]
+    names = ("role",) if item["kind"] == "message" else ("call_id", "name")
+    content = {name: item[name] for name in ("kind", *names)}
+    if call:
+        arguments, faults = check_arguments(call, tools)
+        content |= {"arguments": arguments, "depends_on": dependencies(call)}
+        problems += faults
+    else:
+        content["text"] = item["text"]
+    return sorted(problems), canonical_json(content)
