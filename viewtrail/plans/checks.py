@@ -38,11 +38,10 @@ def write_conformed(
 
     The same pass checks that required columns are filled and that every value fits its type.
     """
-    faults = {
-        f"staged rows lack {name}": F.isnull(name) for name in table.required
-    } | {
+    faults = {f"staged rows lack {name}": F.isnull(name) for name in table.required}
+    faults |= {
         f"{name} overflows {kind}": F.isnotnull(name) & F.col(name).try_cast(kind).isNull()
-        for name, kind in table.columns.items() - rows.dtypes
+        for name, kind in sorted(table.columns.items() - rows.dtypes)
     }
     counts = (F.count_if(is_faulty).alias(fault) for fault, is_faulty in faults.items())
     figures = Observation()

@@ -66,7 +66,8 @@ def register_star_schema(store: Store, database: str) -> None:
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for table in star.STAR_TABLES:
         name = f"{database}.{table.name}"
-        columns = ", ".join(f"{column} {kind}" for column, kind in table.columns.items())
+        hidden = {star.USER_BUCKET: "int"} if star.USER_BUCKET in table.partition_by else {}
+        columns = ", ".join(f"{column} {kind}" for column, kind in (table.columns | hidden).items())
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
