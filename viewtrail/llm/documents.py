@@ -33,7 +33,8 @@ def attach_documents(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     ``chosen`` names documents by ``doc_id`` and ``text_hash``, as often as it wants them. Rows of
     ``docs`` that agree in both are copies, and count once.
     """
-    packed = docs.select(F.struct(doc_id(), text_hash()).alias("key"), F.struct("*").alias("document"))
+    key = F.concat_ws(":", doc_id(), text_hash())
+    packed = docs.select(key.alias("key"), F.struct("*").alias("document"))
     distinct = packed.repartition("key").dropDuplicates(["key"])
-    keyed = chosen.withColumn("key", F.struct("doc_id", "text_hash"))
+    keyed = chosen.withColumn("key", F.concat_ws(":", "doc_id", "text_hash"))
     return keyed.join(distinct, "key").drop("key")
