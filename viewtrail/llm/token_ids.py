@@ -1,10 +1,11 @@
 """Token ids of many texts, with each distinct word tokenized once."""
 
 import os
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from viewtrail.llm.arrays import offsets_of
@@ -40,18 +41,30 @@ class CachingEncoder:
             words, counts = split_words(texts)
         else:
             words, counts = texts.cast(pa.large_binary()), np.ones(len(texts), int)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = coded.dictionary[known:].cast(pa.large_string()).to_pylist()
-        new_ids = map(self._tokenize, batched(new_words, _WORDS_PER_CALL))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        ids = self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets_of(counts)]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Being fewer than the known ones, they are the side hashed."""
+        matches = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        spelled = new.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        parts = np.array_split(spelled, len(new) // _WORDS_PER_CALL + 1)
+        new_ids = (self._tokenize(part.tolist()) for part in parts)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        ids = self._ids.take(places)
         if self._words.nbytes > self._cache_bytes:
             self._forget_later_half()
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets_of(counts)]
+        return ids
 
-    def _tokenize(self, words: list[str] | tuple[str, ...]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+    def _tokenize(self, words: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
     def _forget_later_half(self) -> None:
