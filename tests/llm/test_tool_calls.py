@@ -131,7 +131,7 @@ def test_every_defect_is_named_and_no_item_is_lost(spark):
                 1, call("loop", "loop"), None, call("early", "future", None), call(None, tool=None)
             )
         ] * 2,
-        asks(2, call("future", "early", arguments="{cut"), call("early", tool="find")),
+        asks(2, call("future", "loop", arguments="{cut"), call("early", tool="find")),
         answers(3, "future"),
         answers(4, "future", "x" * 10**6),
         answers(5, "stranger"),

@@ -12,9 +12,9 @@ import numpy as np
 
 from viewtrail.llm.text_features import SparseRows
 
-_MIN_RELEVANCE = 0.06
-# The G statistic that about one in 100,000 unrelated features reaches.
-_DOUBT = 20.0
+_MIN_RELEVANCE = 0.3
+# The G statistic that about one in 600 unrelated features reaches.
+_DOUBT = 10.0
 
 
 class OrdinalModel(NamedTuple):
@@ -35,20 +35,25 @@ class OrdinalModel(NamedTuple):
 
 
 def fit_ordinal(
-    features: SparseRows, ratings: np.ndarray, n_features: int, penalty: float
+    features: SparseRows,
+    ratings: np.ndarray,
+    n_features: int,
+    penalty: float,
+    min_ratio: float = 1.0,
 ) -> OrdinalModel:
     """Maximise the likelihood of the ratings, less ``penalty`` times half the squared weights.
 
     Each feature is first scaled by how unevenly it occurs in the grades, so that the few words
     that tell cost less penalty than the many that occur by chance (Wang and Manning, "Baselines
-    and bigrams", 2012). Features that occur evenly get no weight.
+    and bigrams", 2012). Features that are not ``min_ratio`` times as frequent on one side of some
+    threshold get no weight.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     weights = np.zeros(n_features)
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
 
-    relevance = _relevance(features, levels, n_features)
+    relevance = _relevance(features, levels, n_features, min_ratio)
     is_used = relevance >= _MIN_RELEVANCE
     used, scales = np.flatnonzero(is_used), relevance[is_used]
     features = features.where(is_used[features.columns])
@@ -71,8 +76,8 @@ def fit_ordinal(
 def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
-    max_steps: int = 100,
-    tolerance: float = 1e-4,
+    max_steps: int = 200,
+    tolerance: float = 1e-6,
 ) -> np.ndarray:
     """L-BFGS with backtracking, for a function that returns its value and its gradient."""
     value, gradient = objective(point)
@@ -104,7 +109,9 @@ def _inverse_hessian_times(gradient: np.ndarray, history: deque) -> np.ndarray:
     return result
 
 
-def _relevance(features: SparseRows, levels: np.ndarray, n_columns: int) -> np.ndarray:
+def _relevance(
+    features: SparseRows, levels: np.ndarray, n_columns: int, min_ratio: float
+) -> np.ndarray:
     """Per feature, how well it tells any grade from the higher ones.
 
     That is the log ratio of its means on both sides, discounted unless a G-test rules out chance.
@@ -119,6 +126,7 @@ def _relevance(features: SparseRows, levels: np.ndarray, n_columns: int) -> np.n
         surplus = np.maximum(totals / sizes / (totals.sum(axis=0) / sizes.sum()), 1e-100)
         evidence = 2 * (totals * np.log(surplus)).sum(axis=0)
         ratio = np.ptp(np.log(totals / sizes + 1 / sizes.min()), axis=0)
+        ratio[ratio < np.log(min_ratio)] = 0
         best[seen] = np.maximum(best[seen], ratio * (evidence / (evidence + _DOUBT)) ** 2)
     return best
 

@@ -37,13 +37,18 @@ def grades_from_labels(labels: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRAINING_ROWS, penalty: float = 1.0
+    docs: DataFrame,
+    ratings: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    penalty: float = 0.3,
+    min_ratio: float = 4.5,
 ) -> OrdinalModel:
     """Learn the ``grade`` that ``ratings`` give to a ``doc_id``; any number of grades will do.
 
     At most ``max_rows`` rated documents, chosen by a hash of their id, are brought to one machine,
     as features. Ratings without a grade or a document are ignored, and a document that is rated
     several times counts with its lowest grade. If only one grade occurs, the model always gives it.
+    ``penalty`` and ``min_ratio`` are those of :func:`fit_ordinal`.
     """
     rated = ratings.groupBy(documents.doc_id()).agg(F.min("grade").cast("double").alias("grade"))
     sample = (
@@ -62,7 +67,7 @@ def fit_quality_model(
     features = SparseRows(
         len(table), rows, columns.flatten().to_numpy(), values.flatten().to_numpy()
     )
-    return fit_ordinal(features, table["grade"].to_numpy(), 1 << FEATURE_BITS, penalty)
+    return fit_ordinal(features, table["grade"].to_numpy(), 1 << FEATURE_BITS, penalty, min_ratio)
 
 
 def score_quality(
