@@ -1,6 +1,6 @@
 """Exact duplicates, by Grace hashing.
 
-Records are partitioned by hash into buckets, and each task passes one bucket through an
+Records are partitioned by hash into buckets, and a task passes each bucket through an
 open-addressing table of bounded size. What no longer fits is written to spill files in the shared
 folder and partitioned again, with another hash, until every bucket has fitted. Texts are equal
 only if their complete content is: hashes merely route them.
@@ -10,6 +10,7 @@ copies enters the shuffle once per task.
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm import documents
 from viewtrail.llm.staging import stage
-from viewtrail.llm.tasks import Batches, in_slices, map_batches
+from viewtrail.llm.tasks import Batches, deal_groups, in_slices, map_batches
 from viewtrail.operators.skew import shuffle_partitions
 from viewtrail.sources.store import Store
 
@@ -104,9 +105,10 @@ def _leaders(pending: DataFrame, table_bytes: int, spill_folder: Store) -> DataF
     levels = [pending.limit(0)]
     while footprint := pending.agg(F.sum("footprint")).first()[0]:
         needed = math.ceil(footprint / (_PLANNED_LOAD * table_bytes))
-        buckets = pending.select("record", "code", "footprint", "content").repartition(
-            max(needed, shuffle_partitions(pending)), F.xxhash64("code", F.lit(len(levels)))
-        )
+        code = F.xxhash64("code", F.lit(len(levels)))
+        bucket = F.pmod(code, max(needed, shuffle_partitions(pending))).alias("bucket")
+        records = pending.select("record", "code", "footprint", "content", bucket)
+        buckets = deal_groups(records, "bucket")
         spilled = stage(_matched(buckets, _probe, table_bytes), spill_folder)
         levels.append(spilled.where(F.col("first").isNotNull()))
         pending = spilled.where(F.col("first").isNull())
@@ -138,7 +140,7 @@ def _verdicts(members: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _matched(records: DataFrame, step, table_bytes: int) -> DataFrame:
+def _matched(records: DataFrame, step: Callable[..., Batches], table_bytes: int) -> DataFrame:
     schema = f"{records.drop('content').schema.toDDL()}, first long, content binary"
     return map_batches(records, step, schema, table_bytes=table_bytes)
 
@@ -156,10 +158,15 @@ def _collapse(batches: Batches, table_bytes: int) -> Batches:
 
 
 def _probe(batches: Batches, table_bytes: int) -> Batches:
-    """Match a bucket. Either all records of a content are matched, or all of them overflow."""
-    table = ContentTable(table_bytes)
+    """Match bucket after bucket. All records of a content are matched, or all of them overflow."""
+    current = None
     for batch in in_slices(batches, "content", _SLICE_BYTES):
-        first = pa.array([table.first_record(*entry) for entry in _entries(batch)], pa.int64())
+        found = []
+        for bucket, entry in zip(batch["bucket"].to_pylist(), _entries(batch)):
+            if bucket != current:
+                current, table = bucket, ContentTable(table_bytes)
+            found.append(table.first_record(*entry))
+        first = pa.array(found, pa.int64())
         yield _with_first(batch, first, keeps_content=first.is_null())
 
 

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.llm.arrays import run_starts, starts_of
+from viewtrail.operators.skew import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,6 +50,15 @@ def in_slices(batches: Batches, column: str, max_bytes: int) -> Batches:
             yield batch.slice(start, end - start)
 
 
+def deal_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Deal consecutively numbered groups to the session's partitions in turn, and sort them there.
+
+    So the groups can be as many as memory demands, without as many tasks.
+    """
+    dealt = rows.repartitionById(shuffle_partitions(rows), rows[key].cast("int"))
+    return dealt.sortWithinPartitions(key)
+
+
 def in_groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:
     """The rows of a partition that is sorted by integer ``keys``, one batch per group."""
     current, parts = None, []
