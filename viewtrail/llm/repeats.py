@@ -10,6 +10,7 @@ trigger. The widest is the window itself, and then all phrases of a trigger are
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,11 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.llm import documents, phrase_search
+from viewtrail.llm.arrays import scramble
 from viewtrail.llm.expressions import let
 from viewtrail.llm.phrase_search import FINDINGS_SCHEMA, PARCEL_SCHEMA
 from viewtrail.llm.prefix_free import Parsing, parse
 from viewtrail.llm.staging import stage
-from viewtrail.llm.tasks import Batches, in_groups, in_slices, map_batches
+from viewtrail.llm.tasks import Batches, deal_groups, in_groups, in_slices, map_batches
 from viewtrail.operators.skew import shuffle_partitions
 from viewtrail.sources.store import Store
 
@@ -88,9 +90,8 @@ def _repeated_spans(pieces: DataFrame, depth: int, limits: SearchLimits, store:
     spans = []
     for width in sorted({math.ceil(depth * share) for share in (0.25, 0.65, 1)}):
         parsing = Parsing(width, depth)
-        census = stage(
-            map_batches(pieces, _sample, "key long", parsing=parsing, limits=limits), store
-        )
+        sampled = map_batches(pieces, _sample, "key long", parsing=parsing, limits=limits)
+        census = stage(sampled, store)
         n_phrases = census.count() * limits.census_step
         crowded = _crowded_triggers(census.where(F.lit(width < depth)), n_phrases, limits)
         n_buckets = max(n_phrases // limits.bucket_phrases + 1, shuffle_partitions(pieces))
@@ -128,19 +129,16 @@ def _search(
     dealer = _Dealer(parsing, grades[0])
     parcels = map_batches(pieces, dealer.deal_texts, PARCEL_SCHEMA, crowded=shared, limits=limits)
     for finer in grades[1:]:
-        shares = _gather(parcels, n_buckets, shares=math.ceil(n_buckets / dealer.n_buckets))
+        shares = _gather(parcels, shares=math.ceil(n_buckets / dealer.n_buckets))
         dealer = _Dealer(parsing, finer)
         parcels = map_batches(shares, dealer.deal_again, PARCEL_SCHEMA)
-    return map_batches(
-        _gather(parcels, n_buckets), _search_buckets, FINDINGS_SCHEMA, parsing=parsing
-    )
+    return map_batches(_gather(parcels), _search_buckets, FINDINGS_SCHEMA, parsing=parsing)
 
 
-def _gather(parcels: DataFrame, n_tasks: int, shares: int = 1) -> DataFrame:
+def _gather(parcels: DataFrame, shares: int = 1) -> DataFrame:
     """Bring together the parcels of each bucket, in as many ``shares`` as keep them in memory."""
     share = F.col("bucket") * shares + F.pmod(F.xxhash64("parcel"), shares)
-    dealt = parcels.withColumn("share", share).repartitionById(n_tasks, F.col("share").cast("int"))
-    return dealt.sortWithinPartitions("share")
+    return deal_groups(parcels.withColumn("share", share), "share")
 
 
 @dataclass(frozen=True)
@@ -156,7 +154,9 @@ class _Dealer:
             is_crowded = crowded.value[(keys >> 6) % len(crowded.value)] >> (keys & 63) & 1 == 1
             deferred = phrase_search.as_findings(phrases.filter(is_crowded), keep_text=True)
             findings = pa.concat_batches([copies, deferred])
-            yield phrase_search.pack(findings, np.full(len(findings), ~self._buckets(keys[-1])))
+            origin = phrases["doc_id"][:1].to_numpy() ^ phrases["start"][0].as_py()
+            anywhere = self._buckets(scramble(origin.view(np.uint64)))
+            yield phrase_search.pack(findings, np.repeat(~anywhere, len(findings)))
             yield phrase_search.pack(phrases.filter(~is_crowded), self._buckets(keys[~is_crowded]))
 
     def deal_again(self, batches: Batches) -> Batches:
@@ -183,7 +183,9 @@ def _holds_findings(parcels: pa.RecordBatch) -> bool:
     return parcels["bucket"][0].as_py() < 0
 
 
-def _distinct_phrases(batches: Batches, parsing: Parsing, limits: SearchLimits):
+def _distinct_phrases(
+    batches: Batches, parsing: Parsing, limits: SearchLimits
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """Loads of phrases that fit in memory, each without its copies, which come as findings."""
     texts = in_slices(batches, "text", limits.piece_bytes)
     parts = (phrase_search.drop_copies(parse(batch, parsing)) for batch in texts)
