@@ -19,7 +19,7 @@ from viewtrail.llm.tasks import Batches
 FINDINGS_SCHEMA = "doc_id long, start int, end int, text binary"
 PARCEL_SCHEMA = "bucket long, parcel binary"
 
-_SORTED_BYTES = 1 << 20
+_SORTED_BYTES = 1 << 19
 
 
 def trigger_keys(phrases: pa.RecordBatch, parsing: Parsing) -> np.ndarray:

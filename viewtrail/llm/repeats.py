@@ -43,9 +43,9 @@ class SearchLimits:
     to compress.
     """
 
-    piece_bytes: int = 1 << 18
-    bucket_phrases: int = 200_000
-    trigger_phrases: int = 20_000
+    piece_bytes: int = 1 << 17
+    bucket_phrases: int = 100_000
+    trigger_phrases: int = 10_000
     census_step: int = 200
     fan_out: int = 1024
 
@@ -175,6 +175,7 @@ class _Dealer:
 
 def _search_buckets(batches: Batches, parsing: Parsing) -> Batches:
     for parcels in in_groups(batches, "share"):
+        pa.default_memory_pool().release_unused()
         rows = phrase_search.unpack(parcels)
         yield from [rows] if _holds_findings(parcels) else phrase_search.search(rows, parsing)
 
@@ -200,6 +201,7 @@ def _distinct_phrases(
             return
         phrases, spans = phrase_search.drop_copies(pa.concat_batches(held))
         held.clear()
+        pa.default_memory_pool().release_unused()
         yield phrases, pa.concat_batches([*copies, spans])
 
 
