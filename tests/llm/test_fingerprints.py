@@ -2,12 +2,29 @@
 
 import hashlib
 import zlib
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import as_docs, odd_rows, ordered, tuples
-from viewtrail.llm.fingerprints import fingerprint_documents, likeness, locate_edits, merkle_tree
+from viewtrail.llm.fingerprints import (
+    fingerprint_documents,
+    likeness,
+    locate_edits,
+    locate_phrase_edits,
+    merkle_tree,
+)
+
+
+def brute_force_phrases(paragraph: str) -> list[str]:
+    words = paragraph.split(" ")
+    phrases = [words[:1]]
+    for word, following in pairwise(words):
+        if word == following or zlib.crc32((word + following).encode()) % 8 == 0:
+            phrases.append([])
+        phrases[-1].append(following)
+    return [" ".join(phrase) for phrase in phrases]
 
 
 def brute_force_root(text: str | None) -> str:
@@ -16,9 +33,10 @@ def brute_force_root(text: str | None) -> str:
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        leaf = digest(f"paragraph:{paragraph}")
-        sections[-1] += leaf
-        if not paragraph or zlib.crc32(leaf.encode()) % 4 == 0:
+        leaves = (digest(f"phrase:{phrase}") for phrase in brute_force_phrases(paragraph))
+        node = digest("paragraph:" + "".join(leaves))
+        sections[-1] += node
+        if not paragraph or zlib.crc32(node.encode()) % 4 == 0:
             sections.append("")
     return digest("document:" + "".join(digest(f"section:{own}") for own in sections if own))
 
@@ -26,6 +44,7 @@ def brute_force_root(text: str | None) -> str:
 def test_roots_of_odd_rows(spark):
     many = "\n".join(map(str, range(50_000)))
     rows = [*odd_rows(), (None, "\n"), (7, "a\nb"), (7, "a\nb"), (8, "b\na"), (9, many)]
+    rows += enumerate(["a b", "a  b", " a b", "a b ", many.replace("\n", " ")], start=10)
     roots = tuples(fingerprint_documents(as_docs(spark, rows)), "doc_id", "tree.root")
     assert roots == ordered((doc_id, brute_force_root(text)) for doc_id, text in rows)
     assert len({root for _, root in roots}) == len({text or "" for _, text in rows})
@@ -60,6 +79,33 @@ def test_edits_are_located_and_leave_the_other_sections_alone(spark):
     assert len(set.difference(*hashes)) <= 3
 
 
+@pytest.mark.parametrize("words", [[f"word{n}" for n in range(400)], ["again"] * 400])
+def test_half_of_one_long_paragraph_is_still_recognised(spark, words):
+    others = [f"other{n}" for n in range(400)]
+    tree, edited, unrelated = (
+        merkle_tree(F.lit(" ".join(text))) for text in (words, words[:200] + others[:200], others)
+    )
+    near, far = spark.range(1).select(likeness(tree, edited), likeness(tree, unrelated)).first()
+    assert 0 == far < near < 0.5
+
+
+def test_an_edit_within_a_paragraph_is_located_to_its_phrase(spark):
+    old = [f"word{n}" for n in range(1000)]
+    new = [*old[:600], "inserted", *old[600:]]
+    before, after = (
+        fingerprint_documents(as_docs(spark, [(1, "title\n" + " ".join(words))]))
+        for words in (old, new)
+    )
+    found = {"removed": [], "added": []}
+    for edit in locate_phrase_edits(before, after).collect():
+        assert edit.paragraph == 1
+        words = new if edit.change == "added" else old
+        found[edit.change] += " ".join(words[edit.first_word :])[: edit.n_chars].split()
+    assert sorted(found["added"]) == sorted([*found["removed"], "inserted"])
+    assert len(found["added"]) < 50
+
+
 def test_no_documents(spark):
     trees = fingerprint_documents(as_docs(spark, []))
     assert locate_edits(trees, trees).count() == 0
+    assert locate_phrase_edits(trees, trees).count() == 0

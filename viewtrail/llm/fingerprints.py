@@ -1,11 +1,14 @@
 """Document fingerprints as Merkle trees, in built-in functions only.
 
-The leaves are the paragraphs, which line feeds separate. A section ends at an empty paragraph,
-or at one that its own hash selects, so an edit leaves the sections around it as they were. Each
-level is hashed under its own tag, so that no paragraph can pose as a section. Two roots are equal
-exactly if the texts are, and the branches that differ lead to the edits.
+A document consists of sections, a section of paragraphs, which line feeds separate, and a
+paragraph of phrases, which are the leaves. Sections and phrases end where the hash of what stands
+there says so, so an edit leaves those around it as they were, even in a text that is one long
+paragraph. Each level is hashed under its own tag, so that no paragraph can pose as a section. Two
+roots are equal exactly if the texts are, and the branches that differ lead to the edits.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,45 +16,59 @@ from viewtrail.llm import documents
 from viewtrail.llm.expressions import array_sum, let, record
 
 SECTION_PARAGRAPHS = 4
+PHRASE_WORDS = 8
 
 _DIGEST_DIGITS = 64
 
+_Descent = Sequence[Callable[[DataFrame], DataFrame]]
+
 
-def merkle_tree(text: Column, section_paragraphs: int = SECTION_PARAGRAPHS) -> Column:
+def merkle_tree(
+    text: Column, section_paragraphs: int = SECTION_PARAGRAPHS, phrase_words: int = PHRASE_WORDS
+) -> Column:
     """A struct with the text's ``root`` hash and its ``sections``.
 
     A section has a ``hash``, the number of its ``first_paragraph`` and, on average,
-    ``section_paragraphs`` ``paragraphs``, each with its ``hash`` and ``n_chars``. A null text is
-    one empty paragraph. The work is linear in the length of the text.
+    ``section_paragraphs`` ``paragraphs``. Each of those has a ``hash``, ``n_chars`` and
+    ``phrases`` of about ``phrase_words`` words, each with a ``hash``, its ``first_word`` and
+    ``n_chars``. A null text is one empty paragraph. The work is linear in the length of the text.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        return record(hash=_digest("paragraph", paragraph), n_chars=F.length(paragraph))
+    def paragraph(line: Column) -> Column:
+        def node(phrases: Column) -> Column:
+            digest = _parent_digest("paragraph", phrases)
+            return record(hash=digest, n_chars=F.length(line), phrases=phrases)
+
+        return let(let(F.split(line, " "), lambda words: _phrases(words, phrase_words)), node)
 
     def root(sections: Column) -> Column:
         return record(root=_parent_digest("document", sections), sections=sections)
 
-    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), leaf)
-    return let(let(leaves, lambda found: _sections(found, section_paragraphs)), root)
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph)
+    return let(let(paragraphs, lambda found: _sections(found, section_paragraphs)), root)
 
 
 def fingerprint_documents(
-    docs: DataFrame, section_paragraphs: int = SECTION_PARAGRAPHS
+    docs: DataFrame, section_paragraphs: int = SECTION_PARAGRAPHS, phrase_words: int = PHRASE_WORDS
 ) -> DataFrame:
     """``doc_id`` and the :func:`merkle_tree` as ``tree`` for every row, whatever its id."""
-    tree = merkle_tree(documents.text(), section_paragraphs)
+    tree = merkle_tree(documents.text(), section_paragraphs, phrase_words)
     return docs.select(documents.doc_id(), tree.alias("tree"))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The length of the paragraphs in both trees over that of the paragraphs in either.
+    """The length of the phrases in both trees over that of the phrases in either.
 
-    It is 1 for equal texts and 0 without a common paragraph. A paragraph counts once however
-    often it occurs, together with its line feed.
+    It is 1 for equal texts and 0 without a common phrase. A phrase counts once however often it
+    occurs, together with the space or line feed after it.
     """
-    ours, theirs = _leaf_labels(tree), _leaf_labels(other)
-    share = _weight(F.array_intersect(ours, theirs)) / _weight(F.array_union(ours, theirs))
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(share)
+
+    def share(labels: Column) -> Column:
+        ours, theirs = labels[0], labels[1]
+        return _weight(F.array_intersect(ours, theirs)) / _weight(F.array_union(ours, theirs))
+
+    both = F.array(_leaf_labels(tree), _leaf_labels(other))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(let(both, share))
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -62,7 +79,18 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     Equal roots and sections are never opened. A paragraph that merely moved is no edit. All
     paragraphs count as edits if the other table lacks the id, or if the id is null.
     """
-    return _unmatched(before, after, "removed").union(_unmatched(after, before, "added"))
+    edits = _edits(before, after, (_section_rows, _paragraph_rows))
+    return edits.select("doc_id", "change", "section", "paragraph", "n_chars")
+
+
+def locate_phrase_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Like :func:`locate_edits`, but for the phrases that only one version has.
+
+    ``n_chars`` is the phrase's length, and ``first_word`` the number of spaces before it in its
+    paragraph. Equal paragraphs are never opened.
+    """
+    edits = _edits(before, after, (_section_rows, _paragraph_rows, _phrase_rows))
+    return edits.select("doc_id", "change", "section", "paragraph", "first_word", "n_chars")
 
 
 def _digest(level: str, content: Column) -> Column:
@@ -73,45 +101,80 @@ def _parent_digest(level: str, children: Column) -> Column:
     return _digest(level, F.array_join(children["hash"], ""))
 
 
-def _sections(leaves: Column, section_paragraphs: int) -> Column:
-    def closes_section(number: Column) -> Column:
-        leaf = F.element_at(leaves, number)
-        is_selected = F.crc32(leaf["hash"]) % section_paragraphs == 0
-        return (number == F.size(leaves)) | (leaf["n_chars"] == 0) | is_selected
+def _runs(
+    items: Column, ends_run: Callable[[Column], Column], node: Callable[[Column, Column], Column]
+) -> Column:
+    """Cut an array after each item whose number, from 1, ``ends_run``, and after the last.
 
-    def section(start: Column, end: Column) -> Column:
-        own = F.slice(leaves, start + 1, end - start)
-        return record(hash=_parent_digest("section", own), first_paragraph=start, paragraphs=own)
+    Each run becomes the ``node`` of the number of items before it and of its own items.
+    """
+
+    def run(start: Column, end: Column) -> Column:
+        return let(F.slice(items, start + 1, end - start), lambda own: node(start, own))
 
     def cut_at(ends: Column) -> Column:
-        starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-        return F.zip_with(starts, ends, section)
+        return F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, run)
+
+    numbers = F.sequence(F.lit(1), F.size(items))
+    return let(F.filter(numbers, lambda n: (n == F.size(items)) | ends_run(n)), cut_at)
 
-    return let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes_section), cut_at)
+
+def _phrases(words: Column, phrase_words: int) -> Column:
+    """Equal neighbours are always parted, or a run of one word might never be cut."""
+
+    def ends_phrase(number: Column) -> Column:
+        word, following = F.element_at(words, number), F.get(words, number)
+        return (word == following) | (F.crc32(F.concat(word, following)) % phrase_words == 0)
+
+    def phrase(start: Column, own: Column) -> Column:
+        return let(
+            F.array_join(own, " "),
+            lambda text: record(
+                hash=_digest("phrase", text), first_word=start, n_chars=F.length(text)
+            ),
+        )
+
+    return _runs(words, ends_phrase, phrase)
+
+
+def _sections(paragraphs: Column, section_paragraphs: int) -> Column:
+    def ends_section(number: Column) -> Column:
+        last = F.element_at(paragraphs, number)
+        return (last["n_chars"] == 0) | (F.crc32(last["hash"]) % section_paragraphs == 0)
+
+    def section(start: Column, own: Column) -> Column:
+        return record(hash=_parent_digest("section", own), first_paragraph=start, paragraphs=own)
+
+    return _runs(paragraphs, ends_section, section)
 
 
 def _leaf_labels(tree: Column) -> Column:
     """Hash and length in one string: set operations hash strings, but compare structs in pairs."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
+    leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["phrases"])
     return F.transform(leaves, lambda leaf: F.concat(leaf["hash"], leaf["n_chars"].cast("string")))
 
 
 def _weight(labels: Column) -> Column:
-    def with_line_feed(label: Column) -> Column:
+    def with_separator(label: Column) -> Column:
         return F.substr(label, F.lit(_DIGEST_DIGITS + 1)).cast("long") + 1
 
-    return array_sum(F.transform(labels, with_line_feed))
+    return array_sum(F.transform(labels, with_separator))
+
 
+def _edits(before: DataFrame, after: DataFrame, descent: _Descent) -> DataFrame:
+    removed = _unmatched(before, after, descent).withColumn("change", F.lit("removed"))
+    return removed.union(_unmatched(after, before, descent).withColumn("change", F.lit("added")))
 
-def _unmatched(trees: DataFrame, others: DataFrame, change: str) -> DataFrame:
+
+def _unmatched(trees: DataFrame, others: DataFrame, descent: _Descent) -> DataFrame:
     """Descend both tables level by level, keeping only the nodes that the other side lacks."""
     key = ["doc_id", "hash"]
     ours, theirs = _root_rows(trees), _root_rows(others)
     ours, theirs = ours.join(theirs, key, "left_anti"), theirs.join(ours, key, "left_anti")
-    for children in (_section_rows, _paragraph_rows):
+    for children in descent:
         theirs = children(theirs)
         ours = children(ours).join(theirs.select(*key).distinct(), key, "left_anti")
-    return ours.select("doc_id", F.lit(change).alias("change"), "section", "paragraph", "n_chars")
+    return ours
 
 
 def _root_rows(trees: DataFrame) -> DataFrame:
@@ -127,3 +190,7 @@ def _paragraph_rows(sections: DataFrame) -> DataFrame:
     opened = sections.select("*", F.posexplode("paragraphs").alias("place", "node"))
     number = F.col("first_paragraph") + F.col("place")
     return opened.select("doc_id", "section", number.alias("paragraph"), "node.*")
+
+
+def _phrase_rows(paragraphs: DataFrame) -> DataFrame:
+    return paragraphs.select("doc_id", "section", "paragraph", F.inline("phrases"))
