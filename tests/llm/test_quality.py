@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import as_binary, as_docs, odd_rows, tuples
 from viewtrail.llm import quality, queries
+from viewtrail.llm.feature_selection import feature_scales
 from viewtrail.llm.ordinal import fit_ordinal
 from viewtrail.llm.text_features import SparseRows, hashed_features
 from viewtrail.sources.inputs import read_input
@@ -20,7 +21,7 @@ def test_the_weight_and_thresholds_of_a_known_model_are_recovered():
         np.digitize(2 * values + rng.logistic(size=20_000), [0.5, 2, 4])
     ]
     features = SparseRows(20_000, np.arange(20_000), np.zeros(20_000, int), values)
-    model = fit_ordinal(features, ratings, n_features=2, penalty=0.0)
+    model = fit_ordinal(features, ratings, scales=np.ones(2), penalty=0.0)
     assert model.weights == pytest.approx([2, 0], abs=0.1)
     assert model.thresholds == pytest.approx([0.5, 2, 4], abs=0.15)
     tails = model.tail_probabilities(features)
@@ -36,6 +37,31 @@ def test_a_text_has_the_same_features_in_any_company():
         assert sorted(zip(alone.columns, alone.values)) == sorted(zip(own.columns, own.values))
 
 
+def test_only_features_that_are_uneven_beyond_chance_are_selected(spark):
+    even, telling, rare = range(3)
+    rows = [(grade, even, 1.0) for grade in (0.0, 1.0, 2.0)] * 100
+    rows += [(1.0, telling, 1.0)] * 50 + [(0.0, rare, 1.0)] * 2
+    entries = spark.createDataFrame(rows, "grade double, feature int, value float")
+    (found,) = feature_scales(entries, {0.0: 100, 1.0: 100, 2.0: 100}, min_ratio=2).collect()
+    evidence = 2 * 50 * np.log(2)
+    assert found.feature == telling
+    assert found.scale == pytest.approx(np.log(51) * (evidence / (evidence + 10)) ** 2)
+
+
+def test_the_model_does_not_depend_on_the_partitioning(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    docs = queries.read_documents(spark, folder)
+    one, other = (queries.quality_model(spark, d, folder) for d in (docs, docs.repartition(7)))
+    assert all(map(np.array_equal, one, other))
+
+
+def test_without_a_telling_feature_the_model_gives_the_shares_of_the_grades(spark):
+    docs = as_docs(spark, [(1, "same"), (2, "same"), (3, None), (4, "")])
+    ratings = spark.createDataFrame([(1, 0), (2, 2), (3, 2), (4, 2)], RATINGS)
+    scored = quality.score_quality(docs, quality.fit_quality_model(docs, ratings))
+    assert [row.tail_probability for row in scored.collect()] == pytest.approx([0.75] * 4, abs=0.01)
+
+
 def test_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     docs = queries.read_documents(spark, folder)
@@ -45,7 +71,7 @@ def test_held_out_documents(spark, data_root):
     scored = quality.score_quality(docs.where(is_held_out), model).join(ratings, "doc_id")
     means = scored.toPandas().groupby("grade")[["kept", "expected_grade"]].mean()
     assert means.kept[quality.CLEAN] > 0.99
-    assert means.kept[quality.TOXIC] < 0.25
+    assert means.kept[quality.TOXIC] < 0.15
     assert means.kept[quality.JUNK] < 0.01
     assert means.expected_grade.tolist() == pytest.approx([0, 1, 2], abs=0.2)
 

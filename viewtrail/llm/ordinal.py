@@ -12,10 +12,6 @@ import numpy as np
 
 from viewtrail.llm.text_features import SparseRows
 
-_MIN_RELEVANCE = 0.3
-# The G statistic that about one in 600 unrelated features reaches.
-_DOUBT = 10.0
-
 
 class OrdinalModel(NamedTuple):
     """Ascending ``grades``, the threshold of each but the lowest, and one weight per feature."""
@@ -35,27 +31,20 @@ class OrdinalModel(NamedTuple):
 
 
 def fit_ordinal(
-    features: SparseRows,
-    ratings: np.ndarray,
-    n_features: int,
-    penalty: float,
-    min_ratio: float = 1.0,
+    features: SparseRows, ratings: np.ndarray, scales: np.ndarray, penalty: float
 ) -> OrdinalModel:
     """Maximise the likelihood of the ratings, less ``penalty`` times half the squared weights.
 
-    Each feature is first scaled by how unevenly it occurs in the grades, so that the few words
-    that tell cost less penalty than the many that occur by chance (Wang and Manning, "Baselines
-    and bigrams", 2012). Features that are not ``min_ratio`` times as frequent on one side of some
-    threshold get no weight.
+    For the penalty, each weight is measured in units of its feature's entry in ``scales``. A
+    feature whose scale is 0 gets no weight.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
-    weights = np.zeros(n_features)
+    weights = np.zeros(len(scales))
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
 
-    relevance = _relevance(features, levels, n_features, min_ratio)
-    is_used = relevance >= _MIN_RELEVANCE
-    used, scales = np.flatnonzero(is_used), relevance[is_used]
+    is_used = scales > 0
+    used, scales = np.flatnonzero(is_used), scales[is_used]
     features = features.where(is_used[features.columns])
     features = features._replace(columns=(np.cumsum(is_used) - 1)[features.columns])
 
@@ -109,28 +98,6 @@ def _inverse_hessian_times(gradient: np.ndarray, history: deque) -> np.ndarray:
     return result
 
 
-def _relevance(
-    features: SparseRows, levels: np.ndarray, n_columns: int, min_ratio: float
-) -> np.ndarray:
-    """Per feature, how well it tells any grade from the higher ones.
-
-    That is the log ratio of its means on both sides, discounted unless a G-test rules out chance.
-    """
-    best = np.zeros(n_columns)
-    for level in range(levels.max()):
-        sides = np.array([levels == level, levels > level])
-        sizes = sides.sum(axis=1, keepdims=True)
-        totals = np.array([features.transposed_times(side, n_columns) for side in sides])
-        seen = np.flatnonzero(totals.any(axis=0))
-        totals = totals[:, seen]
-        surplus = np.maximum(totals / sizes / (totals.sum(axis=0) / sizes.sum()), 1e-100)
-        evidence = 2 * (totals * np.log(surplus)).sum(axis=0)
-        ratio = np.ptp(np.log(totals / sizes + 1 / sizes.min()), axis=0)
-        ratio[ratio < np.log(min_ratio)] = 0
-        best[seen] = np.maximum(best[seen], ratio * (evidence / (evidence + _DOUBT)) ** 2)
-    return best
-
-
 def _thresholds(steps: np.ndarray) -> np.ndarray:
     """Ordered thresholds from free numbers: the first, then gaps that are always positive."""
     return np.cumsum(np.append(steps[0], np.logaddexp(0, steps[1:])))

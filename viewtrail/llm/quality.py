@@ -1,9 +1,11 @@
 """Grading documents with an ordinal model, and selecting them by a tail probability.
 
-The model is fitted on a bounded sample of the rated documents. Its size is fixed by the number of
-hashed features, so it is broadcast, and scoring is one pass over the corpus without a shuffle.
+The model is fitted on a bounded sample of the rated documents, whose features Spark extracts and
+selects. Its size is fixed by the number of hashed features, so it is broadcast, and scoring is one
+pass over the corpus without a shuffle.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,16 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm import documents
-from viewtrail.llm.arrays import offsets_of, owners_of
+from viewtrail.llm.feature_selection import feature_scales
 from viewtrail.llm.ordinal import OrdinalModel, fit_ordinal
+from viewtrail.llm.staging import stage
 from viewtrail.llm.tasks import Batches, in_slices, map_batches
 from viewtrail.llm.text_features import SparseRows, hashed_features
+from viewtrail.sources.store import Store
 
 JUNK, TOXIC, CLEAN = range(3)
 
 FEATURE_BITS = 20
-MAX_TRAINING_ROWS = 10_000
+MAX_TRAINING_ROWS = 20_000
 
+_ENTRY_SCHEMA = "doc_id long, grade double, feature int, value float"
 _SLICE_BYTES = 1 << 20
 
 
@@ -45,29 +50,27 @@ def fit_quality_model(
 ) -> OrdinalModel:
     """Learn the ``grade`` that ``ratings`` give to a ``doc_id``; any number of grades will do.
 
-    At most ``max_rows`` rated documents, chosen by a hash of their id, are brought to one machine,
-    as features. Ratings without a grade or a document are ignored, and a document that is rated
-    several times counts with its lowest grade. If only one grade occurs, the model always gives it.
-    ``penalty`` and ``min_ratio`` are those of :func:`fit_ordinal`.
+    The examples are at most ``max_rows`` rated documents, chosen by a hash of their id. Only their
+    features that :func:`feature_scales` selects, by ``min_ratio``, are brought to one machine.
+    Ratings without a grade or a document are ignored, and a document that is rated several times
+    counts with its lowest grade. If only one grade occurs, the model always gives it. ``penalty``
+    is that of :func:`fit_ordinal`.
     """
-    rated = ratings.groupBy(documents.doc_id()).agg(F.min("grade").cast("double").alias("grade"))
-    sample = (
-        rated.dropna()
-        .join(docs.select(documents.doc_id()), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    texts = docs.select(documents.doc_id(), documents.text_bytes())
-    examples = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "grade")
-    schema = "doc_id long, grade double, columns array<int>, values array<float>"
-    table = map_batches(examples.agg(F.min("text").alias("text")), _featurise, schema).toArrow()
-    table = table.sort_by("doc_id")
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    rows = owners_of(columns.value_lengths().to_numpy())
-    features = SparseRows(
-        len(table), rows, columns.flatten().to_numpy(), values.flatten().to_numpy()
-    )
-    return fit_ordinal(features, table["grade"].to_numpy(), 1 << FEATURE_BITS, penalty, min_ratio)
+    scales = np.zeros(1 << FEATURE_BITS)
+    with Store.temporary(docs.sparkSession) as store:
+        sample = stage(_rated_sample(docs, ratings, max_rows), store)
+        ids, grades = _sorted_columns(sample, "doc_id", "grade")
+        grade_sizes = Counter(grades.tolist())
+        if len(grade_sizes) < 2:
+            return OrdinalModel(grades[:1], np.empty(0), np.zeros_like(scales))
+        entries = stage(_feature_entries(docs, sample), store)
+        telling = stage(feature_scales(entries, grade_sizes, min_ratio), store)
+        owners, columns, values, own_scales = _sorted_columns(
+            entries.join(F.broadcast(telling), "feature"), "doc_id", "feature", "value", "scale"
+        )
+    scales[columns] = own_scales
+    features = SparseRows(len(ids), np.searchsorted(ids, owners), columns, values)
+    return fit_ordinal(features, grades, scales, penalty)
 
 
 def score_quality(
@@ -96,15 +99,34 @@ def _passes(tail_probability: Column, min_probability: float) -> Column:
     return F.coalesce(tail_probability >= min_probability, F.lit(True))
 
 
+def _rated_sample(docs: DataFrame, ratings: DataFrame, max_rows: int) -> DataFrame:
+    rated = ratings.groupBy(documents.doc_id()).agg(F.min("grade").cast("double").alias("grade"))
+    return (
+        rated.dropna()
+        .join(docs.select(documents.doc_id()), "doc_id", "left_semi")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_rows)
+    )
+
+
+def _feature_entries(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    texts = docs.select(documents.doc_id(), documents.text_bytes())
+    examples = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "grade")
+    return map_batches(examples.agg(F.min("text").alias("text")), _featurise, _ENTRY_SCHEMA)
+
+
 def _featurise(batches: Batches) -> Batches:
     for batch in in_slices(batches, "text", _SLICE_BYTES):
         features = hashed_features(batch["text"], FEATURE_BITS)
-        by_row = np.argsort(features.rows, kind="stable")
-        offsets = offsets_of(np.bincount(features.rows, minlength=len(batch)))
-        columns = pa.ListArray.from_arrays(offsets, features.columns[by_row].astype(np.int32))
-        values = pa.ListArray.from_arrays(offsets, features.values[by_row].astype(np.float32))
-        rated = batch.drop_columns("text")
-        yield rated.append_column("columns", columns).append_column("values", values)
+        owners = batch.drop_columns("text").take(features.rows)
+        named = owners.append_column("feature", pa.array(features.columns.astype(np.int32)))
+        yield named.append_column("value", pa.array(features.values.astype(np.float32)))
+
+
+def _sorted_columns(rows: DataFrame, *names: str) -> list[np.ndarray]:
+    """Columns as arrays, in an order that doesn't depend on the partitioning."""
+    table = rows.select(*names).toArrow().sort_by([(name, "ascending") for name in names])
+    return [column.to_numpy() for column in table.columns]
 
 
 def _verdict(spark: SparkSession, model: OrdinalModel, min_grade: float) -> Column:

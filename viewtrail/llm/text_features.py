@@ -18,9 +18,8 @@ _BYTES = bytes(range(256))
 _LOWER_CASE = np.frombuffer(_BYTES.lower(), np.uint8)
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in _BYTES])
 _REPEATED_WORD = np.uint64(1)
-_STEM_BYTES = (5, 7, 9)
+_STEM_BYTES = (4, 5, 7, 9)
 _STYLE_WEIGHT = 100.0
-_BLOCK_ENTRIES = 1 << 20
 
 
 def _shape_of(byte: int) -> int:
@@ -47,11 +46,7 @@ class SparseRows(NamedTuple):
 
     def transposed_times(self, factors: np.ndarray, n_columns: int) -> np.ndarray:
         """The sum of the rows, each multiplied by its factor."""
-        total = np.zeros(n_columns)
-        for start in range(0, len(self.rows), _BLOCK_ENTRIES):
-            rows, columns, values = (part[start : start + _BLOCK_ENTRIES] for part in self[1:])
-            total += np.bincount(columns, factors[rows] * values, n_columns)
-        return total
+        return np.bincount(self.columns, factors[self.rows] * self.values, n_columns)
 
     def where(self, keep: np.ndarray) -> Self:
         """The same matrix with only the chosen entries."""
