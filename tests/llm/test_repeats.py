@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import as_binary, as_docs, odd_rows, ordered, prose, tuples
+from tests.shuffles import traffic, without_broadcasts
 from viewtrail.llm import queries, repeats
 from viewtrail.llm.prefix_free import Parsing, corpus_order, parse, triggers_of
 from viewtrail.llm.repeats import SearchLimits, remove_repeats
@@ -96,3 +97,23 @@ def test_no_documents_and_no_length(spark):
 def test_realistic_documents(spark, data_root):
     docs = queries.read_documents(spark, str(data_root / "sf0.001"))
     assert found(remove_repeats(docs)) == brute_force(tuples(docs, "doc_id", "text"))
+
+
+def test_phrases_are_shuffled_a_share_at_a_time_and_intact_texts_never(spark, monkeypatch):
+    session, rng = without_broadcasts(spark), random.Random(7)
+    rows = [(n, rng.randbytes(2000).hex()) for n in range(200)]
+    rows.append((200, rows[0][1][:300]))
+    shuffled, stage = [], repeats.stage
+
+    def measured(*arguments):
+        with traffic(session) as moved:
+            staged = stage(*arguments)
+        shuffled.append(moved.shuffled_bytes)
+        return staged
+
+    monkeypatch.setattr(repeats, "stage", measured)
+    result = remove_repeats(stage(as_docs(session, rows)))
+    with traffic(session) as cutting:
+        assert found(result) == brute_force(rows)
+    assert max(shuffled) < 0.6 * sum(shuffled)
+    assert cutting.shuffled_rows < 20
