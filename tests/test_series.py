@@ -2,12 +2,15 @@
 
 import math
 import random
+from collections import defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 
 from tests.comparison import only_row, rows_of, values
 from tests.samples import at, frame, write_tables
+from tests.shuffles import traffic
 from viewtrail.operators import anomalies, profiling, seasons, timeseries
 from viewtrail.queries.series import auto_seasonal_anomalies
 
@@ -111,3 +114,36 @@ def test_seasons_of_more_than_a_year_are_found(spark, tmp_path):
     prices = [price(period, week) for period in (60, 78, 104) for week in range(520)]
     scored = auto_seasonal_anomalies(spark, write_tables(tmp_path, {"ticker_prices": prices}))
     assert dict(rows_of(scored.select("ticker", "period"))) == {"60": 60, "78": 78, "104": 104}
+
+
+def test_phases_are_summed_across_holes_and_negative_positions(spark):
+    rng = random.Random(6)
+    positions = [*range(-17, 9), *range(12, 30), *range(1_000_003, 1_000_020)]
+    points = [(p, None if rng.random() < 0.1 else rng.random()) for p in positions]
+    steps = {p: v - u for (_, u), (p, v) in pairwise(points) if None not in (u, v)}
+    ranks = {p: n / (len(steps) - 1) - 0.5 for n, p in enumerate(sorted(steps, key=steps.get))}
+    expected = defaultdict(list)
+    for period in range(2, (len(steps) + 1) // 3 + 1):
+        for position, y in ranks.items():
+            expected[period, position % period].append(y)
+    rows = frame(spark, SCHEMA, *(("one", *point) for point in points))
+    found = seasons._phase_totals(rows, "value", ["key"]).collect()
+    assert sorted((row.period, row.phase) for row in found) == sorted(expected)
+    for row in found:
+        ys = expected[row.period, row.phase]
+        sums = len(ys), sum(ys), sum(y * y for y in ys)
+        assert (row.n, row.total, row.squares) == pytest.approx(sums)
+
+
+def test_what_spills_grows_no_faster_than_the_series(spark):
+    cramped = spark.newSession()
+    # Aggregates behave as if their memory were full after 2,000 rows.
+    cramped.conf.set("spark.sql.TungstenAggregate.testFallbackStartsAt", "0, 2000")
+
+    def spilled(length: int) -> int:
+        points = series(cramped, one=[n % 7 for n in range(length)]).repartition("key")
+        with traffic(cramped) as moved:
+            seasons._phase_totals(points, "value", ["key"]).toArrow()
+        return moved.spilled_bytes + moved.shuffled_bytes
+
+    assert spilled(600) < 5 * spilled(150)

@@ -20,26 +20,72 @@ _MIN_CYCLES = 3
 _TREND_REACH = 13
 # A point this many typical steps away from its neighbours is left out of fitting.
 _SPIKE_STEPS = 5
+# A task sorts its points many times, so it gets about as many as stay in memory.
+_POINTS_PER_TASK = 250_000
 
 
-def _phase_totals(series: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """For each candidate ``period`` and each of its phases, sums over the steps into that phase.
+def _step_runs(series: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """One row per series, with its number of ``steps`` and their unbroken ``runs`` in order.
 
     Steps between neighbours are free of trend and drift. They are replaced by their centred
-    ranks, which a spike can't dominate.
+    ranks ``ys``, which a spike can't dominate. A run's ``gap`` counts the positions that lie
+    between it and the run before, or position 0.
     """
     whole = Window.partitionBy(*keys)
-    step = F.col(value) - F.lag(value).over(whole.orderBy("position"))
-    longest = F.floor((F.count("*").over(whole) + 1) / _MIN_CYCLES)
+    in_order, position = whole.orderBy("position"), F.col("position")
+    step = F.col(value) - F.lag(value).over(in_order)
+    places = {
+        "run": position - F.row_number().over(in_order),
+        "gap": position - F.lag(position, default=-1).over(in_order) - 1,
+    }
+    ys = F.sort_array(F.collect_list(F.struct("position", "y")))["y"]
+    runs = F.sort_array(F.collect_list(F.struct("run", "gap", "ys")))
     return (
         series.select(*keys, "position", F.round(step, 9).alias("step"))
         .where("step IS NOT NULL")
-        .withColumns({"y": F.percent_rank().over(whole.orderBy("step")), "longest": longest})
+        .withColumns(places)
+        .withColumn("y", F.percent_rank().over(whole.orderBy("step")))
         .withColumn("y", F.col("y") - F.avg("y").over(whole))
+        .groupBy(*keys, "run")
+        .agg(F.sum("gap").alias("gap"), ys.alias("ys"))
+        .groupBy(*keys)
+        .agg(F.sum(F.size("ys")).alias("steps"), runs.alias("runs"))
+    )
+
+
+def _phase_totals(series: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """For each candidate ``period`` and each of its phases, sums over the steps into that phase.
+
+    The phases of all periods number about the square of a series' length. Each is summed from
+    the series' array and passed on at once, where grouping would hold them all or spill them.
+    """
+    period = F.col("period")
+
+    def padded(run: Column) -> Column:
+        """Whole periods are left out of a gap, which keeps every step in its phase."""
+        gap = F.array_repeat(F.lit(None).cast("double"), F.pmod(run["gap"], period).cast("int"))
+        return F.concat(gap, run["ys"])
+
+    def in_phase(phase: Column) -> Column:
+        places = F.sequence(phase, F.size("line") - 1, period)
+        return F.array_compact(F.transform(places, lambda place: F.col("line")[place]))
+
+    sums = {
+        "n": F.size("ys").cast("bigint"),
+        "total": F.aggregate("ys", F.lit(0.0), lambda total, y: total + y),
+        "squares": F.aggregate("ys", F.lit(0.0), lambda total, y: total + y * y),
+    }
+    phases = F.transform(F.sequence(F.lit(0), period - 1), in_phase)
+    return (
+        _step_runs(series, value, keys)
+        .withColumn("longest", F.floor((F.col("steps") + 1) / _MIN_CYCLES))
         .where("longest >= 2")
         .withColumn("period", F.explode(F.sequence(F.lit(2), "longest")))
-        .groupBy(*keys, "period", F.pmod("position", "period").alias("phase"))
-        .agg(F.expr("count(*) AS n"), F.expr("sum(y) AS total"), F.expr("sum(y * y) AS squares"))
+        .withColumn("line", F.flatten(F.transform("runs", padded)))
+        .select(*keys, "period", F.posexplode(phases).alias("phase", "ys"))
+        .withColumns(sums)
+        .where("n > 0")
+        .drop("ys")
     )
 
 
@@ -139,7 +185,8 @@ def seasonal_anomalies(
     points = series.withColumn("_measured", F.when(F.lit(measured), F.col(value).cast("double")))
     # Fitting costs much per byte, so it gets finer partitions than Spark would choose by size.
     cores = series.sparkSession.sparkContext.defaultParallelism
-    points = materialize(points).repartition(2 * cores, *keys)
+    points = materialize(points)
+    points = points.repartition(max(2 * cores, points.count() // _POINTS_PER_TASK), *keys)
     start = {
         # Frames have fixed bounds, so positions are rescaled to give each series its own reach.
         "_scaled": F.floor(F.col("position") * 1000 / F.greatest("period", F.lit(_TREND_REACH))),
