@@ -11,6 +11,7 @@ from viewtrail.functions.clock import Instant, event_time
 from viewtrail.functions.evaluation import computed_once
 from viewtrail.functions.numbers import or_zero, percent
 from viewtrail.functions.text import is_blank
+from viewtrail.operators.sieve import sift_repeated
 from viewtrail.runtime import materialize
 
 PASS = "PASS"
@@ -93,6 +94,12 @@ def dedup_events(valid: DataFrame, key: str = "event_id") -> DataFrame:
     return first_per_key(timed, [key], [name for name in COPY_ORDER if name in timed.columns])
 
 
+def dedup_stored_events(valid: DataFrame, key: str = "event_id") -> DataFrame:
+    """:func:`dedup_events` for rows that can be read again; those sent once aren't shuffled."""
+    candidates, sent_once = sift_repeated(valid, [key])
+    return with_event_time(sent_once).unionByName(dedup_events(candidates, key))
+
+
 def _contenders(bronze: DataFrame, types: Sequence[str]) -> DataFrame:
     """The rows of some types, and at least those of other types that share an id with one.
 

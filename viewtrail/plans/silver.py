@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewtrail import layers
-from viewtrail.functions.clock import Instant
+from viewtrail.functions.clock import Instant, utc_date
 from viewtrail.operators import attribution, cleaning, sensitivity, sessions, streaks
 from viewtrail.operators.reports import count_rows, side_by_side
 from viewtrail.operators.session_comparison import sessionization_summary
@@ -65,7 +65,7 @@ def validate(
 
 def write_clean_events(store: Store, valid: DataFrame) -> DataFrame:
     """Write the earliest copy of every valid event."""
-    stored = CleanEventTable(store).overwrite(cleaning.dedup_events(valid), new_load_id())
+    stored = CleanEventTable(store).overwrite(cleaning.dedup_stored_events(valid), new_load_id())
     return stored.drop(*LOAD_PARTITIONS)
 
 
@@ -169,19 +169,30 @@ def write_live_table(store: Store, table: UserTable, clean: DataFrame) -> DataFr
     return table.of(store).overwrite(table.dated(LIVE_TABLES[table](clean)))
 
 
+def _is_scattered(store: Store, events: DataFrame) -> bool:
+    """Whether the events, but for a few with wrong clocks, fill many dates and user buckets."""
+    days = F.percentile_approx(F.unix_date(utc_date("event_ts")), [0.01, 0.99], 1000)
+    first, last = events.agg(days).first()[0] or (0, 0)
+    return store.needs_gathering(last - first + 1)
+
+
 def build_session_tables(store: Store, clean: DataFrame) -> dict[str, DataFrame]:
-    """Write the labelled events and the sessions of both rules, and the viewing streaks."""
-    aware = user_tables.AWARE_EVENTS
+    """Write the labelled events and the sessions of both rules, and the viewing streaks.
+
+    Where partitions are few, the tasks that compute the rows write them too, without a shuffle.
+    """
+    aware, gather = user_tables.AWARE_EVENTS, _is_scattered(store, clean)
+    events = clean.select(*EVENT_COLUMNS)
     labelled, census = concurrently(
         store.spark,
-        lambda: aware.of(store).overwrite(aware.dated(label_events(clean.select(*EVENT_COLUMNS)))),
+        lambda: aware.of(store).overwrite(aware.dated(label_events(events)), gather),
         lambda: _census(clean),
     )
 
     def derive(table: UserTable) -> DataFrame:
         holds_events = table == user_tables.FLAT_EVENTS
         rows = table.dated(SESSION_TABLES[table](labelled))
-        stored = table.of(store).overwrite(rows, gather=not holds_events)
+        stored = table.of(store).overwrite(rows, gather and not holds_events)
         if holds_events:
             _check_sessionized(table.name, stored, census)
         return stored

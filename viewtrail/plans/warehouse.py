@@ -51,13 +51,14 @@ def load_table(
     table: StarTable,
     rows: DataFrame,
     check_staging: Callable[[DataFrame], None] | None = None,
+    gather: bool = True,
 ) -> DataFrame:
     """Stage rows, check them, and only then replace the table with them in its declared types."""
     target = stored_table(store, table)
     staged, size = write_conformed(table, rows, target.stage)
     if check_staging:
         check_staging(staged)
-    loaded = target.replace_with(staged)
+    loaded = target.replace_with(staged, gather)
     require(loaded.count() == size, f"{table.name} doesn't hold the {size} staged rows")
     return loaded
 
@@ -107,10 +108,15 @@ def _findings(table: StarTable, fact: DataFrame, related: Tables) -> DataFrame:
     return stack(findings)
 
 
-def load_engagement(store: Store, sessionized: DataFrame, related: Tables) -> DataFrame:
-    """Load the engagement fact, and report its doubtful rows."""
+def load_engagement(
+    store: Store, sessionized: DataFrame, related: Tables, gather: bool = True
+) -> DataFrame:
+    """Load the engagement fact, and report its doubtful rows.
+
+    ``gather`` can be turned off for events that are stored by date and user bucket already.
+    """
     table = star.FACT_CONTENT_ENGAGEMENT
-    fact = load_table(store, table, facts.fact_content_engagement(sessionized))
+    fact = load_table(store, table, facts.fact_content_engagement(sessionized), gather=gather)
     store.report(table.name, _findings(table, fact, related))
     return fact
 
@@ -143,7 +149,11 @@ def load_lookups(store: Store, inputs: WarehouseInputs) -> dict[str, DataFrame]:
 
 
 def load_users_and_facts(
-    store: Store, sessionized: DataFrame, aware_sessions: DataFrame, lookups: Tables
+    store: Store,
+    sessionized: DataFrame,
+    aware_sessions: DataFrame,
+    lookups: Tables,
+    gather: bool = True,
 ) -> dict[str, DataFrame]:
     """Load the other four star tables from one snapshot of the events and their sessions.
 
@@ -153,7 +163,9 @@ def load_users_and_facts(
     related = {**lookups, star.FACT_SESSIONS.name: found}
     loads = {
         star.FACT_AD_ATTRIBUTION.name: lambda: load_attribution(store, sessionized, related),
-        star.FACT_CONTENT_ENGAGEMENT.name: lambda: load_engagement(store, sessionized, related),
+        star.FACT_CONTENT_ENGAGEMENT.name: lambda: load_engagement(
+            store, sessionized, related, gather
+        ),
         star.FACT_SESSIONS.name: lambda: load_sessions(store, found),
         star.DIM_USERS.name: lambda: load_users(store, sessionized, found),
     }
@@ -197,8 +209,9 @@ def build_layers(store: Store, inputs: WarehouseInputs) -> dict[str, int]:
 
     def sessions_and_facts() -> dict[str, DataFrame]:
         built = silver.build_session_tables(store, clean)
-        found = sessions.session_summary(built[layers.AWARE_EVENTS], AWARE)
-        return built | load_users_and_facts(store, built[layers.AWARE_EVENTS], found, lookups)
+        labelled = built[layers.AWARE_EVENTS]
+        found = sessions.session_summary(labelled, AWARE)
+        return built | load_users_and_facts(store, labelled, found, lookups, gather=False)
 
     live = (table for table in silver.LIVE_TABLES if store.exists(table.name))
     tables, *_ = concurrently(
